@@ -6,12 +6,11 @@ import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Stands in for a missing device type, event type or category.
 UNKNOWN = "unknown"
 
-_LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
 
 def or_unknown(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(UNKNOWN))
@@ -31,13 +30,19 @@ def list_as_json(items: Column | str) -> Column:
     return F.to_json(or_empty(items))
 
 
-def fingerprint(*values: Column | str) -> Column:
+def fingerprint(value: Column, data_type: T.DataType) -> Column:
     """A 64-bit hash that tells apart everything ``<=>`` does.
 
-    The values are hashed as JSON, because Spark's hash functions skip nulls and would confuse
-    ``[a, null]`` with ``[null, a]``, or a missing list with an empty one.
+    Spark's hash functions skip nulls, so on their own they would confuse ``[a, null]`` with
+    ``[null, a]``, a missing list with an empty one, and a missing struct with a struct of nulls.
     """
-    return F.xxhash64(F.to_json(F.struct(*values), _LOSSLESS_JSON))
+    if isinstance(data_type, T.StructType):
+        parts = [fingerprint(value[field.name], field.dataType) for field in data_type]
+    elif isinstance(data_type, T.ArrayType):
+        parts = [F.transform(value, lambda item: fingerprint(item, data_type.elementType))]
+    else:
+        parts = [value]
+    return F.xxhash64(value.isNull(), *parts)
 
 
 def mail_address(email: Column | str) -> Column:

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from enum import Enum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.documents import list_length, or_empty, or_unknown
+from tallyhouse.functions.documents import UNKNOWN, list_length, or_empty, or_unknown
 from tallyhouse.functions.numbers import to_money
 from tallyhouse.functions.time import elapsed_hours, elapsed_seconds
 from tallyhouse.model.tables import (
@@ -33,6 +34,14 @@ ORIGIN = struct_of(ingest_seq=BIGINT, scan_date=DATE)
 LOAD_STAMP = "source_loaded_at"
 
 
+class Default(Enum):
+    """What the warehouse shows for an optional field that a document lacks."""
+
+    NOTHING = None
+    UNKNOWN = UNKNOWN
+    EMPTY_LIST = ()
+
+
 @dataclass(frozen=True)
 class Derived:
     """How a warehouse column is computed from document fields.
@@ -60,7 +69,7 @@ class Collection:
     key: tuple[str, ...]
     table: TableSpec
     time_field: str | None = None
-    optional: tuple[str, ...] = ()
+    optional: Mapping[str, Default] = field(default_factory=dict)
     derived: Mapping[str, Derived] = field(default_factory=dict)
 
     @property
@@ -126,7 +135,11 @@ SESSIONS = Collection(
     ),
     key=("session_id", "start_time"),
     time_field="start_time",
-    optional=("pages_visited", "device.type", "actions"),
+    optional={
+        "pages_visited": Default.EMPTY_LIST,
+        "device.type": Default.UNKNOWN,
+        "actions": Default.EMPTY_LIST,
+    },
     derived={
         "session_duration_sec": Derived(_duration, ("start_time", "end_time"), may_overflow=True),
         "pages_visited_count": Derived(list_length, ("pages_visited",)),
@@ -166,7 +179,7 @@ EVENTS = Collection(
     ),
     key=("event_id", "timestamp"),
     time_field="timestamp",
-    optional=("event_type", "details.page"),
+    optional={"event_type": Default.UNKNOWN, "details.page": Default.NOTHING},
     derived={
         "event_ts": Derived(_same, ("timestamp",)),
         "event_type": Derived(or_unknown, ("event_type",)),
@@ -201,7 +214,7 @@ TICKETS = Collection(
     ),
     key=("ticket_id", "created_at"),
     time_field="created_at",
-    optional=("messages",),
+    optional={"messages": Default.EMPTY_LIST},
     derived={
         # Counting the messages' senders lets Parquet skip the message texts.
         "messages_count": Derived(list_length, ("messages.sender",)),

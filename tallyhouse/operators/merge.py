@@ -25,17 +25,18 @@ def pair_by_key(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
 def upsert(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], replace_if: Column | None = None
 ) -> DataFrame:
-    """The stored rows after an upsert, with the ``action`` taken on each: insert, update or keep.
+    """The stored rows after an upsert, each with its ``old`` values and the ``action`` taken.
 
-    ``replace_if`` is a condition on ``old`` and ``new`` that an update must meet. Nothing is deleted.
+    The action is insert, update or keep; nothing is deleted. ``replace_if`` is a condition on
+    ``old`` and ``new`` that an update must meet.
     """
     replaces = F.col("new").isNotNull()
     if replace_if is not None:
         replaces &= replace_if
     action = F.when(F.col("old").isNull(), INSERT).when(replaces, UPDATE).otherwise(KEEP)
     row = F.when(action == KEEP, F.col("old")).otherwise(F.col("new"))
-    merged = pair_by_key(stored, incoming, key).select(*key, row.alias("row"), action.alias("action"))
-    return merged.select(*key, "row.*", "action")
+    merged = pair_by_key(stored, incoming, key).withColumns({"row": row, "action": action})
+    return merged.select(*key, "row.*", "old", "action")
 
 
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -30,3 +30,12 @@ def stamp(rows: DataFrame, collection: Collection, loaded_at: datetime | None =
     if not collection.stamped:
         return rows
     return rows.withColumn(LOAD_STAMP, F.lit(loaded_at) if loaded_at else midnight_utc("scan_date"))
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, however often later steps use it.
+
+    After ``withColumn`` the optimizer would copy the expression into every filter that it pushes
+    down. It pushes none through a generator.
+    """
+    return rows.select("*", F.explode(F.array(value)).alias(name))

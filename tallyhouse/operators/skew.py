@@ -6,51 +6,56 @@ can't when the lookup side has just been grouped or deduplicated by the join key
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 100_000
+from tallyhouse.session import materialize_measured
+from tallyhouse.settings import rows_per_slice
 
 # Bounds the broadcast. Any further key is joined unsalted and holds under 0.01% of the rows.
 MAX_SALTED_KEYS = 10_000
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    spread_by: Sequence[str],
-    how: str = "inner",
-    rows_per_slice: int = ROWS_PER_SLICE,
-) -> DataFrame:
-    """Join ``rows`` with ``lookup``, which holds each key once. ``how`` is inner or left.
+@dataclass(frozen=True)
+class Counted:
+    """Stored rows and their number. They are cheap to read again."""
 
-    A key with more than ``rows_per_slice`` rows is cut into slices by a hash of ``spread_by``, and
-    its lookup row is repeated for each slice; the other keys cost nothing extra. The hash keeps
-    retried tasks repeatable. ``rows`` is read twice, so it should be stored or cheap.
+    rows: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, label: str) -> Counted:
+        stored, measured = materialize_measured(rows, label, count=F.count("*"))
+        return cls(stored, measured["count"])
+
+
+def salted_join(left: Counted, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with ``lookup``, which holds each key once. ``how`` is inner or left.
+
+    A key with more rows than the setting ``rowsPerSlice`` is cut into slices by a hash of the whole
+    row, and its lookup row is repeated for each slice; the other keys cost nothing extra. The hash
+    keeps retried tasks repeatable, but can't part equal rows, so aggregate those first.
     """
+    rows, limit = left.rows, rows_per_slice(left.rows.sparkSession)
+    if left.count <= limit:
+        return rows.join(lookup, key, how)
+
     hot = F.broadcast(
-        rows.groupBy(key)
-        .count()
-        .where(F.col("count") > rows_per_slice)
-        .orderBy(F.desc("count"), key)
+        rows.groupBy(F.col(key).alias("_hot"))
+        .agg(F.ceil(F.count("*") / limit).alias("_slices"))
+        .where(F.col("_slices") > 1)
+        .orderBy(F.desc("_slices"), "_hot")
         .limit(MAX_SALTED_KEYS)
-        .select(
-            F.col(key).alias("_hot"),
-            F.ceil(F.col("count") / rows_per_slice).alias("_slices"),
-        )
     )
 
     def with_slices(side: DataFrame) -> DataFrame:
         return side.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left")
 
     slices = F.coalesce("_slices", F.lit(1))
-    left = with_slices(rows).select(
-        *rows.columns, F.pmod(F.xxhash64(*spread_by), slices).alias("_salt")
-    )
-    right = with_slices(lookup).select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_salt")
-    )
-    return left.join(right, [key, "_salt"], how).drop("_salt")
+    one_slice = F.pmod(F.xxhash64(*rows.columns), slices)
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    salted = with_slices(rows).select(*rows.columns, one_slice.alias("_salt"))
+    repeated = with_slices(lookup).select(*lookup.columns, every_slice.alias("_salt"))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -39,15 +40,15 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def runs_in_one_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path inside the folder that all executors share."""
     shared = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not runs_on_one_machine(spark):
+        if not runs_in_one_process(spark):
             raise ValueError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
         shared = spark.sparkContext.getCheckpointDir()
@@ -76,18 +77,18 @@ def write_parquet(
     return observation.get if metrics else {}
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
-    return materialize_measured(rows, label)[0]
+    return materialize_measured(rows, label, partition_by)[0]
 
 
 def materialize_measured(
-    rows: DataFrame, label: str, /, **metrics: Column
+    rows: DataFrame, label: str, partition_by: Sequence[str] = (), /, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, also returning aggregates over the rows at no further cost."""
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    measured = write_parquet(rows, path, **metrics)
+    measured = write_parquet(rows, path, ["*"], partition_by, **metrics)
     return spark.read.schema(rows.schema).parquet(path), measured
 
 
@@ -104,21 +105,25 @@ def summary_frame(
     return spark.createDataFrame(table, schema) if table.num_rows else empty_frame(spark, schema)
 
 
-def concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run ``job`` on a few items side by side, so that their Spark jobs share the cluster.
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run a few independent steps side by side, so that their Spark jobs share the cluster.
 
     A failure stops none of the others; it is raised once all have ended.
     """
-    items = list(items)
-    if len(items) <= 1:
-        return [job(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     failures = [run.exception() for run in runs if run.exception()]
     for other in failures[1:]:
         failures[0].add_note(f"Also failed: {other!r}")
     if failures:
         raise failures[0]
     return [run.result() for run in runs]
+
+
+def for_each(
+    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run one step on a few items ``together``."""
+    return together(spark, *(partial(step, item) for item in items))

@@ -31,5 +31,10 @@ def partition_grain(spark: SparkSession) -> Grain:
     return Grain(setting(spark, "grain", Grain.MONTH.value))
 
 
+def rows_per_slice(spark: SparkSession) -> int:
+    """The most rows of one key that a join may send to one task."""
+    return int(setting(spark, "rowsPerSlice", "500000"))
+
+
 def scan_format(spark: SparkSession) -> str:
     return setting(spark, "format", "parquet")

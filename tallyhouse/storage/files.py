@@ -11,8 +11,7 @@ class Folder:
     """A folder on any Hadoop file system. Names are relative to it. Nothing is ever removed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._to_path = self._java("org.apache.hadoop.fs.Path")
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._to_path(path)
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._fs.makeQualified(location).toString()
@@ -33,11 +32,7 @@ class Folder:
         """The sorted names in a subfolder, without hidden ones; none if it doesn't exist."""
         if not self.exists(name):
             return []
-        statuses = self._fs.listStatus(self._at(name))
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        # Joined in the JVM: fetching the entries one by one would cost a round trip each.
-        lines = self._java("org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
-        names = (line.rpartition("/")[2] for line in lines.splitlines())
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
@@ -72,6 +67,3 @@ class Folder:
 
     def _at(self, name: str):
         return self._to_path(self.path if name == "." else self / name)
-
-    def _java(self, class_name: str):
-        return getattr(self._jvm, class_name)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import write_parquet
+from tallyhouse.session import empty_frame, write_parquet
 from tallyhouse.storage.files import Folder
 
 
@@ -27,22 +27,38 @@ class Landing:
         self.folder = Folder(spark, path)
         self.folder.make()
 
-    def read(self) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(self.folder.path)
-        return rows.select(*self.schema.names)
+    def read(self, **wanted: Iterable[object]) -> DataFrame:
+        """All rows, or those with the ``wanted`` partition values. The others are not even listed."""
+        depth = max((self.partition_by.index(column) + 1 for column in wanted), default=0)
+        paths = [self.folder / name for name in self._partitions(".", depth, wanted)]
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(*self.schema.names)
 
-    def add(self, rows: DataFrame) -> list[str]:
-        """Land the partitions of ``rows`` that the folder doesn't have yet, and return their names.
+    def add(self, rows: DataFrame) -> None:
+        """Land the partitions of ``rows`` that the folder doesn't have yet.
 
         Each is written out of sight and then renamed into place. A partition is therefore whole or
         absent, and repeating a call that was cut short completes it without doubling anything.
         """
         staging = f"_staging/{uuid.uuid4().hex}"
         write_parquet(rows, self.folder / staging, self.schema.names, self.partition_by)
-        names = self.folder.list(staging)
-        for _ in self.partition_by[1:]:
-            names = [f"{n}/{inner}" for n in names for inner in self.folder.list(f"{staging}/{n}")]
-        added = [name for name in names if not self.folder.exists(name)]
-        for name in added:
-            self.folder.move(f"{staging}/{name}", name)
-        return added
+        for staged in self._partitions(staging, len(self.partition_by), {}):
+            name = staged.removeprefix(f"{staging}/")
+            if not self.folder.exists(name):
+                self.folder.move(staged, name)
+
+    def _partitions(
+        self, root: str, depth: int, wanted: Mapping[str, Iterable[object]]
+    ) -> list[str]:
+        paths = [root]
+        for column in self.partition_by[:depth]:
+            names = {f"{column}={value}" for value in wanted.get(column, ())}
+            paths = [
+                f"{path}/{name}"
+                for path in paths
+                for name in self.folder.list(path)
+                if column not in wanted or name in names
+            ]
+        return paths

@@ -4,7 +4,7 @@ Spark's own overwrite commits partition by partition. Here a write goes to a new
 numbered manifest says which folder holds each partition::
 
     dds/user_sessions/data/write=<id>/month=2024-03-01/*.parquet
-    dds/user_sessions/quarantine/write=<id>/*.parquet
+    dds/user_sessions/quarantine/write=<id>/scan=2024-04-01/*.parquet
     dds/user_sessions/versions/0000000007/manifest.json
 
 Readers follow the highest manifest. Data files never change, so a reader is not disturbed by a
@@ -60,10 +60,9 @@ class Version:
         periods = set(periods)
         return [name for name in self.partitions if period_name(name, grain) in periods]
 
-    def changed_since(self, partitions: Mapping[str, str]) -> list[str]:
-        """The partitions that were added, rewritten or dropped since an earlier state."""
-        names = self.partitions.keys() | partitions.keys()
-        return sorted(name for name in names if self.partitions.get(name) != partitions.get(name))
+    def changed_since(self, earlier: Version) -> list[str]:
+        """The partitions that were added, rewritten or dropped since an earlier version."""
+        return sorted({name for name, _ in self.partitions.items() ^ earlier.partitions.items()})
 
     def rewritten(self, old: Iterable[str], new: Mapping[str, str], rows: int) -> Version:
         """This state with the partitions ``old`` replaced by those of a write."""
@@ -91,6 +90,7 @@ class Table:
         self.spec = spec
         self.folder = Folder(spark, path)
         self._gate = gate
+        self._known_number: int | None = None
 
     def exists(self) -> bool:
         return self.folder.exists(_version_folder(0))
@@ -102,11 +102,7 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """A published version, by default the latest."""
-        if number is None:
-            published = self.folder.list("versions")
-            if not published:
-                raise FileNotFoundError(f"there is no table at {self.folder.path}")
-            number = int(published[-1])
+        number = self._latest_number() if number is None else number
         manifest = json.loads(self.folder.read_text(f"{_version_folder(number)}/{MANIFEST}"))
         del manifest["writer"]
         manifest.update(grain=Grain(manifest["grain"]), months=MonthRange.parse(manifest["months"]))
@@ -154,14 +150,14 @@ class Table:
             # Otherwise every task would write a small file for every day. Large days are split.
             rows = rows.hint("rebalance", period)
         measured = write_parquet(rows, self.folder / folder, [*columns, period], [period], **metrics)
-        names = self.folder.list(folder)
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}, measured
+        return self._subfolders(folder), measured
 
-    def write_quarantine(self, rejected: DataFrame) -> str:
-        """Write rejected rows without publishing them, and return their folder."""
+    def write_quarantine(self, rejected: DataFrame) -> dict[str, str]:
+        """Write rejected rows without publishing them. Returns a folder per scan that has any."""
         folder = f"quarantine/write={uuid.uuid4().hex}"
-        write_parquet(rejected, self.folder / folder)
-        return folder
+        rows = rejected.withColumn("scan", F.col("scan_date"))
+        write_parquet(rows, self.folder / folder, ["*"], ["scan"])
+        return self._subfolders(folder)
 
     def update(self, change: Callable[[Version], Version]) -> Version:
         """Publish ``change(latest version)`` as the next version, and return what is published.
@@ -198,12 +194,28 @@ class Table:
         latest = self.version().number
         kept = [self.version(n) for n in range(max(0, latest - versions_kept + 1), latest + 1)]
         used = {path for v in kept for path in (*v.partitions.values(), *v.quarantine.values())}
-        stored = [f"quarantine/{name}" for name in self.folder.list("quarantine")]
-        for write in (f"data/{name}" for name in self.folder.list("data")):
-            periods = self.folder.list(write) if self.spec.time_column else []
-            stored += [f"{write}/{period}" for period in periods] or [write]
+        writes = [*self._subfolders("data").values(), *self._subfolders("quarantine").values()]
+        stored = [path for write in writes for path in self._subfolders(write).values() or [write]]
         return [self.folder / path for path in stored if path not in used]
 
+    def _latest_number(self) -> int:
+        """Versions have no gaps, so after one listing it is enough to look for the next."""
+        number = self._known_number
+        if number is None:
+            published = self.folder.list("versions")
+            if not published:
+                raise FileNotFoundError(f"there is no table at {self.folder.path}")
+            number = int(published[-1])
+        while self.folder.exists(_version_folder(number + 1)):
+            number += 1
+        self._known_number = number
+        return number
+
+    def _subfolders(self, folder: str) -> dict[str, str]:
+        """The paths of a folder's ``name=value`` subfolders, by value."""
+        names = (name for name in self.folder.list(folder) if "=" in name)
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+
     def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         paths = [self.folder / name for name in folders]
         if not paths:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.model import COLLECTIONS, MARTS, Grain, MonthRange, TableSpec
 from tallyhouse.session import scratch_folder
-from tallyhouse.settings import partition_grain, warehouse_months
+from tallyhouse.settings import partition_grain, setting, warehouse_months
+from tallyhouse.storage.landing import Landing
 from tallyhouse.storage.table import PublishGate, Table
 
 # The cleaned collections (namespace dds) and the reports on them (namespace mart).
@@ -14,7 +18,7 @@ CORE_TABLES = tuple(part.table for part in (*COLLECTIONS, *MARTS))
 
 
 class Warehouse:
-    """The tables at ``path``, or in a new folder under ``spark.checkpoint.dir`` if none is given.
+    """The tables at ``path``: by default the setting ``warehouse``, or else a new scratch folder.
 
     ``months`` and ``grain`` apply to tables that are yet to be created, and default to the
     settings. ``gate`` sees every version before it is published.
@@ -29,7 +33,7 @@ class Warehouse:
         gate: PublishGate | None = None,
     ):
         self.spark = spark
-        self.path = path or scratch_folder(spark, "warehouse")
+        self.path = path or setting(spark, "warehouse") or scratch_folder(spark, "warehouse")
         self.months = months or warehouse_months(spark)
         self.grain = grain or partition_grain(spark)
         self._gate = gate
@@ -37,16 +41,20 @@ class Warehouse:
     def has(self, spec: TableSpec) -> bool:
         return self._open(spec).exists()
 
-    def table(self, spec: TableSpec) -> Table:
+    def table(self, spec: TableSpec, grain: Grain | None = None) -> Table:
         """Open a table for writing, creating it and its namespace if they are absent."""
         table = self._open(spec)
-        table.create_if_absent(self.grain, self.months)
+        table.create_if_absent(grain or self.grain, self.months)
         return table
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's latest published rows."""
         return self._open(spec).read()
 
+    def landing(self, name: str, schema: StructType, partition_by: Sequence[str]) -> Landing:
+        """An append-only folder beside the tables."""
+        return Landing(self.spark, f"{self.path}/landed/{name}", schema, partition_by)
+
     def register_views(self) -> list[str]:
         """Offer the published tables to SQL as temporary views such as ``dds_users``."""
         specs = {spec.name.replace(".", "_"): spec for spec in CORE_TABLES if self.has(spec)}
