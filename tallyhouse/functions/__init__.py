@@ -1 +1 @@
-"""Column expressions. All are built-in Spark functions, so they stay inside generated code."""
+"""Column expressions. All are made of built-in Spark functions, so no row leaves the JVM."""

@@ -3,21 +3,25 @@
 ``from_json`` is too forgiving for a load: it turns numbers into text, accepts times without a zone
 and can't tell a null from an absent field. A variant keeps each value's JSON type, so the type can
 be checked before the value is converted.
+
+Values are fetched by their path from the document. Taking the document apart level by level would
+copy every part, which costs several times as much.
 """
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# An ISO 8601 date and time with a zone. Whether the day and the hour exist is left to the cast.
-_ZONED_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
-_MINUTES_END = len("2024-01-01T00:00")
+from tallyhouse.functions.conditions import all_of, any_of
+
+# The parts of an ISO 8601 time with a zone. Whether the day and the hour exist is left to the cast.
+_UP_TO_MINUTES = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d"
+_SECONDS = r":\d\d(\.\d+)?"
+_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)\z"
 
 # JSON types by the first letters of the SQL type that Spark gives them. All others are numbers.
 _JSON_TYPES = {
@@ -39,17 +43,11 @@ def parse_object(text: Column) -> Column:
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
 
     def unsealed(pair: Column) -> Column:
-        value = F.get(pair, 0)
-        is_object = value.try_cast(T.StructType()).isNotNull()
-        return F.when(is_object & (F.get(pair, 1).try_cast("long") == seal), value)
+        intact = _is_object(pair, "$[0]") & (F.try_variant_get(pair, "$[1]", "long") == seal)
+        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
 
     # A lambda's argument is evaluated once, however often the lambda uses it.
-    return F.transform(F.array(elements(F.try_parse_json(sealed))), unsealed)[0]
-
-
-def elements(value: Column) -> Column:
-    """A JSON array's elements; null for any other value."""
-    return value.try_cast("array<variant>")
+    return F.transform(F.array(F.try_parse_json(sealed)), unsealed)[0]
 
 
 def members(value: Column) -> Column:
@@ -64,54 +62,63 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(names, sql_type), F.lit("number"))
 
 
-def conforms(value: Column, data_type: T.DataType) -> Column:
-    """Whether a value is absent, null or of the given type throughout. Unknown members are ignored."""
-    if isinstance(data_type, T.StructType):
-        fields = _fields(value, data_type.names)
-        each = (conforms(fields[field.name], field.dataType) for field in data_type)
-        typed = reduce(operator.and_, each, fields.isNotNull())
-    elif isinstance(data_type, T.ArrayType):
-        each = F.forall(elements(value), lambda item: conforms(item, data_type.elementType))
-        typed = F.coalesce(each, F.lit(False))
-    elif isinstance(data_type, T.TimestampType):
-        typed = _instant(value).isNotNull()
-    else:
-        typed = json_type(value) == ("number" if isinstance(data_type, T.NumericType) else "string")
-    return _is_missing(value) | typed
-
-
-def lacks_any(value: Column, names: Sequence[str]) -> Column:
+def conforms(json: Column, data_type: T.DataType, path: str = "$") -> Column:
+    """Whether a value is absent, null or of a type throughout. Unknown members are ignored."""
+
+    def read_as(sql_type: str) -> Column:
+        return F.try_variant_get(json, path, sql_type)
+
+    # Any value can be read as text, but only a string as bytes.
+    match data_type:
+        case T.StringType():
+            typed = read_as("binary").isNotNull()
+        case T.ArrayType(elementType=T.StringType()):
+            typed = read_as("array<binary>").cast(data_type) == read_as("array<string>")
+        case T.ArrayType(elementType=element):
+            typed = F.forall(read_as("array<variant>"), lambda item: conforms(item, element))
+        case T.StructType():
+            each = (conforms(json, field.dataType, f"{path}.{field.name}") for field in data_type)
+            typed = _is_object(json, path) & all_of(each)
+        case T.TimestampType():
+            typed = _instant(read_as("string")).isNotNull()
+        case T.NumericType():
+            typed = json_type(read_as("variant")) == "number"
+        case _:
+            raise TypeError(f"{path}: {data_type.simpleString()} has no JSON form")
+    return F.when(typed, True).otherwise(_is_missing(json, path))
+
+
+def lacks_any(json: Column, names: Sequence[str]) -> Column:
     """Whether any of an object's named members is absent or null."""
-    fields = _fields(value, names)
-    return reduce(operator.or_, (_is_missing(fields[name]) for name in names))
+    return any_of(_is_missing(json, f"$.{name}") for name in names)
 
 
-def convert(value: Column, data_type: T.DataType) -> Column:
-    """A conforming value as the given type."""
-    if isinstance(data_type, T.StructType):
-        fields = _fields(value, data_type.names)
-        each = (convert(fields[f.name], f.dataType).alias(f.name) for f in data_type)
-        return F.when(fields.isNotNull(), F.struct(*each))
-    if isinstance(data_type, T.ArrayType) and data_type.elementType != T.StringType():
-        return F.transform(elements(value), lambda item: convert(item, data_type.elementType))
-    if isinstance(data_type, T.TimestampType):
-        return _instant(value)
-    return value.try_cast(data_type)
+def convert(json: Column, data_type: T.DataType, path: str = "$") -> Column:
+    """A value that ``conforms`` to a type, as that type."""
+    match data_type:
+        case T.StructType():
+            each = (convert(json, f.dataType, f"{path}.{f.name}").alias(f.name) for f in data_type)
+            return F.when(_is_object(json, path), F.struct(*each))
+        case T.ArrayType(elementType=element) if element != T.StringType():
+            items = F.try_variant_get(json, path, "array<variant>")
+            return F.transform(items, lambda item: convert(item, element))
+        case T.TimestampType():
+            return _instant(F.try_variant_get(json, path, "string"))
+        case _:
+            return F.try_variant_get(json, path, data_type.simpleString())
 
 
-def _is_missing(value: Column) -> Column:
-    return value.isNull() | F.is_variant_null(value)
+def _is_object(json: Column, path: str) -> Column:
+    return F.try_variant_get(json, path, "struct<>").isNotNull()
 
 
-def _fields(value: Column, names: Sequence[str]) -> Column:
-    return value.try_cast(T.StructType([T.StructField(name, T.VariantType()) for name in names]))
+def _is_missing(json: Column, path: str) -> Column:
+    return F.try_variant_get(json, path, "string").isNull()
 
 
-def _instant(value: Column) -> Column:
-    text = value.try_cast("string")
+def _instant(text: Column) -> Column:
+    complete = F.regexp_extract(text, _UP_TO_MINUTES + _SECONDS + _ZONE, 0)
     # The cast accepts a zone only after seconds.
-    has_seconds = F.substring(text, _MINUTES_END + 1, 1) == ":"
-    complete = F.when(has_seconds, text).otherwise(
-        F.overlay(text, F.lit(":00"), _MINUTES_END + 1, 0)
-    )
-    return F.when(text.rlike(_ZONED_TIME), complete.try_cast("timestamp_ltz"))
+    short = F.regexp_extract(text, _UP_TO_MINUTES + _ZONE, 0)
+    completed = F.regexp_replace(short, _UP_TO_MINUTES, "$0:00")
+    return F.coalesce(complete.try_cast("timestamp_ltz"), completed.try_cast("timestamp_ltz"))

@@ -1,4 +1,8 @@
-"""Every job by name. Each takes a session and a source folder, and returns a DataFrame."""
+"""Every job by name, and every table that they keep.
+
+A job takes a session and a source folder, and returns a DataFrame. One that writes also takes a
+target folder.
+"""
 
 from __future__ import annotations
 
@@ -22,6 +26,7 @@ from tallyhouse.quality import lines as line_audits
 from tallyhouse.quality import marts as mart_audits
 from tallyhouse.quality import tables as table_audits
 from tallyhouse.reports import accounts, activity, catalogue, estimates, events, journeys, support
+from tallyhouse.storage.warehouse import CORE_TABLES
 from tallyhouse.streaming import events as event_streams
 from tallyhouse.streaming import lines as line_streams
 from tallyhouse.streaming import tables as table_streams
@@ -121,3 +126,13 @@ GROUPS: dict[str, list[Job]] = {
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for group in GROUPS.values() for job in group}
+
+TABLES = (
+    *CORE_TABLES,
+    event_streams.HOURLY_COUNTS,
+    estimates.USER_SKETCHES,
+    history.TICKET_PERIODS,
+    history.PRODUCT_CHANGES,
+    document_audits.VIOLATIONS,
+    line_audits.REJECTED_LINES,
+)

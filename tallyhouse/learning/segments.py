@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import SESSIONS
-from tallyhouse.session import materialize_measured
 from tallyhouse.sources.published import table_rows
+from tallyhouse.storage.scratch import materialize_measured
 
 SEGMENTS = 4
 TRAITS = ("sessions_cnt", "mean_duration_sec", "mean_pages")

@@ -6,55 +6,32 @@ month, whose outcomes they never see.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.time import first_instant, utc_date
+from tallyhouse.learning.text import TextClassifier
 from tallyhouse.model import TICKETS
 from tallyhouse.model.marts import is_closed
-from tallyhouse.session import materialize
-from tallyhouse.settings import warehouse_months
+from tallyhouse.operators.skew import Counted, salted_join
+from tallyhouse.settings import Settings
 from tallyhouse.sources.published import table_rows, winning_rows
+from tallyhouse.storage.scratch import materialize, materialize_measured
 
-# The classifier has one weight per word slot and issue type, so it takes at most 64 MB.
-WORD_SLOTS = 2**15
-MAX_ISSUE_TYPES = 256
-WORD = r"[\p{L}\p{N}]+"
-
-# A median needs this many tickets behind it. The bound on their number keeps the model small.
+# A median of its own needs this many tickets behind it.
 MIN_TICKETS = 8
-MAX_MEDIANS = 1_000
 
 
 def classify_ticket_issue(spark: SparkSession, source: str) -> DataFrame:
-    """File new tickets under an issue type from the customer's first message. Takes scans, for it.
+    """File new tickets under an issue type from the customer's first message.
 
-    The model is naive Bayes over the words that occur. It chooses among the commonest issue types,
-    up to ``MAX_ISSUE_TYPES``, and gives null if there is nothing to learn from.
+    The prediction is null if there is nothing to learn from. Takes scans, for the messages.
     """
-    text = F.coalesce(F.get("messages.message", 0), F.lit(""))
-    loaded = winning_rows(spark, source, TICKETS, text=text)
-    tickets = materialize(loaded.select(*TICKETS.key, "issue_type", "text"), "tickets")
-    is_new, shown = _is_new(spark), [*TICKETS.key, "issue_type"]
-
-    commonest = tickets.where(~is_new).groupBy("issue_type").count()
-    ranked = commonest.orderBy(F.desc("count"), "issue_type").take(MAX_ISSUE_TYPES)
-    labels = F.lit([row.issue_type for row in ranked])
-    if not ranked:
-        nothing = F.lit(None).cast("string")
-        return tickets.where(is_new).select(*shown, nothing.alias("predicted_issue_type"))
-
-    words = tickets.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True)
-    features = hashing.transform(words)
-    label = F.array_position(labels, F.col("issue_type")) - 1
-    known = features.where(~is_new).withColumn("label", label).where("label >= 0")
-    # Most slots are empty; the usual smoothing of 1 would let them drown the rarer types.
-    model = NaiveBayes(smoothing=0.05).fit(known)
-    predicted = F.get(labels, F.col("prediction").cast("int")).alias("predicted_issue_type")
-    return model.transform(features.where(is_new)).select(*shown, predicted)
+    shown, is_new = [*TICKETS.key, "issue_type"], _is_new(spark)
+    loaded = winning_rows(spark, source, TICKETS, text=F.get("messages.message", 0))
+    tickets = materialize(loaded.select(*shown, "text"), "tickets")
+    classifier = TextClassifier.fit(tickets.where(~is_new), "text", "issue_type")
+    return classifier.predict(tickets.where(is_new), "text", "predicted_issue_type").drop("text")
 
 
 def predict_resolution_hours(spark: SparkSession, source: str) -> DataFrame:
@@ -64,31 +41,33 @@ def predict_resolution_hours(spark: SparkSession, source: str) -> DataFrame:
     the absolute error and shrugs off neglected tickets. With too few such tickets it falls back on
     the issue type, and then on all. It is null if there is nothing to learn from.
     """
-    weekend = F.weekday(utc_date("created_at")) >= 5
-    tickets, is_new = table_rows(spark, source, TICKETS), _is_new(spark)
-    # A ticket's peer groups, closest first.
-    groups = F.array(
-        F.array("issue_type", weekend.cast("string")), F.array("issue_type"), F.array()
-    )
-
-    examples = tickets.where(~is_new & is_closed()).withColumn("group", F.explode(groups))
-    median = F.percentile_approx(F.col("resolution_hours").cast("double"), 0.5)
-    medians = (
-        examples.groupBy("group")
-        .agg(F.greatest(median, F.lit(0.0)).alias("hours"), F.count("*").alias("tickets"))
-        .where((F.col("tickets") >= MIN_TICKETS) | (F.size("group") == 0))
-        .orderBy(F.desc("tickets"), "group")
-        .limit(MAX_MEDIANS)
+    is_new, weekend = _is_new(spark), F.weekday(utc_date("created_at")) >= 5
+    actual = F.when(is_closed(), F.col("resolution_hours")).alias("actual_hours")
+    tickets, measured = materialize_measured(
+        table_rows(spark, source, TICKETS).select(*TICKETS.key, "issue_type", actual),
+        "tickets",
+        new=F.count_if(is_new),
     )
-    model = medians.agg(F.map_from_entries(F.collect_list(F.struct("group", "hours")))).scalar()
 
-    answers = F.transform(groups, lambda group: F.try_element_at("model", group))
-    return tickets.where(is_new).withColumn("model", model).select(
-        *TICKETS.key,
-        F.when(is_closed(), F.col("resolution_hours")).alias("actual_hours"),
-        F.get(F.array_compact(answers), 0).alias("predicted_hours"),
+    examples, hours = tickets.where(~is_new), F.col("actual_hours").cast("double")
+    overall = examples.agg(_median(hours, at_least=1)).scalar()
+    by_type = examples.groupBy("issue_type").agg(
+        _median(F.when(weekend, hours)).alias("at_weekends"),
+        _median(F.when(~weekend, hours)).alias("on_weekdays"),
+        _median(hours).alias("on_any_day"),
     )
+    new = Counted(tickets.where(is_new), measured["new"])
+    matched = salted_join(new, by_type, "issue_type", "left")
+    closest = F.when(weekend, F.col("at_weekends")).otherwise(F.col("on_weekdays"))
+    predicted = F.coalesce(closest, "on_any_day", overall).alias("predicted_hours")
+    return matched.select(*TICKETS.key, "actual_hours", predicted)
 
 
 def _is_new(spark: SparkSession) -> Column:
-    return F.col("created_at") >= first_instant(warehouse_months(spark).last)
+    return F.col("created_at") >= first_instant(Settings(spark).months.last)
+
+
+def _median(hours: Column, at_least: int = MIN_TICKETS) -> Column:
+    """The median, but not less than 0; null if there are too few values."""
+    median = F.greatest(F.percentile_approx(hours, 0.5, accuracy=1_000), F.lit(0.0))
+    return F.when(F.count(hours) >= at_least, median)

@@ -1,4 +1,4 @@
-"""What the shop's data looks like: source collections, warehouse tables, marts and their periods."""
+"""What the shop's data looks like: collections, warehouse tables, marts and their periods."""
 
 from tallyhouse.model.collections import (
     COLLECTIONS,

@@ -5,47 +5,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import materialize
+from tallyhouse.storage.scratch import materialize
 
 
 def as_of_join(rows: DataFrame, records: DataFrame, key: str, at: str, name: str) -> DataFrame:
     """Add to each row, as the struct ``name``, its key's greatest record at or before its ``at``.
 
     Records compare by their columns other than the key, in order; the first is their time. A null
-    key matches nothing.
+    key or time matches nothing.
 
     No row is paired with more than one record. Both sides form one timeline, on which a running
     maximum hands each record to the rows after it. The timeline is cut into slices of equal size,
-    which splits a hot key even if all its rows share an instant, and a key's slice starts with the
+    which splits a hot key even if all its rows share an instant, and each slice starts with the
     record that it inherits from the slices before.
     """
-    fields = [column for column in records.columns if column != key]
-    marks = records.where(F.isnotnull(key)).select(
-        key, F.col(fields[0]).alias(at), F.struct(*fields).alias(name)
+    time, *others = (column for column in records.columns if column != key)
+    marks = records.dropna(subset=[key, time]).select(
+        key, F.col(time).alias(at), F.struct(time, *others).alias(name)
     )
-    timeline = rows.unionByName(marks, allowMissingColumns=True)
+    both = rows.unionByName(marks, allowMissingColumns=True)
     # Ordering by the key's hash first makes most comparisons one of two numbers.
-    by_key, in_time = [F.xxhash64(key), F.col(key)], [F.col(at), F.isnull(name)]
-    ranged = timeline.repartitionByRange(*by_key, *in_time, F.xxhash64(*timeline.columns))
-    # The cuts come from a sample, so they are fixed in storage before the timeline is read twice.
+    timeline = both.withColumn("_hash", F.xxhash64(key))
+    in_time = [F.col(at), F.isnull(name)]
+    ranged = timeline.repartitionByRange("_hash", key, *in_time, F.xxhash64(*timeline.columns))
+    # The cuts come from a sample, so they are fixed in storage before the timeline is read again.
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "timeline")
 
-    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = (
-        sliced.groupBy("_slice", key)
-        .agg(F.max(name).alias(name))
-        .withColumn(name, F.max(name).over(earlier))
-        .where(F.isnotnull(name))
-        .withColumn(at, F.col(name)[fields[0]])
-    )
     so_far = (
-        Window.partitionBy(*by_key, "_slice")
+        Window.partitionBy("_hash", key, "_slice")
         .orderBy(*in_time)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        sliced.unionByName(inherited, allowMissingColumns=True)
+        sliced.unionByName(_inherited(sliced, key, at, name), allowMissingColumns=True)
         .withColumn("_latest", F.max(name).over(so_far))
         .where(F.isnull(name))
         .select(*rows.columns, F.col("_latest").alias(name))
     )
+
+
+def _inherited(sliced: DataFrame, key: str, at: str, name: str) -> DataFrame:
+    """For each slice, the last earlier record of its first key: no other key crosses into it."""
+    starts = sliced.groupBy("_slice").agg(F.min("_hash").alias("_hash"))
+    ends = (
+        sliced.where(F.isnotnull(name))
+        .groupBy("_slice")
+        .agg(F.max(F.struct("_hash", key, at, name)).alias("mark"))
+        .select((F.col("_slice") + 1).alias("_slice"), "mark._hash", "mark")
+    )
+    return (
+        starts.unionByName(ends, allowMissingColumns=True)
+        .withColumn("mark", F.max("mark").over(Window.partitionBy("_hash").orderBy("_slice")))
+        .where(F.isnotnull("mark"))
+        .select("_slice", "mark.*")
+    )

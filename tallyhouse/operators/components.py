@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import Counted, salted_join
-from tallyhouse.session import materialize_measured
+from tallyhouse.storage.scratch import materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked ``node`` with the smallest node of its component, the ``root``, and its ``size``.
+    """Each linked ``node`` with its component's smallest node, the ``root``, and its ``size``.
 
     ``links`` has two columns, the ends of an edge in either order.
     """
@@ -35,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _apply(step: Callable[[Counted], DataFrame], edges: Counted) -> tuple[Counted, int]:
-    """Run a step and store its edges, so that no lineage grows and no lost executor costs a step."""
+    """Run a step and store its edges, so that no lineage grows and no step can be lost."""
     merged = step(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))
     stored, counts = materialize_measured(
         merged, "edges", count=F.count("*"), moved=F.count_if("moved")

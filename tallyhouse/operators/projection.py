@@ -26,7 +26,7 @@ def flatten(documents: DataFrame, collection: Collection, **extra: Column) -> Da
 
 
 def stamp(rows: DataFrame, collection: Collection, loaded_at: datetime | None = None) -> DataFrame:
-    """Add the load stamp if the table has one: ``loaded_at``, or 00:00 UTC on the row's scan date."""
+    """Add the load stamp if the table has one: ``loaded_at``, or 00:00 UTC on the scan date."""
     if not collection.stamped:
         return rows
     return rows.withColumn(LOAD_STAMP, F.lit(loaded_at) if loaded_at else midnight_utc("scan_date"))

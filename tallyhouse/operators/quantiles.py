@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import any_of
+
 
 def exact_quantiles(
     rows: DataFrame, key: Sequence[str], value: str, percents: Mapping[str, int], bucket_width: int
@@ -39,10 +39,11 @@ def exact_quantiles(
 
     before = F.col("_before")
     holds = (~reaches(before, p) & reaches(before + F.col("_size"), p) for p in percents.values())
-    inside = histogram.join(placed.where(reduce(operator.or_, holds)), [*key, "_bucket"])
+    inside = histogram.join(placed.where(any_of(holds)), [*key, "_bucket"])
     position = before + F.sum(count).over(Window.partitionBy(*key, "_bucket").orderBy(value))
     quantiles = (
         F.min(F.when(reaches(F.col("_position"), percent), F.col(value))).alias(name)
         for name, percent in percents.items()
     )
-    return inside.withColumn("_position", position).groupBy(*key, "rows_cnt", "total").agg(*quantiles)
+    ranked = inside.withColumn("_position", position)
+    return ranked.groupBy(*key, "rows_cnt", "total").agg(*quantiles)

@@ -1,21 +1,22 @@
 """A lookup join that spreads hot keys over many tasks.
 
 Spark splits skewed join partitions by itself only if both sides come straight from a shuffle. It
-can't when the lookup side has just been grouped or deduplicated by the join key, the usual case here.
+can't when the lookup side has just been grouped or deduplicated by the join key, as is usual here.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import materialize_measured
-from tallyhouse.settings import rows_per_slice
+from tallyhouse.settings import Settings
+from tallyhouse.storage.scratch import materialize_measured
 
-# Bounds the broadcast. Any further key is joined unsalted and holds under 0.01% of the rows.
-MAX_SALTED_KEYS = 10_000
+# A hot key has more than one in this many rows, so there are fewer hot keys than this.
+MAX_HOT_KEYS = 50_000
 
 
 @dataclass(frozen=True)
@@ -34,24 +35,24 @@ class Counted:
 def salted_join(left: Counted, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows with ``lookup``, which holds each key once. ``how`` is inner or left.
 
-    A key with more rows than the setting ``rowsPerSlice`` is cut into slices by a hash of the whole
-    row, and its lookup row is repeated for each slice; the other keys cost nothing extra. The hash
-    keeps retried tasks repeatable, but can't part equal rows, so aggregate those first.
+    A hot key is cut into slices by a hash of the whole row, and its lookup row is repeated for each
+    slice; the other keys cost nothing extra. The hash keeps retried tasks repeatable, but can't
+    part equal rows, so aggregate those first.
     """
-    rows, limit = left.rows, rows_per_slice(left.rows.sparkSession)
-    if left.count <= limit:
+    rows = left.rows
+    slice_rows = max(Settings(rows.sparkSession).hot_key_rows, math.ceil(left.count / MAX_HOT_KEYS))
+    if left.count <= slice_rows:
         return rows.join(lookup, key, how)
 
+    # Two numbers for each of fewer than MAX_HOT_KEYS keys: about a megabyte at any scale.
     hot = F.broadcast(
-        rows.groupBy(F.col(key).alias("_hot"))
-        .agg(F.ceil(F.count("*") / limit).alias("_slices"))
+        rows.groupBy(F.xxhash64(key).alias("_hot"))
+        .agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
         .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), "_hot")
-        .limit(MAX_SALTED_KEYS)
     )
 
     def with_slices(side: DataFrame) -> DataFrame:
-        return side.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left")
+        return side.join(hot, F.xxhash64(key) == F.col("_hot"), "left")
 
     slices = F.coalesce("_slices", F.lit(1))
     one_slice = F.pmod(F.xxhash64(*rows.columns), slices)

@@ -6,14 +6,14 @@ zeros and ``unknown``.
 
 from __future__ import annotations
 
-import operator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.functions.conditions import all_of, any_of
 from tallyhouse.model import Collection, MonthRange
 from tallyhouse.model.tables import TEXT, struct_of
 
@@ -45,13 +45,13 @@ class Constraints:
             self.rules.append(Rule(collection.time_field, PARTITION_RANGE, outside))
         for name, derived in collection.derived.items():
             if derived.may_overflow:
-                present = reduce(operator.and_, map(F.isnotnull, derived.inputs))
+                present = all_of(map(F.isnotnull, derived.inputs))
                 self.rules.append(Rule(name, NUMERIC_RANGE, present & derived.column().isNull()))
 
     @cached_property
     def unfit(self) -> Column:
         """True for a document that breaks any rule, false for any other; never null."""
-        return reduce(operator.or_, (rule.broken for rule in self.rules))
+        return any_of(rule.broken for rule in self.rules)
 
     def reasons(self) -> Column:
         """An array with the field and rule of every violation."""
@@ -77,11 +77,11 @@ class Constraints:
     def strict_violations(self, documents: DataFrame) -> DataFrame:
         """Per scan, the number of ``violations`` that abort a strict load.
 
-        A strict load looks at the first copy of each key, and at every row whose key is incomplete.
+        A strict load looks at the first copy of each key and at every row whose key is incomplete.
         Later copies are skipped unseen, so their faults don't count.
         """
         key = self.collection.key
-        incomplete = reduce(operator.or_, map(F.isnull, key))
+        incomplete = any_of(map(F.isnull, key))
         first_unfit = F.min(F.when(self.unfit, F.col("ingest_seq")))
         first_is_unfit = first_unfit.eqNullSafe(F.min("ingest_seq")).cast("long")
         per_key = documents.groupBy("scan_date", *key).agg(

@@ -18,11 +18,13 @@ from tallyhouse.model import SESSIONS, TICKETS, USER_ACTIVITY
 from tallyhouse.model.collections import ORIGIN
 from tallyhouse.model.marts import is_closed
 from tallyhouse.operators.merge import pair_by_key
-from tallyhouse.plans.loader import Batch, Loader, loaded_scans
+from tallyhouse.plans.loader import Batch, Loader
+from tallyhouse.plans.progress import loaded_scans
 from tallyhouse.plans.refresher import Refresher
-from tallyhouse.session import materialize, scratch_folder, together
+from tallyhouse.session import together
 from tallyhouse.sources.published import winning_rows
 from tallyhouse.sources.scans import ScanFolder, scan_dates
+from tallyhouse.storage.scratch import materialize, scratch_folder
 from tallyhouse.storage.table import Table, Version
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -38,8 +40,8 @@ class TornRead(AssertionError):
 def restart_after_stop(spark: SparkSession, source: str) -> DataFrame:
     """Stop the last load of tickets once its data is written, restart it, and show both states.
 
-    Phase ``stopped`` is what readers see in between: the earlier scans and nothing else. The restart
-    knows only what is stored, and loads only the scan that is missing.
+    Phase ``stopped`` is what readers see in between: the earlier scans and nothing else. The
+    restart knows only what is stored, and loads only the scan that is missing.
     """
     documents = ScanFolder(spark, source).documents(TICKETS)
     path, last = scratch_folder(spark, "drill"), max(scan_dates(documents), default=None)
@@ -58,17 +60,17 @@ def restart_after_stop(spark: SparkSession, source: str) -> DataFrame:
 
 
 def overlapping_runs(spark: SparkSession, source: str) -> DataFrame:
-    """Let a retried load of sessions, the next load and a mart refresh collide, and audit the result.
+    """Let a retried load of sessions, the next load and a mart refresh collide on one table.
 
     The two loads are held until both have written on top of the same version, so one must lose the
-    race and start over. Per month, ``lost_updates`` counts the sessions that differ from loading the
-    scans in turn, and ``mart_sessions`` those that the mart shows after catching up. The first must
-    be 0 and the second equal to ``sessions_cnt``.
+    race and start over. Per month, ``lost_updates`` counts the sessions that differ from loading
+    the scans in turn, and ``mart_sessions`` those that the mart shows after catching up. The first
+    must be 0 and the second equal to ``sessions_cnt``.
     """
     path = scratch_folder(spark, "drill")
     warehouse = Warehouse(spark, path)
     loader, refresher = Loader(warehouse, SESSIONS), Refresher(warehouse, USER_ACTIVITY)
-    batches = loader.pending(ScanFolder(spark, source).documents(SESSIONS))
+    batches = loader.pending(ScanFolder(spark, source).documents(SESSIONS)).by_scan()
     for batch in batches[:-1]:
         loader.load(batch)
 
@@ -89,7 +91,7 @@ def overlapping_runs(spark: SparkSession, source: str) -> DataFrame:
         report = refresher.upsert()
         counted = refresher.table.read().agg(F.sum("sessions_cnt")).first()[0] or 0
         if counted != report.records:
-            raise TornRead(f"the refresh read {counted} sessions of a version with {report.records}")
+            raise TornRead(f"read {counted} sessions of a version that has {report.records}")
 
     together(spark, refresh, *(partial(race, batch) for batch in racing))
     refresher.recompute()
@@ -98,7 +100,8 @@ def overlapping_runs(spark: SparkSession, source: str) -> DataFrame:
 
 def _tickets_by_month(warehouse: Warehouse, phase: str) -> DataFrame:
     keys = F.lit(phase).alias("phase"), utc_month("created_at").alias("month")
-    counts = warehouse.read(TICKETS.table).groupBy(*keys).agg(
+    tickets = warehouse.read(TICKETS.table)
+    counts = tickets.groupBy(*keys).agg(
         F.count("*").alias("tickets_cnt"),
         F.count_if(~is_closed()).alias("open_tickets_cnt"),
         F.sum("messages_count").alias("messages_total"),
@@ -114,7 +117,8 @@ def _audit_sessions(warehouse: Warehouse, expected: DataFrame) -> DataFrame:
     groups = warehouse.read(USER_ACTIVITY.table).select(
         F.trunc("activity_date", "month").alias("month"), "sessions_cnt"
     )
-    counts = sessions.unionByName(groups, allowMissingColumns=True).groupBy("month").agg(
+    both = sessions.unionByName(groups, allowMissingColumns=True)
+    counts = both.groupBy("month").agg(
         F.count("new").alias("sessions_cnt"),
         F.count_if(~F.col("old").eqNullSafe(F.col("new"))).alias("lost_updates"),
         F.coalesce(F.sum("sessions_cnt"), F.lit(0)).alias("mart_sessions"),

@@ -13,7 +13,7 @@ from tallyhouse.model.tables import AMOUNT, DATE, INSTANT, INT, TEXT, struct_of
 from tallyhouse.operators.dedup import first_per_key, first_per_scan, scan_window
 from tallyhouse.operators.history import extend_periods
 from tallyhouse.operators.merge import INSERT, UPDATE
-from tallyhouse.plans.loader import loaded_scans, noting_scans, unloaded
+from tallyhouse.plans.progress import loaded_scans, noting_scans, unloaded
 from tallyhouse.sources.published import fit_rows
 from tallyhouse.storage.table import Table, Version
 from tallyhouse.storage.warehouse import Warehouse
@@ -48,6 +48,7 @@ PRODUCT_CHANGES = TableSpec(
     ),
     key=("scan_date", "product_id"),
     time_column="scan_date",
+    within_months=False,
     nullable=("old_category", "old_price"),
 )
 

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import UTC, date, datetime
-from functools import reduce
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import summary_frame, union_all
 from tallyhouse.model import COLLECTIONS, SESSIONS, Collection
 from tallyhouse.model.tables import BIGINT, DATE, TEXT, struct_of
 from tallyhouse.operators.validation import Constraints
-from tallyhouse.session import for_each, scratch_folder, summary_frame
-from tallyhouse.settings import setting, warehouse_months
+from tallyhouse.session import for_each
+from tallyhouse.settings import Settings
 from tallyhouse.sources.document_store import DocumentStore
 from tallyhouse.sources.scans import ScanFolder
+from tallyhouse.storage.scratch import scratch_folder
 
 SEED_REPORTS = struct_of(
     scan_date=DATE, collection=TEXT, offered=BIGINT, appended=BIGINT, rows_after=BIGINT
@@ -75,16 +76,16 @@ def seed_collections_if_empty(
 
 
 def scan_document_store(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Read the five collections side by side from a document store and land them as one day's scan.
+    """Read the five collections side by side from a document store and land them as a scan.
 
-    The store is named by the ``store.*`` settings; without them, ``source`` is read as its dump. The
-    day is the setting ``scanDate``, by default today. A live store changes while it is read, so
+    The store is named by the ``store.*`` settings; without them, ``source`` is read as its dump.
+    The day is the setting ``scanDate``, by default today. A live store changes while it is read, so
     replication works on the landed copy, which every retried task finds the same. Returns per
     collection the documents landed and those among them that a load will reject.
     """
     store, scans = DocumentStore.from_settings(spark, source), _target_folder(spark, target)
-    day = date.fromisoformat(setting(spark, "scanDate", datetime.now(UTC).date().isoformat()))
-    months = warehouse_months(spark)
+    settings = Settings(spark)
+    day, months = settings.scan_date, settings.months
 
     def scan(collection: Collection) -> DataFrame:
         landing = scans.landing(collection)
@@ -96,14 +97,14 @@ def scan_document_store(spark: SparkSession, source: str, target: str | None = N
             F.count_if(Constraints(collection, months).unfit).alias("unfit_documents"),
         )
 
-    return reduce(DataFrame.union, for_each(spark, scan, COLLECTIONS))
+    return union_all(for_each(spark, scan, COLLECTIONS))
 
 
 def _target_folder(spark: SparkSession, path: str | None) -> ScanFolder:
-    return ScanFolder(spark, path or setting(spark, "scans") or scratch_folder(spark, "scans"))
+    return ScanFolder(spark, path or Settings(spark).scans or scratch_folder(spark, "scans"))
 
 
 def _count_by_scan(read: Callable[[Collection], DataFrame]) -> dict[tuple[date, str], int]:
     named = (read(each).select("scan_date", F.lit(each.name).alias("name")) for each in COLLECTIONS)
-    counts = reduce(DataFrame.union, named).groupBy("scan_date", "name").count()
+    counts = union_all(named).groupBy("scan_date", "name").count()
     return {(scan, name): n for scan, name, n in counts.collect()}

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -15,13 +16,14 @@ from tallyhouse.operators.dedup import newest_per_key
 from tallyhouse.operators.merge import INSERT, UPDATE, upsert
 from tallyhouse.operators.projection import flatten, stamp
 from tallyhouse.operators.validation import REASONS, Constraints
+from tallyhouse.plans.progress import noting_last_scan, noting_scans, unloaded
 from tallyhouse.session import together
+from tallyhouse.settings import Settings
 from tallyhouse.sources.scans import scan_columns
 from tallyhouse.storage.table import Version
 from tallyhouse.storage.warehouse import Warehouse
 
-# A table's notes: the version that completed each scan, and the latest scan that it has rows of.
-LOADED_SCANS, LAST_SCAN = "scans", "last_scan"
+log = logging.getLogger(__name__)
 
 # A copy replaces the stored row unless that is from a later scan, or was read earlier in the same
 # one. So loads may be repeated, overlap or arrive out of order, and the table ends the same.
@@ -31,20 +33,54 @@ _NOT_OUTDATED = (
 )
 
 
+@dataclass(frozen=True)
+class Cell:
+    """How many documents of one scan go to one partition. The unfit ones go to none."""
+
+    scan: date
+    partition: str | None
+    documents: int
+
+
 @dataclass(frozen=True)
 class Batch:
     """Checked documents that are published together.
 
-    ``rows`` are the fit ones, flattened, and ``partitions`` the only parts of the table that they
-    touch. ``quarantine`` names the folders in which the others wait to be published with them.
+    ``rows`` are the fit ones, flattened. ``quarantine`` names, per scan, the folder in which the
+    others wait to be published with them.
     """
 
-    scans: tuple[date, ...]
     rows: DataFrame
-    rows_read: int
-    rejected: int
-    partitions: frozenset[str]
-    quarantine: Mapping[str, str] = field(default_factory=dict)
+    cells: Sequence[Cell]
+    quarantine: Mapping[date, str]
+
+    @property
+    def scans(self) -> list[date]:
+        return sorted({cell.scan for cell in self.cells})
+
+    @property
+    def partitions(self) -> set[str]:
+        """The only parts of the table that the rows touch."""
+        return {cell.partition for cell in self.cells if cell.partition}
+
+    @property
+    def rows_read(self) -> int:
+        return sum(cell.documents for cell in self.cells)
+
+    @property
+    def rejected(self) -> int:
+        return sum(cell.documents for cell in self.cells if not cell.partition)
+
+    def only(self, *scans: date) -> Batch:
+        return Batch(
+            self.rows.where(F.col("scan_date").isin(list(scans))),
+            [cell for cell in self.cells if cell.scan in scans],
+            {scan: folder for scan, folder in self.quarantine.items() if scan in scans},
+        )
+
+    def by_scan(self) -> list[Batch]:
+        """A batch for each scan, in date order."""
+        return [self.only(scan) for scan in self.scans]
 
 
 @dataclass(frozen=True)
@@ -52,7 +88,7 @@ class LoadReport:
     """What became of the rows that a load read. ``duplicates`` are the fit ones it didn't take."""
 
     collection: str
-    scan_date: date
+    scan_date: date | None
     rows_read: int
     rejected: int
     duplicates: int
@@ -61,29 +97,11 @@ class LoadReport:
     rows_after: int
 
 
-def loaded_scans(version: Version) -> dict[date, int]:
-    """The scans that a table holds, each with the version that completed its load."""
-    noted = version.notes.get(LOADED_SCANS, {})
-    return {date.fromisoformat(scan): number for scan, number in noted.items()}
-
-
-def noting_scans(draft: Version, scans: Sequence[date]) -> Version:
-    """Record in the draft of a table's next version that it completes the given scans."""
-    completed = {scan.isoformat(): draft.number + 1 for scan in scans}
-    return draft.noting(**{LOADED_SCANS: {**completed, **draft.notes.get(LOADED_SCANS, {})}})
-
-
-def unloaded(documents: DataFrame, version: Version) -> DataFrame:
-    """The scans that a table doesn't hold yet. The filter reaches the files, so no other is read."""
-    done = list(loaded_scans(version))
-    return documents.where(~F.col("scan_date").isin(done)) if done else documents
-
-
 class Loader:
     """Loads one collection into its table, which is created if absent.
 
-    Every load is published wholly or not at all, its quarantined documents with it. ``loaded_at``
-    fixes the load stamp, which is otherwise 00:00 UTC on a row's scan date.
+    Every load is published wholly or not at all, its quarantined documents with it. The load stamp
+    is ``loaded_at``, or else the setting ``loadedAt``, or else 00:00 UTC on a row's scan date.
     """
 
     def __init__(
@@ -97,73 +115,61 @@ class Loader:
 
     def load_scans(self, documents: DataFrame) -> list[LoadReport]:
         """Load the scans that the table lacks, one after another in date order."""
-        return [self.load(batch) for batch in self.pending(documents)]
+        return [self.load(batch) for batch in self.pending(documents).by_scan()]
 
-    def load_at_once(self, documents: DataFrame) -> None:
+    def load_at_once(self, documents: DataFrame) -> LoadReport:
         """Load the scans that the table lacks in one write: the quick way to catch up."""
-        for batch in self.prepare(unloaded(documents, self.table.version()), per_scan=False):
-            self.load(batch)
+        return self.load(self.pending(documents))
 
-    def load_part(self, documents: DataFrame, name: str) -> None:
+    def load_part(self, documents: DataFrame, name: str) -> LoadReport:
         """Load documents that are not whole scans. Repeating a ``name`` repeats that load."""
-        for batch in self.prepare(documents, per_scan=False):
-            own = {f"{scan}/{name}": folder for scan, folder in batch.quarantine.items()}
-            self.load(replace(batch, quarantine=own), completes_scans=False)
+        return self.load(self.prepare(documents), part=name)
+
+    def pending(self, documents: DataFrame) -> Batch:
+        """The scans that the table lacks, ready to load."""
+        return self.prepare(unloaded(documents, self.table.version()))
+
+    def prepare(self, documents: DataFrame) -> Batch:
+        """Validate documents and set the unfit ones aside. Nothing is published yet."""
+        batch, quarantine = together(
+            self.spark,
+            lambda: self.check(documents),
+            lambda: self.table.write_quarantine(self.constraints.rejected(documents)),
+        )
+        return replace(batch, quarantine=quarantine)
 
-    def pending(self, documents: DataFrame, quarantine: bool = True) -> list[Batch]:
-        """A batch for each scan that the table lacks, in date order."""
-        return self.prepare(unloaded(documents, self.table.version()), quarantine=quarantine)
+    def check(self, documents: DataFrame) -> Batch:
+        """Validate documents without writing anything. The calendar bounds the number of cells."""
+        rows = flatten(documents, self.collection, fit=~self.constraints.unfit)
+        partition = F.when(F.col("fit"), self.table.partition_column(self.table.version()))
+        counts = rows.groupBy("scan_date", partition).count().collect()
+        cells = [Cell(scan, period and str(period), count) for scan, period, count in counts]
+        return Batch(rows.where("fit").drop("fit"), cells, quarantine={})
 
-    def prepare(
-        self, documents: DataFrame, per_scan: bool = True, quarantine: bool = True
-    ) -> list[Batch]:
-        """Validate documents and set the unfit ones aside. Nothing is published yet.
+    def load(self, batch: Batch, part: str | None = None) -> LoadReport:
+        """Upsert a batch and publish the result. An empty batch publishes nothing.
 
-        Gives a batch per scan or one for all, and none if there are no documents.
+        The batch's scans count as loaded afterwards, unless it is named as just a ``part`` of them.
         """
-
-        def set_aside() -> dict[str, str]:
-            if not quarantine:
-                return {}
-            return self.table.write_quarantine(self.constraints.rejected(documents))
-
-        cells, folders = together(self.spark, lambda: self._count_cells(documents), set_aside)
-        fit = flatten(self.constraints.accepted(documents), self.collection)
-
-        def batch(*scans: date) -> Batch:
-            counts = [(partition, n) for scan, partition, n in cells if scan in scans]
-            return Batch(
-                scans=scans,
-                rows=fit.where(F.col("scan_date").isin(*scans)) if per_scan else fit,
-                rows_read=sum(n for _, n in counts),
-                rejected=sum(n for partition, n in counts if partition is None),
-                partitions=frozenset(str(partition) for partition, _ in counts if partition),
-                quarantine={s: folders[s] for s in map(date.isoformat, scans) if s in folders},
-            )
-
-        dates = sorted({scan for scan, _, _ in cells})
-        return [batch(scan) for scan in dates] if per_scan or not dates else [batch(*dates)]
-
-    def load(self, batch: Batch, completes_scans: bool = True) -> LoadReport:
-        """Upsert a batch and publish the result."""
-        counts: dict[str, int] = {}
+        counts = {"inserted": 0, "updated": 0}
 
         def change(base: Version) -> Version:
-            draft, measured = self._merge(base, batch)
+            draft, measured = self._merge(base, batch, part)
             counts.update(measured)
-            draft = replace(draft, quarantine={**base.quarantine, **batch.quarantine})
-            return noting_scans(draft, batch.scans) if completes_scans else draft
+            return draft if part else noting_scans(draft, batch.scans)
 
-        published = self.table.update(change)
-        return LoadReport(
+        published = self.table.update(change) if batch.cells else self.table.version()
+        report = LoadReport(
             collection=self.collection.name,
-            scan_date=batch.scans[-1],
+            scan_date=max(batch.scans, default=None),
             rows_read=batch.rows_read,
             rejected=batch.rejected,
             duplicates=batch.rows_read - batch.rejected - sum(counts.values()),
             rows_after=published.rows,
             **counts,
         )
+        log.info("%s", report)
+        return report
 
     def quarantined(self, version: Version | None = None) -> DataFrame:
         """The rejected documents, whole, with their ``reasons``; each once, however often it came.
@@ -183,27 +189,22 @@ class Loader:
         """Move the quarantined documents that now fit into the table. The others stay."""
 
         def change(base: Version) -> Version:
-            batches = self.prepare(self.quarantined(base).drop("reasons"), per_scan=False)
-            if not batches or not batches[0].partitions:
-                return base
-            return replace(self._merge(base, batches[0])[0], quarantine=batches[0].quarantine)
+            batch = self.prepare(self.quarantined(base).drop("reasons"))
+            return self._merge(replace(base, quarantine={}), batch)[0] if batch.partitions else base
 
         self.table.update(change)
 
-    def _count_cells(self, documents: DataFrame) -> list[tuple[date, object, int]]:
-        """Documents per scan and partition, None standing for the unfit. The calendar bounds both."""
-        rows = flatten(documents, self.collection, fit=~self.constraints.unfit)
-        cell = F.when(F.col("fit"), self.table.partition_column(self.table.version()))
-        return [tuple(row) for row in rows.groupBy("scan_date", cell).count().collect()]
-
-    def _merge(self, base: Version, batch: Batch) -> tuple[Version, dict[str, int]]:
+    def _merge(
+        self, base: Version, batch: Batch, part: str | None = None
+    ) -> tuple[Version, dict[str, int]]:
         """Rewrite the partitions that a batch touches. Each side is shuffled once, by key."""
-        last_scan = max(batch.scans[-1].isoformat(), base.notes.get(LAST_SCAN, ""))
-        draft = base.noting(**{LAST_SCAN: last_scan})
+        rejects = {f"{scan}/{part or 'all'}": path for scan, path in batch.quarantine.items()}
+        draft = replace(base, quarantine={**base.quarantine, **rejects})
+        draft = noting_last_scan(draft, batch.scans[-1])
         if not batch.partitions:
-            return draft, {"inserted": 0, "updated": 0}
-        key = self.table.spec.sort_key
-        incoming = stamp(newest_per_key(batch.rows, key), self.collection, self.loaded_at)
+            return draft, {}
+        key, loaded_at = self.table.spec.sort_key, self.loaded_at or Settings(self.spark).loaded_at
+        incoming = stamp(newest_per_key(batch.rows, key), self.collection, loaded_at)
         stored = self.table.read(base, batch.partitions, bookkeeping=True)
         written, counts = self.table.write(
             base,

@@ -1,28 +1,25 @@
-"""Work on a warehouse outside the daily run: reruns, backfills, new partitions and their listing."""
+"""Work outside the daily run: reruns, backfills, new partitions and their listing."""
 
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import summary_frame, union_all
 from tallyhouse.functions.time import first_instant, month_name, utc_date, utc_month
-from tallyhouse.model import COLLECTIONS, EVENTS, SESSIONS, Collection, MonthRange
+from tallyhouse.model import COLLECTIONS, EVENTS, SESSIONS, Collection
 from tallyhouse.model.collections import LOAD_STAMP
 from tallyhouse.model.tables import DATE, struct_of
 from tallyhouse.operators.merge import pair_by_key
-from tallyhouse.plans.loader import Loader, loaded_scans
-from tallyhouse.session import for_each, summary_frame
-from tallyhouse.settings import setting
+from tallyhouse.plans.loader import Loader
+from tallyhouse.plans.progress import loaded_scans
+from tallyhouse.session import for_each
+from tallyhouse.settings import Settings
 from tallyhouse.sources.scans import ScanFolder, latest_scan
 from tallyhouse.storage.warehouse import Warehouse
 
-# Defaults of the settings backfill.months and replay.months.
-BACKFILL_MONTHS = "2024-03"
-REPLAY_MONTHS = "2023-12..2024-06"
-
 
 def rerun_latest_scan(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the latest scan of events a second time, a day later, and show that only stamps move.
@@ -51,7 +48,7 @@ def backfill_one_month(spark: SparkSession, source: str, target: str | None = No
     The earlier scans are loaded first if the table lacks them. The backfill neither reads nor
     writes another month's files. Returns the whole table by day, with what the backfill wrote.
     """
-    months = MonthRange.parse(setting(spark, "backfill.months", BACKFILL_MONTHS))
+    months = Settings(spark).backfill_months
     documents = ScanFolder(spark, source).documents(SESSIONS)
     in_latest = latest_scan(documents)
     backfilled = in_latest & months.holds(F.col("start_time"))
@@ -78,7 +75,7 @@ def replay_after_adding_partitions(
     loader = Loader(Warehouse(spark, target), EVENTS)
     loader.load_at_once(ScanFolder(spark, source).documents(EVENTS))
     before = loader.table.version()
-    loader.add_months(MonthRange.parse(setting(spark, "replay.months", REPLAY_MONTHS)))
+    loader.add_months(Settings(spark).replay_months)
     loader.replay_quarantine()
 
     after = loader.table.version()
@@ -116,4 +113,4 @@ def month_partition_layout(
         )
 
     time_keyed = [collection for collection in COLLECTIONS if collection.time_field]
-    return reduce(DataFrame.union, for_each(spark, layout, time_keyed))
+    return union_all(for_each(spark, layout, time_keyed))

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.frames import summary_frame
 from tallyhouse.model import MARTS, SESSIONS, SUPPORT_EFFICIENCY, USER_ACTIVITY, Grain, Mart
 from tallyhouse.model.tables import BIGINT, DATE, TEXT, struct_of
 from tallyhouse.plans.daily import run_daily
 from tallyhouse.plans.loader import Loader
+from tallyhouse.plans.progress import loaded_scans
 from tallyhouse.plans.refresher import Refresher
-from tallyhouse.session import summary_frame
-from tallyhouse.sources.scans import ScanFolder, latest_scan
+from tallyhouse.session import together
+from tallyhouse.sources.scans import ScanFolder
 from tallyhouse.storage.warehouse import Warehouse
 
 REFRESH_REPORTS = struct_of(
@@ -66,30 +69,35 @@ def support_efficiency_daily(
 
 
 def user_activity_rebuild(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rebuild the user activity mart from the current warehouse, so that no emptied group remains."""
+    """Rebuild the user activity mart from the warehouse, so that no emptied group remains."""
     return rebuild_mart(ScanFolder(spark, source), Warehouse(spark, target), USER_ACTIVITY)
 
 
 def support_efficiency_rebuild(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Rebuild the support mart from the current warehouse, so that no closed ticket shows as open."""
+    """Rebuild the support mart from the warehouse, so that no closed ticket shows as open."""
     return rebuild_mart(ScanFolder(spark, source), Warehouse(spark, target), SUPPORT_EFFICIENCY)
 
 
 def user_activity_incremental(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Merge into the user activity mart only the groups that the latest scan changes, and list them.
+    """Merge into the user activity mart only the groups that the latest scan changes.
 
     The mart is first brought up to the scan before. It is created with daily partitions, so days
-    without a change stay unwritten.
+    without a change stay unwritten. Returns the changes.
     """
     warehouse = Warehouse(spark, target)
     loader = Loader(warehouse, SESSIONS)
     refresher = Refresher(warehouse, USER_ACTIVITY, Grain.DAY)
-    documents = ScanFolder(spark, source).documents(SESSIONS)
-    loader.load_at_once(documents.where(~latest_scan(documents)))
-    refresher.recompute()
-    loader.load_scans(documents)
+    pending = loader.pending(ScanFolder(spark, source).documents(SESSIONS))
+    scans = sorted({*loaded_scans(loader.table.version()), *pending.scans})
+    earlier, latest = scans[:-1], scans[-1:]
+    loader.load(pending.only(*earlier))
+    together(
+        spark,
+        lambda: refresher.recompute(through=max(earlier, default=date.min)),
+        lambda: loader.load(pending.only(*latest)),
+    )
     return refresher.apply_changes().drop("avg_session_duration_sec")

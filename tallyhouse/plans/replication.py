@@ -12,14 +12,18 @@ from datetime import date
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.frames import summary_frame
 from tallyhouse.model import COLLECTIONS, EVENTS, PRODUCTS, SESSIONS, TICKETS, USERS, Collection
 from tallyhouse.model.collections import LOAD_STAMP
 from tallyhouse.model.tables import BIGINT, DATE, TEXT, struct_of
-from tallyhouse.plans.loader import Loader, LoadReport, unloaded
-from tallyhouse.session import for_each, materialize, summary_frame, together
+from tallyhouse.plans.loader import Loader, LoadReport
+from tallyhouse.plans.progress import unloaded
+from tallyhouse.session import for_each, together
 from tallyhouse.sources.json_lines import parse_documents
 from tallyhouse.sources.scans import ScanFolder
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 
 LOAD_REPORTS = struct_of(
@@ -59,7 +63,9 @@ def replicate_lines(source: ScanFolder, warehouse: Warehouse, collection: Collec
     """
     loader = Loader(warehouse, collection)
     documents = parse_documents(unloaded(source.lines(), loader.table.version()), collection)
-    # A load passes over its documents three times, and parsing costs more than all of them.
+    # A load passes over its documents three times, and parsing costs more than all of them. Only
+    # the quarantine needs the bodies.
+    documents = documents.withColumn("body", F.when(loader.constraints.unfit, F.col("body")))
     loader.load_scans(materialize(documents, "parsed", partition_by=["scan_date"]))
     return warehouse.read(collection.table)
 
@@ -73,13 +79,13 @@ def replicate_strictly(
     """
     loader = Loader(warehouse, collection)
     documents = unloaded(source.documents(collection), loader.table.version())
-    batches, violations = together(
+    pending, violations = together(
         warehouse.spark,
-        lambda: loader.prepare(documents, quarantine=False),
+        lambda: loader.check(documents),
         lambda: dict(loader.constraints.strict_violations(documents).collect()),
     )
     outcomes = []
-    for batch in batches:
+    for batch in pending.by_scan():
         (scan,) = batch.scans
         if violations[scan]:
             outcome, rows = "aborted", loader.table.version().rows

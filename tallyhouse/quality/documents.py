@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.frames import union_all
 from tallyhouse.functions.documents import fingerprint
 from tallyhouse.functions.time import utc_date
 from tallyhouse.model import COLLECTIONS, EVENTS, Collection, TableSpec
@@ -26,10 +25,10 @@ VIOLATIONS = TableSpec(
 
 
 def quarantine_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store and list every field that breaks a warehouse rule, so that its document can be repaired.
+    """Store and list every field that breaks a rule, so that its document can be repaired.
 
-    The rules are ``required``, ``partition_range`` and ``numeric_range``. Every row of every scan is
-    checked, repeats too.
+    The rules are ``required``, ``partition_range`` and ``numeric_range``. Every row of every scan
+    is checked, repeats too.
     """
     scans, warehouse = ScanFolder(spark, source), Warehouse(spark, target)
 
@@ -38,7 +37,7 @@ def quarantine_report(spark: SparkSession, source: str, target: str | None = Non
         return rejected.select(_named(collection), "ingest_seq", "scan_date", F.inline("reasons"))
 
     table = warehouse.table(VIOLATIONS)
-    return table.read(table.replace_all(reduce(DataFrame.union, map(violations, COLLECTIONS))))
+    return table.read(table.replace_all(union_all(map(violations, COLLECTIONS))))
 
 
 def duplicate_key_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -53,14 +52,16 @@ def duplicate_key_audit(spark: SparkSession, source: str) -> DataFrame:
         others = (field for field in collection.fields if field.name not in collection.key)
         content = F.xxhash64(*(fingerprint(F.col(f.name), f.dataType) for f in others))
         keyed = scans.documents(collection).dropna(subset=list(collection.key))
+        differ = F.min("content") < F.max("content")
         return (
             keyed.select("scan_date", *collection.key, content.alias("content"))
             .groupBy("scan_date", *collection.key)
-            .agg(F.count("*").alias("copies"), (F.min("content") < F.max("content")).alias("differ"))
+            .agg(F.count("*").alias("copies"), differ.alias("differ"))
             .select(_named(collection), "scan_date", "copies", "differ")
         )
 
-    return reduce(DataFrame.union, map(keys, COLLECTIONS)).groupBy("collection", "scan_date").agg(
+    all_keys = union_all(map(keys, COLLECTIONS))
+    return all_keys.groupBy("collection", "scan_date").agg(
         F.count("*").alias("keys_cnt"),
         F.count_if(copies > 1).alias("repeated_keys"),
         F.sum(copies - 1).alias("surplus_rows"),
@@ -81,7 +82,7 @@ def defaults_applied(spark: SparkSession, source: str) -> DataFrame:
         counts = scans.documents(collection).groupBy("scan_date").agg(F.array(*fields).alias("all"))
         return counts.select(_named(collection), "scan_date", F.inline("all"))
 
-    return reduce(DataFrame.union, (gaps(each) for each in COLLECTIONS if each.optional))
+    return union_all(gaps(each) for each in COLLECTIONS if each.optional)
 
 
 def late_event_arrivals(spark: SparkSession, source: str) -> DataFrame:

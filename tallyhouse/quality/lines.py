@@ -52,11 +52,12 @@ def json_field_profile(spark: SparkSession, source: str) -> DataFrame:
     """
     lines = ScanFolder(spark, source).lines().where(F.isnotnull("collection"))
     documents = with_json(first_per_key(lines, ["ingest_seq"], "scan_date"))
-    # Most documents share a few shapes, so they are counted before their fields are spread out.
+    # Most documents share a few schemas, so only one document of each is taken apart.
     shapes = (
         documents.where(F.isnotnull("json"))
-        .groupBy("collection", _shape(F.col("json")).alias("shape"))
-        .count()
+        .groupBy("collection", F.schema_of_variant("json"))
+        .agg(F.count("*").alias("count"), F.any_value("json").alias("example"))
+        .withColumn("shape", _shape(F.col("example")))
     )
     # A null type stands for a field of any type, and a null field for the document itself.
     any_type = F.transform("shape", lambda entry: _entry(entry["field"], F.lit(None)))

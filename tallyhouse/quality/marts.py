@@ -12,14 +12,14 @@ from tallyhouse.sources.published import mart_rows, table_rows
 
 
 def stale_support_groups(spark: SparkSession, source: str) -> DataFrame:
-    """The support mart's groups that no ticket backs any more, and the open tickets they still show."""
+    """The support mart's groups that no ticket backs any more, with the tickets they still show."""
     stale = mart_rows(spark, source, SUPPORT_EFFICIENCY).where(F.isnotnull(LAST_REFRESHED))
     key = SUPPORT_EFFICIENCY.table.key
     return stale.select(*key, LAST_REFRESHED, "tickets_cnt", "open_tickets_cnt")
 
 
 def activity_mart_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """The user activity mart against the warehouse, day by day: how far emptied groups inflate it."""
+    """The user activity mart against the warehouse, by day: how far emptied groups inflate it."""
     key, count, seconds = USER_ACTIVITY.table.key, "sessions_cnt", "total_session_duration_sec"
     mart = mart_rows(spark, source, USER_ACTIVITY)
     truth = USER_ACTIVITY.aggregate(table_rows(spark, source, SESSIONS))

@@ -17,7 +17,8 @@ present AS (
 )
 SELECT collection, field,
     CASE WHEN type = 'VARCHAR' THEN 'string'
-        WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(type) END AS json_type,
+        WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(type) END AS json_type,
     count(DISTINCT ingest_seq) AS documents, total - present AS absent_documents
 FROM fields JOIN present USING (collection, field)
 GROUP BY ALL

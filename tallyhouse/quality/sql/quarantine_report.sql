@@ -10,7 +10,8 @@ WITH verdicts AS (
         'product_id': if(product_id IS NULL, 'required', NULL),
         'name': if(name IS NULL, 'required', NULL),
         'category': if(category IS NULL, 'required', NULL),
-        'price': CASE WHEN price IS NULL THEN 'required' WHEN money IS NULL THEN 'numeric_range' END,
+        'price': CASE WHEN price IS NULL THEN 'required'
+            WHEN money IS NULL THEN 'numeric_range' END,
         'created_at': if(created_at IS NULL, 'required', NULL)}
     FROM checked_products
     UNION ALL
@@ -20,7 +21,8 @@ WITH verdicts AS (
         'start_time': CASE WHEN day IS NULL THEN 'required'
             WHEN day NOT IN (SELECT day FROM calendar) THEN 'partition_range' END,
         'end_time': if(end_time IS NULL, 'required', NULL),
-        'session_duration_sec': if(end_time <> start_time AND seconds IS NULL, 'numeric_range', NULL)}
+        'session_duration_sec':
+            if(end_time <> start_time AND seconds IS NULL, 'numeric_range', NULL)}
     FROM checked_sessions
     UNION ALL
     SELECT 'event_logs', ingest_seq, scan_date, MAP {

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import union_all
+from tallyhouse.functions.conditions import all_of
 from tallyhouse.model import COLLECTIONS, EVENTS, PRODUCTS, SESSIONS, TICKETS, USERS, Collection
 from tallyhouse.operators.dedup import newest_per_key
 from tallyhouse.operators.skew import Counted, salted_join
 from tallyhouse.operators.validation import Constraints
-from tallyhouse.settings import warehouse_months
+from tallyhouse.settings import Settings
 from tallyhouse.sources.published import fit_rows, winning_rows
 from tallyhouse.sources.scans import ScanFolder
 
@@ -30,35 +29,35 @@ def source_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     A stored key is ``current`` if that scan has a fit copy, ``outdated`` if it has only unfit ones
     and ``gone`` if it has none. ``never_loaded`` counts the scan's keys that never had a fit copy.
     """
-    scans, months = ScanFolder(spark, source), warehouse_months(spark)
+    scans, months = ScanFolder(spark, source), Settings(spark).months
     last_seen, last_fit, latest = F.col("last_seen"), F.col("last_fit"), F.col("latest")
 
     def reconcile(collection: Collection) -> DataFrame:
         fit = ~Constraints(collection, months).unfit
-        complete = reduce(operator.and_, map(F.isnotnull, collection.key)).alias("complete")
-        keys = scans.documents(collection).groupBy(*collection.key).agg(
+        complete = all_of(map(F.isnotnull, collection.key)).alias("complete")
+        documents, name = scans.documents(collection), F.lit(collection.name).alias("collection")
+        keys = documents.groupBy(*collection.key).agg(
             F.max("scan_date").alias("last_seen"),
             F.max(F.when(fit, F.col("scan_date"))).alias("last_fit"),
         )
-        return keys.select(F.lit(collection.name).alias("collection"), last_seen, last_fit, complete)
+        return keys.select(name, last_seen, last_fit, complete)
 
     def keys_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     # A row without dates counts as nothing, but keeps an empty collection in the report.
     names = spark.tvf.explode(F.lit([each.name for each in COLLECTIONS])).toDF("collection")
-    keys = reduce(DataFrame.union, map(reconcile, COLLECTIONS))
+    keys = union_all(map(reconcile, COLLECTIONS))
     # At most two rows per pair of scans are left for the window.
     fates = keys.unionByName(names, allowMissingColumns=True).groupBy(*keys.columns).count()
     dated = fates.withColumn("latest", F.max(last_seen).over(Window.partitionBy("collection")))
+    stored, at_source = last_fit.isNotNull(), last_seen == latest
     return dated.groupBy("collection").agg(
-        keys_where(last_fit.isNotNull()).alias("warehouse_rows"),
+        keys_where(stored).alias("warehouse_rows"),
         keys_where(last_fit == latest).alias("current_rows"),
-        keys_where((last_fit < latest) & (last_seen == latest)).alias("outdated_rows"),
-        keys_where(last_fit.isNotNull() & (last_seen < latest)).alias("gone_rows"),
-        keys_where(last_fit.isNull() & (last_seen == latest) & F.col("complete")).alias(
-            "never_loaded"
-        ),
+        keys_where((last_fit < latest) & at_source).alias("outdated_rows"),
+        keys_where(stored & ~at_source).alias("gone_rows"),
+        keys_where(~stored & at_source & F.col("complete")).alias("never_loaded"),
     )
 
 
@@ -111,7 +110,7 @@ def orphan_references(spark: SparkSession, source: str) -> DataFrame:
 
     known = known_ids(USERS).union(known_ids(PRODUCTS)).distinct()
     return (
-        reduce(DataFrame.union, map(named_ids, FOREIGN_KEYS))
+        union_all(map(named_ids, FOREIGN_KEYS))
         .where(F.isnotnull("missing_id"))
         .groupBy("reference", "owner", "missing_id")
         .agg(F.count("*").alias("rows_cnt"))

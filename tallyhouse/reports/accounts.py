@@ -19,16 +19,17 @@ def user_overview(spark: SparkSession, source: str) -> DataFrame:
 
     Both are aggregated before the joins, so a busy account is joined as one row.
     """
-    sessions = table_rows(spark, source, SESSIONS).groupBy("user_id").agg(
+    sessions, tickets = table_rows(spark, source, SESSIONS), table_rows(spark, source, TICKETS)
+    activity = sessions.groupBy("user_id").agg(
         F.count("*").alias("sessions_cnt"),
         F.sum("session_duration_sec").alias("total_session_duration_sec"),
         F.max("start_time").alias("last_session_at"),
     )
-    tickets = table_rows(spark, source, TICKETS).groupBy("user_id").agg(
+    support = tickets.groupBy("user_id").agg(
         F.count("*").alias("tickets_cnt"), F.count_if(~is_closed()).alias("open_tickets_cnt")
     )
     users = table_rows(spark, source, USERS).select("user_id", "email")
-    return users.join(sessions, "user_id", "left").join(tickets, "user_id", "left").fillna(0)
+    return users.join(activity, "user_id", "left").join(support, "user_id", "left").fillna(0)
 
 
 def users_sharing_email(spark: SparkSession, source: str) -> DataFrame:

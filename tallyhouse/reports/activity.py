@@ -1,4 +1,4 @@
-"""Reports on who visits, how often and on what. A session counts wholly on the UTC day it starts."""
+"""Reports on who visits, how often and on what. A session counts on the UTC day it starts."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import exact_mean
 from tallyhouse.functions.time import month_name, utc_date, utc_month, utc_week
 from tallyhouse.model import SESSIONS
-from tallyhouse.settings import warehouse_months
+from tallyhouse.settings import Settings
 from tallyhouse.sources.published import table_rows
 
 # The lengths in days of the windows over which active users are counted.
@@ -21,7 +21,8 @@ def user_activity_monthly(spark: SparkSession, source: str) -> DataFrame:
     # One bit per day of the month counts distinct days without a second shuffle.
     day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth(utc_date("start_time")) - 1)
     month = utc_month("start_time").alias("month")
-    months = table_rows(spark, source, SESSIONS).groupBy(month, "user_id").agg(
+    rows = table_rows(spark, source, SESSIONS)
+    months = rows.groupBy(month, "user_id").agg(
         F.bit_count(F.bit_or(day_bit)).alias("active_days"),
         sessions.alias("sessions_cnt"),
         seconds.alias("total_session_duration_sec"),
@@ -35,7 +36,8 @@ def user_activity_monthly(spark: SparkSession, source: str) -> DataFrame:
 def device_activity_daily(spark: SparkSession, source: str) -> DataFrame:
     """Sessions, users, mean duration and share of the day's sessions, per day and device type."""
     sessions, day = F.count("*"), utc_date("start_time").alias("activity_date")
-    devices = table_rows(spark, source, SESSIONS).groupBy(day, "device_type").agg(
+    rows = table_rows(spark, source, SESSIONS)
+    devices = rows.groupBy(day, "device_type").agg(
         sessions.alias("sessions_cnt"),
         F.count_distinct("user_id").alias("users_cnt"),
         exact_mean(F.sum("session_duration_sec"), sessions).alias("avg_session_duration_sec"),
@@ -51,7 +53,7 @@ def active_users_rolling(spark: SparkSession, source: str) -> DataFrame:
     distinct count over a window is needed. Visits are summed by day and gap before they are spread
     over the calendar, which leaves at most 30 rows a day to spread.
     """
-    months, longest = warehouse_months(spark), max(ACTIVE_WINDOWS)
+    months, longest = Settings(spark).months, max(ACTIVE_WINDOWS)
     visits = _active_periods(spark, source, utc_date("start_time"))
     next_visit = F.lead("period").over(Window.partitionBy("user_id").orderBy("period"))
     gap = F.least(F.datediff(next_visit, "period"), F.lit(longest))
@@ -82,9 +84,10 @@ def retention_cohorts(spark: SparkSession, source: str) -> DataFrame:
     returns = members.groupBy("cohort_week", week_number).agg(F.count("*").alias("active_users"))
     # The whole cohort is active in its first week.
     cohort = F.max("active_users").over(Window.partitionBy("cohort_week"))
-    return returns.withColumns({"cohort_users": cohort, "retention": F.col("active_users") / cohort})
+    retention = F.col("active_users") / cohort
+    return returns.withColumns({"cohort_users": cohort, "retention": retention})
 
 
 def _active_periods(spark: SparkSession, source: str, period: Column) -> DataFrame:
-    """Each user's active days or weeks. The calendar bounds a user's rows, however busy they are."""
+    """Each user's active days or weeks. The calendar bounds the rows of even the busiest."""
     return table_rows(spark, source, SESSIONS).select("user_id", period.alias("period")).distinct()

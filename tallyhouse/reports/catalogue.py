@@ -17,12 +17,12 @@ PURCHASE = "purchase"
 
 def product_category_summary(spark: SparkSession, source: str) -> DataFrame:
     """Per category: the number of products and their lowest, highest and exact mean price."""
-    products = F.count("*")
-    return table_rows(spark, source, PRODUCTS).groupBy("category").agg(
-        products.alias("products_cnt"),
+    products, count = table_rows(spark, source, PRODUCTS), F.count("*")
+    return products.groupBy("category").agg(
+        count.alias("products_cnt"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        exact_mean(F.sum("price"), products).alias("avg_price"),
+        exact_mean(F.sum("price"), count).alias("avg_price"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from tallyhouse.frames import empty_frame
 from tallyhouse.functions.time import month_name, utc_date, utc_month
 from tallyhouse.model import EVENTS, SESSIONS, TableSpec
 from tallyhouse.model.tables import DATE, struct_of
@@ -36,11 +37,12 @@ TASKS_PER_SKETCH = 128
 def approx_active_users(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Estimate the distinct active users of each day, week and month, to within 5%.
 
-    One HyperLogLog sketch per day is stored. Longer periods are unions of those and need no session.
+    One HyperLogLog sketch per day is stored. Longer periods are unions of those alone.
     """
     # The sketch ignores empty text, so it is fed hashes.
     users = F.hll_sketch_agg(F.xxhash64("user_id"), REGISTER_BITS).alias("users")
-    days = table_rows(spark, source, SESSIONS).groupBy(utc_date("start_time").alias("activity_date"))
+    sessions = table_rows(spark, source, SESSIONS)
+    days = sessions.groupBy(utc_date("start_time").alias("activity_date"))
     table = Warehouse(spark, target).table(USER_SKETCHES)
     sketches = table.read(table.replace_all(days.agg(users)))
 
@@ -61,12 +63,15 @@ def approx_duration_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the median and the tail of session duration per month and device type."""
     shares = list(DURATION_QUANTILES.values())
     month = utc_month("start_time").alias("month")
-    groups = table_rows(spark, source, SESSIONS).groupBy(month, "device_type").agg(
+    sessions = table_rows(spark, source, SESSIONS)
+    groups = sessions.groupBy(month, "device_type").agg(
         F.count("*").alias("sessions_cnt"),
         F.percentile_approx("session_duration_sec", shares, QUANTILE_ACCURACY).alias("quantiles"),
     )
     quantiles = (F.col("quantiles")[i].alias(name) for i, name in enumerate(DURATION_QUANTILES))
-    return groups.select(month_name("month").alias("month"), "device_type", "sessions_cnt", *quantiles)
+    return groups.select(
+        month_name("month").alias("month"), "device_type", "sessions_cnt", *quantiles
+    )
 
 
 def approx_heavy_users(spark: SparkSession, source: str) -> DataFrame:
@@ -83,7 +88,8 @@ def approx_heavy_users(spark: SparkSession, source: str) -> DataFrame:
         F.count("*").alias("events"),
     )
     # Merging fails on no sketch at all, so an empty one is always there.
-    sketches = users.groupBy("tier").agg(*summary).drop("tier").union(users.limit(0).agg(*summary))
+    empty = empty_frame(spark, users.schema).agg(*summary)
+    sketches = users.groupBy("tier").agg(*summary).drop("tier").union(empty)
     merged = f"approx_top_k_combine(sketch, {TRACKED_USERS})"
     top = F.expr(f"approx_top_k_estimate({merged}, {MAX_HEAVY_USERS})")
     return (

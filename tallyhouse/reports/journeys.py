@@ -27,7 +27,8 @@ def action_funnel_daily(spark: SparkSession, source: str) -> DataFrame:
     def advance(reached: Column, action: Column) -> Column:
         return F.when(action == F.get(stages, reached), reached + 1).otherwise(reached)
 
-    sessions = table_rows(spark, source, SESSIONS, reached=F.aggregate("actions", F.lit(0), advance))
+    last_stage = F.aggregate("actions", F.lit(0), advance)
+    sessions = table_rows(spark, source, SESSIONS, reached=last_stage)
     counts = (
         F.count_if(F.col("reached") >= stage).alias(name)
         for stage, name in enumerate(FUNNEL.values(), start=1)
@@ -46,7 +47,7 @@ def top_pages_daily(spark: SparkSession, source: str) -> DataFrame:
         "pages_visited",
         F.size("pages_visited").alias("length"),
     )
-    # The visits are followed by each page once more, which counts sessions without a distinct count.
+    # After the visits comes each page once more, which counts sessions without a distinct count.
     twice = F.concat("pages_visited", F.array_distinct("pages_visited"))
     is_visit = F.col("place") < F.col("length")
     pages = (
@@ -55,8 +56,9 @@ def top_pages_daily(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("activity_date", "page")
         .agg(F.count_if(is_visit).alias("visits"), F.count_if(~is_visit).alias("sessions_cnt"))
     )
-    rank = F.row_number().over(Window.partitionBy("activity_date").orderBy(F.desc("visits"), "page"))
-    ranked = pages.select("activity_date", rank.alias("page_rank"), "page", "visits", "sessions_cnt")
+    most_visited = Window.partitionBy("activity_date").orderBy(F.desc("visits"), "page")
+    rank = F.row_number().over(most_visited).alias("page_rank")
+    ranked = pages.select("activity_date", rank, "page", "visits", "sessions_cnt")
     return ranked.where(F.col("page_rank") <= TOP_PAGES)
 
 

@@ -11,7 +11,7 @@ from tallyhouse.functions.time import elapsed_seconds, month_name, utc_date, utc
 from tallyhouse.model import TICKETS
 from tallyhouse.model.marts import is_closed
 from tallyhouse.operators.quantiles import exact_quantiles
-from tallyhouse.settings import warehouse_months
+from tallyhouse.settings import Settings
 from tallyhouse.sources.published import table_rows, winning_rows
 
 # The sender whose messages are answers; a bot's are not.
@@ -23,7 +23,7 @@ def open_ticket_backlog(spark: SparkSession, source: str) -> DataFrame:
 
     A closed ticket closes on the day of its last update, but never before it opens.
     """
-    months, day = warehouse_months(spark), F.col("report_date")
+    months, day = Settings(spark).months, F.col("report_date")
     opens = utc_date("created_at")
     closes = F.when(is_closed(), F.greatest(utc_date("updated_at"), opens))
 

@@ -1,39 +1,33 @@
-"""The Spark session and the few things that jobs need from it."""
+"""The Spark session, and running several jobs in it at once."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any, TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SHARED_FOLDER = "spark.checkpoint.dir"
-
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A task writes to a handful of months. With a file open for each, it needn't sort by month.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
     "spark.ui.enabled": "false",
-    # Recording the Python call site costs several JVM round trips for every column expression.
+    # Recording the Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults. The jobs give the same results in any other session."""
+    """A session with the library's defaults. The jobs give the same results in any other."""
     builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)
@@ -44,67 +38,6 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path inside the folder that all executors share."""
-    shared = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not runs_in_one_process(spark):
-            raise ValueError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-
-
-def write_parquet(
-    rows: DataFrame,
-    path: str,
-    columns: Sequence[str] = ("*",),
-    partition_by: Sequence[str] = (),
-    /,
-    **metrics: Column,
-) -> dict[str, Any]:
-    """Write ``columns`` to a new folder and return the aggregates ``metrics`` over the rows.
-
-    The metrics are taken in the job's last stage, where Spark counts each task once however often
-    it had to run, so they stay exact when executors are lost.
-    """
-    # The default, INT96, has no min/max statistics, so time filters could skip nothing.
-    rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    observation = Observation()
-    if metrics:
-        rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
-    rows.select(*columns).write.partitionBy(*partition_by).parquet(path)
-    return observation.get if metrics else {}
-
-
-def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute rows once and keep them in the shared folder, where they outlive any executor."""
-    return materialize_measured(rows, label, partition_by)[0]
-
-
-def materialize_measured(
-    rows: DataFrame, label: str, partition_by: Sequence[str] = (), /, **metrics: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, also returning aggregates over the rows at no further cost."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    measured = write_parquet(rows, path, ["*"], partition_by, **metrics)
-    return spark.read.schema(rows.schema).parquet(path), measured
-
-
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer recognises and drops from joins and unions."""
-    return spark.read.schema(schema).parquet().where(F.lit(False))
-
-
-def summary_frame(
-    spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType
-) -> DataFrame:
-    """A job's few summary lines as a DataFrame. Going through Arrow starts no Python worker."""
-    table = pa.Table.from_pylist(list(records), schema=to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema) if table.num_rows else empty_frame(spark, schema)
-
-
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run a few independent steps side by side, so that their Spark jobs share the cluster.
 

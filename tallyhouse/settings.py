@@ -1,40 +1,114 @@
-"""Settings. They live in the Spark configuration, so ``--conf`` and ``spark-defaults.conf`` work."""
+"""Settings. They are part of the Spark configuration, under the prefix ``spark.tallyhouse.``."""
 
 from __future__ import annotations
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import SparkSession
 
 from tallyhouse.model.periods import Grain, MonthRange
 
 PREFIX = "spark.tallyhouse."
 
-# The months for which new time-keyed tables get partitions.
-DEFAULT_MONTHS = "2024-01..2024-04"
-
-
-def setting(spark: SparkSession, name: str, default: str | None = None) -> str | None:
-    return spark.conf.get(PREFIX + name, default)
-
-
-def settings_under(spark: SparkSession, group: str) -> dict[str, str]:
-    """All settings ``<group>.<name>``, by name."""
-    prefix = f"{PREFIX}{group}."
-    everything = spark.conf.getAll
-    return {key[len(prefix) :]: everything[key] for key in everything if key.startswith(prefix)}
-
-
-def warehouse_months(spark: SparkSession) -> MonthRange:
-    return MonthRange.parse(setting(spark, "months", DEFAULT_MONTHS))
-
-
-def partition_grain(spark: SparkSession) -> Grain:
-    return Grain(setting(spark, "grain", Grain.MONTH.value))
-
-
-def rows_per_slice(spark: SparkSession) -> int:
-    """The most rows of one key that a join may send to one task."""
-    return int(setting(spark, "rowsPerSlice", "500000"))
-
 
-def scan_format(spark: SparkSession) -> str:
-    return setting(spark, "format", "parquet")
+class Settings:
+    """Every setting with its default. Values are read from the session when they are asked for."""
+
+    def __init__(self, spark: SparkSession):
+        self._conf = spark.conf
+
+    @property
+    def warehouse(self) -> str | None:
+        """The warehouse of jobs that are given no target."""
+        return self._get("warehouse")
+
+    @property
+    def scans(self) -> str | None:
+        """Where seeding and scanning land their documents if they are given no target."""
+        return self._get("scans")
+
+    @property
+    def format(self) -> str:
+        """The file format of a folder of scans, which is also the ending of its entries."""
+        return self._get("format", "parquet")
+
+    @property
+    def months(self) -> MonthRange:
+        """The months for which new time-keyed tables get partitions, and which reports cover."""
+        return MonthRange.parse(self._get("months", "2024-01..2024-04"))
+
+    @property
+    def grain(self) -> Grain:
+        """The length of a new table's partitions."""
+        return Grain(self._get("grain", Grain.MONTH.value))
+
+    @property
+    def scan_date(self) -> date:
+        """The day under which a scan of the document store is landed; by default today, in UTC."""
+        day = self._get("scanDate")
+        return date.fromisoformat(day) if day else datetime.now(UTC).date()
+
+    @property
+    def loaded_at(self) -> datetime | None:
+        """The load stamp: ``now``, or an ISO 8601 time that is UTC unless it names a zone."""
+        text = self._get("loadedAt")
+        if not text:
+            return None
+        instant = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+        return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+    @property
+    def backfill_months(self) -> MonthRange:
+        """The months that a backfill reloads."""
+        return MonthRange.parse(self._get("backfill.months", "2024-03"))
+
+    @property
+    def replay_months(self) -> MonthRange:
+        """The months that a table is widened to before its quarantine is replayed."""
+        return MonthRange.parse(self._get("replay.months", "2023-12..2024-06"))
+
+    @property
+    def hot_key_rows(self) -> int:
+        """Joins never split a key that has no more rows than this."""
+        return int(self._get("hotKeyRows", "20000"))
+
+    @property
+    def trigger(self) -> str | None:
+        """The time between a stream's batches. Without one, it ends when it has caught up."""
+        return self._get("trigger")
+
+    @property
+    def stream_options(self) -> dict[str, str]:
+        """Options of Spark's file stream source, such as ``maxBytesPerTrigger``."""
+        return self._under("stream")
+
+    @property
+    def database_options(self) -> dict[str, str]:
+        """Options of Spark's JDBC source, such as ``url``."""
+        return self._under("database")
+
+    @property
+    def store_format(self) -> str | None:
+        """The name of the Spark data source that reads the document store."""
+        return self._get("store.format")
+
+    @property
+    def store_options(self) -> dict[str, str]:
+        """Options of that data source, such as its connection string."""
+        return self._under("store.option")
+
+    @property
+    def store_id_field(self) -> str:
+        """The field in which the document store keeps its own id."""
+        return self._get("store.idField", "_id")
+
+    def _get(self, name: str, default: str | None = None) -> str | None:
+        return self._conf.get(PREFIX + name, default)
+
+    def _under(self, group: str) -> dict[str, str]:
+        prefix = f"{PREFIX}{group}."
+        return {
+            key.removeprefix(prefix): value
+            for key, value in self._conf.getAll.items()
+            if key.startswith(prefix)
+        }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import Collection
 from tallyhouse.model.tables import TEXT, joined, struct_of
-from tallyhouse.settings import scan_format, setting, settings_under
+from tallyhouse.settings import Settings
 
 
 @dataclass(frozen=True)
@@ -29,13 +29,13 @@ class DocumentStore:
 
     @classmethod
     def from_settings(cls, spark: SparkSession, dump_dir: str) -> DocumentStore:
-        """The store that the ``store.*`` settings name; without them, the files in ``dump_dir``."""
-        connector = setting(spark, "store.format")
-        if connector:
-            options = {"collection": "{collection}", **settings_under(spark, "store.option")}
-            return cls(spark, connector, options, setting(spark, "store.idField", "_id"))
-        files = scan_format(spark)
-        return cls(spark, files, {"path": f"{dump_dir}/{{collection}}.{files}"}, "object_id")
+        """The store that the ``store.*`` settings name; without them, ``dump_dir``."""
+        settings = Settings(spark)
+        if settings.store_format:
+            options = {"collection": "{collection}", **settings.store_options}
+            return cls(spark, settings.store_format, options, settings.store_id_field)
+        path = f"{dump_dir}/{{collection}}.{settings.format}"
+        return cls(spark, settings.format, {"path": path}, "object_id")
 
     def scan(self, collection: Collection, scan_date: date) -> DataFrame:
         """All documents of a collection, numbered in reading order."""

@@ -17,7 +17,7 @@ from tallyhouse.model.marts import LAST_REFRESHED
 from tallyhouse.operators.dedup import first_per_key, first_per_scan, newest_per_key, scan_window
 from tallyhouse.operators.projection import flatten
 from tallyhouse.operators.validation import Constraints
-from tallyhouse.settings import warehouse_months
+from tallyhouse.settings import Settings
 from tallyhouse.sources.scans import ScanFolder, scan_dates
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -36,7 +36,8 @@ def winning_rows(
     spark: SparkSession, scans_dir: str, collection: Collection, **extra: Column
 ) -> DataFrame:
     """The rows that loading all scans leaves. ``extra`` may use any field of their documents."""
-    return newest_per_key(fit_rows(spark, scans_dir, collection, **extra), collection.table.sort_key)
+    copies = fit_rows(spark, scans_dir, collection, **extra)
+    return newest_per_key(copies, collection.table.sort_key)
 
 
 def fit_rows(
@@ -44,7 +45,7 @@ def fit_rows(
 ) -> DataFrame:
     """Every scanned document that passes validation, repeats included, as a warehouse row."""
     documents = ScanFolder(spark, scans_dir).documents(collection, store_id=True)
-    constraints = Constraints(collection, warehouse_months(spark))
+    constraints = Constraints(collection, Settings(spark).months)
     return flatten(constraints.accepted(documents), collection, **extra)
 
 

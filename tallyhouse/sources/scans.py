@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.model import Collection
 from tallyhouse.model.collections import ORIGIN
 from tallyhouse.model.tables import TEXT, joined, struct_of
-from tallyhouse.settings import scan_format, settings_under
+from tallyhouse.settings import Settings
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.landing import Landing
 
@@ -20,8 +20,9 @@ LINE_COLUMNS = joined(ORIGIN, struct_of(collection=TEXT, body=TEXT))
 
 
 def scan_columns(collection: Collection, store_id: bool = False) -> StructType:
-    """A scanned row's columns. The store's own id is no business key, so it is read on request only."""
-    return joined(ORIGIN, struct_of(object_id=TEXT) if store_id else StructType(), collection.fields)
+    """A scanned row's columns. The store's own id is no business key, and is read on request."""
+    own_id = struct_of(object_id=TEXT) if store_id else StructType()
+    return joined(ORIGIN, own_id, collection.fields)
 
 
 def scan_dates(documents: DataFrame) -> list[date]:
@@ -44,7 +45,7 @@ class ScanFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.format = scan_format(spark)
+        self.format = Settings(spark).format
 
     def documents(self, collection: Collection, store_id: bool = False) -> DataFrame:
         return self._read(collection.name, scan_columns(collection, store_id))
@@ -73,6 +74,6 @@ class ScanFolder:
         if Folder(self.spark, self.path).is_file(entry):
             # A stream watches a folder or a pattern, but no single file.
             entry = f"{{{entry}}}"
-        options = {"mode": "FAILFAST", **settings_under(self.spark, "stream")}
+        options = {"mode": "FAILFAST", **Settings(self.spark).stream_options}
         reader = self.spark.readStream.format(self.format).schema(schema).options(**options)
         return reader.load(f"{self.path}/{entry}")

@@ -208,7 +208,8 @@ json_checks AS (
                 text, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')
             ELSE type = upper(kind) END) AS mistyped,
         bool_or(required AND type IS NULL) AS incomplete
-    FROM json_lines JOIN json_fields USING (collection) LEFT JOIN json_values USING (ingest_seq, path)
+    FROM json_lines JOIN json_fields USING (collection)
+    LEFT JOIN json_values USING (ingest_seq, path)
     WHERE doc IS NOT NULL
     GROUP BY ingest_seq
 ),

@@ -1 +1 @@
-"""Where results are kept: versioned Parquet tables, append-only folders and relational databases."""
+"""Where results are kept: versioned Parquet tables, append-only folders and databases."""

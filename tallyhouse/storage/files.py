@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on any Hadoop file system. Names are relative to it. Nothing is ever removed."""
+    """A folder on any Hadoop file system. Names are relative to it.
+
+    It removes nothing but subfolders whose names this very object has made up with ``new_name``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._to_path(path)
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_names: set[str] = set()
         self.path = self._fs.makeQualified(location).toString()
 
     def __truediv__(self, name: str) -> str:
@@ -36,11 +42,22 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._at(name))
-        try:
+        with closing(self._fs.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nobody has used."""
+        name = prefix + uuid.uuid4().hex
+        self._own_names.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove what was written under a ``new_name``."""
+        self._fs.delete(self._own(name), True)
+
+    def discard_on_exit(self, name: str) -> None:
+        """Remove what was written under a ``new_name`` when the application ends."""
+        self._fs.deleteOnExit(self._own(name))
 
     def move(self, source: str, target: str) -> None:
         """Rename a subfolder to a name that is not taken."""
@@ -55,15 +72,17 @@ class Folder:
         has content never replaces that content, so of several claimants exactly one finds its own
         text there afterwards, and no reader sees half a file.
         """
-        draft = f"_drafts/{uuid.uuid4().hex}"
-        stream = self._fs.create(self._at(f"{draft}/{file}"), False)
-        try:
+        draft = self.new_name("_drafts/")
+        with closing(self._fs.create(self._at(f"{draft}/{file}"), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if not self.exists(folder):
             self._fs.rename(self._at(draft), self._at(folder))
         return self.read_text(f"{folder}/{file}") == text
 
-    def _at(self, name: str):
+    def _at(self, name: str) -> JavaObject:
         return self._to_path(self.path if name == "." else self / name)
+
+    def _own(self, name: str) -> JavaObject:
+        if name not in self._own_names:
+            raise PermissionError(f"{self / name} was not made by this run")
+        return self._at(name)

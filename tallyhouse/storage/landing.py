@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import empty_frame, write_parquet
+from tallyhouse.frames import empty_frame
 from tallyhouse.storage.files import Folder
+from tallyhouse.storage.parquet import write_parquet
 
 
 class Landing:
@@ -28,7 +28,7 @@ class Landing:
         self.folder.make()
 
     def read(self, **wanted: Iterable[object]) -> DataFrame:
-        """All rows, or those with the ``wanted`` partition values. The others are not even listed."""
+        """All rows, or those with the ``wanted`` partition values. No others are even listed."""
         depth = max((self.partition_by.index(column) + 1 for column in wanted), default=0)
         paths = [self.folder / name for name in self._partitions(".", depth, wanted)]
         if not paths:
@@ -42,12 +42,13 @@ class Landing:
         Each is written out of sight and then renamed into place. A partition is therefore whole or
         absent, and repeating a call that was cut short completes it without doubling anything.
         """
-        staging = f"_staging/{uuid.uuid4().hex}"
+        staging = self.folder.new_name("_staging/")
         write_parquet(rows, self.folder / staging, self.schema.names, self.partition_by)
         for staged in self._partitions(staging, len(self.partition_by), {}):
             name = staged.removeprefix(f"{staging}/")
             if not self.folder.exists(name):
                 self.folder.move(staged, name)
+        self.folder.discard(staging)
 
     def _partitions(
         self, root: str, depth: int, wanted: Mapping[str, Iterable[object]]

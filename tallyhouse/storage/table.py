@@ -14,6 +14,7 @@ load, and a job that dies leaves only files that no manifest names.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
@@ -24,9 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.frames import empty_frame
 from tallyhouse.model import Grain, MonthRange, TableSpec
-from tallyhouse.session import empty_frame, write_parquet
 from tallyhouse.storage.files import Folder
+from tallyhouse.storage.parquet import write_parquet
+
+log = logging.getLogger(__name__)
 
 # The one partition of a table without a time column.
 WHOLE = "whole"
@@ -141,29 +145,33 @@ class Table:
 
         Metrics may use columns that are not stored.
         """
-        folder, columns = f"data/write={uuid.uuid4().hex}", self.spec.stored_columns.names
+        folder = self.folder.new_name("data/write=")
+        path, columns = self.folder / folder, self.spec.stored_columns.names
         if not self.spec.time_column:
-            return {WHOLE: folder}, write_parquet(rows, self.folder / folder, columns, (), **metrics)
+            return {WHOLE: folder}, write_parquet(rows, path, columns, **metrics)
         period = base.grain.value
         rows = rows.withColumn(period, self.partition_column(base))
         if base.grain is Grain.DAY:
             # Otherwise every task would write a small file for every day. Large days are split.
             rows = rows.hint("rebalance", period)
-        measured = write_parquet(rows, self.folder / folder, [*columns, period], [period], **metrics)
+        measured = write_parquet(rows, path, [*columns, period], [period], **metrics)
         return self._subfolders(folder), measured
 
-    def write_quarantine(self, rejected: DataFrame) -> dict[str, str]:
+    def write_quarantine(self, rejected: DataFrame) -> dict[date, str]:
         """Write rejected rows without publishing them. Returns a folder per scan that has any."""
-        folder = f"quarantine/write={uuid.uuid4().hex}"
+        folder = self.folder.new_name("quarantine/write=")
         rows = rejected.withColumn("scan", F.col("scan_date"))
         write_parquet(rows, self.folder / folder, ["*"], ["scan"])
-        return self._subfolders(folder)
+        scans = self._subfolders(folder)
+        if not scans:
+            self.folder.discard(folder)
+        return {date.fromisoformat(scan): path for scan, path in scans.items()}
 
     def update(self, change: Callable[[Version], Version]) -> Version:
         """Publish ``change(latest version)`` as the next version, and return what is published.
 
-        If another writer publishes in between, ``change`` runs again on that writer's version, so no
-        update is lost. Returning the given version unchanged publishes nothing.
+        If another writer publishes in between, ``change`` runs again on that writer's version, so
+        no update is lost. Returning the given version unchanged publishes nothing.
         """
         for _ in range(MAX_ATTEMPTS):
             base = self.version()
@@ -174,23 +182,27 @@ class Table:
             if self._gate:
                 self._gate(self, draft)
             if self._publish(draft):
+                log.info("%s: published version %d", self.spec.name, draft.number)
                 return draft
+            log.warning("%s: another writer published first; starting over", self.spec.name)
         raise WriteConflict(f"{self.spec.name} changed during each of {MAX_ATTEMPTS} attempts")
 
+    def holding(self, base: Version, rows: DataFrame) -> Version:
+        """Write rows, and return the draft of a version that holds them and no others."""
+        written, counts = self.write(base, rows, rows=F.count("*"))
+        return base.rewritten(base.partitions, written, counts["rows"])
+
     def replace_all(self, rows: DataFrame) -> Version:
         """Publish ``rows`` as the table's whole content."""
-
-        def change(base: Version) -> Version:
-            written, counts = self.write(base, rows, rows=F.count("*"))
-            return base.rewritten(base.partitions, written, counts["rows"])
-
-        return self.update(change)
+        return self.update(lambda base: self.holding(base, rows))
 
     def unreferenced(self, versions_kept: int = 1) -> list[str]:
         """The folders that none of the latest versions uses, for a retention job to remove.
 
         Ask while no job is writing: unpublished output is listed too.
         """
+        if versions_kept < 1:
+            raise ValueError("the latest version must be kept")
         latest = self.version().number
         kept = [self.version(n) for n in range(max(0, latest - versions_kept + 1), latest + 1)]
         used = {path for v in kept for path in (*v.partitions.values(), *v.quarantine.values())}

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.model import COLLECTIONS, MARTS, Grain, MonthRange, TableSpec
-from tallyhouse.session import scratch_folder
-from tallyhouse.settings import partition_grain, setting, warehouse_months
+from tallyhouse.settings import Settings
 from tallyhouse.storage.landing import Landing
+from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.storage.table import PublishGate, Table
 
 # The cleaned collections (namespace dds) and the reports on them (namespace mart).
@@ -32,10 +32,11 @@ class Warehouse:
         grain: Grain | None = None,
         gate: PublishGate | None = None,
     ):
+        settings = Settings(spark)
         self.spark = spark
-        self.path = path or setting(spark, "warehouse") or scratch_folder(spark, "warehouse")
-        self.months = months or warehouse_months(spark)
-        self.grain = grain or partition_grain(spark)
+        self.path = path or settings.warehouse or scratch_folder(spark, "warehouse")
+        self.months = months or settings.months
+        self.grain = grain or settings.grain
         self._gate = gate
 
     def has(self, spec: TableSpec) -> bool:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import first_per_key
-from tallyhouse.settings import setting
+from tallyhouse.settings import Settings
 from tallyhouse.storage.landing import Landing
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -28,7 +28,7 @@ def run_stream(
         query = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, f"{query}-{number}")
 
-    interval = setting(warehouse.spark, "trigger")
+    interval = Settings(warehouse.spark).trigger
     (
         stream.writeStream.foreachBatch(handle_named)
         .option("checkpointLocation", f"{warehouse.path}/checkpoints/{job}")

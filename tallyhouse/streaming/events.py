@@ -11,7 +11,6 @@ from tallyhouse.model import EVENTS, TableSpec
 from tallyhouse.model.tables import BIGINT, DATE, INSTANT, TEXT, joined, struct_of
 from tallyhouse.operators.projection import flatten
 from tallyhouse.operators.validation import Constraints
-from tallyhouse.session import materialize_measured
 from tallyhouse.sources.scans import ScanFolder
 from tallyhouse.storage.landing import Landing
 from tallyhouse.storage.table import Table, Version
@@ -21,11 +20,11 @@ from tallyhouse.streaming.batches import first_sightings, run_stream
 EVENT_KEYS = struct_of(event_id=TEXT, event_ts=INSTANT)
 FIRST_COPIES = joined(EVENT_KEYS, struct_of(ingest_seq=BIGINT, event_type=TEXT, page_url=TEXT))
 
+# A year has under 9,000 hours, so the table needs no partitions.
 HOURLY_COUNTS = TableSpec(
     name="mart.event_counts_hourly",
     columns=struct_of(hour_start=INSTANT, events_cnt=BIGINT, deliveries=BIGINT),
     key=("hour_start",),
-    time_column="hour_start",
 )
 
 
@@ -57,7 +56,7 @@ def stream_event_counts_hourly(
         _land_new(events, keys, batch)
         new = keys.read(batch=[batch]).select(hour, F.lit(1), F.lit(0))
         delivered = events.select(hour, F.lit(0), F.lit(1))
-        _add_counts(table, _summed(new.union(delivered).toDF(*names)), batch)
+        _add_counts(table, new.union(delivered).toDF(*names), batch)
 
     run_stream(_fit_events(source, warehouse), warehouse, HOURLY_COUNTS.short_name, count)
     return table.read()
@@ -79,23 +78,14 @@ def _land_new(events: DataFrame, landed: Landing, batch: str) -> None:
     landed.add(new.withColumn("batch", F.lit(batch)))
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in counts.columns if name != "hour_start")
-    return counts.groupBy("hour_start").agg(*sums)
-
-
 def _add_counts(table: Table, counts: DataFrame, batch: str) -> None:
     """Add a batch's counts once: its name is published with them, and a repeat finds it there."""
 
     def change(base: Version) -> Version:
         if base.notes.get("last_batch") == batch:
             return base
-        touched = F.collect_set(table.partition_column(base).cast("string"))
-        added, found = materialize_measured(counts, "hourly-counts", partitions=touched)
-        stored = table.read(base, found["partitions"]).withColumn("stored", F.lit(1))
-        hours = _summed(stored.unionByName(added, allowMissingColumns=True))
-        written, new = table.write(base, hours, rows=F.count_if(F.isnull("stored")))
-        draft = base.rewritten(found["partitions"], written, base.rows + new["rows"])
-        return draft.noting(last_batch=batch)
+        sums = (F.sum(name).alias(name) for name in ("events_cnt", "deliveries"))
+        hours = table.read(base).unionByName(counts).groupBy("hour_start").agg(*sums)
+        return table.holding(base, hours).noting(last_batch=batch)
 
     table.update(change)

@@ -16,7 +16,7 @@ QUARANTINE = "quarantine"
 
 
 def routed_lines(warehouse: Warehouse) -> Landing:
-    """The landed lines: a folder ``landed/lines/route=<name>`` per collection, and the quarantine."""
+    """The folders ``landed/lines/route=<name>``: one per collection, and the quarantine."""
     columns = joined(LINE_COLUMNS, struct_of(route=TEXT, batch=TEXT))
     return warehouse.landing("lines", columns, ["route", "scan_date", "batch"])
 
@@ -38,7 +38,8 @@ def stream_route_json_lines(
         landed.add(new.withColumns({"route": route, "batch": F.lit(batch)}))
 
     run_stream(ScanFolder(spark, source).stream_lines(), warehouse, "routed_lines", land)
-    return landed.read().groupBy("scan_date", "route").agg(
+    lines = landed.read()
+    return lines.groupBy("scan_date", "route").agg(
         F.count("*").alias("lines_cnt"),
         F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).alias("body_bytes"),
     )

@@ -25,7 +25,7 @@ def source(request, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def results(request, spark, source):
-    """The selected jobs, run a few at a time: one alone leaves most cores idle on so little data."""
+    """The selected jobs, run a few at a time: on so little data, one leaves most cores idle."""
     tests = (item for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
     pool = ThreadPoolExecutor(4)
