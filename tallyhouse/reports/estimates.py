@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from tallyhouse.frames import empty_frame
 from tallyhouse.functions.time import month_name, utc_date, utc_month
 from tallyhouse.model import EVENTS, SESSIONS, TableSpec
 from tallyhouse.model.tables import DATE, struct_of
@@ -83,17 +82,16 @@ def approx_heavy_users(spark: SparkSession, source: str) -> DataFrame:
     events = winning_rows(spark, source, EVENTS, user_id=F.col("details.user_id"))
     tier = F.floor(F.spark_partition_id() / TASKS_PER_SKETCH).alias("tier")
     users = events.where(F.isnotnull("user_id")).select("user_id", tier)
-    summary = (
+    sketches = users.groupBy("tier").agg(
         F.expr(f"approx_top_k_accumulate(user_id, {TRACKED_USERS})").alias("sketch"),
         F.count("*").alias("events"),
     )
-    # Merging fails on no sketch at all, so an empty one is always there.
-    empty = empty_frame(spark, users.schema).agg(*summary)
-    sketches = users.groupBy("tier").agg(*summary).drop("tier").union(empty)
     merged = f"approx_top_k_combine(sketch, {TRACKED_USERS})"
     top = F.expr(f"approx_top_k_estimate({merged}, {MAX_HEAVY_USERS})")
+    # Without a grouping key, Spark's merge fails in every task that gets no sketch.
     return (
-        sketches.agg(top.alias("top"), F.sum("events").alias("events"))
+        sketches.groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("events").alias("events"))
         .select(F.inline("top").alias("user_id", "events_estimate"), "events")
         .where(F.col("events_estimate") >= F.col("events") * HEAVY_SHARE)
         .drop("events")

@@ -4,7 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
+from tallyhouse.frames import summary_frame
 from tallyhouse.session import build_session
 from tallyhouse.settings import PREFIX
 from tallyhouse.storage.warehouse import Warehouse
@@ -13,19 +15,31 @@ from tests.shop import Shop
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone far from UTC, so that any dependence on the session's zone shows."""
     conf = {
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", conf)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Builds a DataFrame from a schema in DDL and tuples."""
+
+    def build(columns: str, records: list[tuple]):
+        schema = StructType.fromDDL(columns)
+        return summary_frame(spark, (dict(zip(schema.names, row)) for row in records), schema)
+
+    return build
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
@@ -50,17 +64,15 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def configure(spark):
     """Changes settings for the length of one test."""
-    changed = []
+    before = spark.conf.getAll
 
     def apply(settings: dict[str, object]) -> None:
         for name, value in settings.items():
-            key = name if name.startswith("spark.") else PREFIX + name
-            changed.append((key, spark.conf.get(key, None)))
-            spark.conf.set(key, str(value))
+            spark.conf.set(name if name.startswith("spark.") else PREFIX + name, str(value))
 
     yield apply
-    for key, old in reversed(changed):
-        if old is None:
+    for key, value in spark.conf.getAll.items():
+        if key not in before:
             spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
+        elif value != before[key]:
+            spark.conf.set(key, before[key])

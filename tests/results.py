@@ -22,6 +22,10 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [_place(value) for value in row])
 
 
+def stored_files(folder: str) -> set[Path]:
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name, schema in SCHEMAS.items():

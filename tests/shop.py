@@ -27,7 +27,7 @@ class Shop:
 
     def __init__(self, folder: Path):
         self.path = str(folder)
-        self._folder = folder
+        self.folder = folder
         self._numbers = itertools.count(1)
         for name in SCHEMAS:
             (folder / f"{name}.parquet").mkdir(parents=True)
@@ -39,7 +39,7 @@ class Shop:
                 {"ingest_seq": n, "scan_date": day, "object_id": f"o{n}", **document}
                 for document, n in zip(documents, self._numbers)
             ]
-            file = self._folder / f"{name}.parquet" / f"{next(self._numbers)}.parquet"
+            file = self.folder / f"{name}.parquet" / f"{next(self._numbers)}.parquet"
             pq.write_table(pa.Table.from_pylist(rows[::-1], SCHEMAS[name]), file)
         return self
 

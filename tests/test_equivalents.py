@@ -8,28 +8,55 @@ import pytest
 
 from tallyhouse.equivalents import equivalent_sql
 from tallyhouse.jobs import JOBS
+from tests.odd_shop import odd_shop
 from tests.results import assert_as_in_sql
 from tests.shop import Shop
 
 STATED = [name for name, job in JOBS.items() if equivalent_sql(job)]
 
+# Makes small data take the paths of large: shuffled joins, many tasks, some empty, and hot keys.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.ansi.enabled": "false",
+    "spark.tallyhouse.hotKeyRows": "3",
+}
 
-@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
-def source(request, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return str(request.getfixturevalue("sample_data") / "sf0.01")
-    if request.param == "odd":
-        return request.getfixturevalue("odd_scans")
-    return Shop(tmp_path_factory.mktemp("empty")).path
+
+@pytest.fixture(scope="module", params=["sample", "odd", "odd as if large", "empty"])
+def kind(request) -> str:
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def source(request, kind, tmp_path_factory) -> str:
+    match kind:
+        case "sample":
+            return str(request.getfixturevalue("sample_data") / "sf0.01")
+        case "odd":
+            return request.getfixturevalue("odd_scans")
+        case "odd as if large":
+            return odd_shop(tmp_path_factory.mktemp("large"), seed=8).path
+        case _:
+            return Shop(tmp_path_factory.mktemp("empty")).path
+
+
+@pytest.fixture(scope="module")
+def session(spark, kind):
+    own = spark.newSession()
+    if kind == "odd as if large":
+        for key, value in AS_IF_LARGE.items():
+            own.conf.set(key, value)
+    return own
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, source):
+def results(request, session, source):
     """The selected jobs, run a few at a time: on so little data, one leaves most cores idle."""
     tests = (item for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda n: JOBS[n](spark, source).toArrow(), name) for name in names}
+    yield {name: pool.submit(lambda n: JOBS[n](session, source).toArrow(), name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
