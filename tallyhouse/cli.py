@@ -10,12 +10,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import GROUPS, JOBS, TABLES
-from tallyhouse.model import COLLECTIONS
+from tallyhouse.model import COLLECTIONS, MARTS, MonthRange
 from tallyhouse.plans.delivery import deliver_warehouse
 from tallyhouse.plans.loader import Loader
+from tallyhouse.plans.maintenance import extend_warehouse
 from tallyhouse.plans.progress import last_scan
+from tallyhouse.plans.refresher import Refresher
 from tallyhouse.quality.integrity import table_faults
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, for_each
 from tallyhouse.settings import PREFIX, Settings
 from tallyhouse.storage.database import Database
 from tallyhouse.storage.parquet import write_parquet
@@ -43,7 +45,11 @@ def run_job(options: Namespace) -> None:
     job, target = JOBS[options.job], {"target": options.target} if options.target else {}
     if target and "target" not in inspect.signature(job).parameters:
         raise SystemExit(f"{options.job} takes no --target; store its result with --output")
-    _hand_over(job(_session(options), options.source, **target), options)
+    spark = _session(options)
+    source = options.source or Settings(spark).scans
+    if not source:
+        raise SystemExit("name the source with --source or the setting scans")
+    _hand_over(job(spark, source, **target), options)
 
 
 def run_sql(options: Namespace) -> None:
@@ -67,6 +73,19 @@ def show_status(options: Namespace) -> None:
         print(layout.format(table.spec.name, *figures))
 
 
+def refresh_marts(options: Namespace) -> None:
+    """Bring both marts up to date from the warehouse alone."""
+    warehouse = _warehouse(options)
+    refresh = Refresher.rebuild if options.rebuild else Refresher.upsert
+    marts = [mart for mart in MARTS if warehouse.has(mart.source.table)]
+    for_each(warehouse.spark, refresh, [Refresher(warehouse, mart) for mart in marts])
+
+
+def add_months(options: Namespace) -> None:
+    """Let the tables accept more months, and recover the quarantined documents that now fit."""
+    extend_warehouse(_warehouse(options), options.months)
+
+
 def verify_tables(options: Namespace) -> None:
     """Check the stored rows against each table's key, required columns and months."""
     faults = [f"{t.spec.name}: {fault}" for t in _tables(options) for fault in table_faults(t)]
@@ -119,10 +138,14 @@ def _parser() -> ArgumentParser:
     add("list", list_jobs)
     run = add("run", run_job, session, result)
     run.add_argument("job", choices=JOBS, metavar="JOB", help="see 'tallyhouse list'")
-    run.add_argument("--source", required=True, help="the scans, or a warehouse to report on")
+    run.add_argument("--source", help="the scans, or a warehouse to report on")
     run.add_argument("--target", help="where a job that writes does so, usually the warehouse")
     add("sql", run_sql, stored, result).add_argument("statement")
     add("status", show_status, stored)
+    refresh = add("refresh", refresh_marts, stored)
+    refresh.add_argument("--rebuild", action="store_true", help="also drop the emptied groups")
+    extend = add("add-months", add_months, stored)
+    extend.add_argument("months", type=MonthRange.parse, help="such as 2024-05..2024-12")
     add("verify", verify_tables, stored)
     add("deliver", deliver_tables, stored)
     unreferenced = add("unreferenced", list_unreferenced, stored)

@@ -38,6 +38,7 @@ GROUPS: dict[str, list[Job]] = {
         intake.seed_collections_if_empty,
         intake.scan_document_store,
         replication.replication_run,
+        replication.replication_run_from_json,
         replication.replication_all_or_nothing,
         marts.marts_run,
         daily.daily_run_end_to_end,
@@ -91,6 +92,7 @@ GROUPS: dict[str, list[Job]] = {
         line_audits.json_lines_quarantine,
         line_audits.json_field_profile,
         table_audits.source_reconciliation,
+        table_audits.source_deletions,
         table_audits.rekeyed_session_leftovers,
         table_audits.orphan_references,
         mart_audits.stale_support_groups,

@@ -62,6 +62,7 @@ class Collection:
     """A document collection. Table columns that are not ``derived`` copy the like-named field.
 
     ``optional`` lists the paths that a document may lack; all other top-level fields are required.
+    With ``kept_days``, the store drops a document by itself that long after its ``time_field``.
     """
 
     name: str
@@ -69,6 +70,7 @@ class Collection:
     key: tuple[str, ...]
     table: TableSpec
     time_field: str | None = None
+    kept_days: int | None = None
     optional: Mapping[str, Default] = field(default_factory=dict)
     derived: Mapping[str, Derived] = field(default_factory=dict)
 
@@ -135,6 +137,7 @@ SESSIONS = Collection(
     ),
     key=("session_id", "start_time"),
     time_field="start_time",
+    kept_days=61,
     optional={
         "pages_visited": Default.EMPTY_LIST,
         "device.type": Default.UNKNOWN,
@@ -165,6 +168,7 @@ SESSIONS = Collection(
         ),
         key=("session_id", "start_time"),
         time_column="start_time",
+        within_months=True,
         bookkeeping=ORIGIN,
     ),
 )
@@ -179,6 +183,7 @@ EVENTS = Collection(
     ),
     key=("event_id", "timestamp"),
     time_field="timestamp",
+    kept_days=61,
     optional={"event_type": Default.UNKNOWN, "details.page": Default.NOTHING},
     derived={
         "event_ts": Derived(_same, ("timestamp",)),
@@ -196,6 +201,7 @@ EVENTS = Collection(
         ),
         key=("event_id", "event_ts"),
         time_column="event_ts",
+        within_months=True,
         nullable=("page_url",),
         bookkeeping=ORIGIN,
     ),
@@ -235,6 +241,7 @@ TICKETS = Collection(
         ),
         key=("ticket_id", "created_at"),
         time_column="created_at",
+        within_months=True,
         bookkeeping=ORIGIN,
     ),
 )

@@ -32,16 +32,16 @@ class TableSpec:
     """A keyed table, named ``namespace.table``.
 
     ``time_column`` partitions the table. It is always part of the key, so an upsert never moves a
-    row to another partition, and it lies ``within_months`` that the table has declared.
-    ``bookkeeping`` columns are stored but not shown to readers. All columns are required but those
-    listed as ``nullable``.
+    row to another partition. With ``within_months`` it must lie in the months that the table has
+    declared. ``bookkeeping`` columns are stored but not shown to readers. All columns are required
+    but those listed as ``nullable``.
     """
 
     name: str
     columns: T.StructType
     key: tuple[str, ...]
     time_column: str | None = None
-    within_months: bool = True
+    within_months: bool = False
     nullable: tuple[str, ...] = ()
     bookkeeping: T.StructType = field(default_factory=T.StructType)
 

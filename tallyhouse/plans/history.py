@@ -1,4 +1,8 @@
-"""Tables that record what changed from scan to scan, which the warehouse itself forgets."""
+"""Tables that record what changed from scan to scan, which the warehouse itself forgets.
+
+Each run adds the scans that its table lacks, so old scans needn't be kept. They must come in date
+order: one from before the last is refused, because its place in the history is no longer known.
+"""
 
 from __future__ import annotations
 
@@ -15,6 +19,7 @@ from tallyhouse.operators.history import extend_periods
 from tallyhouse.operators.merge import INSERT, UPDATE
 from tallyhouse.plans.progress import loaded_scans, noting_scans, unloaded
 from tallyhouse.sources.published import fit_rows
+from tallyhouse.sources.scans import scan_dates
 from tallyhouse.storage.table import Table, Version
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -48,16 +53,15 @@ PRODUCT_CHANGES = TableSpec(
     ),
     key=("scan_date", "product_id"),
     time_column="scan_date",
-    within_months=False,
     nullable=("old_category", "old_price"),
+    bookkeeping=struct_of(created_at=INSTANT),
 )
 
 
 def ticket_status_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep each ticket's status and issue type with the scans between which they were valid.
 
-    Each scan that the history lacks is merged into it. Scans must come in date order: one from
-    before the last merged scan is refused, because its place in the periods is no longer known.
+    A return to earlier values starts a new period. A scan that lacks the ticket ends nothing.
     """
     table = Warehouse(spark, target).table(TICKET_PERIODS)
     start = table.version()
@@ -74,31 +78,53 @@ def product_change_feed(spark: SparkSession, source: str, target: str | None = N
 
     A product is compared with its closest earlier scan. Absence from a scan is no change.
     """
-    key, values = PRODUCTS.key, F.struct("name", "category", "price", "created_at")
-    taken = first_per_scan(fit_rows(spark, source, PRODUCTS), key)
-    compared = taken.withColumn("old", F.lag(values).over(scan_window(key)))
-    changes = compared.where(~values.eqNullSafe(F.col("old"))).withColumns(
-        {
-            "change": F.when(F.isnull("old"), INSERT).otherwise(UPDATE),
-            "old_category": F.col("old.category"),
-            "old_price": F.col("old.price"),
-        }
-    )
     table = Warehouse(spark, target).table(PRODUCT_CHANGES)
-    return table.read(table.replace_all(changes))
+    return table.read(table.update(partial(_add_changes, table, fit_rows(spark, source, PRODUCTS))))
 
 
 def _merge_scan(
     table: Table, tickets: DataFrame, scan: date, partitions: list[str], base: Version
 ) -> Version:
-    merged = loaded_scans(base)
-    if scan in merged:
+    if scan in loaded_scans(base):
         return base
-    if scan < max(merged, default=scan):
-        raise ValueError(f"the scan of {scan} is older than the history, which ends {max(merged)}")
+    _refuse_if_past(scan, base)
     key = TICKETS.table.sort_key
     snapshot = first_per_key(tickets, key, "ingest_seq")
     stored = table.read(base, partitions)
     periods = extend_periods(stored, snapshot, key, ["status", "issue_type"], scan)
     written, counts = table.write(base, periods, begun=F.count_if(F.col("valid_from") == scan))
     return noting_scans(base.rewritten(partitions, written, base.rows + counts["begun"]), [scan])
+
+
+def _add_changes(table: Table, products: DataFrame, base: Version) -> Version:
+    """Compare the new scans with each other and with each product's last stored change."""
+    scanned = unloaded(products, base)
+    scans = scan_dates(scanned)
+    if not scans:
+        return base
+    _refuse_if_past(scans[0], base)
+
+    key, values = PRODUCTS.key, F.struct("name", "category", "price", "created_at")
+    current = first_per_key(table.read(base, bookkeeping=True), key, F.desc("scan_date"))
+    states = current.unionByName(first_per_scan(scanned, key), allowMissingColumns=True)
+    compared = states.withColumn("old", F.lag(values).over(scan_window(key)))
+    is_new = F.col("scan_date") >= scans[0]
+    changes = compared.where(is_new & ~values.eqNullSafe(F.col("old"))).withColumns(
+        {
+            "change": F.when(F.isnull("old"), INSERT).otherwise(UPDATE),
+            "old_category": F.col("old.category"),
+            "old_price": F.col("old.price"),
+        }
+    )
+
+    partitions = {base.grain.period_of(scan).isoformat() for scan in scans}
+    stored = table.read(base, partitions, bookkeeping=True)
+    rows = stored.unionByName(changes.select(*stored.columns))
+    written, counts = table.write(base, rows, added=F.count_if(is_new))
+    return noting_scans(base.rewritten(partitions, written, base.rows + counts["added"]), scans)
+
+
+def _refuse_if_past(scan: date, history: Version) -> None:
+    end = max(loaded_scans(history), default=scan)
+    if scan < end:
+        raise ValueError(f"the scan of {scan} is older than the history, which ends on {end}")

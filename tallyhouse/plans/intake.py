@@ -86,6 +86,8 @@ def scan_document_store(spark: SparkSession, source: str, target: str | None = N
     store, scans = DocumentStore.from_settings(spark, source), _target_folder(spark, target)
     settings = Settings(spark)
     day, months = settings.scan_date, settings.months
+    if not settings.store_format and scans.path == ScanFolder(spark, source).path:
+        raise ValueError("name the store with the setting store.format, or a dump as the source")
 
     def scan(collection: Collection) -> DataFrame:
         landing = scans.landing(collection)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,13 +47,13 @@ class Cell:
 class Batch:
     """Checked documents that are published together.
 
-    ``rows`` are the fit ones, flattened. ``quarantine`` names, per scan, the folder in which the
-    others wait to be published with them.
+    ``rows`` are the fit ones, flattened. ``set_aside`` writes the others when it is first called,
+    for all scans in one pass, and returns a folder per scan.
     """
 
     rows: DataFrame
     cells: Sequence[Cell]
-    quarantine: Mapping[date, str]
+    set_aside: Callable[[], Mapping[date, str]] | None
 
     @property
     def scans(self) -> list[date]:
@@ -71,12 +72,14 @@ class Batch:
     def rejected(self) -> int:
         return sum(cell.documents for cell in self.cells if not cell.partition)
 
+    def quarantine_folders(self) -> dict[date, str]:
+        """Where each scan's unfit documents wait. A batch that has none isn't read for them."""
+        folders = self.set_aside() if self.set_aside and self.rejected else {}
+        return {scan: folders[scan] for scan in self.scans if scan in folders}
+
     def only(self, *scans: date) -> Batch:
-        return Batch(
-            self.rows.where(F.col("scan_date").isin(list(scans))),
-            [cell for cell in self.cells if cell.scan in scans],
-            {scan: folder for scan, folder in self.quarantine.items() if scan in scans},
-        )
+        rows = self.rows.where(F.col("scan_date").isin(list(scans)))
+        return Batch(rows, [cell for cell in self.cells if cell.scan in scans], self.set_aside)
 
     def by_scan(self) -> list[Batch]:
         """A batch for each scan, in date order."""
@@ -129,22 +132,20 @@ class Loader:
         """The scans that the table lacks, ready to load."""
         return self.prepare(unloaded(documents, self.table.version()))
 
-    def prepare(self, documents: DataFrame) -> Batch:
-        """Validate documents and set the unfit ones aside. Nothing is published yet."""
-        batch, quarantine = together(
-            self.spark,
-            lambda: self.check(documents),
-            lambda: self.table.write_quarantine(self.constraints.rejected(documents)),
-        )
-        return replace(batch, quarantine=quarantine)
-
-    def check(self, documents: DataFrame) -> Batch:
-        """Validate documents without writing anything. The calendar bounds the number of cells."""
+    def prepare(self, documents: DataFrame, quarantine: bool = True) -> Batch:
+        """Validate documents. Nothing is written until the batch is loaded."""
         rows = flatten(documents, self.collection, fit=~self.constraints.unfit)
         partition = F.when(F.col("fit"), self.table.partition_column(self.table.version()))
+        # The calendar bounds the number of scans and of partitions.
         counts = rows.groupBy("scan_date", partition).count().collect()
         cells = [Cell(scan, period and str(period), count) for scan, period, count in counts]
-        return Batch(rows.where("fit").drop("fit"), cells, quarantine={})
+
+        def set_aside() -> dict[date, str]:
+            has_unfit = F.col("scan_date").isin([cell.scan for cell in cells if not cell.partition])
+            rejected = self.constraints.rejected(documents.where(has_unfit))
+            return self.table.write_quarantine(rejected)
+
+        return Batch(rows.where("fit").drop("fit"), cells, cache(set_aside) if quarantine else None)
 
     def load(self, batch: Batch, part: str | None = None) -> LoadReport:
         """Upsert a batch and publish the result. An empty batch publishes nothing.
@@ -154,7 +155,7 @@ class Loader:
         counts = {"inserted": 0, "updated": 0}
 
         def change(base: Version) -> Version:
-            draft, measured = self._merge(base, batch, part)
+            draft, measured = self._draft(base, batch, part)
             counts.update(measured)
             return draft if part else noting_scans(draft, batch.scans)
 
@@ -190,19 +191,25 @@ class Loader:
 
         def change(base: Version) -> Version:
             batch = self.prepare(self.quarantined(base).drop("reasons"))
-            return self._merge(replace(base, quarantine={}), batch)[0] if batch.partitions else base
+            return self._draft(replace(base, quarantine={}), batch)[0] if batch.partitions else base
 
         self.table.update(change)
 
-    def _merge(
+    def _draft(
         self, base: Version, batch: Batch, part: str | None = None
     ) -> tuple[Version, dict[str, int]]:
+        """Write a batch, and return the version that would publish it with the upsert's counts."""
+        (draft, counts), quarantine = together(
+            self.spark, lambda: self._upsert(base, batch), batch.quarantine_folders
+        )
+        rejects = {f"{scan}/{part or 'all'}": folder for scan, folder in quarantine.items()}
+        draft = replace(draft, quarantine={**base.quarantine, **rejects})
+        return noting_last_scan(draft, batch.scans[-1]), counts
+
+    def _upsert(self, base: Version, batch: Batch) -> tuple[Version, dict[str, int]]:
         """Rewrite the partitions that a batch touches. Each side is shuffled once, by key."""
-        rejects = {f"{scan}/{part or 'all'}": path for scan, path in batch.quarantine.items()}
-        draft = replace(base, quarantine={**base.quarantine, **rejects})
-        draft = noting_last_scan(draft, batch.scans[-1])
         if not batch.partitions:
-            return draft, {}
+            return base, {}
         key, loaded_at = self.table.spec.sort_key, self.loaded_at or Settings(self.spark).loaded_at
         incoming = stamp(newest_per_key(batch.rows, key), self.collection, loaded_at)
         stored = self.table.read(base, batch.partitions, bookkeeping=True)
@@ -212,4 +219,4 @@ class Loader:
             inserted=F.count_if(F.col("action") == INSERT),
             updated=F.count_if(F.col("action") == UPDATE),
         )
-        return draft.rewritten(batch.partitions, written, base.rows + counts["inserted"]), counts
+        return base.rewritten(batch.partitions, written, base.rows + counts["inserted"]), counts

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import summary_frame, union_all
 from tallyhouse.functions.time import first_instant, month_name, utc_date, utc_month
-from tallyhouse.model import COLLECTIONS, EVENTS, SESSIONS, Collection
+from tallyhouse.model import COLLECTIONS, EVENTS, SESSIONS, Collection, MonthRange
 from tallyhouse.model.collections import LOAD_STAMP
 from tallyhouse.model.tables import DATE, struct_of
 from tallyhouse.operators.merge import pair_by_key
@@ -20,6 +20,19 @@ from tallyhouse.settings import Settings
 from tallyhouse.sources.scans import ScanFolder, latest_scan
 from tallyhouse.storage.warehouse import Warehouse
 
+TIME_KEYED = [collection for collection in COLLECTIONS if collection.time_field]
+
+
+def extend_warehouse(warehouse: Warehouse, months: MonthRange) -> None:
+    """Widen every time-keyed table to hold ``months``, and recover the documents that now fit."""
+
+    def extend(collection: Collection) -> None:
+        loader = Loader(warehouse, collection)
+        loader.add_months(months)
+        loader.replay_quarantine()
+
+    for_each(warehouse.spark, extend, [each for each in TIME_KEYED if warehouse.has(each.table)])
+
 
 def rerun_latest_scan(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the latest scan of events a second time, a day later, and show that only stamps move.
@@ -112,5 +125,4 @@ def month_partition_layout(
             )
         )
 
-    time_keyed = [collection for collection in COLLECTIONS if collection.time_field]
-    return union_all(for_each(spark, layout, time_keyed))
+    return union_all(for_each(spark, layout, TIME_KEYED))

@@ -7,6 +7,7 @@ to the table's quarantine with their reasons.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import date
 from itertools import chain
@@ -50,26 +51,45 @@ class StrictOutcome:
     rows_after: int
 
 
-def replicate(source: ScanFolder, warehouse: Warehouse, collection: Collection) -> DataFrame:
-    """Load a collection's scans and return its published table."""
-    Loader(warehouse, collection).load_scans(source.documents(collection))
-    return warehouse.read(collection.table)
+def load_scans(source: ScanFolder, loader: Loader) -> list[LoadReport]:
+    """Load the scans that a collection's table lacks."""
+    return loader.load_scans(source.documents(loader.collection))
 
 
-def replicate_lines(source: ScanFolder, warehouse: Warehouse, collection: Collection) -> DataFrame:
-    """Load a collection from exported JSON lines and return its published table.
+def load_lines(source: ScanFolder, loader: Loader) -> list[LoadReport]:
+    """Load the exports of JSON lines that a collection's table lacks.
 
     A line that can't be read is quarantined with its body; it never becomes a row of defaults.
     """
-    loader = Loader(warehouse, collection)
-    documents = parse_documents(unloaded(source.lines(), loader.table.version()), collection)
-    # A load passes over its documents three times, and parsing costs more than all of them. Only
-    # the quarantine needs the bodies.
+    lines = unloaded(source.lines(), loader.table.version())
+    documents = parse_documents(lines, loader.collection)
+    # A load passes over its documents up to three times, and parsing costs more than all of them.
+    # Only the quarantine needs the bodies.
     documents = documents.withColumn("body", F.when(loader.constraints.unfit, F.col("body")))
-    loader.load_scans(materialize(documents, "parsed", partition_by=["scan_date"]))
+    return loader.load_scans(materialize(documents, "parsed", partition_by=["scan_date"]))
+
+
+def replicate(source: ScanFolder, warehouse: Warehouse, collection: Collection) -> DataFrame:
+    """Load a collection's scans and return its published table."""
+    load_scans(source, Loader(warehouse, collection))
     return warehouse.read(collection.table)
 
 
+def replicate_lines(source: ScanFolder, warehouse: Warehouse, collection: Collection) -> DataFrame:
+    """Load a collection from exported JSON lines and return its published table."""
+    load_lines(source, Loader(warehouse, collection))
+    return warehouse.read(collection.table)
+
+
+def replicate_all(
+    source: ScanFolder, warehouse: Warehouse, load: Callable[[ScanFolder, Loader], list[LoadReport]]
+) -> DataFrame:
+    """Load the five tables side by side, and report. If one fails, the others still finish."""
+    spark = warehouse.spark
+    reports = for_each(spark, lambda each: load(source, Loader(warehouse, each)), COLLECTIONS)
+    return summary_frame(spark, map(asdict, chain.from_iterable(reports)), LOAD_REPORTS)
+
+
 def replicate_strictly(
     source: ScanFolder, warehouse: Warehouse, collection: Collection
 ) -> list[StrictOutcome]:
@@ -81,7 +101,7 @@ def replicate_strictly(
     documents = unloaded(source.documents(collection), loader.table.version())
     pending, violations = together(
         warehouse.spark,
-        lambda: loader.check(documents),
+        lambda: loader.prepare(documents, quarantine=False),
         lambda: dict(loader.constraints.strict_violations(documents).collect()),
     )
     outcomes = []
@@ -96,17 +116,19 @@ def replicate_strictly(
 
 
 def replication_run(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load all five collections and account for every row read, per collection and scan.
+    """Load all five collections and account for every row read, per collection and scan."""
+    return replicate_all(ScanFolder(spark, source), Warehouse(spark, target), load_scans)
 
-    The tables are loaded side by side and independently: if one fails, the others still finish.
-    """
-    scans, warehouse = ScanFolder(spark, source), Warehouse(spark, target)
 
-    def load(collection: Collection) -> list[LoadReport]:
-        return Loader(warehouse, collection).load_scans(scans.documents(collection))
+def replication_run_from_json(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Load all five collections from exported JSON lines and account for every line of theirs.
 
-    reports = chain.from_iterable(for_each(spark, load, COLLECTIONS))
-    return summary_frame(spark, map(asdict, reports), LOAD_REPORTS)
+    A line that is delivered twice counts twice. Lines of no known collection aren't read; the job
+    ``json_lines_quarantine`` lists them.
+    """
+    return replicate_all(ScanFolder(spark, source), Warehouse(spark, target), load_lines)
 
 
 def replication_all_or_nothing(

@@ -13,8 +13,8 @@ from tallyhouse.model import COLLECTIONS, EVENTS, Collection, TableSpec
 from tallyhouse.model.collections import Default
 from tallyhouse.model.tables import BIGINT, DATE, TEXT, struct_of
 from tallyhouse.operators.validation import Constraints
-from tallyhouse.sources.published import fit_rows, scan_before
-from tallyhouse.sources.scans import ScanFolder, scan_dates
+from tallyhouse.sources.published import fit_rows
+from tallyhouse.sources.scans import ScanFolder, scan_before, scan_dates
 from tallyhouse.storage.warehouse import Warehouse
 
 VIOLATIONS = TableSpec(

@@ -16,7 +16,7 @@ def table_faults(table: Table) -> list[str]:
     spec, version = table.spec, table.version()
     required = (name for name in spec.columns.names if name not in spec.nullable)
     outside = F.lit(False)
-    if spec.time_column and spec.within_months:
+    if spec.within_months:
         outside = ~spec.day().between(version.months.first, version.months.last_day)
 
     rows = table.read(version)

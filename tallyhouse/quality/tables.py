@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import union_all
 from tallyhouse.functions.conditions import all_of
+from tallyhouse.functions.time import utc_date
 from tallyhouse.model import COLLECTIONS, EVENTS, PRODUCTS, SESSIONS, TICKETS, USERS, Collection
+from tallyhouse.model.tables import INSTANT
 from tallyhouse.operators.dedup import newest_per_key
 from tallyhouse.operators.skew import Counted, salted_join
 from tallyhouse.operators.validation import Constraints
+from tallyhouse.session import for_each
 from tallyhouse.settings import Settings
 from tallyhouse.sources.published import fit_rows, winning_rows
-from tallyhouse.sources.scans import ScanFolder
+from tallyhouse.sources.scans import ScanFolder, scan_after, scan_dates
 
 # The fields that hold another collection's key.
 FOREIGN_KEYS = {
@@ -61,6 +64,36 @@ def source_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def source_deletions(spark: SparkSession, source: str) -> DataFrame:
+    """The warehouse rows whose documents were deleted at the source, which no load passes on.
+
+    A key counts if the latest scan has no copy of it, fit or unfit. It is ``missing_since`` the
+    scan after its ``last_seen``. Documents that were old enough by then for the store to drop them
+    are left out. ``key_time`` is null for users and products.
+    """
+    scans, months = ScanFolder(spark, source), Settings(spark).months
+
+    def deletions(collection: Collection) -> DataFrame:
+        documents, time = scans.documents(collection), collection.time_field
+        keys = documents.groupBy(*collection.key).agg(
+            F.max("scan_date").alias("last_seen"),
+            F.bool_or(~Constraints(collection, months).unfit).alias("loaded"),
+        )
+        gone = keys.where("loaded").select(
+            F.lit(collection.name).alias("collection"),
+            F.col(collection.key[0]).alias("id"),
+            (F.col(time) if time else F.lit(None).cast(INSTANT)).alias("key_time"),
+            "last_seen",
+            scan_after(F.col("last_seen"), scan_dates(documents)).alias("missing_since"),
+        )
+        if collection.kept_days:
+            oldest_kept = F.date_sub("missing_since", collection.kept_days)
+            gone = gone.where(utc_date("key_time") >= oldest_kept)
+        return gone.where(F.isnotnull("missing_since"))
+
+    return union_all(for_each(spark, deletions, COLLECTIONS))
+
+
 def rekeyed_session_leftovers(spark: SparkSession, source: str) -> DataFrame:
     """The sessions that are counted twice because their document's key was corrected later.
 

@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A task writes to a handful of months. With a file open for each, it needn't sort by month.
     "spark.sql.maxConcurrentOutputFileWriters": "6",
+    # A daily run generates more than the 100 classes that are kept by default, and reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     # Recording the Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

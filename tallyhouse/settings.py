@@ -24,7 +24,7 @@ class Settings:
 
     @property
     def scans(self) -> str | None:
-        """Where seeding and scanning land their documents if they are given no target."""
+        """The folder of scans: the target of seeding and scanning, the command line's source."""
         return self._get("scans")
 
     @property

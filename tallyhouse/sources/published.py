@@ -6,9 +6,6 @@ scans, the same rows are derived in one pass, whatever the number of scans, and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +15,7 @@ from tallyhouse.operators.dedup import first_per_key, first_per_scan, newest_per
 from tallyhouse.operators.projection import flatten
 from tallyhouse.operators.validation import Constraints
 from tallyhouse.settings import Settings
-from tallyhouse.sources.scans import ScanFolder, scan_dates
+from tallyhouse.sources.scans import ScanFolder, scan_before, scan_dates
 from tallyhouse.storage.warehouse import Warehouse
 
 
@@ -65,9 +62,3 @@ def mart_rows(spark: SparkSession, folder: str, mart: Mart) -> DataFrame:
     )
     scans = scan_dates(ScanFolder(spark, folder).documents(mart.source))
     return groups.withColumn(LAST_REFRESHED, scan_before(F.col("until"), scans)).drop("until")
-
-
-def scan_before(scan: Column, scans: Sequence[date]) -> Column:
-    """The date just preceding ``scan`` among ``scans``; null for the first."""
-    known = F.lit(list(scans)).cast("array<date>")
-    return F.get(known, (F.array_position(known, scan) - 2).cast("int"))

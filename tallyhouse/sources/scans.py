@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,17 @@ def latest_scan(documents: DataFrame) -> Column:
     return F.col("scan_date") == max(scan_dates(documents), default=None)
 
 
+def scan_after(scan: Column, scans: Sequence[date]) -> Column:
+    """The date that follows ``scan`` in ``scans``; null for the last."""
+    known = F.lit(list(scans)).cast("array<date>")
+    return F.get(known, F.array_position(known, scan).cast("int"))
+
+
+def scan_before(scan: Column, scans: Sequence[date]) -> Column:
+    """The date that precedes ``scan`` in ``scans``; null for the first."""
+    return scan_after(scan, scans[::-1])
+
+
 class ScanFolder:
     """Reads with fixed schemas, never inferred ones, as a batch or as a stream.
 
@@ -74,6 +86,9 @@ class ScanFolder:
         if Folder(self.spark, self.path).is_file(entry):
             # A stream watches a folder or a pattern, but no single file.
             entry = f"{{{entry}}}"
+        # Spark moves a partition column to the end once it has seen one, which would change the
+        # schema of a stream that began on an empty folder.
+        schema = StructType(sorted(schema, key=lambda field: field.name == "scan_date"))
         options = {"mode": "FAILFAST", **Settings(self.spark).stream_options}
         reader = self.spark.readStream.format(self.format).schema(schema).options(**options)
         return reader.load(f"{self.path}/{entry}")

@@ -77,6 +77,7 @@ class Folder:
             stream.write(text.encode())
         if not self.exists(folder):
             self._fs.rename(self._at(draft), self._at(folder))
+        self.discard(draft)
         return self.read_text(f"{folder}/{file}") == text
 
     def _at(self, name: str) -> JavaObject:

@@ -94,7 +94,6 @@ class Table:
         self.spec = spec
         self.folder = Folder(spark, path)
         self._gate = gate
-        self._known_number: int | None = None
 
     def exists(self) -> bool:
         return self.folder.exists(_version_folder(0))
@@ -162,10 +161,7 @@ class Table:
         folder = self.folder.new_name("quarantine/write=")
         rows = rejected.withColumn("scan", F.col("scan_date"))
         write_parquet(rows, self.folder / folder, ["*"], ["scan"])
-        scans = self._subfolders(folder)
-        if not scans:
-            self.folder.discard(folder)
-        return {date.fromisoformat(scan): path for scan, path in scans.items()}
+        return {date.fromisoformat(scan): path for scan, path in self._subfolders(folder).items()}
 
     def update(self, change: Callable[[Version], Version]) -> Version:
         """Publish ``change(latest version)`` as the next version, and return what is published.
@@ -211,16 +207,15 @@ class Table:
         return [self.folder / path for path in stored if path not in used]
 
     def _latest_number(self) -> int:
-        """Versions have no gaps, so after one listing it is enough to look for the next."""
-        number = self._known_number
-        if number is None:
-            published = self.folder.list("versions")
-            if not published:
-                raise FileNotFoundError(f"there is no table at {self.folder.path}")
-            number = int(published[-1])
-        while self.folder.exists(_version_folder(number + 1)):
-            number += 1
-        self._known_number = number
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.folder.path}")
+        number, step = 0, 1
+        while step:
+            if self.folder.exists(_version_folder(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
         return number
 
     def _subfolders(self, folder: str) -> dict[str, str]:

@@ -6,10 +6,10 @@ import pytest
 
 from tallyhouse import cli
 from tallyhouse.jobs import JOBS
-from tallyhouse.model import EVENTS
+from tallyhouse.model import EVENTS, USER_ACTIVITY
 from tallyhouse.storage.database import Database
 from tests.results import rows
-from tests.shop import APRIL, MARCH, event
+from tests.shop import APRIL, MARCH, event, session
 
 
 @pytest.fixture
@@ -59,8 +59,23 @@ def test_a_day_at_the_warehouse(tallyhouse, spark, shop, warehouse, tmp_path):
         tallyhouse("verify", warehouse.path)
 
 
+def test_added_months_reach_the_marts(tallyhouse, shop, warehouse):
+    shop.scan(MARCH, user_sessions=[session("s1"), session("s2", "2024-06-30")])
+    places = "--set", f"scans={shop.path}", "--set", f"warehouse={warehouse.path}"
+    tallyhouse("run", "user_activity_daily", *places)
+    tallyhouse("add-months", warehouse.path, "2024-06")
+    for flags in ([], ["--rebuild"]):
+        tallyhouse("refresh", warehouse.path, *flags)
+        assert warehouse.read(USER_ACTIVITY.table).count() == 2
+    assert "sound" in tallyhouse("verify", warehouse.path)
+
+
 def test_mistakes_are_explained(tallyhouse, tmp_path):
     with pytest.raises(SystemExit, match="there is no warehouse"):
         tallyhouse("status", tmp_path)
+    with pytest.raises(SystemExit, match="name the source"):
+        tallyhouse("run", "user_overview")
+    with pytest.raises(ValueError, match="name the store"):
+        tallyhouse("run", "scan_document_store", "--set", f"scans={tmp_path}")
     with pytest.raises(SystemExit, match="takes no --target"):
         tallyhouse("run", "user_overview", "--source", tmp_path, "--target", tmp_path)

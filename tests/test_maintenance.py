@@ -71,14 +71,18 @@ def test_a_history_grows_run_by_run_and_refuses_a_scan_from_its_past(spark, shop
         history()
 
 
-def test_the_change_feed_ignores_absence_and_changes_below_a_cent(spark, shop, warehouse):
+def test_the_change_feed_needs_no_old_scans_and_ignores_absence(spark, shop, warehouse, tmp_path):
     shop.scan(MARCH, products=[product("p1", price=1.001), product("p2")])
-    shop.scan(APRIL, products=[product("p1", price=1.004)])
-    assert product_change_feed(spark, shop.path, warehouse.path).count() == 2
-    shop.scan(MAY, products=[product("p1", price=1.005), product("p2")])
-    feed = product_change_feed(spark, shop.path, warehouse.path)
+    shop.scan(APRIL, products=[product("p1", price=1.004), product("p3")])
+    assert product_change_feed(spark, shop.path, warehouse.path).count() == 3
+
+    later, day = Shop(tmp_path / "later"), date(2024, 4, 2)
+    later.scan(day, products=[product("p1", price=1.005), product("p2")])
+    product_change_feed(spark, later.path, warehouse.path)
+    feed = product_change_feed(spark, later.path, warehouse.path)
     assert rows(feed, "scan_date", "product_id", "change", "old_price") == [
         (MARCH, "p1", "insert", None),
         (MARCH, "p2", "insert", None),
-        (MAY, "p1", "update", 1),
+        (APRIL, "p3", "insert", None),
+        (day, "p1", "update", 1),
     ]

@@ -24,6 +24,7 @@ VISITS = TableSpec(
     columns=struct_of(visit_date=DATE, page=TEXT, visits=INT),
     key=("visit_date", "page"),
     time_column="visit_date",
+    within_months=True,
 )
 JANUARY, FEBRUARY = (date(2024, 1, 31), "/", 1), (date(2024, 2, 1), "/", 2)
 

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.model import SESSIONS
 from tallyhouse.plans.loader import Loader
+from tallyhouse.sources.scans import ScanFolder
 from tallyhouse.storage.files import Folder
 from tallyhouse.streaming.events import stream_dedup_events, stream_event_counts_hourly
 from tallyhouse.streaming.lines import routed_lines, stream_route_json_lines
@@ -130,3 +131,10 @@ def test_with_a_trigger_the_stream_goes_on_until_it_is_stopped(spark, shop, ware
     finally:
         stream.stop()
         job.join()
+
+
+def test_a_stream_follows_a_folder_that_is_partitioned_by_scan(spark, odd_scans, tmp_path):
+    landed = ScanFolder(spark, str(tmp_path))
+    landed.landing(SESSIONS).add(ScanFolder(spark, odd_scans).documents(SESSIONS, store_id=True))
+    sessions = stream_replicate_sessions(spark, landed.path)
+    assert_as_in_sql(sessions, stream_replicate_sessions, odd_scans)
