@@ -70,11 +70,10 @@ def overlapping_runs(spark: SparkSession, source: str) -> DataFrame:
     path = scratch_folder(spark, "drill")
     warehouse = Warehouse(spark, path)
     loader, refresher = Loader(warehouse, SESSIONS), Refresher(warehouse, USER_ACTIVITY)
-    batches = loader.pending(ScanFolder(spark, source).documents(SESSIONS)).by_scan()
-    for batch in batches[:-1]:
-        loader.load(batch)
+    pending = loader.pending(ScanFolder(spark, source).documents(SESSIONS))
+    loader.load(pending.only(*pending.scans[:-1]))
 
-    racing = batches[-2:]
+    racing = pending.by_scan()[-2:]
     all_written = threading.Barrier(len(racing) or 1)
 
     def wait_for_rival(_: Table, __: Version) -> None:

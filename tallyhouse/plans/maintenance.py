@@ -47,10 +47,16 @@ def rerun_latest_scan(spark: SparkSession, source: str, target: str | None = Non
         again = Loader(warehouse, EVENTS, loaded_at=first_instant(latest + timedelta(days=1)))
         again.load_part(documents.where(F.col("scan_date") == latest), "rerun")
 
-    pairs = pair_by_key(loader.table.read(before), loader.table.read(), EVENTS.table.sort_key)
+    # Only rewritten partitions need comparing; the others are the very same files.
+    after, read = loader.table.version(), loader.table.read
+    written = after.changed_since(before)
+    pairs = pair_by_key(read(before, written), read(after, written), EVENTS.table.sort_key)
     old, new = (F.col(side).dropFields(LOAD_STAMP) for side in ("old", "new"))
-    counts = pairs.groupBy(utc_month("event_ts").alias("month"), f"new.{LOAD_STAMP}").agg(
-        F.count("new").alias("events_cnt"), F.count_if(~old.eqNullSafe(new)).alias("changed_cnt")
+    compared = pairs.select("event_ts", "new.*", (~old.eqNullSafe(new)).alias("changed"))
+    untouched = read(after, after.partitions.keys() - written).withColumn("changed", F.lit(False))
+    events = compared.unionByName(untouched.drop("event_id"))
+    counts = events.groupBy(utc_month("event_ts").alias("month"), LOAD_STAMP).agg(
+        F.count(LOAD_STAMP).alias("events_cnt"), F.count_if("changed").alias("changed_cnt")
     )
     return counts.withColumn("month", month_name("month"))
 

@@ -10,7 +10,6 @@ from tallyhouse.functions.conditions import all_of
 from tallyhouse.functions.time import utc_date
 from tallyhouse.model import COLLECTIONS, EVENTS, PRODUCTS, SESSIONS, TICKETS, USERS, Collection
 from tallyhouse.model.tables import INSTANT
-from tallyhouse.operators.dedup import newest_per_key
 from tallyhouse.operators.skew import Counted, salted_join
 from tallyhouse.operators.validation import Constraints
 from tallyhouse.session import for_each
@@ -103,11 +102,14 @@ def rekeyed_session_leftovers(spark: SparkSession, source: str) -> DataFrame:
     loaded = winning_rows(spark, source, SESSIONS, object_id=F.col("object_id"))
     shown = ["session_id", "start_time", "user_id", "object_id"]
     sessions = Counted.of(loaded.select(*shown, "scan_date", "ingest_seq"), "sessions")
-    newest = newest_per_key(sessions.rows, ["object_id"]).select(
-        "object_id", F.struct("scan_date", "session_id", "start_time").alias("new")
+    newest = F.max(F.struct("scan_date", -F.col("ingest_seq"), "session_id", "start_time"))
+    rekeyed = (
+        sessions.rows.groupBy("object_id")
+        .agg(newest.alias("new"), F.min("scan_date").alias("oldest"))
+        .where(F.col("oldest") < F.col("new.scan_date"))
     )
     return (
-        salted_join(sessions, newest, "object_id")
+        salted_join(sessions, rekeyed, "object_id")
         .where(F.col("scan_date") < F.col("new.scan_date"))
         .select(
             *shown,
