@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 INSERT, UPDATE, DELETE, KEEP = "insert", "update", "delete", "keep"
 
+# This many 64-bit hashes make a broadcast of about 70 MB, however long the keys are.
+FEW_ROWS = 1_000_000
+
 
 def pair_by_key(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key of either side, with the other columns in the structs ``old`` and ``new``.
@@ -39,6 +42,21 @@ def upsert(
     return merged.select(*key, "row.*", "old", "action")
 
 
+def upsert_few(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], replace_if: Column | None = None
+) -> DataFrame:
+    """``upsert`` for incoming rows that are known to be no more than ``FEW_ROWS``.
+
+    The hashes of their keys are broadcast, and only stored rows with such a hash are shuffled.
+    """
+    hashes = F.broadcast(incoming.select(F.xxhash64(*key).alias("_hash")))
+    concerned = F.xxhash64(*key) == F.col("_hash")
+    merged = upsert(stored.join(hashes, concerned, "left_semi"), incoming, key, replace_if)
+    others = stored.join(hashes, concerned, "left_anti")
+    old = F.struct(*(name for name in stored.columns if name not in key))
+    return merged.unionByName(others.withColumns({"old": old, "action": F.lit(KEEP)}))
+
+
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys whose rows differ, with the ``change`` and the new values (null for a delete)."""
     change = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.model import Collection, MonthRange
 from tallyhouse.model.tables import TEXT, joined, struct_of
 from tallyhouse.operators.dedup import newest_per_key
-from tallyhouse.operators.merge import INSERT, UPDATE, upsert
+from tallyhouse.operators.merge import FEW_ROWS, INSERT, UPDATE, upsert, upsert_few
 from tallyhouse.operators.projection import flatten, stamp
 from tallyhouse.operators.validation import REASONS, Constraints
 from tallyhouse.plans.progress import noting_last_scan, noting_scans, unloaded
@@ -53,7 +53,7 @@ class Batch:
 
     rows: DataFrame
     cells: Sequence[Cell]
-    set_aside: Callable[[], Mapping[date, str]] | None
+    set_aside: Callable[[], Mapping[date, str]] | None = None
 
     @property
     def scans(self) -> list[date]:
@@ -72,10 +72,16 @@ class Batch:
     def rejected(self) -> int:
         return sum(cell.documents for cell in self.cells if not cell.partition)
 
+    @property
+    def flawed_scans(self) -> list[date]:
+        """The scans that have any unfit document."""
+        return [cell.scan for cell in self.cells if not cell.partition]
+
     def quarantine_folders(self) -> dict[date, str]:
         """Where each scan's unfit documents wait. A batch that has none isn't read for them."""
-        folders = self.set_aside() if self.set_aside and self.rejected else {}
-        return {scan: folders[scan] for scan in self.scans if scan in folders}
+        if not self.set_aside:
+            return {}
+        return {scan: self.set_aside()[scan] for scan in self.flawed_scans}
 
     def only(self, *scans: date) -> Batch:
         rows = self.rows.where(F.col("scan_date").isin(list(scans)))
@@ -139,13 +145,14 @@ class Loader:
         # The calendar bounds the number of scans and of partitions.
         counts = rows.groupBy("scan_date", partition).count().collect()
         cells = [Cell(scan, period and str(period), count) for scan, period, count in counts]
+        batch = Batch(rows.where("fit").drop("fit"), cells)
 
+        @cache
         def set_aside() -> dict[date, str]:
-            has_unfit = F.col("scan_date").isin([cell.scan for cell in cells if not cell.partition])
-            rejected = self.constraints.rejected(documents.where(has_unfit))
-            return self.table.write_quarantine(rejected)
+            flawed = documents.where(F.col("scan_date").isin(batch.flawed_scans))
+            return self.table.write_quarantine(self.constraints.rejected(flawed))
 
-        return Batch(rows.where("fit").drop("fit"), cells, cache(set_aside) if quarantine else None)
+        return replace(batch, set_aside=set_aside) if quarantine else batch
 
     def load(self, batch: Batch, part: str | None = None) -> LoadReport:
         """Upsert a batch and publish the result. An empty batch publishes nothing.
@@ -207,15 +214,17 @@ class Loader:
         return noting_last_scan(draft, batch.scans[-1]), counts
 
     def _upsert(self, base: Version, batch: Batch) -> tuple[Version, dict[str, int]]:
-        """Rewrite the partitions that a batch touches. Each side is shuffled once, by key."""
+        """Rewrite the partitions that a batch touches. No row is shuffled more than once."""
         if not batch.partitions:
             return base, {}
         key, loaded_at = self.table.spec.sort_key, self.loaded_at or Settings(self.spark).loaded_at
         incoming = stamp(newest_per_key(batch.rows, key), self.collection, loaded_at)
         stored = self.table.read(base, batch.partitions, bookkeeping=True)
+        # Sparing the stored rows the shuffle costs a second pass, so most must be spared.
+        merge = upsert_few if batch.rows_read <= min(FEW_ROWS, base.rows // 10) else upsert
         written, counts = self.table.write(
             base,
-            upsert(stored, incoming, key, replace_if=F.expr(_NOT_OUTDATED)),
+            merge(stored, incoming, key, replace_if=F.expr(_NOT_OUTDATED)),
             inserted=F.count_if(F.col("action") == INSERT),
             updated=F.count_if(F.col("action") == UPDATE),
         )

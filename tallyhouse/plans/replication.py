@@ -7,6 +7,7 @@ to the table's quarantine with their reasons.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -21,12 +22,14 @@ from tallyhouse.model.collections import LOAD_STAMP
 from tallyhouse.model.tables import BIGINT, DATE, TEXT, struct_of
 from tallyhouse.plans.loader import Loader, LoadReport
 from tallyhouse.plans.progress import unloaded
-from tallyhouse.session import for_each, together
+from tallyhouse.session import for_each
 from tallyhouse.sources.json_lines import parse_documents
 from tallyhouse.sources.scans import ScanFolder
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 LOAD_REPORTS = struct_of(
     collection=TEXT,
     scan_date=DATE,
@@ -99,19 +102,19 @@ def replicate_strictly(
     """
     loader = Loader(warehouse, collection)
     documents = unloaded(source.documents(collection), loader.table.version())
-    pending, violations = together(
-        warehouse.spark,
-        lambda: loader.prepare(documents, quarantine=False),
-        lambda: dict(loader.constraints.strict_violations(documents).collect()),
-    )
+    pending = loader.prepare(documents, quarantine=False)
+    # Telling first copies from later ones takes a shuffle, which a scan without flaws is spared.
+    flawed = documents.where(F.col("scan_date").isin(pending.flawed_scans))
+    found = dict(loader.constraints.strict_violations(flawed).collect())
+
     outcomes = []
-    for batch in pending.by_scan():
-        (scan,) = batch.scans
-        if violations[scan]:
+    for scan in pending.scans:
+        if violations := found.get(scan, 0):
+            log.warning("%s: %d violations abort the scan of %s", collection.name, violations, scan)
             outcome, rows = "aborted", loader.table.version().rows
         else:
-            outcome, rows = "committed", loader.load(batch).rows_after
-        outcomes.append(StrictOutcome(collection.name, scan, outcome, violations[scan], rows))
+            outcome, rows = "committed", loader.load(pending.only(scan)).rows_after
+        outcomes.append(StrictOutcome(collection.name, scan, outcome, violations, rows))
     return outcomes
 
 

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.dataset as ds
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.equivalents import equivalent_sql, over_common_tables
 from tests.shop import SCHEMAS
@@ -39,15 +40,19 @@ def ask(folder: str | Path, query: str) -> list[tuple]:
 
 
 def assert_as_in_sql(result: DataFrame | pa.Table, job, folder: str | Path) -> None:
-    """The result has exactly the columns and rows of the job's SQL over the scans in a folder."""
+    """The result has the columns, types and rows of the job's SQL over the scans in a folder."""
     found = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(folder, equivalent_sql(job))
-    assert found.column_names == expected.column_names
+    assert _columns(found) == _columns(expected)
     have, want = Counter(rows(found)), Counter(rows(expected))
     surplus, missing = list(have - want), list(want - have)
     assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"
 
 
+def _columns(table: pa.Table) -> str:
+    return from_arrow_schema(table.schema, prefer_timestamp_ntz=True).simpleString()
+
+
 def _plain(value):
     if isinstance(value, dict):
         return _plain(list(value.values()))

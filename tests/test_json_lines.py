@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 
@@ -38,6 +39,29 @@ def test_only_one_strict_object_is_a_document(parse):
     assert parse(EVENTS, bodies, "defect") == ["not_an_object"] * len(bodies)
 
 
+def test_damaged_lines_are_judged_as_pythons_parser_does(parse):
+    chance = random.Random(11)
+    intact = r'{"a": [1, -2.5e+3, true, null, {}], "b\u00e9": {"c": "x\n\"é"}, "": 0}'
+
+    def damaged() -> str:
+        characters = list(intact)
+        for _ in range(chance.randint(1, 2)):
+            start, others = chance.randrange(len(intact) + 1), '{}[]",:\\/ \t\n\x0b\ufeff01.e-+ux'
+            characters[start : start + chance.randrange(3)] = chance.sample(others, start % 3)
+        return "".join(characters)
+
+    def defect(body: str) -> str | None:
+        try:
+            return None if isinstance(json.loads(body), dict) else "not_an_object"
+        except ValueError:
+            return "not_an_object"
+
+    bodies = [damaged() for _ in range(20_000)]
+    found = parse(EVENTS, bodies, "defect")
+    assert [body for body, verdict in zip(bodies, found) if verdict != defect(body)] == []
+    assert found.count(None) > 1_000
+
+
 def test_spacing_nulls_and_unknown_fields_are_no_defect(parse):
     bodies = [
         " \t{ }\r\n",

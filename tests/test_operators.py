@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.asof import as_of_join
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.dedup import newest_per_key
-from tallyhouse.operators.merge import apply_differences, differences, upsert
+from tallyhouse.operators.merge import apply_differences, differences, upsert, upsert_few
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.skew import Counted, salted_join
 from tests.results import rows
@@ -46,14 +46,15 @@ def test_the_latest_scans_first_copy_wins_in_any_row_order(frame, chance, partit
     assert rows(newest_per_key(given, ["key"])) == sorted({c[0]: c for c in best_last}.values())
 
 
-def test_upsert_inserts_replaces_even_with_nulls_and_never_deletes(frame):
+@pytest.mark.parametrize("merge", [upsert, upsert_few])
+def test_upsert_inserts_replaces_even_with_nulls_and_never_deletes(frame, merge):
     stored = frame("key int, value string", [(1, "old"), (2, "old"), (3, None)])
     incoming = frame("key int, value string", [(2, None), (3, "new"), (4, None)])
-    assert rows(upsert(stored, incoming, ["key"]), "key", "value", "action") == [
-        (1, "old", "keep"),
-        (2, None, "update"),
-        (3, "new", "update"),
-        (4, None, "insert"),
+    assert rows(merge(stored, incoming, ["key"]), "key", "value", "old", "action") == [
+        (1, "old", ("old",), "keep"),
+        (2, None, ("old",), "update"),
+        (3, "new", (None,), "update"),
+        (4, None, None, "insert"),
     ]
 
 

@@ -14,7 +14,7 @@ from tallyhouse.model import EVENTS, SESSIONS, USERS
 from tallyhouse.plans import replication
 from tallyhouse.plans.loader import Loader
 from tallyhouse.sources.scans import ScanFolder
-from tests.results import rows, stored_files
+from tests.results import assert_as_in_sql, rows, stored_files
 from tests.shop import APRIL, MARCH, MAY, at, event, product, session, ticket, user
 
 
@@ -112,6 +112,18 @@ def test_a_scan_that_arrives_late_overwrites_nothing_newer(spark, shop, warehous
     assert rows(users, "user_id", "name") == [("u1", "new"), ("u2", "old")]
 
 
+def test_a_small_scan_into_a_large_table_follows_the_same_rules(spark, shop, warehouse):
+    shop.scan(MARCH, event_logs=[event(f"e{n}") for n in range(100)])
+    shop.scan(MAY, event_logs=[event("e1", event_type="click"), event("e1"), event("new")])
+    replication.replicate_events(spark, shop.path, warehouse.path)
+    shop.scan(APRIL, event_logs=[event("e1"), event("e2", details=None), event("late")])
+
+    loader = Loader(warehouse, EVENTS)
+    report = loader.load_at_once(ScanFolder(spark, shop.path).documents(EVENTS))
+    assert (report.duplicates, report.inserted, report.updated, report.rows_after) == (1, 1, 1, 102)
+    assert_as_in_sql(loader.table.read(), replication.replicate_events, shop.path)
+
+
 def test_the_run_accounts_for_every_row_and_takes_its_target_from_the_settings(
     spark, shop, warehouse, configure
 ):
