@@ -1,4 +1,4 @@
-"""Building DataFrames that come from no file."""
+"""Small helpers for putting DataFrames together."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognises and drops from joins and unions."""
-    return spark.read.schema(schema).parquet().where(F.lit(False))
+    return spark.createDataFrame([], schema).where(F.lit(False))
 
 
 def summary_frame(

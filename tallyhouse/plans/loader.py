@@ -139,7 +139,10 @@ class Loader:
         return self.prepare(unloaded(documents, self.table.version()))
 
     def prepare(self, documents: DataFrame, quarantine: bool = True) -> Batch:
-        """Validate documents. Nothing is written until the batch is loaded."""
+        """Validate documents. Nothing is written until the batch is loaded.
+
+        Without ``quarantine``, the unfit documents are counted but not kept.
+        """
         rows = flatten(documents, self.collection, fit=~self.constraints.unfit)
         partition = F.when(F.col("fit"), self.table.partition_column(self.table.version()))
         # The calendar bounds the number of scans and of partitions.
@@ -220,7 +223,7 @@ class Loader:
         key, loaded_at = self.table.spec.sort_key, self.loaded_at or Settings(self.spark).loaded_at
         incoming = stamp(newest_per_key(batch.rows, key), self.collection, loaded_at)
         stored = self.table.read(base, batch.partitions, bookkeeping=True)
-        # Sparing the stored rows the shuffle costs a second pass, so most must be spared.
+        # upsert_few reads the stored rows twice, which pays only if they far outnumber the batch.
         merge = upsert_few if batch.rows_read <= min(FEW_ROWS, base.rows // 10) else upsert
         written, counts = self.table.write(
             base,

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.model import SESSIONS, SUPPORT_EFFICIENCY, USER_ACTIVITY
 from tallyhouse.model.marts import LAST_REFRESHED
 from tallyhouse.operators.merge import pair_by_key
-from tallyhouse.sources.published import mart_rows, table_rows
+from tallyhouse.sources.published import mart_rows
+from tallyhouse.storage.warehouse import Warehouse
+
+COUNT, SECONDS = "sessions_cnt", "total_session_duration_sec"
 
 
 def stale_support_groups(spark: SparkSession, source: str) -> DataFrame:
@@ -20,18 +23,30 @@ def stale_support_groups(spark: SparkSession, source: str) -> DataFrame:
 
 def activity_mart_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """The user activity mart against the warehouse, by day: how far emptied groups inflate it."""
-    key, count, seconds = USER_ACTIVITY.table.key, "sessions_cnt", "total_session_duration_sec"
-    mart = mart_rows(spark, source, USER_ACTIVITY)
-    truth = USER_ACTIVITY.aggregate(table_rows(spark, source, SESSIONS))
-    groups = pair_by_key(*(side.select(*key, count, seconds) for side in (mart, truth)), key)
 
     def total(measure: str) -> Column:
         return F.coalesce(F.sum(measure), F.lit(0))
 
+    groups = _activity_groups(spark, source)
     return groups.groupBy("activity_date").agg(
-        total(f"old.{count}").alias("mart_sessions"),
-        total(f"new.{count}").alias("warehouse_sessions"),
-        total(f"old.{seconds}").alias("mart_duration_sec"),
-        total(f"new.{seconds}").alias("warehouse_duration_sec"),
-        F.count_if(F.isnull("new")).alias("stale_groups"),
+        total(f"mart.{COUNT}").alias("mart_sessions"),
+        total(f"warehouse.{COUNT}").alias("warehouse_sessions"),
+        total(f"mart.{SECONDS}").alias("mart_duration_sec"),
+        total(f"warehouse.{SECONDS}").alias("warehouse_duration_sec"),
+        F.count_if(F.isnull("warehouse")).alias("stale_groups"),
     )
+
+
+def _activity_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each group's measures in the ``mart`` and in the ``warehouse``; null where it is absent."""
+    key, warehouse = USER_ACTIVITY.table.key, Warehouse(spark, source)
+    mart = mart_rows(spark, source, USER_ACTIVITY)
+    if not warehouse.has(SESSIONS.table):
+        # Both sides would be derived from the same scans, so they differ only in emptied groups.
+        measures = F.struct(COUNT, SECONDS)
+        backed = F.when(F.isnull(LAST_REFRESHED), measures)
+        return mart.select(*key, measures.alias("mart"), backed.alias("warehouse"))
+
+    sessions = USER_ACTIVITY.aggregate(warehouse.read(SESSIONS.table))
+    pairs = pair_by_key(*(side.select(*key, COUNT, SECONDS) for side in (mart, sessions)), key)
+    return pairs.toDF(*key, "mart", "warehouse")

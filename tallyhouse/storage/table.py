@@ -87,6 +87,8 @@ PublishGate = Callable[["Table", Version], None]
 
 
 class Table:
+    """A versioned table. To change it, ``write`` rows inside a function given to ``update``."""
+
     def __init__(
         self, spark: SparkSession, path: str, spec: TableSpec, gate: PublishGate | None = None
     ):

@@ -55,7 +55,7 @@ def results(request, session, source):
     """The selected jobs, run a few at a time: on so little data, one leaves most cores idle."""
     tests = (item for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     yield {name: pool.submit(lambda n: JOBS[n](session, source).toArrow(), name) for name in names}
     pool.shutdown(cancel_futures=True)
 
