@@ -7,5 +7,5 @@ SELECT ingest_seq, collection,
         ELSE 'missing_field'
     END AS reason,
     deliveries
-FROM json_lines LEFT JOIN json_checks USING (ingest_seq)
+FROM json_lines LEFT JOIN json_verdicts USING (ingest_seq)
 WHERE coalesce(mistyped OR incomplete, true)

@@ -199,7 +199,7 @@ json_values AS (
     FROM json_lines, json_tree(doc) node
     WHERE node.type <> 'NULL'
 ),
-json_checks AS (
+json_verdicts AS (
     SELECT ingest_seq,
         bool_or(type IS NOT NULL AND NOT CASE kind
             WHEN 'text' THEN type = 'VARCHAR'
@@ -215,6 +215,6 @@ json_checks AS (
 ),
 json_documents AS MATERIALIZED (
     SELECT ingest_seq, scan_date, collection, doc
-    FROM json_lines JOIN json_checks USING (ingest_seq)
+    FROM json_lines JOIN json_verdicts USING (ingest_seq)
     WHERE NOT mistyped AND NOT incomplete
 )

@@ -150,3 +150,11 @@ def test_a_folder_removes_only_what_it_named_itself(spark, tmp_path):
 def test_intermediate_results_lie_in_the_shared_folder(spark, visits):
     (file,) = materialize(visits(JANUARY), "visits").inputFiles()
     assert file.startswith(Path(spark.conf.get(SHARED_FOLDER)).as_uri())
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.storage.scratch.SHARED_FOLDER", "spark.unset.dir")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="a folder that all executors can reach"):
+        Warehouse(spark)

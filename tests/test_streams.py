@@ -115,22 +115,30 @@ def test_lines_land_unchanged_in_a_folder_per_route(spark, shop, warehouse):
     assert rows(spark.read.parquet(folder / "route=users"), "body") == [(" { } ",)]
 
 
-def test_with_a_trigger_the_stream_goes_on_until_it_is_stopped(spark, shop, warehouse, configure):
+def test_with_a_trigger_the_stream_waits_for_scans(spark, shop, warehouse, configure, tmp_path):
     configure({"trigger": "200 milliseconds", "stream.maxFilesPerTrigger": 1})
     shop.scan(MARCH, user_sessions=[session("s1")]).scan(APRIL, user_sessions=[session("s2")])
-    arguments = spark, shop.path, warehouse.path
+    watched = ScanFolder(spark, str(tmp_path / "watched"))
+    landing, arguments = watched.landing(SESSIONS), (spark, watched.path, warehouse.path)
     job = threading.Thread(target=stream_replicate_sessions, args=arguments)
     job.start()
     while job.is_alive() and not spark.streams.active:
         time.sleep(0.1)
+
     (stream,) = spark.streams.active
     try:
+        stream.processAllAvailable()
+        landing.add(ScanFolder(spark, shop.path).documents(SESSIONS, store_id=True))
+        # The first wait may be ended by a look at the folder that began before the scans landed.
+        stream.processAllAvailable()
         stream.processAllAvailable()
         assert stream.isActive
-        assert warehouse.table(SESSIONS.table).version().number == 2
     finally:
         stream.stop()
         job.join()
+    table = warehouse.table(SESSIONS.table)
+    assert table.version().number == 2
+    assert rows(table.read(bookkeeping=True), "scan_date") == [(MARCH,), (APRIL,)]
 
 
 def test_a_stream_follows_a_folder_that_is_partitioned_by_scan(spark, odd_scans, tmp_path):
