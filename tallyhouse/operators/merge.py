@@ -42,17 +42,27 @@ def upsert(
     return merged.select(*key, "row.*", "old", "action")
 
 
+def split_by_keys(
+    rows: DataFrame, few: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share a key with ``few``, and those that can't, without any shuffle.
+
+    The hashes of its keys are broadcast, so ``few`` must have been counted at ``FEW_ROWS`` or less.
+    """
+    hashes = F.broadcast(few.select(F.xxhash64(*key).alias("_hash")))
+    same_hash = F.xxhash64(*key) == F.col("_hash")
+    return rows.join(hashes, same_hash, "left_semi"), rows.join(hashes, same_hash, "left_anti")
+
+
 def upsert_few(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], replace_if: Column | None = None
 ) -> DataFrame:
     """``upsert`` for incoming rows that are known to be no more than ``FEW_ROWS``.
 
-    The hashes of their keys are broadcast, and only stored rows with such a hash are shuffled.
+    Only the stored rows that they concern are shuffled.
     """
-    hashes = F.broadcast(incoming.select(F.xxhash64(*key).alias("_hash")))
-    concerned = F.xxhash64(*key) == F.col("_hash")
-    merged = upsert(stored.join(hashes, concerned, "left_semi"), incoming, key, replace_if)
-    others = stored.join(hashes, concerned, "left_anti")
+    concerned, others = split_by_keys(stored, incoming, key)
+    merged = upsert(concerned, incoming, key, replace_if)
     old = F.struct(*(name for name in stored.columns if name not in key))
     return merged.unionByName(others.withColumns({"old": old, "action": F.lit(KEEP)}))
 

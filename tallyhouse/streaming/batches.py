@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import first_per_key
+from tallyhouse.operators.merge import FEW_ROWS, split_by_keys
 from tallyhouse.settings import Settings
 from tallyhouse.storage.landing import Landing
 from tallyhouse.storage.warehouse import Warehouse
@@ -47,6 +48,9 @@ def first_sightings(rows: DataFrame, landed: Landing, key: Sequence[str], period
     firsts = first_per_key(rows, key, "ingest_seq")
     if not landed.folder.list():
         return firsts
-    periods, low, high = rows.agg(F.collect_set(period), F.min(key[0]), F.max(key[0])).first()
+    extent = F.count("*"), F.collect_set(period), F.min(key[0]), F.max(key[0])
+    count, periods, low, high = rows.agg(*extent).first()
     seen = landed.read(**{period: periods}).where(F.col(key[0]).between(low, high))
+    if count <= FEW_ROWS:
+        seen, _ = split_by_keys(seen, rows, key)
     return firsts.join(seen, list(key), "left_anti")

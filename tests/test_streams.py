@@ -86,7 +86,9 @@ def test_each_event_lands_once_as_one_of_its_copies(rough_ride, odd_scans):
     assert set(rows(landed)) <= set(ask(odd_scans, f"SELECT {columns} FROM checked_events"))
 
 
-def test_the_first_copy_of_an_event_is_never_revised(spark, shop, warehouse):
+@pytest.mark.parametrize("few_rows", [0, 100], ids=["large batch", "small batch"])
+def test_the_first_copy_of_an_event_is_never_revised(spark, shop, warehouse, monkeypatch, few_rows):
+    monkeypatch.setattr("tallyhouse.streaming.batches.FEW_ROWS", few_rows)
     stream_dedup_events(spark, shop.scan(APRIL, event_logs=[event("e1")]).path, warehouse.path)
     again = event("e1", event_type="click", ingest_seq=0)
     shop.scan(MARCH, event_logs=[again, event("e1", "2024-01-01", event_type="search")])
