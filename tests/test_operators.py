@@ -121,6 +121,11 @@ def test_components_against_brute_force(frame, chance):
     assert rows(connected_components(frame("a int, b int", links))) == sorted(expected)
 
 
+def test_components_go_on_after_a_step_that_moves_nothing(frame):
+    through_the_largest = frame("a int, b int", [(1, 3), (2, 3)])
+    assert rows(connected_components(through_the_largest)) == [(1, 1, 3), (2, 1, 3), (3, 1, 3)]
+
+
 @pytest.mark.parametrize("bucket_width", [1, 7, 10_000])
 def test_quantiles_against_sorting(frame, chance, bucket_width):
     groups = {
