@@ -4,8 +4,11 @@ WITH RECURSIVE held AS (
             'abcdefghijklmnopqrstuvwxyz'), '') AS address
     FROM users WHERE user_id IS NOT NULL
 ),
-links AS (
-    SELECT DISTINCT a.user_id, b.user_id AS other FROM held a JOIN held b USING (address)
+spokes AS (
+    SELECT user_id, min(user_id) OVER (PARTITION BY address) AS hub FROM held WHERE address NOTNULL
+),
+links(user_id, other) AS (
+    SELECT user_id, hub FROM spokes UNION SELECT hub, user_id FROM spokes
 ),
 reached(user_id, origin) AS (
     SELECT user_id, user_id FROM held
