@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from collections.abc import Sequence
 from typing import Any
@@ -12,13 +13,17 @@ from tallyhouse.session import runs_in_one_process
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.parquet import write_parquet
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path inside the shared folder. What is written there stays."""
     shared = _shared_folder(spark)
-    return shared / shared.new_name(f"{label}-")
+    path = shared / shared.new_name(f"{label}-")
+    log.info("using the scratch folder %s", path)
+    return path
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
