@@ -1,8 +1,7 @@
 """Scoring documents by cross-entropy difference.
 
 The method is from Moore and Lewis, "Intelligent Selection of Language Model Training Data" (2010).
-One bigram model learns the target texts and one the whole corpus. They match in vocabulary and
-smoothing, absolute discounting interpolated with add-one unigrams, so their losses can be compared.
+One bigram model learns the target documents and a matched one the whole corpus.
 
 Every bigram of every document is counted, and the counts stay in a table. Only the frequent bigrams
 are broadcast. They are most of the tokens and all of the hot keys; the rest are joined.
@@ -15,24 +14,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.columns import text_of
 from tallyhouse.llm.kernels.arrays import GOLDEN, SortedKeys, list_array, row_sums
+from tallyhouse.llm.kernels.bigrams import Smoothing, Vocabulary
 from tallyhouse.llm.kernels.text import byte_lengths, chunks, words
+from tallyhouse.session import together
 from tallyhouse.storage.scratch import materialize, materialize_measured
 
 MODELS = ("target", "background")
 
+# What a bigram saves in the target model, outside and inside the target, and in the background.
+_SAVINGS = ("outside", "inside", "background")
+
 _CHUNK_BYTES = 1 << 22
 
 
 def cross_entropy_difference(
     docs: DataFrame,
-    target: DataFrame,
+    is_target: Column,
     *,
     min_word_share: float = 1e-5,
     discount: float = 0.7,
@@ -42,43 +45,51 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """For each id ``n_tokens``, ``target_loss``, ``background_loss`` and their difference ``score``.
 
-    Losses are bits per token, and the lower the score, the more a document is like the texts of
-    ``target``. Tokens are lower-cased words and runs of punctuation. The vocabulary is the tokens
-    that the target has twice or more and with at least ``min_word_share``, so there are at most
-    1 / min_word_share of them; all others count as one unknown token. At most ``broadcast_bigrams``
-    bigrams are broadcast, which changes the cost but not the result.
+    Losses are bits per token, and the lower the score, the more a document is like those for which
+    ``is_target`` holds; to aim at outside texts, add them to ``docs``. Tokens are lower-cased words
+    and runs of punctuation. The vocabulary is the tokens that the target has twice or more and with
+    at least ``min_word_share``, so there are at most 1 / min_word_share of them; all others count
+    as one unknown token. At most ``broadcast_bigrams`` bigrams are broadcast, which changes the
+    cost but not the result.
 
     Texts of any length are scored whole; a null, empty or blank one has no tokens and null losses.
-    With an empty target every score is zero. Rows that share an id, null or not, are pooled into
-    one result. Other columns are ignored, and an empty table gives an empty result.
+    A null ``is_target`` is false, and with an empty target every score is zero. Rows that share an
+    id, null or not, are pooled into one result. Other columns are ignored, and an empty table gives
+    an empty result.
     """
     if not 0 < discount <= 1 or min_word_share <= 0:
         raise ValueError("need 0 < discount <= 1 and min_word_share > 0")
-    corpus = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    examples = target.select(text_of(text_col).alias("text"))
-    vocabulary = _vocabulary(examples, min_word_share)
-    counts, totals = materialize_measured(
-        vocabulary.count_bigrams(examples, "target")
-        .unionByName(vocabulary.count_bigrams(corpus, "background"), allowMissingColumns=True)
-        .groupBy("bigram")
-        .agg(*(F.coalesce(F.sum(model), F.lit(0)).alias(model) for model in MODELS)),
+    corpus = docs.select(
+        F.col(id_col).alias("id"),
+        F.coalesce(is_target, F.lit(False)).alias("is_target"),
+        text_of(text_col).alias("text"),
+    )
+    vocabulary = _vocabulary(corpus.where("is_target").select("text"), min_word_share)
+    counts, sizes = materialize_measured(
+        _bigram_counts(corpus, vocabulary),
         "bigrams",
-        tokens=F.coalesce(F.sum("background"), F.lit(0)),
+        **{model: F.coalesce(F.sum(model), F.lit(0)) for model in MODELS},
     )
-    smoothing = _Smoothing.of(counts, vocabulary.size, discount)
-    is_frequent = F.col("background") > totals["tokens"] / max(broadcast_bigrams, 1)
+    models = _models(counts, vocabulary, discount, sizes["target"] / max(sizes["background"], 1))
+    is_frequent = F.col("background") > sizes["background"] / max(broadcast_bigrams, 1)
     frequent = counts.where(is_frequent).toArrow()
-    partial = materialize(_first_losses(corpus, vocabulary, smoothing, frequent), "losses")
+    partial = materialize(_first_losses(corpus, models, frequent), "losses")
 
-    # So far rare bigrams have been charged as unseen. Their counts now give the difference back.
+    # So far rare bigrams have been charged as unseen, which is right for those that occur once.
+    repeated = counts.where(~is_frequent & (F.col("background") > 1))
     refunds = (
-        partial.select("id", F.explode("rare").alias("bigram"))
-        .join(smoothing.refunds(counts.where(~is_frequent)), "bigram")
-        .select("id", F.lit(0).alias("n_tokens"), *MODELS)
+        partial.select("id", "is_target", F.explode("rare").alias("bigram"))
+        .join(_savings(repeated, models), "bigram")
+        .select(
+            "id",
+            F.lit(0).alias("n_tokens"),
+            F.expr("-if(is_target, inside, outside) AS target"),
+            F.expr("-background AS background"),
+        )
     )
-    sums = partial.drop("rare").unionByName(refunds).groupBy(F.col("id").alias(id_col))
+    losses = partial.select(refunds.columns).union(refunds)
     target_loss, background_loss = (F.try_divide(F.sum(one), F.sum("n_tokens")) for one in MODELS)
-    return sums.agg(
+    return losses.groupBy(F.col("id").alias(id_col)).agg(
         F.sum("n_tokens").alias("n_tokens"),
         target_loss.alias("target_loss"),
         background_loss.alias("background_loss"),
@@ -87,80 +98,23 @@ def cross_entropy_difference(
 
 
 @dataclass(frozen=True)
-class _Vocabulary:
-    """After the known tokens' ids come those of the unknown token and of a text's start."""
-
-    known: pa.Array
-
-    @property
-    def size(self) -> int:
-        return len(self.known) + 2
-
-    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token as previous id * size + own id, and the offsets that part them by text."""
-        tokens, offsets = words(texts, symbols=True)
-        ids = pc.index_in(tokens, self.known).fill_null(self.size - 2).to_numpy().astype(np.int64)
-        previous = np.append(0, ids)
-        previous[offsets] = self.size - 1
-        return previous[:-1] * self.size + ids, offsets
+class _Models:
+    """The parts of the two models whose size follows the vocabulary's."""
 
-    def count_bigrams(self, texts: DataFrame, name: str) -> DataFrame:
-        """Counts by batch, so that a frequent bigram is shuffled no more often than a rare one."""
+    vocabulary: Vocabulary
+    target: Smoothing
+    background: Smoothing
 
-        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = np.concatenate([self.bigrams(one["text"])[0] for one in _chunks_of(batch)])
-                yield pa.record_batch(list(np.unique_counts(found)), names=["bigram", name])
+    def savings(self, counts: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+        bigrams, in_target, in_all = (counts[name].to_numpy() for name in ("bigram", *MODELS))
+        return [
+            self.target.savings(bigrams, in_target),
+            self.target.savings(bigrams, in_target - 1),
+            self.background.savings(bigrams, in_all - 1),
+        ]
 
-        return texts.select("text").mapInArrow(count, f"bigram long, {name} long")
 
-
-@dataclass(frozen=True)
-class _Smoothing:
-    """What the two models know about single tokens, each as an array (token, model)."""
-
-    discount: float
-    unigrams: np.ndarray
-    context_counts: np.ndarray
-    backoff_shares: np.ndarray
-
-    @classmethod
-    def of(cls, counts: DataFrame, size: int, discount: float) -> _Smoothing:
-        def by_token(token: str, *measures: str) -> np.ndarray:
-            values = [F.expr(measure.format(model)) for measure in measures for model in MODELS]
-            tokens, *columns = counts.groupBy(F.expr(token)).agg(*values).toArrow().columns
-            table = np.zeros((size, len(columns)))
-            table[tokens.to_numpy()] = np.column_stack(columns)
-            return table
-
-        seen = by_token(f"bigram % {size}", "sum({})")
-        as_context = by_token(f"bigram DIV {size}", "sum({})", "count_if({} > 0)")
-        totals, followers = np.hsplit(as_context, 2)
-        unigrams = (seen + 1) / (seen.sum(axis=0) + size - 1)
-        shares = np.where(totals > 0, discount * followers / np.maximum(totals, 1), 1)
-        return cls(discount, unigrams, np.maximum(totals, 1), shares)
-
-    def unseen_losses(self, bigrams: np.ndarray) -> np.ndarray:
-        """The bits that bigrams cost in each model if it has never seen them."""
-        contexts, tokens = np.divmod(bigrams, len(self.unigrams))
-        return -np.log2(self.backoff_shares.take(contexts, 0) * self.unigrams.take(tokens, 0))
-
-    def changes(self, counts: pa.Table | pa.RecordBatch) -> np.ndarray:
-        """What their counts change about those losses."""
-        contexts, tokens = np.divmod(counts["bigram"].to_numpy(), len(self.unigrams))
-        seen = np.column_stack([counts[model] for model in MODELS])
-        own = np.maximum(seen - self.discount, 0) / self.context_counts[contexts]
-        return -np.log2(1 + own / (self.backoff_shares[contexts] * self.unigrams[tokens]))
-
-    def refunds(self, counts: DataFrame) -> DataFrame:
-        def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.record_batch([batch["bigram"], *self.changes(batch).T], ["bigram", *MODELS])
-
-        return counts.mapInArrow(convert, "bigram long, target double, background double")
-
-
-def _vocabulary(texts: DataFrame, min_share: float) -> _Vocabulary:
+def _vocabulary(texts: DataFrame, min_share: float) -> Vocabulary:
     def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = [words(chunk["text"], symbols=True)[0] for chunk in _chunks_of(batch)]
@@ -173,32 +127,88 @@ def _vocabulary(texts: DataFrame, min_share: float) -> _Vocabulary:
         tokens=F.coalesce(F.sum("count"), F.lit(0)),
     )
     common = counts.where(F.col("count") >= max(2, min_share * totals["tokens"]))
-    return _Vocabulary(common.select("token").toArrow()["token"].combine_chunks().sort())
+    return Vocabulary(common.select("token").toArrow()["token"].combine_chunks().sort())
 
 
-def _first_losses(
-    corpus: DataFrame, vocabulary: _Vocabulary, smoothing: _Smoothing, frequent: pa.Table
-) -> DataFrame:
+def _bigram_counts(corpus: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Counted by batch first, so that a frequent bigram is shuffled once for each batch."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [vocabulary.bigrams(chunk["text"]) for chunk in _chunks_of(batch)]
+            inside = _of_target(batch, np.concatenate([np.diff(offsets) for _, offsets in found]))
+            found = np.concatenate([bigrams for bigrams, _ in found])
+            bigrams, in_all = np.unique_counts(found)
+            targeted, in_target = np.unique_counts(found[inside]), np.zeros_like(in_all)
+            in_target[np.searchsorted(bigrams, targeted.values)] = targeted.counts
+            yield pa.record_batch([bigrams, in_target, in_all], ["bigram", *MODELS])
+
+    counts = corpus.drop("id").mapInArrow(count, "bigram long, target long, background long")
+    return counts.groupBy("bigram").agg(*(F.sum(model).alias(model) for model in MODELS))
+
+
+def _models(counts: DataFrame, vocabulary: Vocabulary, discount: float, rate: float) -> _Models:
+    """Sum the counts up by token. ``rate`` thins the background to the target's size."""
+
+    def by_token(token: str, *measures: Column) -> np.ndarray:
+        tokens, *sums = counts.groupBy(F.expr(token)).agg(*map(F.sum, measures)).toArrow().columns
+        table = np.zeros((len(sums), vocabulary.size))
+        table[:, tokens.to_numpy()] = [column.to_numpy() for column in sums]
+        return table
+
+    occurrences = F.col("target"), F.col("background") * rate
+    kinds = F.sign("target"), 1 - F.pow(1 - rate, "background")
+    seen, (*led, target_followers, background_followers) = together(
+        counts.sparkSession,
+        lambda: by_token(f"bigram % {vocabulary.size}", *occurrences),
+        lambda: by_token(f"bigram DIV {vocabulary.size}", *occurrences, *kinds),
+    )
+    return _Models(
+        vocabulary,
+        Smoothing.of(discount, 1.0, seen[0], led[0], target_followers),
+        Smoothing.of(discount, rate, seen[1], led[1], background_followers),
+    )
+
+
+def _savings(counts: DataFrame, models: _Models) -> DataFrame:
+    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([batch["bigram"], *models.savings(batch)], ["bigram", *_SAVINGS])
+
+    return counts.mapInArrow(convert, "bigram long, outside double, inside double, background double")
+
+
+def _first_losses(corpus: DataFrame, models: _Models, frequent: pa.Table) -> DataFrame:
     """Each row's summed losses as far as the frequent bigrams tell, and its ``rare`` bigrams."""
     hashes = frequent["bigram"].to_numpy().view(np.uint64) * GOLDEN
-    changes = np.vstack((smoothing.changes(frequent), np.zeros(len(MODELS))))
-    measures = StructType.fromDDL("n_tokens long, target double, background double, rare array<long>")
-    returns = StructType([corpus.schema["id"], *measures])
+    # The zero at the end is the saving of the bigrams that are not among them.
+    outside, inside, in_background = (np.append(one, 0) for one in models.savings(frequent))
+    added = StructType.fromDDL("n_tokens long, target double, background double, rare array<long>")
+    returns = StructType([*corpus.drop("text").schema, *added])
     names = returns.names
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = SortedKeys(hashes)
         for chunk in (chunk for batch in batches for chunk in _chunks_of(batch)):
-            bigrams, offsets = vocabulary.bigrams(chunk["text"])
-            places = keys.find(bigrams.view(np.uint64) * GOLDEN)
-            losses = smoothing.unseen_losses(bigrams) + changes.take(places, 0)
+            bigrams, offsets = models.vocabulary.bigrams(chunk["text"])
+            lengths, places = np.diff(offsets), keys.find(bigrams.view(np.uint64) * GOLDEN)
+            in_target = np.where(_of_target(chunk, lengths), inside[places], outside[places])
+            losses = (
+                models.target.unseen_losses(bigrams) - in_target,
+                models.background.unseen_losses(bigrams) - in_background[places],
+            )
+            sums = [row_sums(loss, offsets, np.float64) for loss in losses]
             rare = np.flatnonzero(places < 0)
             listed = list_array(bigrams[rare], np.searchsorted(rare, offsets))
-            sums = row_sums(losses, offsets, np.float64).T
-            yield pa.record_batch([chunk["id"], np.diff(offsets), *sums, listed], names)
+            yield pa.record_batch([chunk["id"], chunk["is_target"], lengths, *sums, listed], names)
 
     return corpus.mapInArrow(score, returns)
 
 
+def _of_target(rows: pa.RecordBatch, lengths: np.ndarray) -> np.ndarray:
+    """For each token, whether its document belongs to the target."""
+    return np.repeat(rows["is_target"].to_numpy(zero_copy_only=False), lengths)
+
+
 def _chunks_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch[run] for run in chunks(byte_lengths(batch["text"]), _CHUNK_BYTES))

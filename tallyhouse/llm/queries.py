@@ -77,9 +77,10 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's cross-entropy difference between the well-rated documents and all."""
     docs = read_table(spark, folder, "documents")
-    rated = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    target = docs.join(hinted(Counted(rated, rated.count())), "doc_id", "left_semi")
-    return cross_entropy_difference(docs, target)
+    rated = read_table(spark, folder, "labels").where("quality = 1")
+    rated = Counted.of(rated.select("doc_id", F.lit(True).alias("well_rated")).distinct(), "rated")
+    marked = docs.select("doc_id", "text").join(hinted(rated), "doc_id", "left")
+    return cross_entropy_difference(marked, F.col("well_rated"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
