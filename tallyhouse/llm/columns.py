@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,9 +27,10 @@ def map_texts(
     """Apply a kernel to whole texts, about ``chunk_bytes`` of them at a time."""
 
     @F.arrow_udf(returns)
-    def in_chunks(texts: pa.Array) -> pa.Array:
-        runs = chunks(byte_lengths(texts), chunk_bytes)
-        return pa.concat_arrays([kernel(texts[run]) for run in runs])
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for run in chunks(byte_lengths(texts), chunk_bytes):
+                yield kernel(texts[run])
 
     # Unless it is marked so, a filter on the result makes Spark run the kernel twice.
     return in_chunks.asNondeterministic()(text)
