@@ -1,80 +1,99 @@
-"""Filing short texts under labels, with naive Bayes over the words that tell the labels apart."""
+"""Filing short texts under labels, with naive Bayes over the words that tell the labels apart.
+
+The model is a table with a row for each word and label that occur together, and texts are scored by
+a join with it. So there may be any number of labels and of words.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# All examples are counted, but the model keeps only the commonest labels and the most telling
-# words. With one weight per label and word, it takes at most 32 MB.
-MAX_LABELS = 256
-MAX_WORDS = 2**14
+from tallyhouse.operators.dedup import first_per_key
+from tallyhouse.operators.skew import Counted, salted_join
+from tallyhouse.storage.scratch import materialize, materialize_measured
 
 WORD = r"[\p{L}\p{N}]+"
 
+# Sums of decimals don't depend on their order, so equal texts get equal scores.
+_EXACT = "decimal(12,8)"
+
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Chooses among ``labels``. Without a ``model`` it always gives the first, the commonest."""
+    """Gives a text the likeliest label of those that share a telling word with it, or ``commonest``.
 
-    labels: Sequence[str]
-    model: PipelineModel | None = None
+    Under add-one smoothing a label's log-likelihood is its ``prior``, less its ``cost`` for each
+    telling word of the text, plus the ``evidence`` of the words that it has been seen with.
+    """
+
+    commonest: str | None
+    weights: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame, text: str, label: str) -> TextClassifier:
-        """Learn the column ``label`` from the column ``text``. Reads the examples three times."""
-        sizes = dict(examples.groupBy(label).count().sort(F.desc("count"), label).take(MAX_LABELS))
-        labels = list(sizes)
-        if len(labels) < 2:
-            return cls(labels)
-
-        number = F.array_position(F.lit(labels), F.col(label)).cast("int") - 1
-        known = _with_words(examples, text).select(number.alias("label"), "words")
-        known = known.where(F.col("label") >= 0)
-        words = _telling_words(known, [size / sum(sizes.values()) for size in sizes.values()])
-        if not words:
-            return cls(labels)
-        vectorizer = CountVectorizerModel.from_vocabulary(words, "words", "features")
-        bayes = NaiveBayes().fit(vectorizer.transform(known))
-        return cls(labels, PipelineModel([vectorizer, bayes]))
+        """Learn the column ``label`` from the column ``text``. Reads the examples twice."""
+        examples = examples.select(F.col(label).alias("label"), _words(text).alias("words"))
+        size = F.col("size")
+        labels, summary = materialize_measured(
+            examples.groupBy("label").agg(F.count("*").alias("size")),
+            "labels",
+            examples=F.coalesce(F.sum(size), F.lit(1)),
+            size_logs=F.coalesce(F.sum(size * F.ln(size)), F.lit(0.0)),
+            commonest=F.min_by("label", F.struct(-size, "label")),
+        )
+        entropy = math.log(summary["examples"]) - summary["size_logs"] / summary["examples"]
+        priors = labels.select("label", F.ln(size / summary["examples"]).alias("prior"))
+        mentions = examples.select("label", F.explode("words").alias("word"))
+        counts = Counted.of(mentions.groupBy("word", "label").count(), "words")
+        telling, sizes = materialize_measured(
+            _telling(salted_join(counts, priors, "label"), entropy),
+            "telling-words",
+            rows=F.count("*"),
+            words=F.count_if("first_of_word"),
+        )
+        cost = F.ln(F.sum("count") + sizes["words"]).alias("cost")
+        costs = telling.groupBy("label").agg(cost)
+        weights = salted_join(Counted(telling, sizes["rows"]), costs, "label")
+        weights = weights.withColumn("evidence", F.log1p("count").cast(_EXACT)).drop("count")
+        return cls(summary["commonest"], materialize(weights, "weights"))
 
     def predict(self, rows: DataFrame, text: str, name: str) -> DataFrame:
-        """Add the most likely label as the column ``name``; null if there were no examples."""
-        labels = F.lit(list(self.labels)).cast("array<string>")
-        if not self.model:
-            return rows.withColumn(name, F.get(labels, 0))
-        predicted = F.get(labels, F.col("prediction").cast("int")).alias(name)
-        return self.model.transform(_with_words(rows, text)).select(*rows.columns, predicted)
+        """Replace the column ``text`` by the label ``name``, which is null without any examples.
+
+        The other columns must tell the rows apart.
+        """
+        row = F.struct(*(column for column in rows.columns if column != text)).alias("row")
+        words = Counted.of(rows.select(row, F.explode_outer(_words(text)).alias("word")), "words")
+        candidates = (
+            salted_join(words, self.weights, "word", "left")
+            .groupBy("row", "label", "prior", "cost")
+            .agg(F.sum("evidence").alias("evidence"), F.count_if("first_of_word").alias("words"))
+        )
+        telling_words = F.sum("words").over(Window.partitionBy("row"))
+        score = F.col("prior") - F.col("cost") * telling_words + F.col("evidence")
+        best = first_per_key(candidates.withColumn("score", score), ["row"], F.desc("score"), "label")
+        return best.select("row.*", F.coalesce("label", F.lit(self.commonest)).alias(name))
 
 
-def _with_words(rows: DataFrame, text: str) -> DataFrame:
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
-    return rows.withColumn("words", F.array_distinct(words))
+def _words(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0))
 
 
-def _telling_words(examples: DataFrame, shares: Sequence[float]) -> list[str]:
-    """The words whose spread over the labels differs from the labels' ``shares`` beyond chance.
+def _telling(counts: DataFrame, entropy: float) -> DataFrame:
+    """The counts of the words whose spread over the labels differs from the priors beyond chance.
 
     The others add only noise, which with few examples outweighs the signal. By Akaike's criterion a
-    word must gain more log-likelihood than it adds weights: one for each label that matters.
+    word must gain more log-likelihood than it adds weights: one for each label that matters or, if
+    that is less, one for each of its own labels plus the ``entropy`` of naming it.
     """
-    count = F.col("count")
-    share = F.get(F.lit(list(shares)), "label")
-    gain = F.sum(count * F.ln(count / share)) - F.sum(count) * F.ln(F.sum(count))
-    labels_that_matter = math.exp(-sum(each * math.log(each) for each in shares))
-    words = (
-        examples.select("label", F.explode("words").alias("word"))
-        .groupBy("word", "label")
-        .count()
-        .groupBy("word")
-        .agg(gain.alias("gain"))
-        .where(F.col("gain") > labels_that_matter)
-    )
-    return [row.word for row in words.sort(F.desc("gain"), "word").take(MAX_WORDS)]
+    count, word = F.col("count"), Window.partitionBy("word")
+    total = F.sum(count).over(word)
+    gain = F.sum(count * (F.ln(count) - F.col("prior"))).over(word) - total * F.ln(total)
+    price = F.least(F.lit(math.exp(entropy)), F.count("*").over(word) * (1 + entropy))
+    first = F.col("label") == F.min("label").over(word)
+    judged = counts.withColumns({"telling": gain > price, "first_of_word": first})
+    return judged.where("telling").drop("telling")

@@ -31,7 +31,7 @@ def classify_ticket_issue(spark: SparkSession, source: str) -> DataFrame:
     loaded = winning_rows(spark, source, TICKETS, text=F.get("messages.message", 0))
     tickets = materialize(loaded.select(*shown, "text"), "tickets")
     classifier = TextClassifier.fit(tickets.where(~is_new), "text", "issue_type")
-    return classifier.predict(tickets.where(is_new), "text", "predicted_issue_type").drop("text")
+    return classifier.predict(tickets.where(is_new), "text", "predicted_issue_type")
 
 
 def predict_resolution_hours(spark: SparkSession, source: str) -> DataFrame:

@@ -33,11 +33,11 @@ class Counted:
 
 
 def salted_join(left: Counted, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows with ``lookup``, which holds each key once. ``how`` is inner or left.
+    """Join rows with ``lookup``, in which no key is hot. ``how`` is inner or left.
 
-    A hot key is cut into slices by a hash of the whole row, and its lookup row is repeated for each
-    slice; the other keys cost nothing extra. The hash keeps retried tasks repeatable, but can't
-    part equal rows, so aggregate those first.
+    A hot key is cut into slices by a hash of the whole row, and its lookup rows are repeated for
+    each slice; the other keys cost nothing extra. The hash keeps retried tasks repeatable, but
+    can't part equal rows, so aggregate those first.
     """
     rows = left.rows
     slice_rows = max(Settings(rows.sparkSession).hot_key_rows, math.ceil(left.count / MAX_HOT_KEYS))

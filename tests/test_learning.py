@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.learning.segments import SEGMENTS, TRAITS, user_activity_segments
+from tallyhouse.learning.text import TextClassifier
 from tallyhouse.learning.tickets import classify_ticket_issue, predict_resolution_hours
 from tests.results import ask, rows
 from tests.shop import MARCH, MAY, session, ticket
@@ -39,6 +40,16 @@ def test_the_classifier_reads_whole_messages_and_never_a_new_tickets_label(spark
     assert [label for _, label in filed] == ["payment"] * 2 + ["delivery"] * 3
 
 
+@pytest.mark.parametrize("labels, words", [(300, 300), (3, 20_001)])
+def test_the_classifier_knows_every_label_and_every_telling_word(spark, configure, labels, words):
+    configure({"hotKeyRows": 500})
+    said = f"concat('about w', id % {words}) AS text", f"concat('l', id % {labels}) AS label"
+    examples = spark.range(5 * words).selectExpr("id", *said)
+    classifier = TextClassifier.fit(examples.where(f"id >= {words}"), "text", "label")
+    filed = classifier.predict(examples.where(f"id < {words}"), "text", "predicted")
+    assert filed.where("predicted = label").count() == words
+
+
 def test_predicted_hours_beat_the_overall_median(spark, sample_data):
     source = str(sample_data / "sf0.1")
     earlier = "FROM loaded_tickets WHERE day < '2024-04-01' AND status = 'closed'"
