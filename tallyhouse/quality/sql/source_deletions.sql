@@ -1,6 +1,9 @@
 WITH stored AS (
-    SELECT collection, id, key_time, max(scan_date) AS last_seen
-    FROM checked_keys GROUP BY ALL HAVING bool_or(fit)
+    SELECT collection, id, key_time, max(seen) AS last_seen
+    FROM (
+        SELECT *, max(scan_date) OVER (PARTITION BY collection, object_id) AS seen FROM checked_keys
+    )
+    GROUP BY ALL HAVING bool_or(fit)
 ),
 gone AS (
     SELECT collection, id, key_time AS micros, last_seen, min(scan_date) AS missing_since

@@ -66,17 +66,22 @@ def source_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def source_deletions(spark: SparkSession, source: str) -> DataFrame:
     """The warehouse rows whose documents were deleted at the source, which no load passes on.
 
-    A key counts if the latest scan has no copy of it, fit or unfit. It is ``missing_since`` the
-    scan after its ``last_seen``. Documents that were old enough by then for the store to drop them
-    are left out. ``key_time`` is null for users and products.
+    A key counts if the latest scan has none of the documents that ever carried it. The store's own
+    id follows a document whose key was corrected or spoiled, so that is no deletion. A row is
+    ``missing_since`` the scan after its documents were ``last_seen``. Those that were old enough by
+    then for the store to drop them are left out. ``key_time`` is null for users and products.
     """
     scans, months = ScanFolder(spark, source), Settings(spark).months
 
     def deletions(collection: Collection) -> DataFrame:
-        documents, time = scans.documents(collection), collection.time_field
-        keys = documents.groupBy(*collection.key).agg(
-            F.max("scan_date").alias("last_seen"),
-            F.bool_or(~Constraints(collection, months).unfit).alias("loaded"),
+        documents, time = scans.documents(collection, store_id=True), collection.time_field
+        fit = ~Constraints(collection, months).unfit
+        carried = documents.groupBy("object_id", *collection.key).agg(F.bool_or(fit).alias("fit"))
+        seen = documents.groupBy("object_id").agg(F.max("scan_date").alias("seen"))
+        keys = (
+            salted_join(Counted.of(carried, "keys"), seen, "object_id")
+            .groupBy(*collection.key)
+            .agg(F.max("seen").alias("last_seen"), F.bool_or("fit").alias("loaded"))
         )
         gone = keys.where("loaded").select(
             F.lit(collection.name).alias("collection"),

@@ -50,18 +50,19 @@ checked_tickets AS (
     FROM support_tickets
 ),
 checked_keys AS (
-    SELECT 'users' AS collection, scan_date, ingest_seq, fit, user_id AS id, 0::BIGINT AS key_time
+    SELECT 'users' AS collection, scan_date, ingest_seq, fit, user_id AS id, 0::BIGINT AS key_time,
+        object_id
     FROM checked_users
     UNION ALL
-    SELECT 'products', scan_date, ingest_seq, fit, product_id, 0 FROM checked_products
+    SELECT 'products', scan_date, ingest_seq, fit, product_id, 0, object_id FROM checked_products
     UNION ALL
-    SELECT 'user_sessions', scan_date, ingest_seq, fit, session_id, epoch_us(start_time)
+    SELECT 'user_sessions', scan_date, ingest_seq, fit, session_id, epoch_us(start_time), object_id
     FROM checked_sessions
     UNION ALL
-    SELECT 'event_logs', scan_date, ingest_seq, fit, event_id, epoch_us(event_ts)
+    SELECT 'event_logs', scan_date, ingest_seq, fit, event_id, epoch_us(event_ts), object_id
     FROM checked_events
     UNION ALL
-    SELECT 'support_tickets', scan_date, ingest_seq, fit, ticket_id, epoch_us(created_at)
+    SELECT 'support_tickets', scan_date, ingest_seq, fit, ticket_id, epoch_us(created_at), object_id
     FROM checked_tickets
 ),
 collections AS (
