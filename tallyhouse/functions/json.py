@@ -23,6 +23,15 @@ _UP_TO_MINUTES = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d"
 _SECONDS = r":\d\d(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)\z"
 
+# The rarer forms, and how to write them for the cast: without separators, without seconds, and with
+# a decimal comma.
+_RARER_FORMS = {
+    r"\A(\d{4})(\d\d)(\d\dT\d\d)(\d\d)(\d\d)": "$1-$2-$3:$4:$5",
+    r"\A(\d{4})(\d\d)(\d\dT\d\d)(\d\d)(?=[Z+-])": "$1-$2-$3:$4",
+    _UP_TO_MINUTES + "(?=[Z+-])": "$0:00",
+    ",": ".",
+}
+
 # JSON types by the first letters of the SQL type that Spark gives them. All others are numbers.
 _JSON_TYPES = {
     "STRI": "string",
@@ -117,8 +126,8 @@ def _is_missing(json: Column, path: str) -> Column:
 
 
 def _instant(text: Column) -> Column:
-    complete = F.regexp_extract(text, _UP_TO_MINUTES + _SECONDS + _ZONE, 0)
-    # The cast accepts a zone only after seconds.
-    short = F.regexp_extract(text, _UP_TO_MINUTES + _ZONE, 0)
-    completed = F.regexp_replace(short, _UP_TO_MINUTES, "$0:00")
-    return F.coalesce(complete.try_cast("timestamp_ltz"), completed.try_cast("timestamp_ltz"))
+    usual = text
+    for form, replacement in _RARER_FORMS.items():
+        usual = F.regexp_replace(usual, form, replacement)
+    forms = (F.regexp_extract(each, _UP_TO_MINUTES + _SECONDS + _ZONE, 0) for each in (text, usual))
+    return F.coalesce(*(form.try_cast("timestamp_ltz") for form in forms))
