@@ -2,60 +2,118 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.operators.skew import MAX_HOT_KEYS, Counted
+from tallyhouse.settings import Settings
 
 
-def as_of_join(rows: DataFrame, records: DataFrame, key: str, at: str, name: str) -> DataFrame:
+def as_of_join(
+    rows: DataFrame,
+    records: DataFrame,
+    key: str,
+    at: str,
+    name: str,
+    profile: DataFrame | None = None,
+) -> DataFrame:
     """Add to each row, as the struct ``name``, its key's greatest record at or before its ``at``.
 
     Records compare by their columns other than the key, in order; the first is their time. A null
     key or time matches nothing.
 
     No row is paired with more than one record. Both sides form one timeline, on which a running
-    maximum hands each record to the rows after it. The timeline is cut into slices of equal size,
-    which splits a hot key even if all its rows share an instant, and each slice starts with the
-    record that it inherits from the slices before.
+    maximum hands each record to the rows after it: one shuffle, which rows without a key skip. Only
+    the timelines of hot keys are cut up. ``profile``, a key and a time for about every row of both
+    sides, finds those more cheaply than the sides themselves; it never changes the result.
     """
     time, *others = (column for column in records.columns if column != key)
     marks = records.dropna(subset=[key, time]).select(
         key, F.col(time).alias(at), F.struct(time, *others).alias(name)
     )
-    both = rows.unionByName(marks, allowMissingColumns=True)
-    # Ordering by the key's hash first makes most comparisons one of two numbers.
-    timeline = both.withColumn("_hash", F.xxhash64(key))
-    in_time = [F.col(at), F.isnull(name)]
-    ranged = timeline.repartitionByRange("_hash", key, *in_time, F.xxhash64(*timeline.columns))
-    # The cuts come from a sample, so they are fixed in storage before the timeline is read again.
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "timeline")
+    keyed, parts = rows.where(F.isnotnull(key)), []
+    if profile is None:
+        profile = keyed.select(key, at).union(marks.select(key, at))
+    cuts = _Cuts(profile.toDF(key, at), key, at)
+    if cuts.hot_keys.count:
+        keyed, marks, parts = cuts.place_rows(keyed), cuts.place_marks(marks, name), ["_span", "_salt"]
 
+    # Ordering by the key's hash first makes most comparisons one of two numbers.
     so_far = (
-        Window.partitionBy("_hash", key, "_slice")
-        .orderBy(*in_time)
+        Window.partitionBy(F.xxhash64(key, *parts), key, *parts)
+        .orderBy(at, F.isnull(name))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        sliced.unionByName(_inherited(sliced, key, at, name), allowMissingColumns=True)
+        keyed.unionByName(marks, allowMissingColumns=True)
         .withColumn("_latest", F.max(name).over(so_far))
         .where(F.isnull(name))
         .select(*rows.columns, F.col("_latest").alias(name))
+        .unionByName(rows.where(F.isnull(key)), allowMissingColumns=True)
     )
 
 
-def _inherited(sliced: DataFrame, key: str, at: str, name: str) -> DataFrame:
-    """For each slice, the last earlier record of its first key: no other key crosses into it."""
-    starts = sliced.groupBy("_slice").agg(F.min("_hash").alias("_hash"))
-    ends = (
-        sliced.where(F.isnotnull(name))
-        .groupBy("_slice")
-        .agg(F.max(F.struct("_hash", key, at, name)).alias("mark"))
-        .select((F.col("_slice") + 1).alias("_slice"), "mark._hash", "mark")
-    )
-    return (
-        starts.unionByName(ends, allowMissingColumns=True)
-        .withColumn("mark", F.max("mark").over(Window.partitionBy("_hash").orderBy("_slice")))
-        .where(F.isnotnull("mark"))
-        .select("_slice", "mark.*")
-    )
+class _Cuts:
+    """Cuts a hot key's time into equal spans, and salts a span that is crowded all the same.
+
+    Hot keys and crowded spans each have more than one in ``MAX_HOT_KEYS`` rows, which bounds the
+    two lists of numbers that are broadcast.
+    """
+
+    def __init__(self, profile: DataFrame, key: str, at: str):
+        self.key, self.at = key, at
+        least = Settings(profile.sparkSession).hot_key_rows
+        parts = F.ceil(F.count("*") / max(least, math.ceil(profile.count() / MAX_HOT_KEYS)))
+        points, time = profile.dropna(), F.col(at).cast("long")
+        spans = points.groupBy(F.xxhash64(key).alias("_hash")).agg(
+            parts.alias("_spans"),
+            F.min(time).alias("_from"),
+            ((F.max(time) - F.min(time) + 1) / parts).alias("_length"),
+        )
+        self.hot_keys = Counted.of(spans.where("_spans > 1"), "hot-keys")
+        if self.hot_keys.count:
+            hot = self._in_spans(points).where(F.isnotnull("_spans"))
+            salts = hot.groupBy("_hash", "_span").agg(parts.alias("_salts"))
+            self._crowded = Counted.of(salts.where("_salts > 1"), "crowded-spans")
+
+    def place_rows(self, rows: DataFrame) -> DataFrame:
+        """Put each row into one part of its key."""
+        salt = F.pmod(F.xxhash64(*rows.columns), _salts()).alias("_salt")
+        return self._with_salts(self._in_spans(rows)).select(*rows.columns, "_span", salt)
+
+    def place_marks(self, marks: DataFrame, name: str) -> DataFrame:
+        """Put each record into all parts of its span, and a span's last also into the next spans."""
+        spanned, where = self._in_spans(marks), ["_hash", self.key, "_spans", "_span"]
+        ordinary = spanned.where(F.isnull("_spans")).select(*where, self.at, name)
+        # Of a hot key's records at one instant only the greatest counts, and only that is repeated.
+        hot = spanned.where(F.isnotnull("_spans")).groupBy(*where, self.at)
+        hot = hot.agg(F.max(name).alias(name))
+        next_filled = F.lead("_span").over(Window.partitionBy(self.key).orderBy("_span"))
+        inherited = (
+            hot.groupBy(*where)
+            .agg(F.max(self.at).alias(self.at), F.max(name).alias(name))
+            .withColumn("_until", F.coalesce(next_filled, F.col("_spans") - 1))
+            .where("_until > _span")
+            .withColumn("_span", F.explode(F.sequence(F.col("_span") + 1, "_until")))
+            .drop("_until")
+        )
+        salt = F.explode(F.sequence(F.lit(0), _salts() - 1)).alias("_salt")
+        placed = self._with_salts(ordinary.unionByName(hot).unionByName(inherited))
+        return placed.select(*marks.columns, "_span", salt)
+
+    def _in_spans(self, rows: DataFrame) -> DataFrame:
+        span = F.floor((F.col(self.at).cast("long") - F.col("_from")) / F.col("_length"))
+        return (
+            rows.withColumn("_hash", F.xxhash64(self.key))
+            .join(F.broadcast(self.hot_keys.rows), "_hash", "left")
+            .withColumn("_span", F.least(F.greatest(span, F.lit(0)), F.col("_spans") - 1))
+        )
+
+    def _with_salts(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self._crowded.rows), ["_hash", "_span"], "left")
+
+
+def _salts() -> Column:
+    return F.coalesce("_salts", F.lit(1))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.time import utc_date
 from tallyhouse.model import EVENTS, SESSIONS
 from tallyhouse.operators.asof import as_of_join
+from tallyhouse.settings import Settings
 from tallyhouse.sources.published import table_rows, winning_rows
+from tallyhouse.sources.scans import ScanFolder
 
 
 def event_counts_daily(spark: SparkSession, source: str) -> DataFrame:
@@ -29,12 +31,17 @@ def events_to_sessions(spark: SparkSession, source: str) -> DataFrame:
     """
     events = winning_rows(spark, source, EVENTS, user_id=F.col("details.user_id"))
     sessions = table_rows(spark, source, SESSIONS)
+    # The raw scans show well enough who is busy and when, and need no shuffle to be read.
+    scans = ScanFolder(spark, source)
+    activity = scans.documents(SESSIONS).select("user_id", "start_time")
+    activity = activity.union(scans.documents(EVENTS).select("details.user_id", "timestamp"))
     attached = as_of_join(
         events.select("event_id", "event_ts", "user_id"),
         sessions.select("user_id", "start_time", "session_id", "end_time"),
         key="user_id",
         at="event_ts",
         name="session",
+        profile=activity.where(Settings(spark).months.holds(F.col("start_time"))),
     )
     session = F.when(F.col("event_ts") <= F.col("session.end_time"), F.col("session"))
     return attached.select(
