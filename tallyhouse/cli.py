@@ -10,10 +10,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import GROUPS, JOBS, TABLES
-from tallyhouse.model import COLLECTIONS, MARTS, MonthRange
+from tallyhouse.model import COLLECTIONS, MonthRange
 from tallyhouse.plans.delivery import deliver_warehouse
 from tallyhouse.plans.loader import Loader
 from tallyhouse.plans.maintenance import extend_warehouse
+from tallyhouse.plans.marts import marts_of
 from tallyhouse.plans.progress import last_scan
 from tallyhouse.plans.refresher import Refresher
 from tallyhouse.quality.integrity import table_faults
@@ -25,11 +26,29 @@ from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 
 
+class _Errors(logging.Handler):
+    """Gathers the errors, such as aborted loads, after which a job went on with its other work."""
+
+    def __init__(self):
+        super().__init__(logging.ERROR)
+        self.messages: list[str] = []
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.messages.append(record.getMessage())
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    options.command(options)
+    log, errors = logging.getLogger("tallyhouse"), _Errors()
+    log.setLevel(logging.INFO)
+    log.addHandler(errors)
+    try:
+        options.command(options)
+    finally:
+        log.removeHandler(errors)
+    if errors.messages:
+        raise SystemExit("\n".join(errors.messages))
 
 
 def list_jobs(_: Namespace) -> None:
@@ -77,8 +96,7 @@ def refresh_marts(options: Namespace) -> None:
     """Bring both marts up to date from the warehouse alone."""
     warehouse = _warehouse(options)
     refresh = Refresher.rebuild if options.rebuild else Refresher.upsert
-    marts = [mart for mart in MARTS if warehouse.has(mart.source.table)]
-    for_each(warehouse.spark, refresh, [Refresher(warehouse, mart) for mart in marts])
+    for_each(warehouse.spark, refresh, [Refresher(warehouse, mart) for mart in marts_of(warehouse)])
 
 
 def add_months(options: Namespace) -> None:
@@ -103,9 +121,9 @@ def deliver_tables(options: Namespace) -> None:
 
 
 def list_unreferenced(options: Namespace) -> None:
-    """List the folders that none of the latest versions uses. Ask while no job is writing."""
+    """List the superseded and abandoned folders whose retention has passed."""
     for table in _tables(options):
-        for path in table.unreferenced(options.keep):
+        for path in table.unreferenced(options.keep, Settings(table.spark).retention):
             print(path)
 
 

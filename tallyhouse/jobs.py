@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.learning import segments, tickets
 from tallyhouse.plans import (
+    compaction,
     daily,
     delivery,
     drills,
@@ -40,8 +41,11 @@ GROUPS: dict[str, list[Job]] = {
         replication.replication_run,
         replication.replication_run_from_json,
         replication.replication_all_or_nothing,
+        replication.same_day_reload,
         marts.marts_run,
+        marts.marts_from_warehouse,
         daily.daily_run_end_to_end,
+        daily.daily_run_strict,
     ],
     "Single tables": [
         replication.replicate_users,
@@ -67,12 +71,14 @@ GROUPS: dict[str, list[Job]] = {
     "Deliveries": [
         delivery.sessions_json_export,
         delivery.support_mart_to_database,
+        delivery.warehouse_to_database,
     ],
     "Maintenance and drills": [
         maintenance.month_partition_layout,
         maintenance.rerun_latest_scan,
         maintenance.backfill_one_month,
         maintenance.replay_after_adding_partitions,
+        compaction.compact_warehouse,
         drills.restart_after_stop,
         drills.overlapping_runs,
     ],
@@ -132,7 +138,11 @@ JOBS: dict[str, Job] = {job.__name__: job for group in GROUPS.values() for job i
 TABLES = (
     *CORE_TABLES,
     event_streams.HOURLY_COUNTS,
-    estimates.USER_SKETCHES,
+    event_streams.LANDED_KEYS,
+    event_streams.COUNTED_KEYS,
+    line_streams.ROUTED_KEYS,
+    estimates.USER_SKETCHES.table,
+    replication.UNCLAIMED_LINES,
     history.TICKET_PERIODS,
     history.PRODUCT_CHANGES,
     document_audits.VIOLATIONS,

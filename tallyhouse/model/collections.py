@@ -26,6 +26,7 @@ from tallyhouse.model.tables import (
     TEXT,
     TEXTS,
     TableSpec,
+    joined,
     struct_of,
 )
 
@@ -33,6 +34,10 @@ from tallyhouse.model.tables import (
 ORIGIN = struct_of(ingest_seq=BIGINT, scan_date=DATE)
 LOAD_STAMP = "source_loaded_at"
 
+# The version of its table that last took a row.
+LOADED_IN = "loaded_in"
+BOOKKEEPING = joined(ORIGIN, struct_of(loaded_in=BIGINT))
+
 
 class Default(Enum):
     """What the warehouse shows for an optional field that a document lacks."""
@@ -103,7 +108,7 @@ USERS = Collection(
         name="dds.users",
         columns=struct_of(user_id=TEXT, name=TEXT, email=TEXT, created_at=INSTANT),
         key=("user_id",),
-        bookkeeping=ORIGIN,
+        bookkeeping=BOOKKEEPING,
     ),
 )
 
@@ -120,7 +125,7 @@ PRODUCTS = Collection(
             product_id=TEXT, name=TEXT, category=TEXT, price=AMOUNT, created_at=INSTANT
         ),
         key=("product_id",),
-        bookkeeping=ORIGIN,
+        bookkeeping=BOOKKEEPING,
     ),
 )
 
@@ -169,7 +174,7 @@ SESSIONS = Collection(
         key=("session_id", "start_time"),
         time_column="start_time",
         within_months=True,
-        bookkeeping=ORIGIN,
+        bookkeeping=BOOKKEEPING,
     ),
 )
 
@@ -203,7 +208,7 @@ EVENTS = Collection(
         time_column="event_ts",
         within_months=True,
         nullable=("page_url",),
-        bookkeeping=ORIGIN,
+        bookkeeping=BOOKKEEPING,
     ),
 )
 
@@ -242,7 +247,7 @@ TICKETS = Collection(
         key=("ticket_id", "created_at"),
         time_column="created_at",
         within_months=True,
-        bookkeeping=ORIGIN,
+        bookkeeping=BOOKKEEPING,
     ),
 )
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.time import utc_date
+from tallyhouse.functions.time import first_instant, utc_date
 
 TEXT = T.StringType()
 TEXTS = T.ArrayType(TEXT)
@@ -58,8 +59,8 @@ class TableSpec:
         """The key with its time first.
 
         Spark's sorter compares the first eight bytes of the first column before it touches a row.
-        Those settle nearly every comparison for times and none for ids with a common prefix. Files
-        also come out in time order, which lets time filters skip most of them.
+        Those settle nearly every comparison for times and none for ids with a common prefix. Each
+        file also comes out in time order, which lets time filters skip most of its pages.
         """
         return sorted(self.key, key=lambda name: name != self.time_column)
 
@@ -68,3 +69,10 @@ class TableSpec:
         if self.columns[self.time_column].dataType == DATE:
             return F.col(self.time_column)
         return utc_date(self.time_column)
+
+    def between(self, first: date, last: date) -> Column:
+        """Whether a row's day lies in a range, in a form that reaches the files' statistics."""
+        time = F.col(self.time_column)
+        if self.columns[self.time_column].dataType == DATE:
+            return time.between(first, last)
+        return (time >= first_instant(first)) & (time < first_instant(last + timedelta(days=1)))

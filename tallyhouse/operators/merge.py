@@ -42,6 +42,23 @@ def upsert(
     return merged.select(*key, "row.*", "old", "action")
 
 
+def upserted_rows(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], replace_if: Column
+) -> DataFrame:
+    """Just the rows that ``upsert`` would insert or update, with their ``action``.
+
+    ``stored`` needs only the key and the columns that ``replace_if`` looks at.
+    """
+    values = F.struct(*(name for name in stored.columns if name not in key))
+    old, is_new = stored.select(*key, values.alias("old")), F.isnull("old")
+    return (
+        incoming.withColumn("new", values)
+        .join(old, list(key), "left")
+        .where(is_new | replace_if)
+        .select(*incoming.columns, F.when(is_new, INSERT).otherwise(UPDATE).alias("action"))
+    )
+
+
 def split_by_keys(
     rows: DataFrame, few: DataFrame, key: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -67,16 +84,16 @@ def upsert_few(
     return merged.unionByName(others.withColumns({"old": old, "action": F.lit(KEEP)}))
 
 
-def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys whose rows differ, with the ``change`` and the new values (null for a delete)."""
-    change = (
-        F.when(F.col("old").isNull(), INSERT).when(F.col("new").isNull(), DELETE).otherwise(UPDATE)
-    )
-    changed = pair_by_key(old, new, key).where(~F.col("old").eqNullSafe(F.col("new")))
-    return changed.select(*key, change.alias("change"), "new.*")
-
+def differences(
+    old: DataFrame, new: DataFrame, key: Sequence[str], lapsed: Column | None = None
+) -> DataFrame:
+    """The keys whose rows differ, with the ``change`` and the new values (null for a delete).
 
-def apply_differences(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows after the output of ``differences`` has been applied to them."""
-    written = changes.where(F.col("change") != DELETE).drop("change")
-    return stored.join(changes, list(key), "left_anti").unionByName(written)
+    An old row for which ``lapsed`` holds counts as absent; the column of that name tells.
+    """
+    pairs = pair_by_key(old, new, key)
+    pairs = pairs.withColumn("lapsed", F.lit(False) if lapsed is None else lapsed)
+    before = F.when(~F.col("lapsed"), F.col("old"))
+    change = F.when(before.isNull(), INSERT).when(F.isnull("new"), DELETE).otherwise(UPDATE)
+    changed = pairs.where(~before.eqNullSafe(F.col("new")))
+    return changed.select(*key, change.alias("change"), "new.*", "lapsed")

@@ -2,10 +2,12 @@
 
 Each run adds the scans that its table lacks, so old scans needn't be kept. They must come in date
 order: one from before the last is refused, because its place in the history is no longer known.
+If a scan changes, the history is written again from there, which needs the later scans too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -17,7 +19,14 @@ from tallyhouse.model.tables import AMOUNT, DATE, INSTANT, INT, TEXT, struct_of
 from tallyhouse.operators.dedup import first_per_key, first_per_scan, scan_window
 from tallyhouse.operators.history import extend_periods
 from tallyhouse.operators.merge import INSERT, UPDATE
-from tallyhouse.plans.progress import loaded_scans, noting_scans, unloaded
+from tallyhouse.plans.progress import (
+    Arrivals,
+    Signature,
+    forgetting_scans,
+    loaded_scans,
+    noting_scans,
+    of_scans,
+)
 from tallyhouse.sources.published import fit_rows
 from tallyhouse.sources.scans import scan_dates
 from tallyhouse.storage.table import Table, Version
@@ -64,12 +73,11 @@ def ticket_status_history(spark: SparkSession, source: str, target: str | None =
     A return to earlier values starts a new period. A scan that lacks the ticket ends nothing.
     """
     table = Warehouse(spark, target).table(TICKET_PERIODS)
-    start = table.version()
-    tickets = unloaded(fit_rows(spark, source, TICKETS), start)
-    touched = tickets.groupBy("scan_date").agg(F.collect_set(table.partition_column(start)))
-    for scan, partitions in sorted(touched.collect()):
-        scanned = tickets.where(F.col("scan_date") == scan)
-        table.update(partial(_merge_scan, table, scanned, scan, list(map(str, partitions))))
+    tickets = fit_rows(spark, source, TICKETS)
+    due = _due_scans(table, tickets, _periods_before)
+    touched = F.collect_set(table.partition_column(table.version()).cast("string"))
+    for scan, partitions in sorted(of_scans(tickets, due).groupBy("scan_date").agg(touched).collect()):
+        table.update(partial(_merge_scan, table, tickets, scan, due[scan], partitions))
     return table.read()
 
 
@@ -79,27 +87,61 @@ def product_change_feed(spark: SparkSession, source: str, target: str | None = N
     A product is compared with its closest earlier scan. Absence from a scan is no change.
     """
     table = Warehouse(spark, target).table(PRODUCT_CHANGES)
-    return table.read(table.update(partial(_add_changes, table, fit_rows(spark, source, PRODUCTS))))
+    products = fit_rows(spark, source, PRODUCTS)
+    due = _due_scans(table, products, lambda changes, scan: changes.where(F.col("scan_date") < scan))
+    return table.read(table.update(partial(_add_changes, table, products, due)))
+
+
+def _due_scans(
+    table: Table, rows: DataFrame, as_before: Callable[[DataFrame, date], DataFrame]
+) -> dict[date, Signature]:
+    """The scans to add, once the history has been taken back to before any that has changed."""
+    start = table.version()
+    due = Arrivals(rows, start).find_due()
+    if not (since := min(due.keys() & loaded_scans(start).keys(), default=None)):
+        return due
+    undone = {scan for scan in loaded_scans(start) if scan >= since}
+    if gone := undone.difference(scan_dates(of_scans(rows, undone))):
+        raise ValueError(f"the scan of {since} has changed, but the later one of {min(gone)} is gone")
+
+    def take_back(base: Version) -> Version:
+        earlier = as_before(table.read(base, bookkeeping=True), since)
+        return forgetting_scans(table.holding(base, earlier), since)
+
+    return Arrivals(rows, table.update(take_back)).find_due()
+
+
+def _periods_before(periods: DataFrame, scan: date) -> DataFrame:
+    ended = F.when(F.col("valid_to") < scan, F.col("valid_to"))
+    return periods.where(F.col("valid_from") < scan).withColumn("valid_to", ended)
 
 
 def _merge_scan(
-    table: Table, tickets: DataFrame, scan: date, partitions: list[str], base: Version
+    table: Table,
+    tickets: DataFrame,
+    scan: date,
+    signature: Signature,
+    partitions: list[str],
+    base: Version,
 ) -> Version:
     if scan in loaded_scans(base):
         return base
     _refuse_if_past(scan, base)
     key = TICKETS.table.sort_key
-    snapshot = first_per_key(tickets, key, "ingest_seq")
+    snapshot = first_per_key(of_scans(tickets, [scan]), key, "ingest_seq")
     stored = table.read(base, partitions)
     periods = extend_periods(stored, snapshot, key, ["status", "issue_type"], scan)
     written, counts = table.write(base, periods, begun=F.count_if(F.col("valid_from") == scan))
-    return noting_scans(base.rewritten(partitions, written, base.rows + counts["begun"]), [scan])
+    draft = base.rewritten(partitions, written, base.rows + counts["begun"])
+    return noting_scans(draft, {scan: signature})
 
 
-def _add_changes(table: Table, products: DataFrame, base: Version) -> Version:
+def _add_changes(
+    table: Table, products: DataFrame, due: dict[date, Signature], base: Version
+) -> Version:
     """Compare the new scans with each other and with each product's last stored change."""
-    scanned = unloaded(products, base)
-    scans = scan_dates(scanned)
+    scans = sorted(due.keys() - loaded_scans(base).keys())
+    scanned = of_scans(products, scans)
     if not scans:
         return base
     _refuse_if_past(scans[0], base)
@@ -121,7 +163,7 @@ def _add_changes(table: Table, products: DataFrame, base: Version) -> Version:
     stored = table.read(base, partitions, bookkeeping=True)
     rows = stored.unionByName(changes.select(*stored.columns))
     written, counts = table.write(base, rows, added=F.count_if(is_new))
-    return noting_scans(base.rewritten(partitions, written, base.rows + counts["added"]), scans)
+    return noting_scans(base.rewritten(partitions, written, base.rows + counts["added"]), due)
 
 
 def _refuse_if_past(scan: date, history: Version) -> None:

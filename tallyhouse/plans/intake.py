@@ -12,10 +12,11 @@ from tallyhouse.frames import summary_frame, union_all
 from tallyhouse.model import COLLECTIONS, SESSIONS, Collection
 from tallyhouse.model.tables import BIGINT, DATE, TEXT, struct_of
 from tallyhouse.operators.validation import Constraints
+from tallyhouse.plans.progress import of_scans
 from tallyhouse.session import for_each
 from tallyhouse.settings import Settings
 from tallyhouse.sources.document_store import DocumentStore
-from tallyhouse.sources.scans import ScanFolder
+from tallyhouse.sources.scans import ScanFolder, scan_dates
 from tallyhouse.storage.scratch import scratch_folder
 
 SEED_REPORTS = struct_of(
@@ -78,8 +79,9 @@ def seed_collections_if_empty(
 def scan_document_store(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Read the five collections side by side from a document store and land them as a scan.
 
-    The store is named by the ``store.*`` settings; without them, ``source`` is read as its dump.
-    The day is the setting ``scanDate``, by default today. A live store changes while it is read, so
+    The store is named by the ``store.*`` settings; without them, ``source`` is read as its dump,
+    whose scans keep their dates and order. The day is otherwise the setting ``scanDate``, by default
+    today, and is scanned once unless ``rescan`` is set. A live store changes while it is read, so
     replication works on the landed copy, which every retried task finds the same. Returns per
     collection the documents landed and those among them that a load will reject.
     """
@@ -90,10 +92,12 @@ def scan_document_store(spark: SparkSession, source: str, target: str | None = N
         raise ValueError("name the store with the setting store.format, or a dump as the source")
 
     def scan(collection: Collection) -> DataFrame:
-        landing = scans.landing(collection)
-        if landing.read(scan_date=[day]).isEmpty():
-            landing.add(store.scan(collection, day))
-        return landing.read(scan_date=[day]).agg(
+        landing, documents = scans.landing(collection), store.scan(collection, day)
+        days = scan_dates(documents) if store.dump else [day]
+        due = [one for one in days if settings.rescan or landing.read(scan_date=[one]).isEmpty()]
+        if due:
+            landing.add(of_scans(documents, due), supersede=settings.rescan)
+        return landing.read(scan_date=days).agg(
             F.lit(collection.name).alias("collection"),
             F.count("*").alias("documents"),
             F.count_if(Constraints(collection, months).unfit).alias("unfit_documents"),

@@ -3,21 +3,31 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
+from decimal import Decimal
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.model import Collection, MonthRange
-from tallyhouse.model.tables import TEXT, joined, struct_of
+from tallyhouse.model.collections import LOADED_IN, ORIGIN
+from tallyhouse.model.tables import BIGINT, TEXT, joined, struct_of
 from tallyhouse.operators.dedup import newest_per_key
-from tallyhouse.operators.merge import FEW_ROWS, INSERT, UPDATE, upsert, upsert_few
+from tallyhouse.operators.merge import FEW_ROWS, INSERT, UPDATE, upsert, upsert_few, upserted_rows
 from tallyhouse.operators.projection import flatten, stamp
 from tallyhouse.operators.validation import REASONS, Constraints
-from tallyhouse.plans.progress import noting_last_scan, noting_scans, unloaded
+from tallyhouse.plans.progress import (
+    Arrivals,
+    Signature,
+    noting_last_scan,
+    noting_scans,
+    of_scans,
+    rows_digest,
+)
 from tallyhouse.session import together
 from tallyhouse.settings import Settings
 from tallyhouse.sources.scans import scan_columns
@@ -26,21 +36,38 @@ from tallyhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# A copy replaces the stored row unless that is from a later scan, or was read earlier in the same
-# one. So loads may be repeated, overlap or arrive out of order, and the table ends the same.
-_NOT_OUTDATED = (
+# A copy replaces the stored row unless that is from a later scan. So loads may be repeated, overlap
+# or arrive out of order, and the table ends the same.
+_NOT_OUTDATED = "new.scan_date >= old.scan_date"
+
+# A part of a scan may lack a key's first copy, so its copy also yields to one that was read earlier.
+_NOT_OUTDATED_OR_LATER_COPY = (
     "new.scan_date > old.scan_date"
     " OR (new.scan_date = old.scan_date AND new.ingest_seq <= old.ingest_seq)"
 )
 
+# Once the parts of a scan have left more quarantine folders than this, they are merged.
+MAX_QUARANTINE_PARTS = 8
+
+COMMITTED, ABORTED = "committed", "aborted"
+
+_ALL = "all"
+
+
+class LoadAborted(RuntimeError):
+    """A strict load met violations in documents that won't be offered again."""
+
 
 @dataclass(frozen=True)
 class Cell:
-    """How many documents of one scan go to one partition. The unfit ones go to none."""
+    """The documents of one scan that go to one partition. The unfit ones go to none."""
 
     scan: date
     partition: str | None
     documents: int
+    first_day: date
+    last_day: date
+    digest: Decimal
 
 
 @dataclass(frozen=True)
@@ -48,21 +75,28 @@ class Batch:
     """Checked documents that are published together.
 
     ``rows`` are the fit ones, flattened. ``set_aside`` writes the others when it is first called,
-    for all scans in one pass, and returns a folder per scan.
+    for all scans in one pass, and returns a folder per scan. Whole scans have ``signatures``, and
+    those that a strict load must abort have ``violations``.
     """
 
     rows: DataFrame
     cells: Sequence[Cell]
     set_aside: Callable[[], Mapping[date, str]] | None = None
+    signatures: Mapping[date, Signature] = field(default_factory=dict)
+    violations: Mapping[date, int] = field(default_factory=dict)
 
     @property
     def scans(self) -> list[date]:
         return sorted({cell.scan for cell in self.cells})
 
     @property
-    def partitions(self) -> set[str]:
-        """The only parts of the table that the rows touch."""
-        return {cell.partition for cell in self.cells if cell.partition}
+    def partitions(self) -> Counter[str]:
+        """The only parts of the table that the rows touch, and how many touch each."""
+        sizes = Counter()
+        for cell in self.cells:
+            sizes[cell.partition] += cell.documents
+        del sizes[None]
+        return sizes
 
     @property
     def rows_read(self) -> int:
@@ -84,8 +118,13 @@ class Batch:
         return {scan: self.set_aside()[scan] for scan in self.flawed_scans}
 
     def only(self, *scans: date) -> Batch:
-        rows = self.rows.where(F.col("scan_date").isin(list(scans)))
-        return Batch(rows, [cell for cell in self.cells if cell.scan in scans], self.set_aside)
+        return replace(
+            self,
+            rows=of_scans(self.rows, scans),
+            cells=[cell for cell in self.cells if cell.scan in scans],
+            signatures={scan: one for scan, one in self.signatures.items() if scan in scans},
+            violations={scan: count for scan, count in self.violations.items() if scan in scans},
+        )
 
     def by_scan(self) -> list[Batch]:
         """A batch for each scan, in date order."""
@@ -104,6 +143,11 @@ class LoadReport:
     inserted: int
     updated: int
     rows_after: int
+    violations: int
+
+    @property
+    def outcome(self) -> str:
+        return ABORTED if self.violations else COMMITTED
 
 
 class Loader:
@@ -111,6 +155,9 @@ class Loader:
 
     Every load is published wholly or not at all, its quarantined documents with it. The load stamp
     is ``loaded_at``, or else the setting ``loadedAt``, or else 00:00 UTC on a row's scan date.
+
+    A strict warehouse has no quarantine. A scan with a violation changes nothing there, is logged
+    as an error, and is tried again by the next run, so it can be repaired.
     """
 
     def __init__(
@@ -120,7 +167,9 @@ class Loader:
         self.collection = collection
         self.loaded_at = loaded_at
         self.table = warehouse.table(collection.table)
-        self.constraints = Constraints(collection, self.table.version().months)
+        version = self.table.version()
+        self.constraints = Constraints(collection, version.months)
+        self.strict = version.notes.get("strict") if warehouse.strict is None else warehouse.strict
 
     def load_scans(self, documents: DataFrame) -> list[LoadReport]:
         """Load the scans that the table lacks, one after another in date order."""
@@ -132,51 +181,45 @@ class Loader:
 
     def load_part(self, documents: DataFrame, name: str) -> LoadReport:
         """Load documents that are not whole scans. Repeating a ``name`` repeats that load."""
-        return self.load(self.prepare(documents), part=name)
+        batch = self.prepare(documents)
+        if batch.violations:
+            raise LoadAborted(f"{self.collection.name}: violations in {name}")
+        return self.load(batch, part=name)
 
     def pending(self, documents: DataFrame) -> Batch:
-        """The scans that the table lacks, ready to load."""
-        return self.prepare(unloaded(documents, self.table.version()))
-
-    def prepare(self, documents: DataFrame, quarantine: bool = True) -> Batch:
-        """Validate documents. Nothing is written until the batch is loaded.
-
-        Without ``quarantine``, the unfit documents are counted but not kept.
-        """
-        rows = flatten(documents, self.collection, fit=~self.constraints.unfit)
-        partition = F.when(F.col("fit"), self.table.partition_column(self.table.version()))
-        # The calendar bounds the number of scans and of partitions.
-        counts = rows.groupBy("scan_date", partition).count().collect()
-        cells = [Cell(scan, period and str(period), count) for scan, period, count in counts]
-        batch = Batch(rows.where("fit").drop("fit"), cells)
-
-        @cache
-        def set_aside() -> dict[date, str]:
-            flawed = documents.where(F.col("scan_date").isin(batch.flawed_scans))
-            return self.table.write_quarantine(self.constraints.rejected(flawed))
-
-        return replace(batch, set_aside=set_aside) if quarantine else batch
-
-    def load(self, batch: Batch, part: str | None = None) -> LoadReport:
-        """Upsert a batch and publish the result. An empty batch publishes nothing.
-
-        The batch's scans count as loaded afterwards, unless it is named as just a ``part`` of them.
-        """
-        counts = {"inserted": 0, "updated": 0}
+        """The scans that the table lacks, or that have changed since their load, ready to load."""
+        arrivals = Arrivals(documents, self.table.version())
+        found, digests = self._survey(arrivals.candidates, signed=True), Counter()
+        for cell in found.cells:
+            digests[cell.scan] += int(cell.digest)
+        due = arrivals.due(digests)
+        return self._checked(replace(found.only(*due), signatures=due), documents)
+
+    def prepare(self, documents: DataFrame, whole: Mapping[date, Signature] | None = None) -> Batch:
+        """Validate documents, which may be ``whole`` scans. Nothing is written yet."""
+        return self._checked(replace(self._survey(documents), signatures=whole or {}), documents)
+
+    def load(self, batch: Batch, part: str = _ALL) -> LoadReport:
+        """Upsert a batch and publish the result. An empty batch publishes nothing."""
+        name, counts = self.collection.name, {"inserted": 0, "updated": 0}
+        for scan, violations in batch.violations.items():
+            log.error("%s: %d violations abort the scan of %s", name, violations, scan)
+        sound = batch.only(*(batch.scans - batch.violations.keys())) if batch.violations else batch
 
         def change(base: Version) -> Version:
-            draft, measured = self._draft(base, batch, part)
+            draft, measured = self._draft(base, sound, part)
             counts.update(measured)
-            return draft if part else noting_scans(draft, batch.scans)
+            return noting_scans(draft, sound.signatures)
 
-        published = self.table.update(change) if batch.cells else self.table.version()
+        published = self.table.update(change) if sound.cells else self.table.version()
         report = LoadReport(
-            collection=self.collection.name,
+            collection=name,
             scan_date=max(batch.scans, default=None),
             rows_read=batch.rows_read,
-            rejected=batch.rejected,
-            duplicates=batch.rows_read - batch.rejected - sum(counts.values()),
+            rejected=batch.rows_read - sound.partitions.total(),
+            duplicates=sound.partitions.total() - sum(counts.values()),
             rows_after=published.rows,
+            violations=sum(batch.violations.values()),
             **counts,
         )
         log.info("%s", report)
@@ -187,9 +230,7 @@ class Loader:
 
         Those that arrived as text also have their ``body``.
         """
-        why = struct_of(body=TEXT, defect=TEXT, reasons=REASONS)
-        stored = self.table.read_quarantine(joined(scan_columns(self.collection), why), version)
-        return stored.dropDuplicates(["ingest_seq", "scan_date"])
+        return self._rejected((version or self.table.version()).quarantine.values())
 
     def add_months(self, months: MonthRange) -> None:
         """Widen the table's range to hold ``months``. No data is rewritten."""
@@ -200,35 +241,106 @@ class Loader:
         """Move the quarantined documents that now fit into the table. The others stay."""
 
         def change(base: Version) -> Version:
-            batch = self.prepare(self.quarantined(base).drop("reasons"))
+            documents = self.quarantined(base).drop("reasons")
+            batch = self._with_quarantine(self._survey(documents), documents)
             return self._draft(replace(base, quarantine={}), batch)[0] if batch.partitions else base
 
         self.table.update(change)
 
-    def _draft(
-        self, base: Version, batch: Batch, part: str | None = None
-    ) -> tuple[Version, dict[str, int]]:
+    def _survey(self, documents: DataFrame, signed: bool = False) -> Batch:
+        """Count the documents by scan and partition, both of which the calendar bounds."""
+        rows = flatten(documents, self.collection, fit=~self.constraints.unfit)
+        partition = F.when(F.col("fit"), self.table.partition_column(self.table.version()))
+        day = self.table.spec.day() if self.table.spec.time_column else F.col("scan_date")
+        day, digest = F.when(F.col("fit"), day), rows_digest(rows) if signed else F.lit(0)
+        counts = rows.groupBy("scan_date", partition).agg(F.count("*"), F.min(day), F.max(day), digest)
+        cells = [Cell(scan, name and str(name), *rest) for scan, name, *rest in counts.collect()]
+        return Batch(rows.where("fit").drop("fit"), cells)
+
+    def _checked(self, batch: Batch, documents: DataFrame) -> Batch:
+        if not self.strict:
+            return self._with_quarantine(batch, documents)
+        # Telling first copies from later ones takes a shuffle, which a scan without flaws is spared.
+        found = self.constraints.strict_violations(of_scans(documents, batch.flawed_scans))
+        return replace(batch, violations=dict(found.where("violations > 0").collect()))
+
+    def _with_quarantine(self, batch: Batch, documents: DataFrame) -> Batch:
+        @cache
+        def set_aside() -> dict[date, str]:
+            flawed = of_scans(documents, batch.flawed_scans)
+            return self.table.write_quarantine(self.constraints.rejected(flawed))
+
+        return replace(batch, set_aside=set_aside)
+
+    def _rejected(self, folders: Iterable[str]) -> DataFrame:
+        why = struct_of(body=TEXT, defect=TEXT, reasons=REASONS)
+        stored = self.table.read_quarantine(joined(scan_columns(self.collection), why), folders)
+        return stored.dropDuplicates(ORIGIN.names)
+
+    def _draft(self, base: Version, batch: Batch, part: str = _ALL) -> tuple[Version, Counter]:
         """Write a batch, and return the version that would publish it with the upsert's counts."""
         (draft, counts), quarantine = together(
-            self.spark, lambda: self._upsert(base, batch), batch.quarantine_folders
+            self.spark, lambda: self._upsert(base, batch), lambda: self._quarantine(base, batch, part)
         )
-        rejects = {f"{scan}/{part or 'all'}": folder for scan, folder in quarantine.items()}
-        draft = replace(draft, quarantine={**base.quarantine, **rejects})
-        return noting_last_scan(draft, batch.scans[-1]), counts
-
-    def _upsert(self, base: Version, batch: Batch) -> tuple[Version, dict[str, int]]:
-        """Rewrite the partitions that a batch touches. No row is shuffled more than once."""
-        if not batch.partitions:
-            return base, {}
-        key, loaded_at = self.table.spec.sort_key, self.loaded_at or Settings(self.spark).loaded_at
-        incoming = stamp(newest_per_key(batch.rows, key), self.collection, loaded_at)
+        return noting_last_scan(replace(draft, quarantine=quarantine), batch.scans[-1]), counts
+
+    def _quarantine(self, base: Version, batch: Batch, part: str) -> dict[str, str]:
+        """The quarantine after a batch. A whole scan's rejects replace those of its earlier loads."""
+        whole = tuple(f"{scan}/" for scan in batch.signatures)
+        folders = {load: path for load, path in base.quarantine.items() if not load.startswith(whole)}
+        for scan, folder in batch.quarantine_folders().items():
+            folders[f"{scan}/{part}"] = folder
+            parts = [load for load in folders if load.startswith(f"{scan}/")]
+            if len(parts) > MAX_QUARANTINE_PARTS:
+                merged = self._rejected([folders.pop(load) for load in parts])
+                folders[f"{scan}/merged"] = self.table.write_quarantine(merged)[scan]
+        return folders
+
+    def _upsert(self, base: Version, batch: Batch) -> tuple[Version, Counter]:
+        """Rewrite the partitions that a batch changes much, and give the others a delta."""
+        sizes, draft, counts = batch.partitions, base, Counter()
+        slight = {name for name, rows in sizes.items() if base.takes_delta(name, rows)}
+        for names, apply in ((slight, self._amend), (sizes.keys() - slight, self._rewrite)):
+            if not names:
+                continue
+            rows, cells = batch.rows, [cell for cell in batch.cells if cell.partition in names]
+            if len(names) < len(sizes):
+                rows = rows.where(self.table.partition_column(base).cast(TEXT).isin(names))
+            draft, measured = apply(draft, replace(batch, rows=rows, cells=cells))
+            counts.update(measured)
+        return replace(draft, rows=base.rows + counts["inserted"]), counts
+
+    def _rewrite(self, base: Version, batch: Batch) -> tuple[Version, dict[str, int]]:
+        """No row is shuffled more than once."""
         stored = self.table.read(base, batch.partitions, bookkeeping=True)
         # upsert_few reads the stored rows twice, which pays only if they far outnumber the batch.
         merge = upsert_few if batch.rows_read <= min(FEW_ROWS, base.rows // 10) else upsert
-        written, counts = self.table.write(
-            base,
-            merge(stored, incoming, key, replace_if=F.expr(_NOT_OUTDATED)),
-            inserted=F.count_if(F.col("action") == INSERT),
-            updated=F.count_if(F.col("action") == UPDATE),
-        )
-        return base.rewritten(batch.partitions, written, base.rows + counts["inserted"]), counts
+        merged = merge(stored, self._incoming(base, batch), self.table.spec.sort_key, _wins(batch))
+        written, counts = self.table.write(base, merged, **_action_counts())
+        return base.rewritten(batch.partitions, written, base.rows), counts
+
+    def _amend(self, base: Version, batch: Batch) -> tuple[Version, dict[str, int]]:
+        """Only the keys of the batch's days are read, and only the batch's own rows written."""
+        spec, key = self.table.spec, self.table.spec.sort_key
+        keys = batch.rows.select(*key) if batch.rows_read <= FEW_ROWS else None
+        stored = self.table.read(base, batch.partitions, bookkeeping=True, like=keys)
+        if spec.time_column:
+            days = [day for cell in batch.cells for day in (cell.first_day, cell.last_day)]
+            stored = stored.where(spec.between(min(days), max(days)))
+        origins, incoming = stored.select(*key, *ORIGIN.names), self._incoming(base, batch)
+        taken = upserted_rows(origins, incoming, key, _wins(batch))
+        return self.table.amended(base, taken, batch.partitions, **_action_counts())
+
+    def _incoming(self, base: Version, batch: Batch) -> DataFrame:
+        firsts = newest_per_key(batch.rows, self.table.spec.sort_key)
+        stamped = stamp(firsts, self.collection, self.loaded_at or Settings(self.spark).loaded_at)
+        return stamped.withColumn(LOADED_IN, F.lit(base.number + 1).cast(BIGINT))
+
+
+def _wins(batch: Batch) -> Column:
+    return F.expr(_NOT_OUTDATED if batch.signatures else _NOT_OUTDATED_OR_LATER_COPY)
+
+
+def _action_counts() -> dict[str, Column]:
+    actions = {"inserted": INSERT, "updated": UPDATE}
+    return {name: F.count_if(F.col("action") == action) for name, action in actions.items()}

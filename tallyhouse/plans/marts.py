@@ -6,15 +6,16 @@ from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.frames import summary_frame
+from tallyhouse.frames import summary_frame, union_all
 from tallyhouse.model import MARTS, SESSIONS, SUPPORT_EFFICIENCY, USER_ACTIVITY, Grain, Mart
 from tallyhouse.model.tables import BIGINT, DATE, TEXT, struct_of
 from tallyhouse.plans.daily import run_daily
-from tallyhouse.plans.loader import Loader
+from tallyhouse.plans.loader import Batch, Loader
 from tallyhouse.plans.progress import loaded_scans
-from tallyhouse.plans.refresher import Refresher
-from tallyhouse.session import together
+from tallyhouse.plans.refresher import Refresher, RefreshReport
+from tallyhouse.session import for_each, together
 from tallyhouse.sources.scans import ScanFolder
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -42,13 +43,58 @@ def rebuild_mart(source: ScanFolder, warehouse: Warehouse, mart: Mart) -> DataFr
     return warehouse.read(mart.table)
 
 
+def refresh_marts(warehouse: Warehouse, through: date | None = None) -> list[RefreshReport]:
+    """Upsert the marts from what a warehouse has published. Nothing else is read or written."""
+    refreshers = [Refresher(warehouse, mart) for mart in marts_of(warehouse)]
+    return for_each(warehouse.spark, lambda each: each.upsert(through), refreshers)
+
+
+def marts_of(warehouse: Warehouse) -> list[Mart]:
+    """The marts whose source a warehouse has."""
+    return [mart for mart in MARTS if warehouse.has(mart.source.table)]
+
+
 def marts_run(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Refresh both marts after each day's loads, and report what each refresh did."""
-    sources = [mart.source for mart in MARTS]
-    reports = run_daily(ScanFolder(spark, source), Warehouse(spark, target), sources)
+    """Refresh both marts for each day that has been loaded, and report what each refresh did.
+
+    If ``source`` or the target is a warehouse, that alone is read, and none of its tables is
+    loaded. Only a new warehouse is first filled from the scans in ``source``.
+    """
+    warehouse = Warehouse(spark, source)
+    if not marts_of(warehouse):
+        warehouse = Warehouse(spark, target)
+    if marts := marts_of(warehouse):
+        scans = {scan for mart in marts for scan in Refresher(warehouse, mart).scans_behind()}
+        reports = [report for scan in sorted(scans) for report in refresh_marts(warehouse, scan)]
+    else:
+        days = run_daily(ScanFolder(spark, source), warehouse, [mart.source for mart in MARTS])
+        reports = [report for day in days for report in day.refreshes]
     return summary_frame(spark, map(asdict, reports), REFRESH_REPORTS)
 
 
+def marts_from_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Refresh both marts from a warehouse alone, and count their groups and records by date.
+
+    Given scans in place of a warehouse, it shows that the marts follow only what is published. They
+    are refreshed in the phase ``pending``, with all but each table's latest scan loaded by a step
+    of its own, and again in the phase ``loaded``.
+    """
+    if marts_of(published := Warehouse(spark, source)):
+        return _refreshed_by_date(published, "loaded")
+    scans, warehouse = ScanFolder(spark, source), Warehouse(spark, target)
+
+    def load_all_but_latest(mart: Mart) -> tuple[Loader, Batch]:
+        loader = Loader(warehouse, mart.source)
+        pending = loader.pending(scans.documents(mart.source))
+        loader.load(pending.only(*pending.scans[:-1]))
+        return loader, pending.only(*pending.scans[-1:])
+
+    latest = for_each(spark, load_all_but_latest, MARTS)
+    pending = _refreshed_by_date(warehouse, "pending")
+    for_each(spark, lambda load: Loader.load(*load), latest)
+    return pending.union(_refreshed_by_date(warehouse, "loaded"))
+
+
 def user_activity_daily(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep the mart of sessions, time spent, pages and actions per day and user.
 
@@ -85,8 +131,8 @@ def user_activity_incremental(
 ) -> DataFrame:
     """Merge into the user activity mart only the groups that the latest scan changes.
 
-    The mart is first brought up to the scan before. It is created with daily partitions, so days
-    without a change stay unwritten. Returns the changes.
+    The mart is first brought up to the scan before. Only the changes are written, so all other days
+    keep their files, also in the mart that ``user_activity_daily`` keeps. Returns the changes.
     """
     warehouse = Warehouse(spark, target)
     loader = Loader(warehouse, SESSIONS)
@@ -101,3 +147,14 @@ def user_activity_incremental(
         lambda: loader.load(pending.only(*latest)),
     )
     return refresher.apply_changes().drop("avg_session_duration_sec")
+
+
+def _refreshed_by_date(warehouse: Warehouse, phase: str) -> DataFrame:
+    refresh_marts(warehouse)
+
+    def by_date(mart: Mart) -> DataFrame:
+        names = F.lit(phase).alias("phase"), F.lit(mart.name).alias("mart")
+        days = warehouse.read(mart.table).groupBy(*names, mart.table.day().alias("mart_date"))
+        return days.agg(F.count("*").alias("groups_cnt"), F.sum(mart.record_count).alias("records"))
+
+    return union_all(map(by_date, marts_of(warehouse)))

@@ -1,26 +1,116 @@
-"""How far a table has got. It is published with the rows, so the two can never disagree."""
+"""How far a table has got. It is published with the rows, so the two can never disagree.
+
+A scan can grow or be repaired after it has been loaded. So a table keeps a signature of each scan,
+and one whose signature has changed is due again.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Mapping
+from dataclasses import astuple, dataclass
 from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.documents import fingerprint
+from tallyhouse.settings import Settings
 from tallyhouse.storage.table import Version
 
+_SCAN_FOLDER = r"(.*/scan_date=(\d{4}-\d\d-\d\d))/"
+
+
+@dataclass(frozen=True)
+class Signature:
+    """Digests of a scan's rows and, if it has a folder of its own, of its files' listing."""
+
+    rows: int
+    files: int | None
+
+
+@dataclass(frozen=True)
+class ScanLoad:
+    """The latest load of a scan: of what, by which version, and the how-manieth it was."""
+
+    signature: Signature
+    version: int
+    run_number: int
+
+
+class Arrivals:
+    """Tells which scans of a source a table lacks, or holds in an earlier form.
+
+    ``candidates`` are the rows that have to be looked at for that. A scan in a folder of its own is
+    left out unread as long as its files have the same names, sizes and times.
+    """
+
+    def __init__(self, documents: DataFrame, version: Version):
+        forced = Settings(documents.sparkSession).reload
+        loads = scan_loads(version).items()
+        self._known = {scan: load.signature for scan, load in loads if scan not in forced}
+        self._files = _file_digests(documents)
+        known_files = {(scan, signature.files) for scan, signature in self._known.items()}
+        untouched = sorted(scan for scan, _ in known_files & self._files.items())
+        self.candidates = documents
+        if untouched:
+            self.candidates = documents.where(~F.col("scan_date").isin(untouched))
+
+    def due(self, digests: Mapping[date, int]) -> dict[date, Signature]:
+        """The scans to load, in date order, given the ``rows_digest`` of each candidate."""
+        known = {scan: signature.rows for scan, signature in self._known.items()}
+        changed = sorted(digests.items() - known.items())
+        return {scan: Signature(int(digest), self._files.get(scan)) for scan, digest in changed}
+
+    def find_due(self) -> dict[date, Signature]:
+        """Like ``due``, in a pass of its own."""
+        digests = self.candidates.groupBy("scan_date").agg(rows_digest(self.candidates))
+        return self.due(dict(digests.collect()))
+
+
+def rows_digest(rows: DataFrame) -> Column:
+    """An aggregate over all columns, whatever the order of the rows. Digests of parts add up."""
+    hashes = (fingerprint(F.col(field.name), field.dataType) for field in rows.schema)
+    return F.sum(F.xxhash64(*hashes).cast("decimal(28)"))
+
+
+def of_scans(documents: DataFrame, scans: Iterable[date]) -> DataFrame:
+    """The rows of some scans. The filter reaches the files, so no other scan is read."""
+    return documents.where(F.col("scan_date").isin(list(scans)))
+
 
 def loaded_scans(version: Version) -> dict[date, int]:
-    """The scans that a table holds wholly, each with the version that completed its load."""
+    """The scans that a table holds wholly, each with the version that completed its day."""
     noted = version.notes.get("scans", {})
     return {date.fromisoformat(scan): number for scan, number in noted.items()}
 
 
-def noting_scans(draft: Version, scans: Sequence[date]) -> Version:
+def scan_loads(version: Version) -> dict[date, ScanLoad]:
+    return {
+        date.fromisoformat(scan): ScanLoad(Signature(rows, files), *numbers)
+        for scan, (rows, files, *numbers) in version.notes.get("loads", {}).items()
+    }
+
+
+def noting_scans(draft: Version, scans: Mapping[date, Signature]) -> Version:
     """Record in the draft of a table's next version that it completes the given scans."""
-    completed = {scan.isoformat(): draft.number + 1 for scan in scans}
-    return draft.noting(scans={**completed, **draft.notes.get("scans", {})})
+    completed, loads = (dict(draft.notes.get(name, {})) for name in ("scans", "loads"))
+    number, earlier = draft.number + 1, scan_loads(draft)
+    for scan, signature in scans.items():
+        day, runs = scan.isoformat(), earlier[scan].run_number if scan in earlier else 0
+        loads[day] = [*astuple(signature), number, runs + 1]
+        # Once later scans are in, no new version shows the table as it was on this day.
+        if day not in completed or day == max(completed):
+            completed[day] = number
+    return draft.noting(scans=completed, loads=loads)
+
+
+def forgetting_scans(draft: Version, since: date) -> Version:
+    """Record that a table no longer holds the scans from a day on."""
+    noted = {name: draft.notes.get(name, {}).items() for name in ("scans", "loads")}
+    kept = {name: {d: n for d, n in days if d < since.isoformat()} for name, days in noted.items()}
+    return draft.noting(**kept)
 
 
 def last_scan(version: Version) -> date | None:
@@ -36,7 +126,13 @@ def noting_last_scan(draft: Version, scan: date | None) -> Version:
     return draft.noting(last_scan=max(scan, last_scan(draft) or scan).isoformat())
 
 
-def unloaded(documents: DataFrame, version: Version) -> DataFrame:
-    """The scans that a table lacks. The filter reaches the files, so no other scan is read."""
-    done = list(loaded_scans(version))
-    return documents.where(~F.col("scan_date").isin(done)) if done else documents
+def _file_digests(documents: DataFrame) -> dict[date, int]:
+    """A digest of each scan's files, if the source is partitioned by scan. No file is opened."""
+    folders = {found[1] for file in documents.inputFiles() if (found := re.match(_SCAN_FOLDER, file))}
+    if not folders:
+        return {}
+    reader = documents.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([unquote(folder) for folder in folders])
+    scan = F.regexp_extract("path", _SCAN_FOLDER, 2).cast("date")
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return dict(files.groupBy(scan).agg(digest).collect())

@@ -1,34 +1,53 @@
 """Replication of the source collections into the warehouse.
 
-Each job loads the scans that its table lacks, in date order. Within a scan the first fit copy of a
-key is taken, a later scan replaces an earlier one, and nothing is ever deleted. Unfit documents go
-to the table's quarantine with their reasons.
+Each job loads the scans that are new to its table or have changed since, in date order. Within a
+scan the first fit copy of a key is taken, a later scan replaces an earlier one, and nothing is ever
+deleted. Unfit documents go to the table's quarantine with their reasons.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from datetime import date
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.frames import summary_frame
-from tallyhouse.model import COLLECTIONS, EVENTS, PRODUCTS, SESSIONS, TICKETS, USERS, Collection
-from tallyhouse.model.collections import LOAD_STAMP
-from tallyhouse.model.tables import BIGINT, DATE, TEXT, struct_of
+from tallyhouse.model import (
+    COLLECTIONS,
+    EVENTS,
+    PRODUCTS,
+    SESSIONS,
+    TICKETS,
+    USERS,
+    Collection,
+    Grain,
+    TableSpec,
+)
+from tallyhouse.model.collections import LOAD_STAMP, LOADED_IN
+from tallyhouse.model.tables import BIGINT, DATE, INT, TEXT, joined, struct_of
+from tallyhouse.operators.merge import FEW_ROWS
+from tallyhouse.operators.skew import Counted
 from tallyhouse.plans.loader import Loader, LoadReport
-from tallyhouse.plans.progress import unloaded
-from tallyhouse.session import for_each
-from tallyhouse.sources.json_lines import parse_documents
-from tallyhouse.sources.scans import ScanFolder
+from tallyhouse.plans.progress import Arrivals, ScanLoad, noting_scans, of_scans, scan_loads
+from tallyhouse.session import for_each, together
+from tallyhouse.sources.json_lines import UNKNOWN_COLLECTION, known_collection, parse_documents
+from tallyhouse.sources.scans import LINE_COLUMNS, ScanFolder
 from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.table import Version
 from tallyhouse.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
+UNCLAIMED_LINES = TableSpec(
+    name="quality.unclaimed_lines",
+    columns=joined(LINE_COLUMNS, struct_of(reason=TEXT, deliveries=BIGINT)),
+    key=("scan_date", "ingest_seq"),
+    time_column="scan_date",
+    nullable=("collection", "body"),
+)
 
 LOAD_REPORTS = struct_of(
     collection=TEXT,
@@ -43,15 +62,16 @@ LOAD_REPORTS = struct_of(
 STRICT_OUTCOMES = struct_of(
     collection=TEXT, scan_date=DATE, outcome=TEXT, violations=BIGINT, rows_after=BIGINT
 )
-
-
-@dataclass(frozen=True)
-class StrictOutcome:
-    collection: str
-    scan_date: date
-    outcome: str
-    violations: int
-    rows_after: int
+RELOAD_REPORTS = struct_of(
+    collection=TEXT,
+    scan_date=DATE,
+    run_number=INT,
+    rejected=BIGINT,
+    inserted=BIGINT,
+    updated=BIGINT,
+    repaired=BIGINT,
+    rows_after=BIGINT,
+)
 
 
 def load_scans(source: ScanFolder, loader: Loader) -> list[LoadReport]:
@@ -64,12 +84,34 @@ def load_lines(source: ScanFolder, loader: Loader) -> list[LoadReport]:
 
     A line that can't be read is quarantined with its body; it never becomes a row of defaults.
     """
-    lines = unloaded(source.lines(), loader.table.version())
-    documents = parse_documents(lines, loader.collection)
+    lines = source.lines().where(F.col("collection") == loader.collection.name)
+    due = Arrivals(lines, loader.table.version()).find_due()
+    documents = parse_documents(of_scans(lines, due), loader.collection)
     # A load passes over its documents up to three times, and parsing costs more than all of them.
     # Only the quarantine needs the bodies.
     documents = documents.withColumn("body", F.when(loader.constraints.unfit, F.col("body")))
-    return loader.load_scans(materialize(documents, "parsed", partition_by=["scan_date"]))
+    parsed = materialize(documents, "parsed", partition_by=["scan_date"])
+    return [loader.load(batch) for batch in loader.prepare(parsed, whole=due).by_scan()]
+
+
+def quarantine_unclaimed_lines(source: ScanFolder, warehouse: Warehouse) -> DataFrame:
+    """Store the new exports' lines that name no known collection, and report them as rejected."""
+    table = warehouse.table(UNCLAIMED_LINES, Grain.DAY)
+    lines = source.lines().where(~known_collection())
+    due = Arrivals(lines, table.version()).find_due()
+    days, reason = [scan.isoformat() for scan in due], F.lit(UNKNOWN_COLLECTION).alias("reason")
+    counted = of_scans(lines, due).groupBy(*lines.columns).agg(reason, F.count("*").alias("deliveries"))
+
+    def change(base: Version) -> Version:
+        written, counts = table.write(base, counted, rows=F.count("*"))
+        rows = base.rows - table.read(base, days).count() + counts["rows"]
+        return noting_scans(base.rewritten(days, written, rows), due)
+
+    stored = table.read(table.update(change) if due else None, days)
+    return stored.groupBy(F.col("reason").alias("collection"), "scan_date").agg(
+        *(F.sum("deliveries").alias(name) for name in ("rows_read", "rejected")),
+        *(F.lit(0).alias(name) for name in ("duplicates", "inserted", "updated", "rows_after")),
+    )
 
 
 def replicate(source: ScanFolder, warehouse: Warehouse, collection: Collection) -> DataFrame:
@@ -85,37 +127,16 @@ def replicate_lines(source: ScanFolder, warehouse: Warehouse, collection: Collec
 
 
 def replicate_all(
-    source: ScanFolder, warehouse: Warehouse, load: Callable[[ScanFolder, Loader], list[LoadReport]]
+    source: ScanFolder,
+    warehouse: Warehouse,
+    load: Callable[[ScanFolder, Loader], list[LoadReport]],
+    shown: StructType = LOAD_REPORTS,
 ) -> DataFrame:
     """Load the five tables side by side, and report. If one fails, the others still finish."""
     spark = warehouse.spark
     reports = for_each(spark, lambda each: load(source, Loader(warehouse, each)), COLLECTIONS)
-    return summary_frame(spark, map(asdict, chain.from_iterable(reports)), LOAD_REPORTS)
-
-
-def replicate_strictly(
-    source: ScanFolder, warehouse: Warehouse, collection: Collection
-) -> list[StrictOutcome]:
-    """Load a collection's scans, skipping wholly each one that has a violation.
-
-    An aborted scan changes nothing and is tried again by the next run, so it can be repaired.
-    """
-    loader = Loader(warehouse, collection)
-    documents = unloaded(source.documents(collection), loader.table.version())
-    pending = loader.prepare(documents, quarantine=False)
-    # Telling first copies from later ones takes a shuffle, which a scan without flaws is spared.
-    flawed = documents.where(F.col("scan_date").isin(pending.flawed_scans))
-    found = dict(loader.constraints.strict_violations(flawed).collect())
-
-    outcomes = []
-    for scan in pending.scans:
-        if violations := found.get(scan, 0):
-            log.warning("%s: %d violations abort the scan of %s", collection.name, violations, scan)
-            outcome, rows = "aborted", loader.table.version().rows
-        else:
-            outcome, rows = "committed", loader.load(pending.only(scan)).rows_after
-        outcomes.append(StrictOutcome(collection.name, scan, outcome, violations, rows))
-    return outcomes
+    lines = ({**asdict(one), "outcome": one.outcome} for one in chain.from_iterable(reports))
+    return summary_frame(spark, lines, shown)
 
 
 def replication_run(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -126,21 +147,49 @@ def replication_run(spark: SparkSession, source: str, target: str | None = None)
 def replication_run_from_json(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Load all five collections from exported JSON lines and account for every line of theirs.
+    """Load all five collections from exported JSON lines and account for every line.
 
-    A line that is delivered twice counts twice. Lines of no known collection aren't read; the job
-    ``json_lines_quarantine`` lists them.
+    A line that is delivered twice counts twice. Lines of no known collection are kept in the table
+    ``quality.unclaimed_lines`` and reported under ``unknown_collection``.
     """
-    return replicate_all(ScanFolder(spark, source), Warehouse(spark, target), load_lines)
+    scans, warehouse = ScanFolder(spark, source), Warehouse(spark, target)
+    loaded, unclaimed = together(
+        spark,
+        lambda: replicate_all(scans, warehouse, load_lines),
+        lambda: quarantine_unclaimed_lines(scans, warehouse),
+    )
+    return loaded.unionByName(unclaimed)
 
 
 def replication_all_or_nothing(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Load all five collections in strict mode and report which loads committed or aborted."""
+    warehouse = Warehouse(spark, target, strict=True)
+    return replicate_all(ScanFolder(spark, source), warehouse, load_scans, STRICT_OUTCOMES)
+
+
+def same_day_reload(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load scans again that were repaired, edited or extended, and report what that achieved.
+
+    It loads just what ``replication_run`` would. ``run_number`` counts a scan's loads, and
+    ``repaired`` the keys that are taken now but had only unfit copies in the load before.
+    """
     scans, warehouse = ScanFolder(spark, source), Warehouse(spark, target)
-    outcomes = for_each(spark, lambda each: replicate_strictly(scans, warehouse, each), COLLECTIONS)
-    return summary_frame(spark, map(asdict, chain.from_iterable(outcomes)), STRICT_OUTCOMES)
+
+    def reload(collection: Collection) -> list[dict]:
+        loader = Loader(warehouse, collection)
+        before, lines = loader.table.version(), []
+        for batch in loader.pending(scans.documents(collection)).by_scan():
+            report = loader.load(batch)
+            earlier = scan_loads(before).get(report.scan_date)
+            repaired = _repaired(loader, report.scan_date, earlier, before) if earlier else 0
+            run_number = earlier.run_number + 1 if earlier else 1
+            lines.append({**asdict(report), "run_number": run_number, "repaired": repaired})
+        return lines
+
+    lines = chain.from_iterable(for_each(spark, reload, COLLECTIONS))
+    return summary_frame(spark, lines, RELOAD_REPORTS)
 
 
 def replicate_users(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -203,3 +252,20 @@ def replicate_tickets_from_json(
     """Replicate the tickets from exported JSON lines, and show them without the stamp."""
     tickets = replicate_lines(ScanFolder(spark, source), Warehouse(spark, target), TICKETS)
     return tickets.drop(LOAD_STAMP)
+
+
+def _repaired(loader: Loader, scan: date, earlier: ScanLoad, before: Version) -> int:
+    """The keys that a scan's ``earlier`` load rejected without taking, and that are taken now."""
+    table, key = loader.table, loader.table.spec.sort_key
+    after = table.version()
+    written, of_scan = after.changed_since(before), F.col("scan_date") == scan
+    rejected = loader.quarantined(before).where(of_scan)
+    rejected = Counted.of(rejected.select(*map(loader.collection.warehouse_column, key)).distinct(), "keys")
+
+    def taken(version: Version, when: Column) -> DataFrame:
+        few = rejected.rows if rejected.count <= FEW_ROWS else None
+        return table.read(version, written, bookkeeping=True, like=few).where(of_scan & when)
+
+    now = taken(after, F.col(LOADED_IN) > before.number)
+    then = taken(before, F.col(LOADED_IN) == earlier.version)
+    return rejected.rows.join(now, key, "semi").join(then, key, "anti").count()

@@ -37,3 +37,7 @@ counts AS (
 )
 SELECT *, (sum(inserted) OVER (PARTITION BY collection ORDER BY scan_date))::BIGINT AS rows_after
 FROM counts
+UNION ALL
+SELECT 'unknown_collection', scan_date, count(*), count(*), 0, 0, 0, 0
+FROM export_lines ANTI JOIN collections USING (collection)
+GROUP BY scan_date

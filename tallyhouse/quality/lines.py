@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.json import conforms, json_type, lacks_any, members
 from tallyhouse.model import COLLECTIONS, TableSpec
 from tallyhouse.model.tables import BIGINT, TEXT, joined, struct_of
-from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.skew import Counted, salted_join
-from tallyhouse.sources.json_lines import NOT_AN_OBJECT, WRONG_TYPE, known_collection, with_json
+from tallyhouse.sources.json_lines import (
+    NOT_AN_OBJECT,
+    UNKNOWN_COLLECTION,
+    WRONG_TYPE,
+    known_collection,
+    with_json,
+)
 from tallyhouse.sources.scans import LINE_COLUMNS, ScanFolder
 from tallyhouse.storage.warehouse import Warehouse
 
-UNKNOWN_COLLECTION, MISSING_FIELD = "unknown_collection", "missing_field"
+MISSING_FIELD = "missing_field"
 
 REJECTED_LINES = TableSpec(
     name="quality.rejected_lines",
@@ -51,14 +56,7 @@ def json_field_profile(spark: SparkSession, source: str) -> DataFrame:
     field. Unknown fields are listed too, which is how a change of the source's schema shows up.
     """
     lines = ScanFolder(spark, source).lines().where(F.isnotnull("collection"))
-    documents = with_json(first_per_key(lines, ["ingest_seq"], "scan_date"))
-    # Most documents share a few schemas, so only one document of each is taken apart.
-    shapes = (
-        documents.where(F.isnotnull("json"))
-        .groupBy("collection", F.schema_of_variant("json"))
-        .agg(F.count("*").alias("count"), F.any_value("json").alias("example"))
-        .withColumn("shape", _shape(F.col("example")))
-    )
+    shapes = documents_by_schema(lines).withColumn("shape", _shape(F.col("example")))
     # A null type stands for a field of any type, and a null field for the document itself.
     any_type = F.transform("shape", lambda entry: _entry(entry["field"], F.lit(None)))
     itself = F.array(_entry(F.lit(None), F.lit(None)))
@@ -79,6 +77,27 @@ def json_field_profile(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def documents_by_schema(lines: DataFrame) -> DataFrame:
+    """Per collection and JSON schema, the ``count`` of distinct lines and one ``example``.
+
+    Most documents share a few schemas. A line is shuffled as its number and its schema's hash, and
+    beside those each task sends one document of each schema, in a row without a number.
+    """
+    schema = F.xxhash64(F.schema_of_variant("json")).alias("schema")
+    number = F.explode(F.array("ingest_seq", F.lit(None))).alias("number")
+    return (
+        with_json(lines)
+        .where(F.isnotnull("json"))
+        .select("collection", schema, "ingest_seq", "json")
+        .select("collection", "schema", number, "json")
+        .withColumn("json", F.when(F.isnull("number"), F.col("json")))
+        .groupBy("collection", "schema", "number")
+        .agg(F.any_value("json").alias("json"))
+        .groupBy("collection", "schema")
+        .agg(F.count("number").alias("count"), F.any_value("json", True).alias("example"))
+    )
+
+
 def _shape(document: Column) -> Column:
     """The name and type of each member, and of each member's own members."""
 

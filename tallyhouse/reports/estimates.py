@@ -2,25 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from tallyhouse.functions.time import month_name, utc_date, utc_month
-from tallyhouse.model import EVENTS, SESSIONS, TableSpec
-from tallyhouse.model.tables import DATE, struct_of
+from tallyhouse.functions.time import month_name, utc_month
+from tallyhouse.model import EVENTS, SESSIONS, Mart, TableSpec
+from tallyhouse.model.tables import BIGINT, DATE, struct_of
+from tallyhouse.plans.loader import Loader
+from tallyhouse.plans.refresher import Refresher
 from tallyhouse.sources.published import table_rows, winning_rows
+from tallyhouse.sources.scans import ScanFolder
 from tallyhouse.storage.warehouse import Warehouse
 
-USER_SKETCHES = TableSpec(
-    name="mart.active_user_sketches",
-    columns=struct_of(activity_date=DATE, users=BinaryType()),
-    key=("activity_date",),
-)
-
 # 2^14 registers take 16 KB a day and have a standard error of 0.8%.
 REGISTER_BITS = 14
 
+
+def _user_sketches() -> list[Column]:
+    # The sketch ignores empty text, so it is fed hashes.
+    users = F.hll_sketch_agg(F.xxhash64("user_id"), REGISTER_BITS)
+    return [users.alias("users"), F.count("*").alias("sessions_cnt")]
+
+
+USER_SKETCHES = Mart(
+    source=SESSIONS,
+    measures=_user_sketches,
+    record_count="sessions_cnt",
+    table=TableSpec(
+        name="mart.active_user_sketches",
+        columns=struct_of(activity_date=DATE, users=BinaryType(), sessions_cnt=BIGINT),
+        key=("activity_date",),
+        time_column="activity_date",
+        bookkeeping=struct_of(last_refreshed=DATE),
+    ),
+)
+
 # A quantile's rank is off by at most 1/accuracy of its group.
 QUANTILE_ACCURACY = 1_000
 DURATION_QUANTILES = {"p50_sec": 0.5, "p90_sec": 0.9, "p99_sec": 0.99}
@@ -36,14 +53,16 @@ TASKS_PER_SKETCH = 128
 def approx_active_users(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Estimate the distinct active users of each day, week and month, to within 5%.
 
-    One HyperLogLog sketch per day is stored. Longer periods are unions of those alone.
+    One HyperLogLog sketch per day is stored, and longer periods are unions of those alone. Like a
+    mart, the sketches follow the warehouse's sessions: a run rebuilds only the periods that a load
+    has changed. Given scans, it first loads those that the target's sessions lack.
     """
-    # The sketch ignores empty text, so it is fed hashes.
-    users = F.hll_sketch_agg(F.xxhash64("user_id"), REGISTER_BITS).alias("users")
-    sessions = table_rows(spark, source, SESSIONS)
-    days = sessions.groupBy(utc_date("start_time").alias("activity_date"))
-    table = Warehouse(spark, target).table(USER_SKETCHES)
-    sketches = table.read(table.replace_all(days.agg(users)))
+    warehouse, origin = Warehouse(spark, target), Warehouse(spark, source)
+    if not origin.has(SESSIONS.table):
+        origin = warehouse
+        Loader(origin, SESSIONS).load_at_once(ScanFolder(spark, source).documents(SESSIONS))
+    Refresher(warehouse, USER_SKETCHES, origin=origin).recompute()
+    sketches = warehouse.read(USER_SKETCHES.table)
 
     day = F.col("activity_date")
     starts = {"day": day, "week": F.trunc(day, "week"), "month": F.trunc(day, "month")}

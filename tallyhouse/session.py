@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any, TypeVar
 
@@ -27,6 +29,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# By session and property: how many steps need it overridden just now, and what it was before.
+_overrides: dict[tuple[int, str], tuple[int, str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. The jobs give the same results in any other."""
@@ -40,6 +46,27 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def overriding(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Set a property, and restore it once the last of the steps that run side by side is done."""
+    key = spark._jsparkSession.hashCode(), name
+    with _overrides_lock:
+        users, before = _overrides.get(key) or (0, spark.conf.get(name, None))
+        _overrides[key] = users + 1, before
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            users, before = _overrides.pop(key)
+            if users > 1:
+                _overrides[key] = users - 1, before
+            elif before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run a few independent steps side by side, so that their Spark jobs share the cluster.
 

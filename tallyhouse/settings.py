@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +48,31 @@ class Settings:
         day = self._get("scanDate")
         return date.fromisoformat(day) if day else datetime.now(UTC).date()
 
+    @property
+    def rescan(self) -> bool:
+        """Whether a day that has been scanned is scanned again."""
+        return bool(self._switch("rescan"))
+
+    @property
+    def reload(self) -> list[date]:
+        """The scans, separated by commas, that are loaded again even if they haven't changed."""
+        return [date.fromisoformat(day.strip()) for day in self._get("reload", "").split(",") if day]
+
+    @property
+    def strict(self) -> bool | None:
+        """Whether one violation aborts a table's load; None if that is left to the table."""
+        return self._switch("strict")
+
+    @property
+    def file_bytes(self) -> int:
+        """The size that compaction gives files."""
+        return int(self._get("compact.fileBytes", str(256 * 2**20)))
+
+    @property
+    def retention(self) -> timedelta:
+        """How long superseded data stays readable, given in hours. No job may run for longer."""
+        return timedelta(hours=float(self._get("retentionHours", "168")))
+
     @property
     def loaded_at(self) -> datetime | None:
         """The load stamp: ``now``, or an ISO 8601 time that is UTC unless it names a zone."""
@@ -105,6 +130,12 @@ class Settings:
     def _get(self, name: str, default: str | None = None) -> str | None:
         return self._conf.get(PREFIX + name, default)
 
+    def _switch(self, name: str) -> bool | None:
+        text = self._get(name, "").lower()
+        if text not in ("", "true", "false"):
+            raise ValueError(f"{PREFIX}{name} must be true or false, not {text!r}")
+        return text == "true" if text else None
+
     def _under(self, group: str) -> dict[str, str]:
         prefix = f"{PREFIX}{group}."
         return {

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import Collection
+from tallyhouse.model.collections import ORIGIN
 from tallyhouse.model.tables import TEXT, joined, struct_of
 from tallyhouse.settings import Settings
 
@@ -19,13 +20,14 @@ class DocumentStore:
     """A data source and its options, in which ``{collection}`` stands for a collection's name.
 
     The data source splits each collection among the executors. ``id_field`` holds the id that the
-    store gives a document.
+    store gives a document. A ``dump`` may also say when and in which order documents were read.
     """
 
     spark: SparkSession
     format: str
     options: Mapping[str, str] = field(repr=False)
     id_field: str = "_id"
+    dump: bool = False
 
     @classmethod
     def from_settings(cls, spark: SparkSession, dump_dir: str) -> DocumentStore:
@@ -35,19 +37,22 @@ class DocumentStore:
             options = {"collection": "{collection}", **settings.store_options}
             return cls(spark, settings.store_format, options, settings.store_id_field)
         path = f"{dump_dir}/{{collection}}.{settings.format}"
-        return cls(spark, settings.format, {"path": path}, "object_id")
+        return cls(spark, settings.format, {"path": path}, "object_id", dump=True)
 
     def scan(self, collection: Collection, scan_date: date) -> DataFrame:
-        """All documents of a collection, numbered in reading order."""
+        """All documents of a collection, numbered in reading order unless a dump has done so."""
         options = {
             name: value.replace("{collection}", collection.name)
             for name, value in self.options.items()
         }
         schema = joined(struct_of(**{self.id_field: TEXT}), collection.fields)
+        origin = {"ingest_seq": F.monotonically_increasing_id(), "scan_date": F.lit(scan_date)}
+        if self.dump:
+            schema = joined(ORIGIN, schema)
+            origin = {name: F.coalesce(name, default) for name, default in origin.items()}
         documents = self.spark.read.format(self.format).schema(schema).options(**options).load()
         return documents.select(
-            F.monotonically_increasing_id().alias("ingest_seq"),
-            F.lit(scan_date).alias("scan_date"),
+            *(value.alias(name) for name, value in origin.items()),
             F.col(self.id_field).alias("object_id"),
             *collection.fields.names,
         )

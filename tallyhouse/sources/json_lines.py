@@ -11,7 +11,7 @@ from tallyhouse.model.collections import ORIGIN
 from tallyhouse.operators.projection import with_costly_column
 from tallyhouse.operators.validation import DEFECT
 
-NOT_AN_OBJECT, WRONG_TYPE = "not_an_object", "wrong_type"
+UNKNOWN_COLLECTION, NOT_AN_OBJECT, WRONG_TYPE = "unknown_collection", "not_an_object", "wrong_type"
 
 
 def known_collection() -> Column:

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Object stores on which renaming a folder copies its files one by one.
+NO_ATOMIC_RENAME = ("cos", "cosn", "gs", "obs", "oss", "s3", "s3a", "s3n", "swift", "wasb", "wasbs")
+
 
 class Folder:
     """A folder on any Hadoop file system. Names are relative to it.
@@ -41,6 +45,14 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files under a name."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
+    def modified_at(self, name: str) -> datetime:
+        millis = self._fs.getFileStatus(self._at(name)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC)
+
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -51,6 +63,10 @@ class Folder:
         self._own_names.add(name)
         return name
 
+    def owns(self, name: str) -> bool:
+        """Whether a name is, or lies directly under, one of this object's ``new_name``s."""
+        return not self._own_names.isdisjoint((name, name.rpartition("/")[0])) and ".." not in name
+
     def discard(self, name: str) -> None:
         """Remove what was written under a ``new_name``."""
         self._fs.delete(self._own(name), True)
@@ -62,7 +78,7 @@ class Folder:
     def move(self, source: str, target: str) -> None:
         """Rename a subfolder to a name that is not taken."""
         self.make(target.rpartition("/")[0] or ".")
-        if self.exists(target) or not self._fs.rename(self._at(source), self._at(target)):
+        if self.exists(target) or not self._rename(source, target):
             raise FileExistsError(f"could not move {self / source} to {self / target}")
 
     def claim(self, folder: str, file: str, text: str) -> bool:
@@ -76,14 +92,19 @@ class Folder:
         with closing(self._fs.create(self._at(f"{draft}/{file}"), False)) as stream:
             stream.write(text.encode())
         if not self.exists(folder):
-            self._fs.rename(self._at(draft), self._at(folder))
+            self._rename(draft, folder)
         self.discard(draft)
         return self.read_text(f"{folder}/{file}") == text
 
+    def _rename(self, source: str, target: str) -> bool:
+        if self.path.partition(":")[0] in NO_ATOMIC_RENAME:
+            raise OSError(f"nothing can be published in {self.path}: renames there aren't atomic")
+        return self._fs.rename(self._at(source), self._at(target))
+
     def _at(self, name: str) -> JavaObject:
         return self._to_path(self.path if name == "." else self / name)
 
     def _own(self, name: str) -> JavaObject:
-        if name not in self._own_names:
+        if not self.owns(name):
             raise PermissionError(f"{self / name} was not made by this run")
         return self._at(name)

@@ -36,16 +36,19 @@ class Landing:
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def add(self, rows: DataFrame) -> None:
+    def add(self, rows: DataFrame, supersede: bool = False) -> None:
         """Land the partitions of ``rows`` that the folder doesn't have yet.
 
         Each is written out of sight and then renamed into place. A partition is therefore whole or
         absent, and repeating a call that was cut short completes it without doubling anything.
+        With ``supersede`` the others land too, and what they replace is kept under ``_superseded``.
         """
         staging = self.folder.new_name("_staging/")
         write_parquet(rows, self.folder / staging, self.schema.names, self.partition_by)
         for staged in self._partitions(staging, len(self.partition_by), {}):
             name = staged.removeprefix(f"{staging}/")
+            if supersede and self.folder.exists(name):
+                self.folder.move(name, staged.replace("_staging/", "_superseded/", 1))
             if not self.folder.exists(name):
                 self.folder.move(staged, name)
         self.folder.discard(staging)

@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
+from tallyhouse.session import overriding
+
 
 def write_parquet(
     rows: DataFrame,
@@ -21,10 +23,10 @@ def write_parquet(
     The metrics are taken in the job's last stage, where Spark counts each task once however often
     it had to run, so they stay exact when executors are lost.
     """
-    # The default, INT96, has no min/max statistics, so time filters could skip nothing.
-    rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
-    rows.select(*columns).write.partitionBy(*partition_by).parquet(path)
+    # The default, INT96, has no min/max statistics, so time filters could skip nothing.
+    with overriding(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        rows.select(*columns).write.partitionBy(*partition_by).parquet(path)
     return observation.get if metrics else {}

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,8 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_passing: ContextVar[ExitStack | None] = ContextVar("passing_results", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path inside the shared folder. What is written there stays."""
@@ -39,10 +43,21 @@ def materialize_measured(
     shared = _shared_folder(spark)
     name = shared.new_name(f"{label}-")
     measured = write_parquet(rows, shared / name, ["*"], partition_by, **metrics)
-    shared.discard_on_exit(name)
+    if block := _passing.get():
+        block.callback(shared.discard, name)
+    else:
+        shared.discard_on_exit(name)
     return spark.read.schema(rows.schema).parquet(shared / name), measured
 
 
+@contextmanager
+def passing_results() -> Iterator[None]:
+    """What this thread materializes in the block is removed at its end, as an endless job needs."""
+    with ExitStack() as block:
+        block.callback(_passing.reset, _passing.set(block))
+        yield
+
+
 def _shared_folder(spark: SparkSession) -> Folder:
     path = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if not path:

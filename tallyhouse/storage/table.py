@@ -9,6 +9,9 @@ numbered manifest says which folder holds each partition::
 
 Readers follow the highest manifest. Data files never change, so a reader is not disturbed by a
 load, and a job that dies leaves only files that no manifest names.
+
+A change that is small next to its partition is written as a *delta*: a folder of just the changed
+rows, which readers lay over the partition until that is next rewritten.
 """
 
 from __future__ import annotations
@@ -18,15 +21,18 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
-from typing import Any
+from datetime import UTC, date, datetime, timedelta
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from tallyhouse.frames import empty_frame
 from tallyhouse.model import Grain, MonthRange, TableSpec
+from tallyhouse.model.tables import BIGINT, joined, struct_of
+from tallyhouse.operators.dedup import first_per_key
+from tallyhouse.operators.merge import split_by_keys
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.parquet import write_parquet
 
@@ -38,17 +44,32 @@ WHOLE = "whole"
 MANIFEST = "manifest.json"
 MAX_ATTEMPTS = 20
 
+# A delta's rows also say which version wrote them, and whether they remove their key.
+DELTA_COLUMNS = struct_of(delta_version=BIGINT, removed=BooleanType())
+
+# A partition is rewritten once its deltas would hold this share of an average partition's rows.
+MAX_DELTA_SHARE = 0.2
+
 
 class WriteConflict(RuntimeError):
     """Other writers published first on every attempt."""
 
 
+class Delta(NamedTuple):
+    """A folder of changes to one partition, with at most so many rows."""
+
+    folder: str
+    rows: int
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table, as its manifest records it.
 
-    ``partitions`` maps a period's first day to its folder, ``quarantine`` maps a load to the folder
-    of the rows it rejected, and ``notes`` holds what a job needs to know when it runs again.
+    ``partitions`` maps a period's first day to its folder, and ``deltas`` to the changes since,
+    oldest first. ``quarantine`` maps a load to the folder of the rows it rejected, and ``notes``
+    holds what a job needs to know when it runs again. The files of versions before ``oldest_kept``
+    may be gone.
     """
 
     number: int
@@ -58,6 +79,20 @@ class Version:
     partitions: Mapping[str, str] = field(default_factory=dict)
     quarantine: Mapping[str, str] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    deltas: Mapping[str, list[Delta]] = field(default_factory=dict)
+    oldest_kept: int = 0
+
+    def folders(self, partition: str) -> list[str]:
+        """A partition's own folder and then those of its deltas; none if it is absent."""
+        if partition not in self.partitions:
+            return []
+        return [self.partitions[partition], *(one.folder for one in self.deltas.get(partition, ()))]
+
+    def takes_delta(self, partition: str, rows: int) -> bool:
+        """Whether so many changes are too few to rewrite a partition for."""
+        waiting = rows + sum(delta.rows for delta in self.deltas.get(partition, ()))
+        room = MAX_DELTA_SHARE * self.rows / max(len(self.partitions), 1)
+        return partition in self.partitions and waiting <= room
 
     def within(self, periods: Iterable[str], grain: Grain) -> list[str]:
         """The partitions that lie in the given periods of a grain no finer than the table's."""
@@ -65,14 +100,17 @@ class Version:
         return [name for name in self.partitions if period_name(name, grain) in periods]
 
     def changed_since(self, earlier: Version) -> list[str]:
-        """The partitions that were added, rewritten or dropped since an earlier version."""
-        return sorted({name for name, _ in self.partitions.items() ^ earlier.partitions.items()})
+        """The partitions that were added, changed or dropped since an earlier version."""
+        names = self.partitions.keys() | earlier.partitions.keys()
+        return sorted(name for name in names if self.folders(name) != earlier.folders(name))
 
     def rewritten(self, old: Iterable[str], new: Mapping[str, str], rows: int) -> Version:
         """This state with the partitions ``old`` replaced by those of a write."""
-        old = set(old)
+        old = {*old, *new}
         kept = {name: path for name, path in self.partitions.items() if name not in old}
-        return replace(self, partitions=dict(sorted({**kept, **new}.items())), rows=rows)
+        deltas = {name: layers for name, layers in self.deltas.items() if name not in old}
+        partitions = dict(sorted({**kept, **new}.items()))
+        return replace(self, partitions=partitions, deltas=deltas, rows=rows)
 
     def noting(self, **notes: Any) -> Version:
         return replace(self, notes={**self.notes, **notes})
@@ -100,10 +138,10 @@ class Table:
     def exists(self) -> bool:
         return self.folder.exists(_version_folder(0))
 
-    def create_if_absent(self, grain: Grain, months: MonthRange) -> None:
+    def create_if_absent(self, grain: Grain, months: MonthRange, **notes: Any) -> None:
         if not self.exists():
             self.folder.make("versions")
-            self._publish(Version(0, grain, months))
+            self._publish(Version(0, grain, months, notes=notes))
 
     def version(self, number: int | None = None) -> Version:
         """A published version, by default the latest."""
@@ -111,27 +149,50 @@ class Table:
         manifest = json.loads(self.folder.read_text(f"{_version_folder(number)}/{MANIFEST}"))
         del manifest["writer"]
         manifest.update(grain=Grain(manifest["grain"]), months=MonthRange.parse(manifest["months"]))
-        return Version(**manifest)
+        deltas = manifest.pop("deltas", {}).items()
+        return Version(**manifest, deltas={name: [Delta(*one) for one in own] for name, own in deltas})
 
     def read(
         self,
         version: Version | None = None,
         partitions: Iterable[str] | None = None,
         bookkeeping: bool = False,
+        like: DataFrame | None = None,
     ) -> DataFrame:
-        """The rows of one version, by default the latest. Other partitions are not even listed."""
+        """The rows of one version, by default the latest. Other partitions are not even listed.
+
+        ``like`` holds values of some columns, counted at ``FEW_ROWS`` or less. Nearly all rows with
+        other values are then dropped before any shuffle.
+        """
         version = version or self.version()
         names = version.partitions if partitions is None else partitions
-        folders = [version.partitions[name] for name in names if name in version.partitions]
-        return self._scan(folders, self.spec.stored_columns if bookkeeping else self.spec.columns)
+        layers = [folders for name in names if (folders := version.folders(name))]
+        columns = self.spec.stored_columns if bookkeeping else self.spec.columns
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if like is None else split_by_keys(rows, like, like.columns)[0]
+
+        settled = narrowed(self._scan((own for own, *deltas in layers if not deltas), columns))
+        if not (overlaid := [folders for folders in layers if len(folders) > 1]):
+            return settled
+        key, changes = self.spec.sort_key, self.read_folders(f for _, *own in overlaid for f in own)
+        if like is not None and set(like.columns) <= set(key):
+            changes = narrowed(changes)
+        beneath = narrowed(self._scan((folders[0] for folders in overlaid), columns))
+        latest = narrowed(self._latest(changes).where(~F.col("removed"))).select(*columns.names)
+        return settled.unionByName(beneath.join(changes, key, "left_anti")).unionByName(latest)
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows of partitions' and deltas' folders as they lie there, superseded ones too."""
+        return self._scan(folders, joined(self.spec.stored_columns, DELTA_COLUMNS))
 
     def read_months(self, months: MonthRange) -> DataFrame:
         version = self.version()
         periods = (month.isoformat() for month in months.months())
         return self.read(version, version.within(periods, Grain.MONTH))
 
-    def read_quarantine(self, schema: StructType, version: Version | None = None) -> DataFrame:
-        return self._scan((version or self.version()).quarantine.values(), schema)
+    def read_quarantine(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        return self._scan(folders, schema)
 
     def partition_column(self, version: Version) -> Column:
         """The partition of a row: a date, or a constant if the table has no time column."""
@@ -146,17 +207,37 @@ class Table:
 
         Metrics may use columns that are not stored.
         """
-        folder = self.folder.new_name("data/write=")
-        path, columns = self.folder / folder, self.spec.stored_columns.names
-        if not self.spec.time_column:
-            return {WHOLE: folder}, write_parquet(rows, path, columns, **metrics)
-        period = base.grain.value
-        rows = rows.withColumn(period, self.partition_column(base))
-        if base.grain is Grain.DAY:
-            # Otherwise every task would write a small file for every day. Large days are split.
-            rows = rows.hint("rebalance", period)
-        measured = write_parquet(rows, path, [*columns, period], [period], **metrics)
-        return self._subfolders(folder), measured
+        return self._write(base, rows, self.spec.stored_columns.names, metrics)
+
+    def amended(
+        self, base: Version, changes: DataFrame, sizes: Mapping[str, int], /, **metrics: Column
+    ) -> tuple[Version, dict[str, Any]]:
+        """Write changed rows as deltas. Returns a draft, its rows yet to be counted, and metrics.
+
+        ``sizes`` bounds the changes in each partition, and an optional column ``removed`` marks the
+        keys that go. A new delta absorbs the earlier ones up to twice its size, so a partition has
+        a logarithmic number of them, and a row is written again as rarely.
+        """
+        if not sizes:
+            return base, dict.fromkeys(metrics, 0)
+        deltas, sizes = {name: list(own) for name, own in base.deltas.items()}, dict(sizes)
+        absorbed = []
+        for name in sizes:
+            while deltas.get(name) and deltas[name][-1].rows <= 2 * sizes[name]:
+                absorbed.append(deltas[name][-1].folder)
+                sizes[name] += deltas[name].pop().rows
+
+        rows = changes.withColumn("delta_version", F.lit(base.number + 1).cast(BIGINT))
+        if "removed" not in rows.columns:
+            rows = rows.withColumn("removed", F.lit(False))
+        if absorbed:
+            earlier = self.read_folders(absorbed)
+            rows = self._latest(rows.unionByName(earlier, allowMissingColumns=True))
+        columns = joined(self.spec.stored_columns, DELTA_COLUMNS).names
+        written, measured = self._write(base, rows, columns, metrics)
+        for name in written.keys() & base.partitions.keys():
+            deltas.setdefault(name, []).append(Delta(written.pop(name), sizes[name]))
+        return replace(base, deltas=deltas).rewritten([], written, base.rows), measured
 
     def write_quarantine(self, rejected: DataFrame) -> dict[date, str]:
         """Write rejected rows without publishing them. Returns a folder per scan that has any."""
@@ -194,20 +275,53 @@ class Table:
         """Publish ``rows`` as the table's whole content."""
         return self.update(lambda base: self.holding(base, rows))
 
-    def unreferenced(self, versions_kept: int = 1) -> list[str]:
-        """The folders that none of the latest versions uses, for a retention job to remove.
-
-        Ask while no job is writing: unpublished output is listed too.
-        """
+    def oldest_needed(self, versions_kept: int, retention: timedelta) -> int:
+        """The first of the versions that are among the latest, or were so within ``retention``."""
         if versions_kept < 1:
             raise ValueError("the latest version must be kept")
-        latest = self.version().number
-        kept = [self.version(n) for n in range(max(0, latest - versions_kept + 1), latest + 1)]
-        used = {path for v in kept for path in (*v.partitions.values(), *v.quarantine.values())}
+        latest, since = self.version(), datetime.now(UTC) - retention
+        number = max(latest.number - versions_kept + 1, latest.oldest_kept)
+        while number > latest.oldest_kept and self._modified(_version_folder(number), since):
+            number -= 1
+        return number
+
+    def unreferenced(self, versions_kept: int = 1, retention: timedelta = timedelta()) -> list[str]:
+        """The folders, older than ``retention``, that no needed version uses.
+
+        They are superseded or abandoned, provided that no load runs for longer than ``retention``.
+        """
+        numbers = range(self.oldest_needed(versions_kept, retention), self.version().number + 1)
+        used, since = set(), datetime.now(UTC) - retention
+        for version in map(self.version, numbers):
+            used.update(version.quarantine.values(), *map(version.folders, version.partitions))
         writes = [*self._subfolders("data").values(), *self._subfolders("quarantine").values()]
-        stored = [path for write in writes for path in self._subfolders(write).values() or [write]]
+        settled = (write for write in writes if not self._modified(write, since))
+        stored = [path for write in settled for path in self._subfolders(write).values() or [write]]
         return [self.folder / path for path in stored if path not in used]
 
+    def _modified(self, folder: str, since: datetime) -> bool:
+        return self.folder.modified_at(folder) > since
+
+    def _write(
+        self, base: Version, rows: DataFrame, columns: list[str], metrics: Mapping[str, Column]
+    ) -> tuple[dict[str, str], dict[str, Any]]:
+        folder = self.folder.new_name("data/write=")
+        path = self.folder / folder
+        if not self.spec.time_column:
+            return {WHOLE: folder}, write_parquet(rows, path, columns, **metrics)
+        period = base.grain.value
+        # Rows that bring their period along have been laid out by the caller.
+        if period not in rows.columns:
+            rows = rows.withColumn(period, self.partition_column(base))
+            if base.grain is Grain.DAY:
+                # Otherwise every task would write a small file for every day. Large days are split.
+                rows = rows.hint("rebalance", period)
+        measured = write_parquet(rows, path, [*columns, period], [period], **metrics)
+        return self._subfolders(folder), measured
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return first_per_key(changes, self.spec.sort_key, F.desc("delta_version"))
+
     def _latest_number(self) -> int:
         """Versions have no gaps, so a few probes find the last without listing them all."""
         if not self.exists():

@@ -21,7 +21,9 @@ class Warehouse:
     """The tables at ``path``: by default the setting ``warehouse``, or else a new scratch folder.
 
     ``months`` and ``grain`` apply to tables that are yet to be created, and default to the
-    settings. ``gate`` sees every version before it is published.
+    settings. ``gate`` sees every version before it is published. ``strict``, by default the
+    setting, says whether a violation aborts a load; if neither says, each table is loaded as it was
+    when it was created.
     """
 
     def __init__(
@@ -31,12 +33,14 @@ class Warehouse:
         months: MonthRange | None = None,
         grain: Grain | None = None,
         gate: PublishGate | None = None,
+        strict: bool | None = None,
     ):
         settings = Settings(spark)
         self.spark = spark
         self.path = path or settings.warehouse or scratch_folder(spark, "warehouse")
         self.months = months or settings.months
         self.grain = grain or settings.grain
+        self.strict = settings.strict if strict is None else strict
         self._gate = gate
 
     def has(self, spec: TableSpec) -> bool:
@@ -45,7 +49,7 @@ class Warehouse:
     def table(self, spec: TableSpec, grain: Grain | None = None) -> Table:
         """Open a table for writing, creating it and its namespace if they are absent."""
         table = self._open(spec)
-        table.create_if_absent(grain or self.grain, self.months)
+        table.create_if_absent(grain or self.grain, self.months, strict=bool(self.strict))
         return table
 
     def read(self, spec: TableSpec) -> DataFrame:

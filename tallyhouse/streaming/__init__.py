@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 A scan can repeat or correct a document after any delay, so no watermark would be right, and a state
-store would have to hold every key for ever. The state is therefore the stored output itself: each
-micro-batch is merged with the partitions it touches, in a way that is safe to repeat.
+store would have to hold every key for ever. The state is therefore kept in tables: each
+micro-batch adds its changes to them as deltas, in a way that is safe to repeat.
 """

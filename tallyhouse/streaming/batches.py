@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyhouse.model import Grain, TableSpec
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.merge import FEW_ROWS, split_by_keys
 from tallyhouse.settings import Settings
-from tallyhouse.storage.landing import Landing
+from tallyhouse.storage.scratch import materialize, passing_results
+from tallyhouse.storage.table import Version
 from tallyhouse.storage.warehouse import Warehouse
 
 
@@ -27,7 +30,8 @@ def run_stream(
     def handle_named(rows: DataFrame, number: int) -> None:
         # Numbers start again with a new checkpoint; the query's id, which is kept there, tells.
         query = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, f"{query}-{number}")
+        with passing_results():
+            handle(rows, f"{query}-{number}")
 
     interval = Settings(warehouse.spark).trigger
     (
@@ -39,18 +43,36 @@ def run_stream(
     )
 
 
-def first_sightings(rows: DataFrame, landed: Landing, key: Sequence[str], period: str) -> DataFrame:
-    """One row for each key of a batch that has not landed before.
+class SeenKeys:
+    """The keys that a stream has handled, in a table with a partition for each day.
 
-    The key must decide ``period``, a date by which ``landed`` is partitioned. Only the batch's own
-    periods are searched, and in them only the files that overlap it in the key's first column.
+    A batch opens only the folders of its own days, which the manifest names, and adds its new keys
+    there as deltas. Those merge as they grow, so a day never has more than a few.
     """
-    firsts = first_per_key(rows, key, "ingest_seq")
-    if not landed.folder.list():
-        return firsts
-    extent = F.count("*"), F.collect_set(period), F.min(key[0]), F.max(key[0])
-    count, periods, low, high = rows.agg(*extent).first()
-    seen = landed.read(**{period: periods}).where(F.col(key[0]).between(low, high))
-    if count <= FEW_ROWS:
-        seen, _ = split_by_keys(seen, rows, key)
-    return firsts.join(seen, list(key), "left_anti")
+
+    def __init__(self, warehouse: Warehouse, keys: TableSpec):
+        self.table = warehouse.table(keys, Grain.DAY)
+
+    @contextmanager
+    def first_sightings(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """One row for each key of a batch that is new. They count as seen once the block ends.
+
+        If the stream dies before that, the block runs again on the same rows.
+        """
+        table, key, version = self.table, self.table.spec.sort_key, self.table.version()
+        sizes = self._by_day(rows)
+        seen = table.read_folders(folder for day in sizes for folder in version.folders(day))
+        if sum(sizes.values()) <= FEW_ROWS:
+            seen, _ = split_by_keys(seen, rows, key)
+        new = materialize(first_per_key(rows, key, "ingest_seq").join(seen, key, "anti"), "new-keys")
+        yield new
+
+        def add_keys(base: Version) -> Version:
+            added = self._by_day(new)
+            draft, _ = table.amended(base, new.select(*key), added)
+            return replace(draft, rows=base.rows + sum(added.values()))
+
+        table.update(add_keys)
+
+    def _by_day(self, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy(self.table.spec.day().cast("string")).count().collect())

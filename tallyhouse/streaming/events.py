@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.functions.time import utc_hour, utc_month
 from tallyhouse.model import EVENTS, TableSpec
@@ -12,14 +11,18 @@ from tallyhouse.model.tables import BIGINT, DATE, INSTANT, TEXT, joined, struct_
 from tallyhouse.operators.projection import flatten
 from tallyhouse.operators.validation import Constraints
 from tallyhouse.sources.scans import ScanFolder
-from tallyhouse.storage.landing import Landing
 from tallyhouse.storage.table import Table, Version
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.batches import first_sightings, run_stream
+from tallyhouse.streaming.batches import SeenKeys, run_stream
 
 EVENT_KEYS = struct_of(event_id=TEXT, event_ts=INSTANT)
 FIRST_COPIES = joined(EVENT_KEYS, struct_of(ingest_seq=BIGINT, event_type=TEXT, page_url=TEXT))
 
+LANDED_KEYS, COUNTED_KEYS = (
+    TableSpec(f"seen.{name}", EVENT_KEYS, EVENTS.table.key, time_column="event_ts")
+    for name in ("landed_events", "counted_events")
+)
+
 # A year has under 9,000 hours, so the table needs no partitions.
 HOURLY_COUNTS = TableSpec(
     name="mart.event_counts_hourly",
@@ -31,10 +34,12 @@ HOURLY_COUNTS = TableSpec(
 def stream_dedup_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append each event to ``landed/events`` on first sight, and drop its repeats however late."""
     warehouse = Warehouse(spark, target)
-    landed = _landing(warehouse, "events", FIRST_COPIES)
+    parts, seen = struct_of(month=DATE, batch=TEXT), SeenKeys(warehouse, LANDED_KEYS)
+    landed = warehouse.landing("events", joined(FIRST_COPIES, parts), parts.names)
 
     def append(events: DataFrame, batch: str) -> None:
-        _land_new(events, landed, batch)
+        with seen.first_sightings(events) as new:
+            landed.add(new.withColumn("batch", F.lit(batch)))
 
     run_stream(_fit_events(source, warehouse), warehouse, "first_copies", append)
     return landed.read().select(*FIRST_COPIES.names)
@@ -45,18 +50,17 @@ def stream_event_counts_hourly(
 ) -> DataFrame:
     """Keep, per hour of event time, the number of distinct events and of their deliveries.
 
-    The keys seen so far are kept in ``landed/event_keys``. A batch adds its new keys there, and
-    then their number and that of its rows to the stored counts.
+    A batch adds the number of its new keys and that of its rows to the stored counts.
     """
     warehouse = Warehouse(spark, target)
-    keys, table = _landing(warehouse, "event_keys", EVENT_KEYS), warehouse.table(HOURLY_COUNTS)
+    seen, table = SeenKeys(warehouse, COUNTED_KEYS), warehouse.table(HOURLY_COUNTS)
     hour, names = utc_hour("event_ts"), HOURLY_COUNTS.columns.names
 
     def count(events: DataFrame, batch: str) -> None:
-        _land_new(events, keys, batch)
-        new = keys.read(batch=[batch]).select(hour, F.lit(1), F.lit(0))
-        delivered = events.select(hour, F.lit(0), F.lit(1))
-        _add_counts(table, new.union(delivered).toDF(*names), batch)
+        with seen.first_sightings(events.select(*EVENT_KEYS.names, "ingest_seq")) as new:
+            firsts = new.select(hour, F.lit(1), F.lit(0))
+            delivered = events.select(hour, F.lit(0), F.lit(1))
+            _add_counts(table, firsts.union(delivered).toDF(*names), batch)
 
     run_stream(_fit_events(source, warehouse), warehouse, HOURLY_COUNTS.short_name, count)
     return table.read()
@@ -68,16 +72,6 @@ def _fit_events(source: str, warehouse: Warehouse) -> DataFrame:
     return flatten(fit, EVENTS, month=utc_month("timestamp"))
 
 
-def _landing(warehouse: Warehouse, name: str, columns: StructType) -> Landing:
-    partitions = struct_of(month=DATE, batch=TEXT)
-    return warehouse.landing(name, joined(columns, partitions), partitions.names)
-
-
-def _land_new(events: DataFrame, landed: Landing, batch: str) -> None:
-    new = first_sightings(events, landed, EVENTS.table.sort_key, "month")
-    landed.add(new.withColumn("batch", F.lit(batch)))
-
-
 def _add_counts(table: Table, counts: DataFrame, batch: str) -> None:
     """Add a batch's counts once: its name is published with them, and a repeat finds it there."""
 

@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model.tables import TEXT, joined, struct_of
+from tallyhouse.model.collections import ORIGIN
+from tallyhouse.model.tables import TEXT, TableSpec, joined, struct_of
 from tallyhouse.sources.json_lines import known_collection, with_json
 from tallyhouse.sources.scans import LINE_COLUMNS, ScanFolder
 from tallyhouse.storage.landing import Landing
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.batches import first_sightings, run_stream
+from tallyhouse.streaming.batches import SeenKeys, run_stream
 
 QUARANTINE = "quarantine"
 
+ROUTED_KEYS = TableSpec("seen.routed_lines", ORIGIN, tuple(ORIGIN.names), time_column="scan_date")
+
 
 def routed_lines(warehouse: Warehouse) -> Landing:
     """The folders ``landed/lines/route=<name>``: one per collection, and the quarantine."""
@@ -29,13 +32,13 @@ def stream_route_json_lines(
     A line of no known collection, or whose body isn't one JSON object, goes to the quarantine.
     """
     warehouse = Warehouse(spark, target)
-    landed = routed_lines(warehouse)
+    landed, seen = routed_lines(warehouse), SeenKeys(warehouse, ROUTED_KEYS)
     readable = known_collection() & F.isnotnull("json")
     route = F.when(readable, F.col("collection")).otherwise(QUARANTINE)
 
     def land(lines: DataFrame, batch: str) -> None:
-        new = with_json(first_sightings(lines, landed, ["ingest_seq"], "scan_date"))
-        landed.add(new.withColumns({"route": route, "batch": F.lit(batch)}))
+        with seen.first_sightings(lines) as new:
+            landed.add(with_json(new).withColumns({"route": route, "batch": F.lit(batch)}))
 
     run_stream(ScanFolder(spark, source).stream_lines(), warehouse, "routed_lines", land)
     lines = landed.read()

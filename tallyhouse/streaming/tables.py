@@ -24,7 +24,7 @@ def stream_table(source: ScanFolder, warehouse: Warehouse, collection: Collectio
 
 
 def stream_mart(source: ScanFolder, warehouse: Warehouse, mart: Mart) -> DataFrame:
-    """Upsert each batch into a mart's source, and recompute the periods of the mart it touched.
+    """Upsert each batch into a mart's source, and recompute the groups of the mart it touched.
 
     A replaced version thereby stops counting, and a group that it leaves empty vanishes. Returns
     the published mart.

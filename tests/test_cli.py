@@ -44,7 +44,9 @@ def test_a_day_at_the_warehouse(tallyhouse, spark, shop, warehouse, tmp_path):
     assert "sound" in tallyhouse("verify", warehouse.path)
     assert "e1" in tallyhouse("sql", warehouse.path, "SELECT event_id FROM dds_event_logs")
     assert "too old" in tallyhouse("sql", warehouse.path, "SELECT * FROM quarantine_event_logs")
-    assert len(tallyhouse("unreferenced", warehouse.path, "--keep", 1).splitlines()) == 1
+    superseded = "unreferenced", warehouse.path, "--keep", 1
+    assert tallyhouse(*superseded) == ""
+    assert len(tallyhouse(*superseded, "--set", "retentionHours=0").splitlines()) == 1
 
     report = str(tmp_path / "report")
     tallyhouse("run", "event_counts_daily", "--source", warehouse.path, "--output", report)
@@ -70,6 +72,14 @@ def test_added_months_reach_the_marts(tallyhouse, shop, warehouse):
     assert "sound" in tallyhouse("verify", warehouse.path)
 
 
+@pytest.mark.parametrize("job", [["daily_run_strict"], ["replicate_events", "--set", "strict=true"]])
+def test_an_abort_fails_the_command_after_all_other_work(tallyhouse, shop, warehouse, job):
+    shop.scan(MARCH, event_logs=[event("e1"), event(None)]).scan(APRIL, event_logs=[event("e2")])
+    with pytest.raises(SystemExit, match="event_logs: 1 violations abort the scan of 2024-03-01"):
+        tallyhouse("run", *job, "--source", shop.path, "--target", warehouse.path)
+    assert rows(warehouse.read(EVENTS.table), "event_id") == [("e2",)]
+
+
 def test_mistakes_are_explained(tallyhouse, tmp_path):
     with pytest.raises(SystemExit, match="there is no warehouse"):
         tallyhouse("status", tmp_path)

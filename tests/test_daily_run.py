@@ -6,13 +6,13 @@ import pytest
 
 from tallyhouse.jobs import JOBS
 from tallyhouse.model import SESSIONS, SUPPORT_EFFICIENCY, Grain
-from tallyhouse.plans.daily import daily_run_end_to_end, run_daily
+from tallyhouse.plans.daily import daily_run_end_to_end, daily_run_strict, run_daily
 from tallyhouse.plans.drills import LoadStopped, overlapping_runs
 from tallyhouse.quality.integrity import table_faults
 from tallyhouse.sources.scans import ScanFolder
 from tallyhouse.storage.warehouse import CORE_TABLES, Warehouse
 from tests.results import assert_as_in_sql, rows, stored_files
-from tests.shop import APRIL, MARCH, session
+from tests.shop import APRIL, MARCH, MAY, session, user
 
 JOB_OF_TABLE = {
     "dds.users": "replicate_users",
@@ -85,3 +85,36 @@ def test_the_overlap_drill_really_makes_a_load_start_over(spark, shop, caplog):
     shop.scan(APRIL, user_sessions=[session("s2", user_id="u2"), session("s3")])
     assert rows(overlapping_runs(spark, shop.path)) == [("2024-01", 3, 0, 3)]
     assert "dds.user_sessions: another writer published first" in caplog.text
+
+
+def test_a_strict_run_builds_the_marts_from_what_was_committed(spark, shop):
+    shop.scan(MARCH, user_sessions=[session("s1")])
+    shop.scan(APRIL, user_sessions=[session("s2"), session(None)], users=[user("u1")])
+    shop.scan(MAY, user_sessions=[session("s1", user_id="u2")])
+    shown = daily_run_strict(spark, shop.path).where("table_name LIKE '%.user%'")
+    assert rows(shown, "table_name", "scan_date", "outcome", "row_count", "records") == [
+        ("dds.user_sessions", MARCH, "committed", 1, 1),
+        ("dds.user_sessions", APRIL, "aborted", 1, 1),
+        ("dds.user_sessions", MAY, "committed", 1, 1),
+        ("dds.users", MARCH, "committed", 0, 0),
+        ("dds.users", APRIL, "committed", 1, 1),
+        ("dds.users", MAY, "committed", 1, 1),
+        ("mart.user_activity_daily", MARCH, "committed", 1, 1),
+        ("mart.user_activity_daily", APRIL, "committed", 1, 1),
+        ("mart.user_activity_daily", MAY, "committed", 2, 2),
+    ]
+
+
+def test_no_later_job_publishes_an_aborted_scan(spark, shop, warehouse, configure):
+    shop.scan(MARCH, user_sessions=[session("s1")])
+    shop.scan(APRIL, user_sessions=[session("s2"), session(None)])
+    JOBS["replication_all_or_nothing"](spark, shop.path, warehouse.path)
+    before = stored_files(f"{warehouse.path}/dds")
+
+    for name in ("marts_run", "user_activity_daily"):
+        JOBS[name](spark, shop.path, warehouse.path)
+    assert rows(JOBS["marts_from_warehouse"](spark, warehouse.path), "records") == [(1,)]
+    assert stored_files(f"{warehouse.path}/dds") == before
+
+    configure({"strict": "false"})
+    assert JOBS["replicate_sessions"](spark, shop.path, warehouse.path).count() == 2

@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.reports import estimates
 from tests.results import ask, rows
-from tests.shop import MARCH, Shop, event, session
+from tests.shop import MARCH, MAY, Shop, event, session
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "crowd", "empty"])
@@ -65,3 +65,13 @@ def test_every_heavy_user_and_no_light_one_is_found(spark, source, configure, mo
     assert found.keys() >= {user for user, events in exact.items() if events >= 0.001 * total}
     for user, estimate in found.items():
         assert exact[user] >= 0.0005 * total >= abs(estimate - exact[user])
+
+
+def test_a_second_sketch_run_keeps_the_days_whose_scan_is_gone(spark, shop, warehouse, tmp_path):
+    shop.scan(MARCH, user_sessions=[session("s1", "2024-01-10")])
+    estimates.approx_active_users(spark, shop.path, warehouse.path)
+    later = Shop(tmp_path / "later").scan(MAY, user_sessions=[session("s2", "2024-04-10")])
+    months = estimates.approx_active_users(spark, later.path, warehouse.path).where("grain = 'month'")
+    assert [(start.month, users) for _, start, users in rows(months)] == [(1, 1), (4, 1)]
+    table = warehouse.table(estimates.USER_SKETCHES.table)
+    assert table.version(2).changed_since(table.version(1)) == ["2024-04-01"]

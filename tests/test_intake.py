@@ -7,10 +7,10 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from tallyhouse.model import COLLECTIONS, SESSIONS, USERS
 from tallyhouse.plans.intake import scan_document_store, seed_collections_if_empty, seed_if_empty
-from tallyhouse.plans.replication import replicate_users
+from tallyhouse.plans.replication import replicate_tickets, replicate_users
 from tallyhouse.sources.scans import ScanFolder
 from tallyhouse.storage.files import Folder
-from tests.results import rows
+from tests.results import assert_as_in_sql, rows
 from tests.shop import APRIL, MARCH, MAY, event, session, user
 
 
@@ -74,10 +74,17 @@ def test_a_store_is_read_in_parts_through_its_connector(spark, tmp_path, configu
     assert rows(replicate_users(spark, str(tmp_path))) == [tuple(user("u1").values())]
 
 
-def test_a_day_is_scanned_once(spark, shop, tmp_path, configure):
-    scans = str(tmp_path / "landed")
-    for day in (MARCH, MARCH, APRIL):
-        configure({"scanDate": day})
+def test_a_day_is_scanned_once_unless_a_rescan_is_asked_for(spark, shop, tmp_path, configure):
+    def scan(day) -> list[tuple]:
         scan_document_store(spark, shop.scan(day, users=[user("u1")]).path, scans)
-    landed = ScanFolder(spark, scans).documents(USERS)
-    assert rows(landed.groupBy("scan_date").count()) == [(MARCH, 1), (APRIL, 3)]
+        return rows(ScanFolder(spark, scans).documents(USERS).groupBy("scan_date").count())
+
+    scans = str(tmp_path / "landed")
+    assert scan(MARCH) == scan(MARCH) == [(MARCH, 1)]
+    configure({"rescan": "true"})
+    assert scan(APRIL) == [(MARCH, 2), (APRIL, 1)]
+
+
+def test_a_scanned_dump_replicates_like_the_dump_itself(spark, odd_scans, tmp_path):
+    scan_document_store(spark, odd_scans, str(tmp_path))
+    assert_as_in_sql(replicate_tickets(spark, str(tmp_path)), replicate_tickets, odd_scans)

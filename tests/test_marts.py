@@ -11,7 +11,7 @@ from tallyhouse.model import SESSIONS, SUPPORT_EFFICIENCY, USER_ACTIVITY
 from tallyhouse.plans import marts
 from tallyhouse.plans.loader import Loader
 from tallyhouse.plans.refresher import Refresher
-from tallyhouse.plans.replication import replicate_sessions, replicate_tickets
+from tallyhouse.plans.replication import replicate_sessions, replicate_tickets, replication_run
 from tallyhouse.quality.integrity import table_faults
 from tallyhouse.quality.marts import stale_support_groups
 from tallyhouse.sources.scans import ScanFolder
@@ -105,3 +105,39 @@ def test_an_incremental_refresh_writes_only_days_that_differ(spark, shop, wareho
     assert mart.version(2).changed_since(mart.version(1)) == ["2024-01-02", "2024-01-03"]
     assert_as_in_sql(mart.read(), marts.user_activity_rebuild, shop.path)
     assert marts.user_activity_incremental(spark, shop.path, warehouse.path).isEmpty()
+
+
+def test_an_incremental_refresh_takes_over_the_upserted_mart(spark, shop, warehouse):
+    first, second = session("s1", "2024-01-01"), session("s2", "2024-01-02")
+    shop.scan(MARCH, user_sessions=[first, second, session("s3", "2024-01-03")])
+    shop.scan(APRIL, user_sessions=[one | {"user_id": "u2"} for one in (first, second)])
+    before = set(marts.user_activity_daily(spark, shop.path, warehouse.path).inputFiles())
+
+    shop.scan(MAY, user_sessions=[first])
+    changes = marts.user_activity_incremental(spark, shop.path, warehouse.path)
+    assert rows(changes, "activity_date", "user_id", "change") == [
+        (date(2024, 1, 1), "u1", "insert"),
+        (date(2024, 1, 1), "u2", "delete"),
+    ]
+    mart = warehouse.table(USER_ACTIVITY.table)
+    after = set(mart.read().inputFiles())
+    written = spark.read.parquet(*(after - before))
+    assert before < after and set(rows(written, "activity_date")) == {(date(2024, 1, 1),)}
+    assert [user for _, user in rows(mart.read(), *mart.spec.key)] == ["u1", "u1", "u2", "u1"]
+    assert table_faults(mart) == [] and Refresher(warehouse, USER_ACTIVITY).upsert().stale == 1
+
+
+@pytest.mark.parametrize("loaded_before", [False, True])
+def test_the_mart_run_reports_every_day(spark, shop, warehouse, loaded_before):
+    shop.scan(MARCH, user_sessions=[session("s1"), session("s2", user_id="u2")])
+    shop.scan(APRIL, user_sessions=[session("s2", user_id="u3")], support_tickets=[ticket("t1")])
+    places = shop.path, warehouse.path
+    if loaded_before:
+        replication_run(spark, *places)
+        places = [warehouse.path]
+    assert rows(marts.marts_run(spark, *places)) == [
+        (MARCH, "support_efficiency_daily", 0, 0, 0, 0, 0),
+        (MARCH, "user_activity_daily", 2, 2, 0, 0, 2),
+        (APRIL, "support_efficiency_daily", 1, 1, 0, 0, 1),
+        (APRIL, "user_activity_daily", 2, 1, 1, 1, 3),
+    ]

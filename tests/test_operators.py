@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.asof import as_of_join
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.dedup import newest_per_key
-from tallyhouse.operators.merge import apply_differences, differences, upsert, upsert_few
+from tallyhouse.operators.merge import differences, upsert, upsert_few
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.skew import Counted, salted_join
 from tests.results import rows
@@ -65,7 +65,8 @@ def test_differences_are_minimal_and_turn_old_into_new(frame, chance):
     old, new = (frame("key int, value int", list(side.items())) for side in (before, after))
     changes = differences(old, new, ["key"])
     assert rows(changes, "key") == sorted({(key,) for key, _ in before.items() ^ after.items()})
-    assert rows(apply_differences(old, changes, ["key"])) == rows(new)
+    written = changes.where("change != 'delete'").select(*new.columns)
+    assert rows(old.join(changes, "key", "anti").union(written)) == rows(new)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -85,8 +86,9 @@ def test_a_salted_join_spreads_a_hot_key_over_the_tasks(frame):
 
 
 @pytest.mark.parametrize("records_cnt", [0, 6, 300])
-def test_as_of_join_against_brute_force(frame, chance, configure, records_cnt):
-    configure({"spark.sql.shuffle.partitions": 24})
+@pytest.mark.parametrize("hot_key_rows", [8, 20_000])
+def test_as_of_join_against_brute_force(frame, chance, configure, records_cnt, hot_key_rows):
+    configure({"spark.sql.shuffle.partitions": 24, "hotKeyRows": hot_key_rows})
 
     def points(count: int) -> list[tuple]:
         keys, times = ["hot"] * 6 + ["a", "b", "", None], [*range(20), *[10] * 20, None]

@@ -11,7 +11,8 @@ from tallyhouse.model import EVENTS
 from tallyhouse.operators.dedup import newest_per_key
 from tallyhouse.operators.merge import upsert
 from tallyhouse.plans.loader import Loader
-from tallyhouse.plans.progress import unloaded
+from tallyhouse.plans.progress import Arrivals
+from tallyhouse.quality.lines import documents_by_schema
 from tallyhouse.sources.published import fit_rows
 from tallyhouse.sources.scans import ScanFolder
 
@@ -64,9 +65,23 @@ def test_each_task_passes_on_only_its_own_top_pages(spark, odd_scans, plan):
 
 
 def test_loaded_scans_are_skipped_by_their_folders(spark, odd_scans, plan, warehouse, tmp_path):
-    landed = ScanFolder(spark, str(tmp_path / "landed"))
+    landed = ScanFolder(spark, str(tmp_path / "landed scans"))
     landed.landing(EVENTS).add(ScanFolder(spark, odd_scans).documents(EVENTS, store_id=True))
     loader = Loader(warehouse, EVENTS)
     loader.load_at_once(landed.documents(EVENTS))
-    steps = plan(unloaded(landed.documents(EVENTS), loader.table.version()))
+    steps = plan(Arrivals(landed.documents(EVENTS), loader.table.version()).candidates)
     assert re.search(r"PartitionFilters: \[NOT scan_date#\d+ IN", steps)
+
+
+def test_no_body_crosses_a_shuffle_in_the_field_profile(spark, odd_scans, plan):
+    steps = plan(documents_by_schema(ScanFolder(spark, odd_scans).lines()))
+    shuffled, _, local = steps.rpartition("Exchange")
+    assert "body" not in shuffled and "body" not in local.splitlines()[1] and "body" in local
+
+
+@pytest.mark.parametrize("hot_key_rows", [20, 20_000])
+def test_events_reach_their_sessions_in_one_shuffle(spark, odd_scans, plan, configure, hot_key_rows):
+    configure({"hotKeyRows": hot_key_rows})
+    steps = plan(JOBS["events_to_sessions"](spark, odd_scans)).partition("FileScan")[0]
+    timeline, deduplication = re.findall(r"Exchange (.*)", steps)
+    assert "user_id" in timeline and "event_id" in deduplication

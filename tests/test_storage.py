@@ -158,3 +158,15 @@ def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="a folder that all executors can reach"):
         Warehouse(spark)
+
+
+def test_nothing_is_published_where_renames_are_not_atomic(warehouse, monkeypatch):
+    monkeypatch.setattr("tallyhouse.storage.files.NO_ATOMIC_RENAME", ["file"])
+    with pytest.raises(OSError, match="renames there aren't atomic"):
+        warehouse.table(VISITS)
+
+
+def test_writing_leaves_the_sessions_settings_alone(spark, visits):
+    before = spark.conf.getAll
+    for_each(spark, lambda _: materialize(visits(JANUARY), "visits"), range(3))
+    assert spark.conf.getAll == before
