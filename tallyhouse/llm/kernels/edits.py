@@ -5,17 +5,35 @@ from __future__ import annotations
 from collections import defaultdict
 from os.path import commonprefix
 
+_ANCHOR = 16
+
 
 def similar(first: str, second: str, min_similarity: float) -> bool:
     """Whether 1 - (Levenshtein distance / length of the longer) reaches ``min_similarity``."""
     allowed = int(round((1 - min_similarity) * max(len(first), len(second)), 6))
+    if abs(len(first) - len(second)) > allowed:
+        return False
+    return _at_most(first, second) <= allowed or _distance(*_trimmed(first, second)) <= allowed
+
+
+def _trimmed(first: str, second: str) -> list[str]:
+    """Both without their common start and end, the shorter first."""
     for _ in ("start", "end"):
         shared = len(commonprefix((first, second)))
         first, second = first[shared:][::-1], second[shared:][::-1]
-    short, long = sorted((first, second), key=len)
-    if len(long) <= allowed:
-        return True
-    return len(long) - len(short) <= allowed and _distance(short, long) <= allowed
+    return sorted((first, second), key=len)
+
+
+def _at_most(first: str, second: str) -> int:
+    """A quick upper bound on the distance, by cutting both where they share a stretch."""
+    short, long = _trimmed(first, second)
+    if len(short) <= 2 * _ANCHOR:
+        return len(long)
+    cut, slack = len(short) // 2, len(long) - len(short)
+    anchor = short[cut : cut + _ANCHOR]
+    found = long.find(anchor, cut - _ANCHOR, cut + slack + 2 * _ANCHOR)
+    other_cut = found if found >= 0 else cut + slack // 2
+    return _at_most(short[:cut], long[:other_cut]) + _at_most(short[cut:], long[other_cut:])
 
 
 def _distance(short: str, long: str) -> int:

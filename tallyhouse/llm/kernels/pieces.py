@@ -26,6 +26,10 @@ UNIGRAM, BPE = 1, 2
 _NEVER = 2**31 - 1
 _MEMO_BITS = 20
 
+# Words over so many bytes rarely have company of their length. They are searched alone, in blocks.
+_LONG_WORD = 128
+_BLOCK = 1 << 14
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -119,7 +123,10 @@ class PieceCodec:
         lengths, firsts = np.unique(np.diff(offsets)[order], return_index=True)
         paths = [pa.array([], pa.list_(pa.int32()))]
         for length, group in zip(lengths, np.split(order, firsts[1:])):
-            paths.append(self._viterbi(data[offsets[group] + np.arange(length)[:, None]]))
+            if length > _LONG_WORD:
+                paths += [self._viterbi_alone(data[at : at + length]) for at in offsets[group]]
+            else:
+                paths.append(self._viterbi(data[offsets[group] + np.arange(length)[:, None]]))
         return pa.concat_arrays(paths).take(np.argsort(order))
 
     def _viterbi(self, words: np.ndarray) -> pa.ListArray:
@@ -149,6 +156,40 @@ class PieceCodec:
             each, ends = each[ends > 0], ends[ends > 0]
         return list_array(backpointers.T[on_path], offsets_of(on_path.sum(axis=1)))
 
+    def _viterbi_alone(self, word: np.ndarray) -> pa.ListArray:
+        """The same search on one word. Its positions are probed together, and then walked."""
+        best = memoryview(np.append(0, np.full(len(word), -np.inf)))
+        backpointers, sizes = map(memoryview, np.zeros((2, len(word) + 1), np.int32))
+        for first in range(0, len(word), _BLOCK):
+            for end, size, piece, score, barred in zip(*self._lattice(word, first)):
+                total = best[end - size] + score
+                if total >= best[end] and not barred[sizes[end - size]]:
+                    best[end], backpointers[end], sizes[end] = total, piece, size
+        path, end = [], len(word)
+        while end:
+            path.append(backpointers[end])
+            end -= sizes[end]
+        return pa.array([path[::-1]], pa.list_(pa.int32()))
+
+    def _lattice(self, word: np.ndarray, first: int) -> list[list]:
+        """The pieces that end in a block: end, size, id, score, and the sizes they can't follow."""
+        reach = len(self._powers)
+        offset = max(0, first - 2 * reach)
+        part = word[offset : first + _BLOCK]
+        found, hashes = np.full((len(part) + 1, reach), -1), np.zeros(len(part) + 1, np.uint64)
+        for size in range(1, min(reach, len(part) + 1)):
+            hashes = (hashes[:-1] + part[size - 1 :] + np.uint64(1)) * GOLDEN
+            found[size:, size] = self._find(hashes)
+        ends, sizes = np.nonzero(found[first - offset + 1 :] >= 0)
+        ends += first - offset + 1
+        pieces, before = found[ends, sizes], found[ends - sizes]
+        barred = np.zeros(before.shape, bool)
+        if self._merges:
+            rows, columns = np.nonzero(before >= 0)
+            barred[rows, columns] = self._would_merge(before[rows, columns], pieces[rows])
+        flags = barred.view(f"V{reach}").ravel()
+        return [one.tolist() for one in (ends + offset, sizes, pieces, self._scores[pieces], flags)]
+
     def _find(self, hashes: np.ndarray) -> np.ndarray:
         return self._pieces.take(self._keys.find(hashes))
 

@@ -22,6 +22,12 @@ def test_similarity_against_the_whole_table_of_edits(first, second, tenths):
     assert similar(first, second, tenths / 10) == holds
 
 
+def test_very_long_lines_with_scattered_edits_are_similar(chance):
+    words = prose(chance, 100_000).split()
+    edited = [word if chance.random() < 0.99 else "other" for word in words]
+    assert similar(" ".join(words), " ".join(edited), 0.8)
+
+
 def test_lines_are_compared_as_their_words():
     lines = pa.array(["  «Élan»,\tVITAL—42!\r", "***", ""])
     assert normalised(lines).cast(pa.string()).to_pylist() == ["élan vital 42", "", ""]
