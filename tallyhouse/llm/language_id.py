@@ -77,20 +77,18 @@ def fit_language_model(
     language or without letters teach nothing. Ids only draw the sample. For dozens of languages,
     raise ``units`` and ``steps``.
     """
-    has_letter = F.col("text").rlike(r"\p{L}")
-    labelled = docs.select(
+    labelled = docs.where(F.isnotnull(lang_col) & text_of(text_col).rlike(r"\p{L}")).select(
         F.col(id_col).alias("id"),
         F.col(lang_col).cast("string").alias("label"),
-        text_of(text_col).alias("text"),
-    ).where("label IS NOT NULL")
+        F.col(text_col).cast("binary").alias("content"),
+    )
     content = F.col("content")
     stride = F.greatest(F.ceil(F.length(content) / windows_per_document), F.lit(WINDOW_BYTES))
     starts = F.sequence(F.lit(1), F.length(content), stride.cast("int"))
     cut = F.transform(starts, lambda start: F.substring(content, start, WINDOW_BYTES))
     sample = (
-        balanced_sample(labelled.where(has_letter), max_documents)
-        .select("label", F.col("text").cast("binary").alias("content"))
-        .select("label", F.explode(cut).alias("window"))
+        balanced_sample(labelled, max_documents, cut.alias("windows"))
+        .select("label", F.explode("windows").alias("window"))
         .toArrow()
         .sort_by([("label", "ascending"), ("window", "ascending")])
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.joins import hinted
@@ -11,15 +11,16 @@ from tallyhouse.operators.skew import Counted
 _DRAWS = 2**52
 
 
-def balanced_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+def balanced_sample(rows: DataFrame, max_rows: int, *payload: Column) -> DataFrame:
     """At most ``max_rows`` rows, with an equal allowance for each ``label``.
 
-    Rows are drawn by a hash of their ``id``, so the sample doesn't depend on partitioning. The
-    added ``weight`` is the number of rows that a drawn one stands for.
+    Rows are drawn by a hash of their ``id``, so the sample doesn't depend on partitioning. Gives
+    their id, label, ``payload`` and ``weight``, the number of rows that a drawn one stands for.
     """
     sizes = Counted.of(rows.groupBy("label").agg(F.count("*").alias("size")), "labels")
     allowance = max_rows / max(sizes.count, 1)
     weight = F.greatest(F.col("size") / allowance, F.lit(1.0))
     draw = F.pmod(F.xxhash64("id"), F.lit(_DRAWS)) / _DRAWS * F.col("weight")
-    weighted = rows.join(hinted(sizes), "label").withColumn("weight", weight).drop("size")
-    return weighted.where(draw < 1).orderBy(draw, *rows.columns).limit(max_rows)
+    drawn = rows.join(hinted(sizes), "label").withColumn("weight", weight).where(draw < 1)
+    drawn = drawn.select("id", "label", "weight", *payload)
+    return drawn.orderBy(draw, *drawn.columns).limit(max_rows)
