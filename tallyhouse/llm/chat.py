@@ -1,8 +1,8 @@
 """Formatting conversations as prefix trees, so that shared opening turns are trained on once.
 
 Sorted by the hashes of their turns, conversations come in the depth-first order of their trees, and
-a task packs them in one pass with a stack. Partitioning by range spreads the conversations of a very
-common opening over many tasks and still keeps the most alike together.
+a task packs them in one pass with a stack. Partitioning by range spreads the conversations of a
+very common opening over many tasks and still keeps the most alike together.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from tallyhouse.llm.kernels.text import chunks
 from tallyhouse.operators.skew import Counted
 
 _CHUNK_BYTES = 1 << 21
+_BYTES_PER_TOKEN = 4
 
 Record = dict[str, Any]
 
@@ -69,8 +70,9 @@ def format_chats(
         text_of(text_col).alias("text"),
     )
     paths = Counted.of(_paths(rows, max_turns), "conversations")
-    common = paths.rows.groupBy("opening").agg(F.sum("bytes").alias("load"), F.count("*").alias("n"))
-    common = common.where((F.col("load") > 4 * max_tokens) & (F.col("n") > 1))
+    sizes = F.sum("bytes").alias("load"), F.count("*").alias("paths")
+    overflows = (F.col("load") > _BYTES_PER_TOKEN * max_tokens) & (F.col("paths") > 1)
+    common = paths.rows.groupBy("opening").agg(*sizes).where(overflows)
     # Equal sort keys stay in one partition, so only the trees of common openings can be parted.
     within = F.when(F.isnotnull("load"), F.struct("path", "key"))
     ordered = (

@@ -16,7 +16,7 @@ _DIRECTIONS = (slice(None), slice(None, None, -1))
 
 @dataclass(frozen=True)
 class ByteTagger:
-    """The weights. The gates are update, reset and candidate, and their biases are in ``inputs``."""
+    """The weights. The gates are update, reset and candidate; their biases are in ``inputs``."""
 
     inputs: np.ndarray  # direction, gate, symbol, unit
     recurrent: np.ndarray  # direction, gate, unit, unit

@@ -43,14 +43,14 @@ def cross_entropy_difference(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """For each id ``n_tokens``, ``target_loss``, ``background_loss`` and their difference ``score``.
+    """For each id ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
-    Losses are bits per token, and the lower the score, the more a document is like those for which
-    ``is_target`` holds; to aim at outside texts, add them to ``docs``. Tokens are lower-cased words
-    and runs of punctuation. The vocabulary is the tokens that the target has twice or more and with
-    at least ``min_word_share``, so there are at most 1 / min_word_share of them; all others count
-    as one unknown token. At most ``broadcast_bigrams`` bigrams are broadcast, which changes the
-    cost but not the result.
+    Losses are bits per token, and the score is their difference. The lower it is, the more a
+    document is like those for which ``is_target`` holds; to aim at outside texts, add them to
+    ``docs``. Tokens are lower-cased words and runs of punctuation. The vocabulary is the tokens
+    that the target has twice or more and with at least ``min_word_share``, so there are at most
+    1 / min_word_share of them; all others count as one unknown token. At most ``broadcast_bigrams``
+    bigrams are broadcast, which changes the cost but not the result.
 
     Texts of any length are scored whole; a null, empty or blank one has no tokens and null losses.
     A null ``is_target`` is false, and with an empty target every score is zero. Rows that share an
@@ -175,7 +175,8 @@ def _savings(counts: DataFrame, models: _Models) -> DataFrame:
         for batch in batches:
             yield pa.record_batch([batch["bigram"], *models.savings(batch)], ["bigram", *_SAVINGS])
 
-    return counts.mapInArrow(convert, "bigram long, outside double, inside double, background double")
+    returns = "bigram long, outside double, inside double, background double"
+    return counts.mapInArrow(convert, returns)
 
 
 def _first_losses(corpus: DataFrame, models: _Models, frequent: pa.Table) -> DataFrame:

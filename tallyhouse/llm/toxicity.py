@@ -5,7 +5,7 @@ names groups of people, so a plain classifier learns to flag the names. Here ide
 labelled sentences are swapped, and any change in the logit is penalised (Garg et al.,
 "Counterfactual Fairness in Text Classification through Robustness", 2019).
 
-Spark draws the sample, screens the features and builds the sparse examples. Scoring needs no shuffle.
+Spark draws the sample, screens the features and builds the examples. Scoring needs no shuffle.
 """
 
 from __future__ import annotations
@@ -152,7 +152,10 @@ def _densities(texts: pa.Array, features: pa.Array) -> SparseRows:
     return _sparse_rows(pc.index_in(forms, features), which, offsets, len(features))
 
 
-def _sparse_rows(places: pa.Array, which: np.ndarray, offsets: np.ndarray, width: int) -> SparseRows:
+def _sparse_rows(
+    places: pa.Array, which: np.ndarray, offsets: np.ndarray, width: int
+) -> SparseRows:
+    """Each text's densities, given the column of each feature of ``_word_features`` or null."""
     columns = places.fill_null(-1).to_numpy().reshape(1 + len(STEM_BYTES), -1)[:, which]
     owners = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     rows = np.broadcast_to(owners, columns.shape)[columns >= 0]
@@ -172,12 +175,13 @@ def _telling_features(sample: DataFrame, toxic: int, clean: int) -> pa.Array:
                 coded = forms.dictionary_encode()
                 found = _sparse_rows(coded.indices, which, offsets, len(coded.dictionary))
                 labels = batch["label"][run].to_numpy()[found.rows]
-                counts = [np.bincount(found.columns[labels == n], None, found.shape[1]) for n in (1, 0)]
+                classes = found.columns[labels == 1], found.columns[labels == 0]
+                counts = [np.bincount(columns, minlength=found.shape[1]) for columns in classes]
                 yield pa.record_batch([coded.dictionary, *counts], ["feature", "toxic", "clean"])
 
     def log_likelihood(hits: Column, misses: Column) -> Column:
-        shares = (F.when(n > 0, n * F.log(n / (hits + misses))).otherwise(0) for n in (hits, misses))
-        return sum(shares)
+        total = hits + misses
+        return sum(F.when(n > 0, n * F.log(n / total)).otherwise(0) for n in (hits, misses))
 
     in_toxic, in_clean = F.col("toxic"), F.col("clean")
     apart = log_likelihood(in_toxic, toxic - in_toxic) + log_likelihood(in_clean, clean - in_clean)

@@ -23,7 +23,8 @@ def codec():
 @pytest.fixture
 def as_if_large(configure):
     """Makes small data take the paths of large: no broadcast of counted tables, and salted keys."""
-    configure({"llm.broadcastRows": 0, "hotKeyRows": 20, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"llm.broadcastRows": 0, "hotKeyRows": 20})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
 
 

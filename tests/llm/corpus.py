@@ -16,8 +16,8 @@ SYLLABLES = {
 
 
 def prose(chance: random.Random, words: int, language: str = "aa") -> str:
-    syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    spelled = (chance.choices(SYLLABLES[language], k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def smallest_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
@@ -34,5 +34,6 @@ def edit_distance(first: str, second: str) -> int:
     for place, character in enumerate(first, start=1):
         above, row = row, [place]
         for column, other in enumerate(second):
-            row.append(min(row[-1] + 1, above[column + 1] + 1, above[column] + (character != other)))
+            replaced = above[column] + (character != other)
+            row.append(min(row[-1] + 1, above[column + 1] + 1, replaced))
     return row[-1]

@@ -91,7 +91,7 @@ def test_odd_rows(frame, codec, chance):
     records = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "assistant", "▁ </turn>\\")]
     records += [(1, 5, "user", "b"), (1, -1, None, None), (2, 0, "assistant", long)]
     turns = frame(f"{TURNS}, section int, count int", [(*record, 0, 0) for record in records])
-    ordered = [("", ""), ("assistant", "▁ </turn>\\"), ("user", "b"), ("user", "b"), ("user", "last")]
+    ordered = [("", ""), ("assistant", "▁ </turn>\\"), *[("user", "b")] * 2, ("user", "last")]
     expected = [digests(1, ordered), digests(2, [("assistant", long)])]
     assert rows(audit_chats(format_chats(turns, codec), codec)) == expected
 

@@ -60,10 +60,12 @@ def test_the_audit_widens_a_beam_that_is_too_narrow(table):
     vectors = np.tile(rng.normal(size=(1_500, 64)), (2, 1)) + 0.1 * rng.normal(size=(3_000, 64))
     pairs = table(vectors, np.zeros(3_000, int))
 
-    def recall(**audit) -> float:
-        return np.mean(rows(embedding_groups(pairs, beam=1, shard_rows=1_500, **audit), "n_links"))
+    def missed(min_recall: float) -> int:
+        found = embedding_groups(pairs, beam=1, min_recall=min_recall, shard_rows=1_500)
+        assert min(rows(found, "audited_recall")) >= (min_recall,)
+        return found.where("n_links = 0").count()
 
-    assert recall(min_recall=0) < 0.9 and recall() >= 0.98
+    assert missed(min_recall=0) > 50 and missed(min_recall=1) <= 6
 
 
 def test_odd_rows(frame):

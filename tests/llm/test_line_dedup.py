@@ -51,7 +51,8 @@ def test_against_brute_force(frame, chance, request, layout):
         return line
 
     common = [prose(chance, 50, language) for language in ("aa", "bb", "cc")]
-    lines = [with_typos(chance.choice(common)) for _ in range(60)] + ["Read more!", "READ  MORE"] * 30
+    lines = [with_typos(chance.choice(common)) for _ in range(60)]
+    lines += ["Read more!", "READ  MORE"] * 30
     lines += [prose(chance, 10) for _ in range(40)] + ["", "---"] * 5
     # The same halves in another order have nearly the same grams, but are many edits apart.
     halves = [(prose(chance, 150), prose(chance, 150, "bb")) for _ in range(5)]

@@ -78,7 +78,8 @@ def test_odd_rows(frame):
     docs = frame(f"{SOURCES}, row string, Slot string", [(*record, "old") for record in records])
     mixed = mix_sources(docs, {"a": 1, None: 1, "off": 0, "absent": 9}, block_size=1)
     assert "Slot" not in mixed.columns and rows(mixed, *docs.columns[:3]) == rows(docs.drop("Slot"))
-    places = [(source == "a", *place) for *place, source in rows(mixed, "slot", "selected", "source")]
+    found = rows(mixed, "slot", "selected", "source")
+    places = [(source == "a", *place) for *place, source in found]
     assert places == [(False, None, False)] + [(n % 2 == 0, n, True) for n in range(4)]
 
 

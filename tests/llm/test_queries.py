@@ -46,7 +46,8 @@ def test_exact_duplicates_are_those_of_the_sql(spark, folder):
 
 def test_fingerprints_are_shown_in_hex(with_truth):
     docs = with_truth(queries.near_duplicate_documents).nsmallest(200, "n_chars")
-    assert list(docs.fingerprint) == [f"{plain_fingerprint(text) % 2**64:016x}" for text in docs.text]
+    expected = [f"{plain_fingerprint(text) % 2**64:016x}" for text in docs.text]
+    assert list(docs.fingerprint) == expected
 
 
 def test_held_out_languages_are_recognised(with_truth):
