@@ -24,7 +24,7 @@ _EXACT = "decimal(12,8)"
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Gives a text the likeliest label of those that share a telling word with it, or ``commonest``.
+    """Gives a text the likeliest label that shares a telling word with it, else ``commonest``.
 
     Under add-one smoothing a label's log-likelihood is its ``prior``, less its ``cost`` for each
     telling word of the text, plus the ``evidence`` of the words that it has been seen with.
@@ -75,7 +75,8 @@ class TextClassifier:
         )
         telling_words = F.sum("words").over(Window.partitionBy("row"))
         score = F.col("prior") - F.col("cost") * telling_words + F.col("evidence")
-        best = first_per_key(candidates.withColumn("score", score), ["row"], F.desc("score"), "label")
+        scored = candidates.withColumn("score", score)
+        best = first_per_key(scored, ["row"], F.desc("score"), "label")
         return best.select("row.*", F.coalesce("label", F.lit(self.commonest)).alias(name))
 
 

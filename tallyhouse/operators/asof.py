@@ -38,7 +38,8 @@ def as_of_join(
         profile = keyed.select(key, at).union(marks.select(key, at))
     cuts = _Cuts(profile.toDF(key, at), key, at)
     if cuts.hot_keys.count:
-        keyed, marks, parts = cuts.place_rows(keyed), cuts.place_marks(marks, name), ["_span", "_salt"]
+        keyed, marks = cuts.place_rows(keyed), cuts.place_marks(marks, name)
+        parts = ["_span", "_salt"]
 
     # Ordering by the key's hash first makes most comparisons one of two numbers.
     so_far = (
@@ -84,7 +85,7 @@ class _Cuts:
         return self._with_salts(self._in_spans(rows)).select(*rows.columns, "_span", salt)
 
     def place_marks(self, marks: DataFrame, name: str) -> DataFrame:
-        """Put each record into all parts of its span, and a span's last also into the next spans."""
+        """Put each record into all parts of its span, and a span's last into the next spans too."""
         spanned, where = self._in_spans(marks), ["_hash", self.key, "_spans", "_span"]
         ordinary = spanned.where(F.isnull("_spans")).select(*where, self.at, name)
         # Of a hot key's records at one instant only the greatest counts, and only that is repeated.

@@ -130,8 +130,9 @@ def _compared(table: Table, before: Version, after: Version) -> DataFrame:
     pairs = pair_by_key(digests(before), digests(after), spec.sort_key)
     untouched = table.read(after, after.partitions.keys() - written)
     counts = counted(pairs, F.isnotnull("new"), ~F.col("old").eqNullSafe(F.col("new")))
+    counts = counts.union(counted(untouched, F.lit(True), F.lit(False)))
     lines: dict[str, Counter] = defaultdict(Counter)
-    for name, rows, changed in counts.union(counted(untouched, F.lit(True), F.lit(False))).collect():
+    for name, rows, changed in counts.collect():
         lines[name].update(row_count=rows, changed_rows=changed)
     for column, version in (("files_before", before), ("files_after", after)):
         for partition in version.partitions:

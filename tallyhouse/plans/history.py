@@ -76,7 +76,8 @@ def ticket_status_history(spark: SparkSession, source: str, target: str | None =
     tickets = fit_rows(spark, source, TICKETS)
     due = _due_scans(table, tickets, _periods_before)
     touched = F.collect_set(table.partition_column(table.version()).cast("string"))
-    for scan, partitions in sorted(of_scans(tickets, due).groupBy("scan_date").agg(touched).collect()):
+    by_scan = of_scans(tickets, due).groupBy("scan_date").agg(touched)
+    for scan, partitions in sorted(by_scan.collect()):
         table.update(partial(_merge_scan, table, tickets, scan, due[scan], partitions))
     return table.read()
 
@@ -88,7 +89,7 @@ def product_change_feed(spark: SparkSession, source: str, target: str | None = N
     """
     table = Warehouse(spark, target).table(PRODUCT_CHANGES)
     products = fit_rows(spark, source, PRODUCTS)
-    due = _due_scans(table, products, lambda changes, scan: changes.where(F.col("scan_date") < scan))
+    due = _due_scans(table, products, _changes_before)
     return table.read(table.update(partial(_add_changes, table, products, due)))
 
 
@@ -102,7 +103,7 @@ def _due_scans(
         return due
     undone = {scan for scan in loaded_scans(start) if scan >= since}
     if gone := undone.difference(scan_dates(of_scans(rows, undone))):
-        raise ValueError(f"the scan of {since} has changed, but the later one of {min(gone)} is gone")
+        raise ValueError(f"the scan of {since} changed, but the later one of {min(gone)} is gone")
 
     def take_back(base: Version) -> Version:
         earlier = as_before(table.read(base, bookkeeping=True), since)
@@ -116,6 +117,10 @@ def _periods_before(periods: DataFrame, scan: date) -> DataFrame:
     return periods.where(F.col("valid_from") < scan).withColumn("valid_to", ended)
 
 
+def _changes_before(changes: DataFrame, scan: date) -> DataFrame:
+    return changes.where(F.col("scan_date") < scan)
+
+
 def _merge_scan(
     table: Table,
     tickets: DataFrame,

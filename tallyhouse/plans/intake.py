@@ -80,10 +80,10 @@ def scan_document_store(spark: SparkSession, source: str, target: str | None = N
     """Read the five collections side by side from a document store and land them as a scan.
 
     The store is named by the ``store.*`` settings; without them, ``source`` is read as its dump,
-    whose scans keep their dates and order. The day is otherwise the setting ``scanDate``, by default
-    today, and is scanned once unless ``rescan`` is set. A live store changes while it is read, so
-    replication works on the landed copy, which every retried task finds the same. Returns per
-    collection the documents landed and those among them that a load will reject.
+    whose scans keep their dates and order. The day is otherwise the setting ``scanDate``, by
+    default today, and is scanned once unless ``rescan`` is set. A live store changes while it is
+    read, so replication works on the landed copy, which every retried task finds the same. Returns
+    per collection the documents landed and those among them that a load will reject.
     """
     store, scans = DocumentStore.from_settings(spark, source), _target_folder(spark, target)
     settings = Settings(spark)

@@ -40,7 +40,7 @@ log = logging.getLogger(__name__)
 # or arrive out of order, and the table ends the same.
 _NOT_OUTDATED = "new.scan_date >= old.scan_date"
 
-# A part of a scan may lack a key's first copy, so its copy also yields to one that was read earlier.
+# A part of a scan may lack a key's first copy, so its copy also yields to one read earlier.
 _NOT_OUTDATED_OR_LATER_COPY = (
     "new.scan_date > old.scan_date"
     " OR (new.scan_date = old.scan_date AND new.ingest_seq <= old.ingest_seq)"
@@ -253,14 +253,15 @@ class Loader:
         partition = F.when(F.col("fit"), self.table.partition_column(self.table.version()))
         day = self.table.spec.day() if self.table.spec.time_column else F.col("scan_date")
         day, digest = F.when(F.col("fit"), day), rows_digest(rows) if signed else F.lit(0)
-        counts = rows.groupBy("scan_date", partition).agg(F.count("*"), F.min(day), F.max(day), digest)
+        measures = F.count("*"), F.min(day), F.max(day), digest
+        counts = rows.groupBy("scan_date", partition).agg(*measures)
         cells = [Cell(scan, name and str(name), *rest) for scan, name, *rest in counts.collect()]
         return Batch(rows.where("fit").drop("fit"), cells)
 
     def _checked(self, batch: Batch, documents: DataFrame) -> Batch:
         if not self.strict:
             return self._with_quarantine(batch, documents)
-        # Telling first copies from later ones takes a shuffle, which a scan without flaws is spared.
+        # Telling first copies from later ones takes a shuffle, which a flawless scan is spared.
         found = self.constraints.strict_violations(of_scans(documents, batch.flawed_scans))
         return replace(batch, violations=dict(found.where("violations > 0").collect()))
 
@@ -280,14 +281,16 @@ class Loader:
     def _draft(self, base: Version, batch: Batch, part: str = _ALL) -> tuple[Version, Counter]:
         """Write a batch, and return the version that would publish it with the upsert's counts."""
         (draft, counts), quarantine = together(
-            self.spark, lambda: self._upsert(base, batch), lambda: self._quarantine(base, batch, part)
+            self.spark,
+            lambda: self._upsert(base, batch),
+            lambda: self._quarantine(base, batch, part),
         )
         return noting_last_scan(replace(draft, quarantine=quarantine), batch.scans[-1]), counts
 
     def _quarantine(self, base: Version, batch: Batch, part: str) -> dict[str, str]:
-        """The quarantine after a batch. A whole scan's rejects replace those of its earlier loads."""
+        """The quarantine after a batch. A whole scan's rejects replace those of earlier loads."""
         whole = tuple(f"{scan}/" for scan in batch.signatures)
-        folders = {load: path for load, path in base.quarantine.items() if not load.startswith(whole)}
+        folders = {key: path for key, path in base.quarantine.items() if not key.startswith(whole)}
         for scan, folder in batch.quarantine_folders().items():
             folders[f"{scan}/{part}"] = folder
             parts = [load for load in folders if load.startswith(f"{scan}/")]

@@ -128,8 +128,8 @@ def noting_last_scan(draft: Version, scan: date | None) -> Version:
 
 def _file_digests(documents: DataFrame) -> dict[date, int]:
     """A digest of each scan's files, if the source is partitioned by scan. No file is opened."""
-    folders = {found[1] for file in documents.inputFiles() if (found := re.match(_SCAN_FOLDER, file))}
-    if not folders:
+    matches = (re.match(_SCAN_FOLDER, file) for file in documents.inputFiles())
+    if not (folders := {match[1] for match in matches if match}):
         return {}
     reader = documents.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load([unquote(folder) for folder in folders])

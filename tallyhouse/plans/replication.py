@@ -100,7 +100,8 @@ def quarantine_unclaimed_lines(source: ScanFolder, warehouse: Warehouse) -> Data
     lines = source.lines().where(~known_collection())
     due = Arrivals(lines, table.version()).find_due()
     days, reason = [scan.isoformat() for scan in due], F.lit(UNKNOWN_COLLECTION).alias("reason")
-    counted = of_scans(lines, due).groupBy(*lines.columns).agg(reason, F.count("*").alias("deliveries"))
+    copies = of_scans(lines, due).groupBy(*lines.columns)
+    counted = copies.agg(reason, F.count("*").alias("deliveries"))
 
     def change(base: Version) -> Version:
         written, counts = table.write(base, counted, rows=F.count("*"))
@@ -259,8 +260,9 @@ def _repaired(loader: Loader, scan: date, earlier: ScanLoad, before: Version) ->
     table, key = loader.table, loader.table.spec.sort_key
     after = table.version()
     written, of_scan = after.changed_since(before), F.col("scan_date") == scan
-    rejected = loader.quarantined(before).where(of_scan)
-    rejected = Counted.of(rejected.select(*map(loader.collection.warehouse_column, key)).distinct(), "keys")
+    documents = loader.quarantined(before).where(of_scan)
+    keys = documents.select(*map(loader.collection.warehouse_column, key))
+    rejected = Counted.of(keys.distinct(), "rejected-keys")
 
     def taken(version: Version, when: Column) -> DataFrame:
         few = rejected.rows if rejected.count <= FEW_ROWS else None

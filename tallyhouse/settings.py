@@ -56,7 +56,7 @@ class Settings:
     @property
     def reload(self) -> list[date]:
         """The scans, separated by commas, that are loaded again even if they haven't changed."""
-        return [date.fromisoformat(day.strip()) for day in self._get("reload", "").split(",") if day]
+        return list(map(date.fromisoformat, self._get("reload", "").replace(",", " ").split()))
 
     @property
     def strict(self) -> bool | None:

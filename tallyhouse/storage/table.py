@@ -149,8 +149,9 @@ class Table:
         manifest = json.loads(self.folder.read_text(f"{_version_folder(number)}/{MANIFEST}"))
         del manifest["writer"]
         manifest.update(grain=Grain(manifest["grain"]), months=MonthRange.parse(manifest["months"]))
-        deltas = manifest.pop("deltas", {}).items()
-        return Version(**manifest, deltas={name: [Delta(*one) for one in own] for name, own in deltas})
+        for deltas in manifest.get("deltas", {}).values():
+            deltas[:] = map(Delta._make, deltas)
+        return Version(**manifest)
 
     def read(
         self,

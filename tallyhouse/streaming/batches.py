@@ -64,7 +64,7 @@ class SeenKeys:
         seen = table.read_folders(folder for day in sizes for folder in version.folders(day))
         if sum(sizes.values()) <= FEW_ROWS:
             seen, _ = split_by_keys(seen, rows, key)
-        new = materialize(first_per_key(rows, key, "ingest_seq").join(seen, key, "anti"), "new-keys")
+        new = materialize(first_per_key(rows, key, "ingest_seq").join(seen, key, "anti"), "new")
         yield new
 
         def add_keys(base: Version) -> Version:

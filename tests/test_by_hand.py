@@ -94,7 +94,8 @@ def test_purchases_are_valued_at_the_latest_price(shop, run):
     shop.scan(MARCH, products=[product("p1", price=99.0)])
     shop.scan(APRIL, products=[product("p1", price=1.005)])
     bought = [purchase("e1", "u1", "p1"), purchase("e2", "u1", "p1"), purchase("e3", None, "p1")]
-    shop.scan(MARCH, event_logs=[*bought, purchase("e4", "u2", "p9"), purchase("e5", "u3", "p1", "view")])
+    others = [purchase("e4", "u2", "p9"), purchase("e5", "u3", "p1", "view")]
+    shop.scan(MARCH, event_logs=bought + others)
     assert run("category_purchases_daily") == [
         (date(2024, 1, 10), "home", 3, 1, Decimal("3.03")),
         (date(2024, 1, 10), "unknown", 1, 1, 0),
@@ -121,7 +122,8 @@ def test_accounts_are_linked_through_addresses_that_they_once_had(shop, run):
 def test_every_exported_line_is_accounted_for(spark, shop, warehouse):
     # The broken and the misnamed lines are made up.
     twice = [line("users", user("u1"), ingest_seq=0)] * 2
-    shop.scan(MARCH, export_lines=[*twice, line("users", "{"), line("Users", "{}"), line(None, None)])
+    faulty = [line("users", "{"), line("Users", "{}"), line(None, None)]
+    shop.scan(MARCH, export_lines=twice + faulty)
     shop.scan(MAY, export_lines=[line("users", user("u1")), line("users", user("u2"))])
     assert rows(JOBS["replication_run_from_json"](spark, shop.path, warehouse.path)) == [
         ("unknown_collection", MARCH, 2, 2, 0, 0, 0, 0),
@@ -129,12 +131,13 @@ def test_every_exported_line_is_accounted_for(spark, shop, warehouse):
         ("users", MAY, 2, 0, 0, 1, 1, 2),
     ]
     assert JOBS["replication_run_from_json"](spark, shop.path, warehouse.path).isEmpty()
-    assert rows(warehouse.read(UNCLAIMED_LINES), "collection", "body") == [(None, None), ("Users", "{}")]
+    unclaimed = warehouse.read(UNCLAIMED_LINES)
+    assert rows(unclaimed, "collection", "body") == [(None, None), ("Users", "{}")]
 
 
 def test_exported_times_may_have_any_iso_form_with_a_zone(shop, run):
-    forms = ["2024-01-10T13:00:00+03:00", "2024-01-10T10:00Z", "20240110T100000Z", "20240110T1100+01"]
-    forms += ["2024-01-10T10:00:00,0Z", "2024-01-10T10:00:00"]
+    forms = ["2024-01-10T13:00:00+03:00", "2024-01-10T10:00Z", "20240110T100000Z"]
+    forms += ["20240110T1100+01", "2024-01-10T10:00:00,0Z", "2024-01-10T10:00:00"]
     users = [line("users", user(f"u{n}", created_at=form)) for n, form in enumerate(forms)]
     shop.scan(MARCH, export_lines=users)
     loaded = run("replicate_users_from_json", "user_id", "created_at")

@@ -72,11 +72,11 @@ def test_added_months_reach_the_marts(tallyhouse, shop, warehouse):
     assert "sound" in tallyhouse("verify", warehouse.path)
 
 
-@pytest.mark.parametrize("job", [["daily_run_strict"], ["replicate_events", "--set", "strict=true"]])
+@pytest.mark.parametrize("job", ["daily_run_strict", "replicate_events --set strict=true"])
 def test_an_abort_fails_the_command_after_all_other_work(tallyhouse, shop, warehouse, job):
     shop.scan(MARCH, event_logs=[event("e1"), event(None)]).scan(APRIL, event_logs=[event("e2")])
     with pytest.raises(SystemExit, match="event_logs: 1 violations abort the scan of 2024-03-01"):
-        tallyhouse("run", *job, "--source", shop.path, "--target", warehouse.path)
+        tallyhouse("run", *job.split(), "--source", shop.path, "--target", warehouse.path)
     assert rows(warehouse.read(EVENTS.table), "event_id") == [("e2",)]
 
 

@@ -71,7 +71,8 @@ def test_a_second_sketch_run_keeps_the_days_whose_scan_is_gone(spark, shop, ware
     shop.scan(MARCH, user_sessions=[session("s1", "2024-01-10")])
     estimates.approx_active_users(spark, shop.path, warehouse.path)
     later = Shop(tmp_path / "later").scan(MAY, user_sessions=[session("s2", "2024-04-10")])
-    months = estimates.approx_active_users(spark, later.path, warehouse.path).where("grain = 'month'")
+    periods = estimates.approx_active_users(spark, later.path, warehouse.path)
+    months = periods.where("grain = 'month'")
     assert [(start.month, users) for _, start, users in rows(months)] == [(1, 1), (4, 1)]
     table = warehouse.table(estimates.USER_SKETCHES.table)
     assert table.version(2).changed_since(table.version(1)) == ["2024-04-01"]

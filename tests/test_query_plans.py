@@ -80,7 +80,7 @@ def test_no_body_crosses_a_shuffle_in_the_field_profile(spark, odd_scans, plan):
 
 
 @pytest.mark.parametrize("hot_key_rows", [20, 20_000])
-def test_events_reach_their_sessions_in_one_shuffle(spark, odd_scans, plan, configure, hot_key_rows):
+def test_events_reach_sessions_in_one_shuffle(spark, odd_scans, plan, configure, hot_key_rows):
     configure({"hotKeyRows": hot_key_rows})
     steps = plan(JOBS["events_to_sessions"](spark, odd_scans)).partition("FileScan")[0]
     timeline, deduplication = re.findall(r"Exchange (.*)", steps)

@@ -33,7 +33,7 @@ def filled(spark, shop, warehouse):
 
 
 @pytest.mark.parametrize("few_rows", [0, 100], ids=["shuffled", "broadcast"])
-def test_a_one_row_batch_writes_one_session_and_two_groups(spark, shop, filled, monkeypatch, few_rows):
+def test_one_row_writes_one_session_and_two_groups(spark, shop, filled, monkeypatch, few_rows):
     monkeypatch.setattr("tallyhouse.plans.loader.FEW_ROWS", few_rows)
     before = stored_files(filled.path)
     shop.scan(MAY, user_sessions=[numbered(100, user_id="other")])
