@@ -34,8 +34,8 @@ STEM_BYTES = (4, 5, 6, 7)
 # Densities are per hundred words, in a text lengthened by so many so that short ones stay in range.
 _PADDING_WORDS = 100
 
-# The value of the G-test that chance exceeds for one feature in a hundred.
-_MIN_EVIDENCE = 6.63
+# The value of the G-test that chance exceeds for one feature in twenty.
+_MIN_EVIDENCE = 3.84
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def fit_toxicity_model(
     max_documents: int = 12_000,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 5.0,
-    sparsity: float = 0.3,
+    sparsity: float = 0.1,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
