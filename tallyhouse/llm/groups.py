@@ -38,14 +38,14 @@ def with_components(members: Counted, node: str, links: DataFrame) -> DataFrame:
 
 
 def keep_one_per_group(
-    docs: DataFrame, judge: Callable[[DataFrame], DataFrame], id_col: str, text_col: str
+    docs: DataFrame, decide: Callable[[DataFrame], DataFrame], id_col: str, text_col: str
 ) -> DataFrame:
-    """The rows of ``docs`` that ``judge`` marks as ``kept``, and of repeated ones only one.
+    """The rows of ``docs`` that ``decide`` marks as ``kept``, and of repeated ones only one.
 
-    ``judge`` gets the columns doc_id and text, and returns a verdict for each doc_id.
+    ``decide`` gets the columns doc_id and text, and returns a verdict for each doc_id.
     """
     own = identity(id_col, text_col)
-    verdicts = judge(docs.select(own.alias("doc_id"), F.col(text_col).alias("text")))
+    verdicts = decide(docs.select(own.alias("doc_id"), F.col(text_col).alias("text")))
     marked, counts = materialize_measured(
         verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"),
         "verdicts",

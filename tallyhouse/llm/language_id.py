@@ -77,7 +77,7 @@ def fit_language_model(
     language or without letters teach nothing. Ids only draw the sample. For dozens of languages,
     raise ``units`` and ``steps``.
     """
-    labelled = docs.where(F.isnotnull(lang_col) & text_of(text_col).rlike(r"\p{L}")).select(
+    labelled = docs.where(F.isnotnull(lang_col) & has_letter(text_col)).select(
         F.col(id_col).alias("id"),
         F.col(lang_col).cast("string").alias("label"),
         F.col(text_col).cast("binary").alias("content"),
@@ -114,6 +114,10 @@ def identify_languages(
     return with_fields(docs, model.predict(text_col))
 
 
+def has_letter(text_col: str) -> Column:
+    return text_of(text_col).rlike(r"\p{L}")
+
+
 def _windows(values: np.ndarray, starts: np.ndarray, padding: int) -> np.ndarray:
     """The values from each start to the next as an array (position, window)."""
     lengths = np.diff(starts, append=len(values))
