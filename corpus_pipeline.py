@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.exact_dedup import drop_exact_duplicates
-from tallyhouse.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
+from tallyhouse.llm.language_id import fit_language_model, has_letter, identify_languages
 from tallyhouse.llm.mixing import mix_sources, tempered_weights
 from tallyhouse.llm.queries import read_table
 from tallyhouse.llm.simhash_dedup import drop_near_duplicates
@@ -23,12 +23,13 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and those in which no learned language has half the probability.
 
-    The model learns from the documents' own ``lang``. If none has one, it rejects them all.
+    The model learns from the documents' own ``lang``. If none has one, all texts with letters stay.
     """
     model = fit_language_model(docs)
-    judged = identify_languages(_packed(docs, "text"), model)
-    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return judged.where(accepted).select("document.*")
+    if not model.languages:
+        return docs.where(has_letter("text"))
+    scored = identify_languages(_packed(docs, "text"), model)
+    return scored.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
