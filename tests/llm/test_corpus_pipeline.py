@@ -45,6 +45,11 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, documents, chan
     assert rows(decoded, *docs.columns) == rows(docs)
 
 
+def test_a_corpus_without_languages_keeps_its_texts(spark, documents):
+    docs = documents([(1, "ka lo", None, "web"), (2, "1 2", None, "web"), (3, None, None, "web")])
+    assert rows(corpus_pipeline.keep_known_languages(spark, docs, "unused"), "doc_id") == [(1,)]
+
+
 def test_sources_come_out_interleaved(spark, documents):
     docs = documents([(n, "text", "aa", "ab"[n // 40]) for n in range(80)])
     order = "".join(row.source for row in corpus_pipeline.mix(spark, docs, "unused").collect())
