@@ -96,5 +96,5 @@ def _telling(counts: DataFrame, entropy: float) -> DataFrame:
     gain = F.sum(count * (F.ln(count) - F.col("prior"))).over(word) - total * F.ln(total)
     price = F.least(F.lit(math.exp(entropy)), F.count("*").over(word) * (1 + entropy))
     first = F.col("label") == F.min("label").over(word)
-    judged = counts.withColumns({"telling": gain > price, "first_of_word": first})
-    return judged.where("telling").drop("telling")
+    marked = counts.withColumns({"telling": gain > price, "first_of_word": first})
+    return marked.where("telling").drop("telling")

@@ -139,7 +139,8 @@ def _compared(table: Table, before: Version, after: Version) -> DataFrame:
             name = "all" if partition == WHOLE else partition[: len("yyyy-MM")]
             lines[name][column] += _file_count(table, version, partition)
     named = ({"table_name": spec.short_name, "month": name, **line} for name, line in lines.items())
-    return summary_frame(table.spark, named, COMPACTION_REPORTS)
+    filled = (line for line in named if "row_count" in line)
+    return summary_frame(table.spark, filled, COMPACTION_REPORTS)
 
 
 def _file_count(table: Table, version: Version, partition: str) -> int:
