@@ -89,6 +89,7 @@ def dedup_lines(
     removed = F.coalesce(F.array_sort("listed"), F.array())
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "listed")
     shortened = F.array_join(F.transform(left, lambda number: F.col("lines")[number]), "\n")
+    # A large share of all documents loses some line, so these lists are never broadcast.
     return (
         texts.join(_by_document(losers, F.col("place.number")), "doc", "left")
         .withColumn("lines", _split_once(F.col("text")))
@@ -211,23 +212,20 @@ def _hash_lines(texts: pa.Array) -> pa.Array:
 def _with_lines(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the ``line`` at each suspect's place."""
     wanted = _by_document(suspects, F.struct("place", "fingerprint", "tables"))
+    wanted, sizes = materialize_measured(wanted, "wanted-lines", lines=F.sum(F.size("listed")))
     filled = F.transform(
         "listed", lambda one: one.withField("line", F.col("lines")[one["place"]["number"]])
     )
     return (
-        texts.join(wanted, "doc")
+        texts.join(hinted(Counted(wanted, sizes["lines"] or 0)), "doc")
         .select("listed", _split_once(text_of("text")).alias("lines"))
         .select(F.inline(filled))
     )
 
 
 def _by_document(lines: DataFrame, value: Column) -> DataFrame:
-    """For each ``doc`` the values ``listed`` for its lines, ready to be joined to the texts."""
-    listed = lines.groupBy(F.col("place.doc").alias("doc")).agg(
-        F.collect_set(value).alias("listed")
-    )
-    stored, sizes = materialize_measured(listed, "listed-lines", values=F.sum(F.size("listed")))
-    return hinted(Counted(stored, sizes["values"] or 0))
+    """For each ``doc`` the values ``listed`` for its lines."""
+    return lines.groupBy(F.col("place.doc").alias("doc")).agg(F.collect_set(value).alias("listed"))
 
 
 def _split_once(text: Column) -> Column:
