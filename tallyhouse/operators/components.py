@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import Counted, salted_join
+from tallyhouse.settings import Settings
 from tallyhouse.storage.scratch import materialize_measured
 
 
@@ -30,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     # Every edge now leads from a node to its root.
     sizes = edges.rows.groupBy("low").agg((F.count("*") + 1).alias("size"))
-    leaves = salted_join(edges, sizes, "low").select("high", "low", "size")
+    leaves = _join(edges, sizes, "low").select("high", "low", "size")
     return leaves.union(sizes.select("low", "low", "size")).toDF("node", "root", "size")
 
 
@@ -45,14 +46,14 @@ def _apply(step: Callable[[Counted], DataFrame], edges: Counted) -> tuple[Counte
 
 def _large_star(edges: Counted) -> DataFrame:
     """Every node hands its larger neighbours on to its smallest one."""
-    joined = salted_join(edges, _smallest_neighbours(edges, "low"), "low", "left")
+    joined = _join(edges, _smallest_neighbours(edges, "low"), "low", "left")
     low = F.coalesce("smallest", "low").alias("low")
     return joined.select("high", low, F.isnotnull("smallest").alias("moved"))
 
 
 def _small_star(edges: Counted) -> DataFrame:
     """Every node hands its other smaller neighbours on to its smallest one."""
-    joined = salted_join(edges, _smallest_neighbours(edges, "high"), "high")
+    joined = _join(edges, _smallest_neighbours(edges, "high"), "high")
     moved = F.col("low") != F.col("smallest")
     high = F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high")
     return joined.select(high, F.col("smallest").alias("low"), moved.alias("moved"))
@@ -60,3 +61,10 @@ def _small_star(edges: Counted) -> DataFrame:
 
 def _smallest_neighbours(edges: Counted, node: str) -> DataFrame:
     return edges.rows.groupBy("high").agg(F.min("low")).toDF(node, "smallest")
+
+
+def _join(edges: Counted, by_node: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Edges that are too few to be salted have as few nodes, and those are broadcast."""
+    if edges.count <= Settings(by_node.sparkSession).hot_key_rows:
+        return edges.rows.join(F.broadcast(by_node), key, how)
+    return salted_join(edges, by_node, key, how)
