@@ -15,7 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.documents import fingerprint
+from tallyhouse.model.tables import TEXTS
 from tallyhouse.settings import Settings
 from tallyhouse.storage.table import Version
 
@@ -71,8 +71,12 @@ class Arrivals:
 
 def rows_digest(rows: DataFrame) -> Column:
     """An aggregate over all columns, whatever the order of the rows. Digests of parts add up."""
-    hashes = (fingerprint(F.col(field.name), field.dataType) for field in rows.schema)
-    return F.sum(F.xxhash64(*hashes).cast("decimal(28)"))
+    # Spark's hashes skip nulls, so those are spelled out.
+    values = (
+        F.array_join(field.name, "\x1f", "\x00") if field.dataType == TEXTS else F.col(field.name)
+        for field in rows.schema
+    )
+    return F.sum(F.xxhash64(*map(F.isnull, rows.columns), *values).cast("decimal(28)"))
 
 
 def of_scans(documents: DataFrame, scans: Iterable[date]) -> DataFrame:
