@@ -116,7 +116,7 @@ def block_masks(max_distance: int, key_blocks: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _BlockJoin:
-    """The join on blocks. Each mask is a ``table``, and a pair belongs to the first it agrees on."""
+    """The join on blocks. Each mask is a ``table``, and a pair belongs to its first match."""
 
     masks: np.ndarray
     max_distance: int
