@@ -102,10 +102,6 @@ class Batch:
     def rows_read(self) -> int:
         return sum(cell.documents for cell in self.cells)
 
-    @property
-    def rejected(self) -> int:
-        return sum(cell.documents for cell in self.cells if not cell.partition)
-
     @property
     def flawed_scans(self) -> list[date]:
         """The scans that have any unfit document."""
