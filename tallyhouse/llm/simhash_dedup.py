@@ -115,8 +115,8 @@ def at_anchors(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 def _distinct_fingerprints(members: DataFrame) -> DataFrame:
     # Each row is about to be copied many times, so Spark must not merge these small partitions.
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = members.select("fingerprint").repartition(tasks, "fingerprint").distinct()
-    return materialize(distinct, "distinct-fingerprints")
+    distinct = members.select("fingerprint").distinct()
+    return materialize(distinct.repartition(tasks, F.xxhash64("fingerprint")), "distinct")
 
 
 def _syndrome(word: Column) -> Column:
