@@ -85,8 +85,8 @@ def drop_near_duplicates(
     text_col: str = "text",
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: that of the smallest id, null first."""
-    judge = partial(simhash_groups, shingle_words=shingle_words, max_distance=max_distance)
-    return keep_one_per_group(docs, judge, id_col, text_col)
+    decide = partial(simhash_groups, shingle_words=shingle_words, max_distance=max_distance)
+    return keep_one_per_group(docs, decide, id_col, text_col)
 
 
 def at_anchors(fingerprints: DataFrame, max_distance: int) -> DataFrame:
