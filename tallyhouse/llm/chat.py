@@ -56,8 +56,8 @@ def format_chats(
     - ``conversations``: each one's ``key`` and its last node, the ``leaf``.
 
     A tree that would outgrow ``max_tokens`` goes on in another sequence; a single conversation is
-    never shortened to fit. One of over ``max_turns`` turns is formatted in parts, which its key's
-    ``section`` and ``part`` put in order.
+    never shortened to fit. One of over ``max_turns`` turns is not kept ``whole`` but formatted in
+    parts, which its key's ``section`` and ``part`` put in order.
 
     Turns are ordered by number, nulls last, and ties by role and text. Repeated rows are repeated
     turns. A null role or text is empty, and the rows with a null id are one conversation. Other
@@ -133,16 +133,20 @@ def audit_chats(trees: DataFrame, codec: PieceCodec) -> DataFrame:
     """Sizes and digests of each conversation as read back, to hold against the source.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256``
-    the text under the loss mask. Sizes are in code points. Parts stream through the digests in
-    order, so a conversation is never held whole.
+    the text under the loss mask. Sizes are in code points. Only a conversation in parts has its
+    texts shuffled, and they stream through the digests in order.
     """
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    transcript, whole = F.array_join(lines, ""), F.col("key.whole")
     parts = read_back(trees, codec).select(
         "key.*",
         F.size("turns").alias("n_turns"),
-        F.array_join(lines, "").alias("transcript"),
-        "loss_text",
-        F.length("formatted").alias("chars"),
+        F.length("loss_text").alias("loss_chars"),
+        F.length("formatted").alias("formatted_chars"),
+        F.when(whole, F.sha2(transcript, 256)).alias("turns_sha256"),
+        F.when(whole, F.sha2("loss_text", 256)).alias("loss_sha256"),
+        F.when(~whole, transcript).alias("transcript"),
+        F.when(~whole, F.col("loss_text")).alias("loss_text"),
     )
     returns = StructType.fromDDL(
         f"conv_id {_type_of(parts, 'conv_id')}, n_turns long, turns_sha256 string, "
@@ -251,13 +255,13 @@ def _paths(rows: DataFrame, max_turns: int) -> DataFrame:
         .join(hinted(long), "conversation", "left")
         .withColumn("section", section)
         .withColumn("part", F.floor((number - 1) / max_turns))
-        .groupBy("conv_id", "section", "part")
+        .groupBy("conv_id", "section", "part", F.isnull("count").alias("whole"))
         .agg(
             F.sort_array(F.collect_list(turn)).alias("turns"),
             F.sum(F.octet_length("role") + F.octet_length("text") + 1).alias("bytes"),
         )
         .select(
-            F.struct("conv_id", "section", "part").alias("key"),
+            F.struct("conv_id", "section", "part", "whole").alias("key"),
             F.transform("turns", lambda one: one.dropFields("last", "turn")).alias("turns"),
             F.transform("turns", lambda one: F.xxhash64(one.role, one.text)).alias("path"),
             "bytes",
@@ -301,11 +305,11 @@ def _digests(conv_id: Any, parts: Iterable[Record]) -> Record:
     sizes = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
     turns, loss = hashlib.sha256(), hashlib.sha256()
     for part in parts:
+        if part["whole"]:
+            return part
         turns.update(part["transcript"].encode())
         loss.update(part["loss_text"].encode())
-        sizes["n_turns"] += part["n_turns"]
-        sizes["loss_chars"] += len(part["loss_text"])
-        sizes["formatted_chars"] += part["chars"]
+        sizes = {name: size + part[name] for name, size in sizes.items()}
     digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
     return {"conv_id": conv_id, **sizes, **digests}
 
