@@ -298,7 +298,9 @@ class Loader:
     def _upsert(self, base: Version, batch: Batch) -> tuple[Version, Counter]:
         """Rewrite the partitions that a batch changes much, and give the others a delta."""
         sizes, draft, counts = batch.partitions, base, Counter()
-        slight = {name for name, rows in sizes.items() if base.takes_delta(name, rows)}
+        # A batch that is large on average rewrites all its partitions, rather than be read twice.
+        mean = sizes.total() // max(len(sizes), 1)
+        slight = {name for name, rows in sizes.items() if base.takes_delta(name, max(rows, mean))}
         for names, apply in ((slight, self._amend), (sizes.keys() - slight, self._rewrite)):
             if not names:
                 continue
