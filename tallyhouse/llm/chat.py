@@ -3,6 +3,9 @@
 Sorted by the hashes of their turns, conversations come in the depth-first order of their trees, and
 a task packs them in one pass with a stack. Partitioning by range spreads the conversations of a
 very common opening over many tasks and still keeps the most alike together.
+
+Which openings are shared is settled first, from hashes. A conversation that shares none is a tree
+by itself and is packed where its turns were gathered, so its texts are shuffled only once.
 """
 
 from __future__ import annotations
@@ -69,16 +72,16 @@ def format_chats(
         text_of(role_col).alias("role"),
         text_of(text_col).alias("text"),
     )
-    paths = Counted.of(_paths(rows, max_turns), "conversations")
-    sizes = F.sum("bytes").alias("load"), F.count("*").alias("paths")
-    overflows = (F.col("load") > _BYTES_PER_TOKEN * max_tokens) & (F.col("paths") > 1)
-    common = paths.rows.groupBy("opening").agg(*sizes).where(overflows)
+    sectioned = _with_sections(rows, max_turns)
+    sharing = hinted(_sharing_an_opening(sectioned, max_tokens))
+    paths = _paths(sectioned, max_turns).join(sharing, "section", "left")
     # Equal sort keys stay in one partition, so only the trees of common openings can be parted.
-    within = F.when(F.isnotnull("load"), F.struct("path", "key"))
+    opening, within = F.col("path")[0], F.when(F.col("common"), F.struct("path", "key"))
     ordered = (
-        look_up(paths, Counted.of(common, "openings"), "opening", "left")
-        .repartitionByRange("opening", within)
-        .sortWithinPartitions("opening", "path", "key")
+        paths.where("common IS NOT NULL")
+        .repartitionByRange(opening, within)
+        .sortWithinPartitions(opening, "path", "key")
+        .unionByName(paths.where("common IS NULL"))
     )
     returns = StructType.fromDDL(
         "token_ids array<int>, position_ids array<int>, loss_weights array<int>, "
@@ -242,31 +245,55 @@ class _Tree:
         }
 
 
-def _paths(rows: DataFrame, max_turns: int) -> DataFrame:
-    """One row for each conversation or part: its ``turns`` and their hashes, the ``path``."""
+def _with_sections(rows: DataFrame, max_turns: int) -> DataFrame:
+    """Add each turn's ``section``: its conversation, or a range of turn numbers of a long one."""
     conversation = F.struct("conv_id").alias("conversation")
     long = Counted.of(rows.groupBy(conversation).count().where(F.col("count") > max_turns), "long")
-    # Sections by turn number spread a long conversation; parts bound it even if numbers repeat.
-    section = F.nvl2("count", F.floor(F.col("turn") / max_turns), F.lit(0))
-    turn = F.struct(F.isnull("turn").alias("last"), "turn", "role", "text")
-    number = F.row_number().over(Window.partitionBy("conv_id", "section").orderBy(turn))
+    number = F.nvl2("count", F.floor(F.col("turn") / max_turns), F.lit(0))
+    # Typed as it is read back from a file, since a cast in a later join would shuffle it again.
+    stored = f"struct<conv_id: {_type_of(rows, 'conv_id')}, section: long, whole: boolean>"
+    section = F.struct("conv_id", number, F.isnull("count")).cast(stored)
     return (
         rows.select("*", conversation)
         .join(hinted(long), "conversation", "left")
-        .withColumn("section", section)
-        .withColumn("part", F.floor((number - 1) / max_turns))
-        .groupBy("conv_id", "section", "part", F.isnull("count").alias("whole"))
+        .select(section.alias("section"), "turn", "role", "text")
+    )
+
+
+def _sharing_an_opening(rows: DataFrame, per_sequence: int) -> Counted:
+    """Each ``section`` that opens like another; ``common`` if they are too many for one sequence.
+
+    All turns that tie for the first place count as openings, so no text is needed to order them.
+    """
+    place = F.rank().over(Window.partitionBy("section").orderBy(F.asc_nulls_last("turn")))
+    hashed = rows.select("section", "turn", F.xxhash64("role", "text").alias("opening"))
+    first = hashed.withColumn("place", place).where("place = 1")
+    openings = Counted.of(first.select("section", "opening").distinct(), "openings")
+    shared = Counted.of(openings.rows.groupBy("opening").count().where("count > 1"), "shared")
+    common = (F.max("count") > per_sequence).alias("common")
+    sharing = look_up(openings, shared, "opening").groupBy("section").agg(common)
+    return Counted.of(sharing, "sharing")
+
+
+def _paths(rows: DataFrame, max_turns: int) -> DataFrame:
+    """One row for each conversation or part: its ``turns`` and their hashes, the ``path``."""
+    turn = F.struct(F.isnull("turn").alias("last"), "turn", "role", "text")
+    in_order = Window.partitionBy("section").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    # Sections spread a long conversation; parts bound it even if its turn numbers repeat.
+    return (
+        rows.withColumn("part", F.floor((F.row_number().over(in_order) - 1) / max_turns))
+        .groupBy("section", "part")
         .agg(
             F.sort_array(F.collect_list(turn)).alias("turns"),
             F.sum(F.octet_length("role") + F.octet_length("text") + 1).alias("bytes"),
         )
         .select(
-            F.struct("conv_id", "section", "part", "whole").alias("key"),
+            "section",
+            F.struct("section.conv_id", "section.section", "part", "section.whole").alias("key"),
             F.transform("turns", lambda one: one.dropFields("last", "turn")).alias("turns"),
             F.transform("turns", lambda one: F.xxhash64(one.role, one.text)).alias("path"),
             "bytes",
         )
-        .withColumn("opening", F.col("path")[0])
     )
 
 

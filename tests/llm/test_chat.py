@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -79,6 +81,27 @@ def test_a_common_opening_is_spread_over_bounded_sequences(frame, codec, chance,
     assert rows(audit_chats(trees, codec)) == expected
 
 
+def test_an_opening_that_ties_with_other_turns_is_still_shared(frame, codec):
+    records = [(1, 0, "user", text) for text in "dcab"] + talk(2, "a", "x") + talk(3, "b", "y")
+    records += [(None, None, "user", "a"), (4, 70, "user", "a"), (4, None, "user", "A")]
+    trees = format_chats(frame(TURNS, records), codec).select("conversations.key.conv_id")
+    assert sorted((set(ids) for (ids,) in trees.collect()), key=len) == [{3}, {None, 1, 2, 4}]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_one_shuffle_gathers_the_turns(spark, frame, codec, configure, tmp_path, broadcast_rows):
+    configure({"llm.broadcastRows": broadcast_rows, "spark.sql.autoBroadcastJoinThreshold": -1})
+    records = [row for n in range(20) for row in talk(n, f"question {max(n, 4)}", f"answer {n}")]
+    frame(TURNS, records).write.parquet(str(tmp_path / "turns"))
+    trees = format_chats(spark.read.parquet(str(tmp_path / "turns")), codec)
+    assert sorted(len(tree.conversations) for tree in trees.collect()) == [1] * 15 + [5]
+
+    plan = trees._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*text#", plan)) == 1
+    # Unless it is broadcast, the list of sharers is shuffled for each side of the union.
+    assert plan.count("- Exchange hashpartitioning") == (1 if broadcast_rows else 3)
+
+
 def test_an_endless_conversation_is_formatted_in_parts(frame, codec, as_if_large):
     records = talk(None, *map(str, range(25))) + [(None, None, "user", "again")] * 9
     trees = format_chats(frame(TURNS, records), codec, max_turns=4)
