@@ -73,7 +73,7 @@ def format_chats(
         text_of(text_col).alias("text"),
     )
     sectioned = _with_sections(rows, max_turns)
-    sharing = hinted(_sharing_an_opening(sectioned, max_tokens))
+    sharing = hinted(_sharing_an_opening(sectioned, _BYTES_PER_TOKEN * max_tokens))
     paths = _paths(sectioned, max_turns).join(sharing, "section", "left")
     # Equal sort keys stay in one partition, so only the trees of common openings can be parted.
     opening, within = F.col("path")[0], F.when(F.col("common"), F.struct("path", "key"))
@@ -260,19 +260,24 @@ def _with_sections(rows: DataFrame, max_turns: int) -> DataFrame:
     )
 
 
-def _sharing_an_opening(rows: DataFrame, per_sequence: int) -> Counted:
-    """Each ``section`` that opens like another; ``common`` if they are too many for one sequence.
+def _sharing_an_opening(rows: DataFrame, sequence_bytes: int) -> Counted:
+    """Each ``section`` that opens like another; ``common`` if together they overflow a sequence.
 
     All turns that tie for the first place count as openings, so no text is needed to order them.
     """
-    place = F.rank().over(Window.partitionBy("section").orderBy(F.asc_nulls_last("turn")))
-    hashed = rows.select("section", "turn", F.xxhash64("role", "text").alias("opening"))
-    first = hashed.withColumn("place", place).where("place = 1")
-    openings = Counted.of(first.select("section", "opening").distinct(), "openings")
-    shared = Counted.of(openings.rows.groupBy("opening").count().where("count > 1"), "shared")
-    common = (F.max("count") > per_sequence).alias("common")
-    sharing = look_up(openings, shared, "opening").groupBy("section").agg(common)
-    return Counted.of(sharing, "sharing")
+    section = Window.partitionBy("section")
+    hashed = rows.select("section", "turn", F.xxhash64("role", "text").alias("opening"), _bytes())
+    place = F.rank().over(section.orderBy(F.asc_nulls_last("turn")))
+    placed = hashed.withColumns({"place": place, "bytes": F.sum("bytes").over(section)})
+    openings = Counted.of(placed.where("place = 1").drop("turn", "place").distinct(), "openings")
+    sizes = F.count("*").alias("count"), (F.sum("bytes") > sequence_bytes).alias("common")
+    shared = Counted.of(openings.rows.groupBy("opening").agg(*sizes).where("count > 1"), "shared")
+    sharing = look_up(openings, shared, "opening").groupBy("section")
+    return Counted.of(sharing.agg(F.max("common").alias("common")), "sharing")
+
+
+def _bytes() -> Column:
+    return (F.octet_length("role") + F.octet_length("text") + 1).alias("bytes")
 
 
 def _paths(rows: DataFrame, max_turns: int) -> DataFrame:
@@ -283,10 +288,7 @@ def _paths(rows: DataFrame, max_turns: int) -> DataFrame:
     return (
         rows.withColumn("part", F.floor((F.row_number().over(in_order) - 1) / max_turns))
         .groupBy("section", "part")
-        .agg(
-            F.sort_array(F.collect_list(turn)).alias("turns"),
-            F.sum(F.octet_length("role") + F.octet_length("text") + 1).alias("bytes"),
-        )
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.sum(_bytes()).alias("bytes"))
         .select(
             "section",
             F.struct("section.conv_id", "section.section", "part", "section.whole").alias("key"),

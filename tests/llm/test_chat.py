@@ -81,6 +81,13 @@ def test_a_common_opening_is_spread_over_bounded_sequences(frame, codec, chance,
     assert rows(audit_chats(trees, codec)) == expected
 
 
+def test_few_long_conversations_of_one_opening_are_spread_too(frame, codec, chance, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    records = [row for n in range(40) for row in talk(n, "Hello", prose(chance, 60))]
+    trees = format_chats(frame(TURNS, records), codec, max_tokens=500)
+    assert len(set(rows(trees.selectExpr("spark_partition_id()")))) > 4
+
+
 def test_an_opening_that_ties_with_other_turns_is_still_shared(frame, codec):
     records = [(1, 0, "user", text) for text in "dcab"] + talk(2, "a", "x") + talk(3, "b", "y")
     records += [(None, None, "user", "a"), (4, 70, "user", "a"), (4, None, "user", "A")]
