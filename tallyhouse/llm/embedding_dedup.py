@@ -114,10 +114,10 @@ class _Search:
         n_links = copies - 1 if alone else np.zeros_like(copies)
         for batch in np.array_split(queries, math.ceil(len(queries) / _QUERY_BATCH)):
             linked = self._linked(graph, vectors[:size], vectors[batch], beam)
-            if alone:
-                linked &= np.arange(size) < batch[:, None]
-            rows, right = np.nonzero(linked)
-            left = batch[rows]
+            right, rows = np.divmod(np.flatnonzero(linked.T), len(batch))
+            # Within one shard a pair is found from both ends; it counts from the later.
+            once = right < batch[rows]
+            left, right = batch[rows[once]], right[once]
             np.add.at(n_links, left, copies[right])
             np.add.at(n_links, right, copies[left])
             forest.unite(left, right)

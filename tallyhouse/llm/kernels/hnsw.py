@@ -22,6 +22,13 @@ MAX_LINKS = 2 * DEGREE
 _BUILD_BEAM = 40
 _BUILD_BATCH = 256
 
+# The queries whose neighbours are fetched at once; those vectors fit a processor's cache.
+_LANES = 32
+
+# A beam's entry is one number, so that a plain sort keeps the beam in order. From the top its bits
+# are the distance, the node, and whether it has been expanded. This is node -1, infinitely far.
+_VACANT = np.int64(0x7F800000_FFFFFFFF)
+
 
 @dataclass(frozen=True)
 class SmallWorld:
@@ -49,7 +56,7 @@ class SmallWorld:
         as the shard reaches everything.
         """
         queries = queries.astype(np.float32)
-        found = np.zeros((len(queries), len(self.vectors)), bool)
+        found = np.zeros((len(self.vectors), len(queries)), bool)
         rows = np.arange(len(queries))
         while len(rows) and beam < len(self.vectors):
             nodes = np.zeros((len(rows), 1), np.int32)
@@ -57,40 +64,43 @@ class SmallWorld:
                 nodes, _ = self._walk(links, queries[rows], nodes, max(1, beam // 8))
             nodes, cosines = self._walk(self.layers[0], queries[rows], nodes, beam)
             near = cosines >= min_cosine
-            found[np.repeat(rows, near.sum(axis=1)), nodes[near]] = True
+            found[nodes[near], np.repeat(rows, near.sum(axis=1))] = True
             rows, beam = rows[near[:, -1]], 4 * beam
-        found[rows] = True
-        return found.take(self.leaders, axis=1)
+        found[:, rows] = True
+        return found.take(self.leaders, axis=0).T
 
     def _walk(
         self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Beam search in one layer: each query's best nodes and their cosines, the best first."""
-        nodes = np.full((len(queries), beam), -1, np.int32)
-        cosines = np.full(nodes.shape, -np.inf, np.float32)
-        # The last column stands for the padding, which counts as seen and expanded.
-        seen, expanded = np.zeros((2, len(queries), len(links) + 1), bool)
-        seen[:, -1] = expanded[:, -1] = True
-        rows, met = np.arange(len(queries)), entries
+        final = np.full((len(queries), beam), _VACANT)
+        # The first column stands for the padding, which counts as seen.
+        seen = np.zeros((len(queries), len(links) + 1), bool)
+        seen[:, 0] = True
+        rows, beams, met = np.arange(len(queries)), final, entries
         while len(rows):
-            met = np.where(seen[rows[:, None], met], -1, met)
-            seen[rows[:, None], met] = True
-            nodes[rows], cosines[rows] = _best(
-                np.hstack((nodes[rows], met)),
-                np.hstack((cosines[rows], self._cosines(queries[rows], met))),
-                beam,
-            )
-            waiting = ~expanded[rows[:, None], nodes[rows]]
-            going = waiting.any(axis=1)
-            rows = rows[going]
-            picked = nodes[rows, waiting[going].argmax(axis=1)]
-            expanded[rows, picked] = True
-            met = links[picked]
-        return nodes, cosines
-
-    def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        cosines = (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
-        return np.where(nodes < 0, -np.inf, cosines)
+            marks = met + (rows * seen.shape[1] + 1)[:, None]
+            # A vacant entry is larger than any other, so it replaces those of the nodes seen.
+            fresh = np.maximum(self._entries(queries, met), seen.take(marks) * _VACANT)
+            seen.ravel()[marks] = True
+            beams = np.sort(np.hstack((beams, fresh)))[:, :beam]
+            first_waiting = np.arange(len(rows)), (beams & 1).argmin(axis=1)
+            picked = beams[first_waiting]
+            beams[first_waiting] = picked | 1
+            if (done := picked & 1 == 1).any():
+                final[rows[done]] = beams[done]
+                rows, beams, queries, picked = (v[~done] for v in (rows, beams, queries, picked))
+            met = links.take(picked.astype(np.int32) >> 1, axis=0)
+        return final.astype(np.int32) >> 1, 2 - (final >> 32).astype(np.int32).view(np.float32)
+
+    def _entries(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Unexpanded entries. The distance, 2 - cosine, is positive, so it sorts like its bits."""
+        cosines = np.empty((*nodes.shape, 1), np.float32)
+        for first in range(0, len(nodes), _LANES):
+            lanes = slice(first, first + _LANES)
+            cosines[lanes] = self.vectors.take(nodes[lanes], axis=0) @ queries[lanes, :, None]
+        distances = (2 - cosines[:, :, 0]).view(np.int32).astype(np.int64)
+        return distances << 32 | nodes << 1
 
     def _insert(self, batch: np.ndarray, crowd_cosine: float) -> None:
         queries = self.vectors[batch]
