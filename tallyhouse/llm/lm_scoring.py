@@ -43,7 +43,7 @@ def cross_entropy_difference(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """For each id ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
+    """For every row its id, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
     Losses are bits per token, and the score is their difference. The lower it is, the more a
     document is like those for which ``is_target`` holds; to aim at outside texts, add them to
@@ -53,9 +53,9 @@ def cross_entropy_difference(
     bigrams are broadcast, which changes the cost but not the result.
 
     Texts of any length are scored whole; a null, empty or blank one has no tokens and null losses.
-    A null ``is_target`` is false, and with an empty target every score is zero. Rows that share an
-    id, null or not, are pooled into one result. Other columns are ignored, and an empty table gives
-    an empty result.
+    A null ``is_target`` is false, and with an empty target every score is zero. Rows with null or
+    equal ids, repeated rows too, are each counted and each scored by their own text. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     if not 0 < discount <= 1 or min_word_share <= 0:
         raise ValueError("need 0 < discount <= 1 and min_word_share > 0")
@@ -73,28 +73,31 @@ def cross_entropy_difference(
     models = _models(counts, vocabulary, discount, sizes["target"] / max(sizes["background"], 1))
     is_frequent = F.col("background") > sizes["background"] / max(broadcast_bigrams, 1)
     frequent = counts.where(is_frequent).toArrow()
-    partial = materialize(_first_losses(corpus, models, frequent), "losses")
+    # Ids may repeat, so rows are numbered. The numbers are stored, and no retry can change them.
+    partial = _first_losses(corpus, models, frequent)
+    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "losses")
 
     # So far rare bigrams have been charged as unseen, which is right for those that occur once.
     repeated = counts.where(~is_frequent & (F.col("background") > 1))
     refunds = (
-        partial.select("id", "is_target", F.explode("rare").alias("bigram"))
+        partial.select("row", "is_target", F.explode("rare").alias("bigram"))
         .join(_savings(repeated, models), "bigram")
         .select(
-            "id",
-            F.lit(0).alias("n_tokens"),
+            "row",
             F.expr("-if(is_target, inside, outside) AS target"),
             F.expr("-background AS background"),
         )
     )
-    losses = partial.select(refunds.columns).union(refunds)
+    losses = partial.drop("is_target", "rare").unionByName(refunds, allowMissingColumns=True)
     target_loss, background_loss = (F.try_divide(F.sum(one), F.sum("n_tokens")) for one in MODELS)
-    return losses.groupBy(F.col("id").alias(id_col)).agg(
+    scores = losses.groupBy("row").agg(
+        F.max("id").alias(id_col),
         F.sum("n_tokens").alias("n_tokens"),
         target_loss.alias("target_loss"),
         background_loss.alias("background_loss"),
         (target_loss - background_loss).alias("score"),
     )
+    return scores.drop(losses["row"])
 
 
 @dataclass(frozen=True)

@@ -63,8 +63,20 @@ def test_odd_rows(frame):
     records += [(5, "a b", None), (5, "a b", None), (None, "a b", False)]
     found = rows(cross_entropy_difference(frame(MARKED, records), F.col("target")))
     assert found[1:4] == [(n, 0, None, None, None) for n in (1, 2, 3)]
-    assert [row[1] for row in found] == [2, 0, 0, 0, 200_000, 4]
-    assert found[5][2:] == pytest.approx(found[0][2:])
+    assert [row[1] for row in found] == [2, 0, 0, 0, 200_000, 2, 2]
+    assert found[5][2:] == pytest.approx(found[0][2:]) and found[5] == found[6]
+
+
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_texts_that_share_an_id_keep_their_own_scores(frame, chance, shared_id):
+    texts = [(prose(chance, 40 + n, "aa" if n < 4 else "bb"), n < 3) for n in range(6)]
+
+    def scored(ids) -> list[tuple]:
+        docs = frame(MARKED, [(doc_id, *text) for doc_id, text in zip(ids, texts)])
+        return rows(cross_entropy_difference(docs, F.col("target"), broadcast_bigrams=0))
+
+    for shared, own in zip(scored([shared_id] * 6), scored(range(6)), strict=True):
+        assert shared[0] == shared_id and shared[1:] == pytest.approx(own[1:])
 
 
 def test_empty_tables(frame):
