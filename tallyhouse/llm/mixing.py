@@ -53,9 +53,10 @@ def mix_sources(
     Weights are relative, and those of sources without rows are ignored. Shares that need a period
     over ``MAX_PERIOD`` are rounded down to that resolution. Rows of a source without a share have
     null places and are not selected. Null sources come under the weight for None. Rows with equal
-    or null ids, repeated rows too, each get a place of their own, next to one another. Ties between
-    deadlines go to the source that sorts first. Texts are not looked at. Columns named like the
-    added ones are replaced, and an empty table gives an empty result.
+    ids, repeated rows too, each get a place of their own, next to one another. A hash of the whole
+    row orders those, and stands in for a null id; beyond that, texts play no part. Ties between
+    deadlines go to the source that sorts first. Columns named like the added ones are replaced, and
+    an empty table gives an empty result.
     """
     if block_size < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("need block_size >= 1 and finite weights that are not negative")
@@ -66,17 +67,21 @@ def mix_sources(
         ({"source": name, "queue": queue} for queue, name in enumerate(names)),
         StructType.fromDDL("source string, queue long"),
     )
+    rows, unnamed = docs.agg(F.count("*"), F.count_if(F.isnull(id_col))).first()
+    draw = F.xxhash64(F.lit(seed), id_col)
+    content = F.xxhash64(F.lit(seed), F.struct("*").cast("string"))
     queued = (
         docs.select(
             F.struct("*").alias("row"),
             F.col(source_col).cast("string").alias("source"),
-            F.xxhash64(F.lit(seed), id_col).alias("draw"),
-            F.col(id_col).alias("id"),
+            # While every row has an id, counting the draws needn't read the other columns.
+            (F.nvl2(id_col, draw, content) if unnamed else draw).alias("draw"),
+            content.alias("content"),
         )
         .join(hinted(Counted(queues, len(names))), "source", "left")
         .fillna({"queue": len(names) - 1})
     )
-    ranked, sizes = _rank_in_queues(queued, docs.count())
+    ranked, sizes = _rank_in_queues(queued, rows)
     shares = whole_shares(
         [weights.get(name, 0) if queue in sizes else 0 for queue, name in enumerate(names)]
     )
@@ -164,7 +169,8 @@ def _rank_in_queues(queued: DataFrame, rows: int) -> tuple[DataFrame, dict[int,
     """Add each row's ``rank`` in its queue, and count the queues.
 
     A queue is cut into about sqrt(rows) cells. Rows are numbered within their cell and cells within
-    their queue, so no window sees much more than sqrt(rows) rows, however large a source is.
+    their queue, so no window sees much more than sqrt(rows) rows, however large a source is. The
+    order leaves no ties between different rows, so a task that is run again gives the same ranks.
     """
     celled = queued.withColumn("cell", F.pmod("draw", F.lit(math.isqrt(rows) + 1)))
     through_cell = F.sum("count").over(Window.partitionBy("queue").orderBy("cell"))
@@ -172,7 +178,7 @@ def _rank_in_queues(queued: DataFrame, rows: int) -> tuple[DataFrame, dict[int,
         celled.groupBy("queue", "cell").count().withColumn("before", through_cell - F.col("count")),
         "cells",
     )
-    in_cell = F.row_number().over(Window.partitionBy("queue", "cell").orderBy("draw", "id"))
+    in_cell = F.row_number().over(Window.partitionBy("queue", "cell").orderBy("draw", "content"))
     ranked = celled.join(hinted(cells), ["queue", "cell"])
     ranked = ranked.withColumn("rank", F.col("before") + in_cell - 1)
     return ranked, dict(cells.rows.groupBy("queue").sum("count").collect())

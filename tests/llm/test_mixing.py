@@ -63,6 +63,19 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(sources):
     assert first != rows(mix_sources(docs, weights, seed=1))
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_rows_that_share_an_id_keep_their_places_however_they_arrive(frame, shared_id):
+    records = [(shared_id, "a", n, {"number": n}) for n in range(60)]
+
+    def places(records: list[tuple]) -> list[tuple]:
+        docs = frame(f"{SOURCES}, content int, notes map<string, int>", records)
+        return rows(mix_sources(docs, {"a": 1}), "position", "content")
+
+    found = places(records)
+    assert [position for position, _ in found] == list(range(60))
+    assert found == places(records[::-1])
+
+
 def test_tempering_cuts_only_sources_above_the_mean(sources):
     docs = sources({"hot": 400, "small": 9, "tiny": 1, None: 2})
     weights = tempered_weights(docs, block_size=1)
