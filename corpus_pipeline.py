@@ -2,6 +2,9 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the input
 tables. All stages but the last return the columns that they were given.
+
+Every stage reads whole texts, however long, passes other columns through whatever their names, and
+turns no documents into no rows.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts without letters and those in which no learned language has half the probability.
 
     The model learns from the documents' own ``lang``. If none has one, all texts with letters stay.
+    Null and empty texts go. A null ``lang`` or id drops nothing, and repeated rows fare alike.
     """
     model = fit_language_model(docs)
     if not model.languages:
@@ -33,26 +37,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts keep the one with the largest id, once. Null equals empty."""
+    """Of identical texts keep the one with the largest id, once, however often its row repeats.
+
+    A null text equals an empty one, and a null id is the smallest.
+    """
     return drop_exact_duplicates(docs, keep="largest")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked SimHash fingerprints keep the document with the smallest id, once."""
+    """Of each group of linked SimHash fingerprints keep the document with the smallest id, once.
+
+    Null, empty and blank texts have the fingerprint zero, and so are one group. A null id is the
+    smallest, and repeated rows count as one.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut large sources down to their tempered weights, and return the rest in mixed order.
 
-    Documents without a source are mixed in as one source.
+    Documents without a source are mixed in as one source. Rows with null texts or ids, and repeated
+    rows, each take a place like any other.
     """
     placed = mix_sources(_packed(docs, "doc_id", "source"), tempered_weights(docs))
     return placed.where("selected").orderBy("position").select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ids, checked by decoding. A null or empty text has none."""
+    """Replace each text by its ids, checked by decoding. A null or empty text has none.
+
+    Repeated rows each get their ids. Only columns named like the three added ones are replaced.
+    """
     return encode_texts(docs, load_codec()).drop("text")
 
 
