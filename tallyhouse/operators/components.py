@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     edges = Counted.of(links.select(*ends).where("high != low").distinct(), "edges")
     steps, idle = cycle((_large_star, _small_star)), 0
-    while idle < 2:
+    while edges.count and idle < 2:
         edges, moved = _apply(next(steps), edges)
         idle = 0 if moved else idle + 1
 
