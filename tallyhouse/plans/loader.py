@@ -185,7 +185,7 @@ class Loader:
     def pending(self, documents: DataFrame) -> Batch:
         """The scans that the table lacks, or that have changed since their load, ready to load."""
         arrivals = Arrivals(documents, self.table.version())
-        found, digests = self._survey(arrivals.candidates, signed=True), Counter()
+        found, digests = self._tally(arrivals.candidates, signed=True), Counter()
         for cell in found.cells:
             digests[cell.scan] += int(cell.digest)
         due = arrivals.due(digests)
@@ -193,7 +193,7 @@ class Loader:
 
     def prepare(self, documents: DataFrame, whole: Mapping[date, Signature] | None = None) -> Batch:
         """Validate documents, which may be ``whole`` scans. Nothing is written yet."""
-        return self._checked(replace(self._survey(documents), signatures=whole or {}), documents)
+        return self._checked(replace(self._tally(documents), signatures=whole or {}), documents)
 
     def load(self, batch: Batch, part: str = _ALL) -> LoadReport:
         """Upsert a batch and publish the result. An empty batch publishes nothing."""
@@ -238,12 +238,12 @@ class Loader:
 
         def change(base: Version) -> Version:
             documents = self.quarantined(base).drop("reasons")
-            batch = self._with_quarantine(self._survey(documents), documents)
+            batch = self._with_quarantine(self._tally(documents), documents)
             return self._draft(replace(base, quarantine={}), batch)[0] if batch.partitions else base
 
         self.table.update(change)
 
-    def _survey(self, documents: DataFrame, signed: bool = False) -> Batch:
+    def _tally(self, documents: DataFrame, signed: bool = False) -> Batch:
         """Count the documents by scan and partition, both of which the calendar bounds."""
         rows = flatten(documents, self.collection, fit=~self.constraints.unfit)
         partition = F.when(F.col("fit"), self.table.partition_column(self.table.version()))
