@@ -7,19 +7,22 @@ however many copies of it the task holds.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.groups import keep_one_per_group
 from tallyhouse.llm.joins import hinted, is_small, look_up
+from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.skew import Counted
 from tallyhouse.storage.scratch import materialize_measured
 
 Keep = Literal["smallest", "largest"]
 _WINNER = {"smallest": F.min, "largest": F.max}
+_BEST_FIRST = {"smallest": F.asc, "largest": F.desc}
+
+# The hash comes first, so bytes are compared only between rows that agree on it.
+_SAME_TEXT = ["hash", "content"]
 
 
 def md5_bytes(content: Column) -> Column:
@@ -44,7 +47,7 @@ def exact_duplicates(
     only if its group has no other. Repeated rows are each counted and share their verdict. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    content = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
+    content = _content(text_col)
     texts = docs.select(
         F.col(id_col).alias("id"),
         F.struct(id_col, *carry).alias("carried"),
@@ -52,11 +55,11 @@ def exact_duplicates(
         content.alias("content"),
     )
     hashed = Counted.of(texts.drop("content"), "hashes")
-    shared = Counted.of(hashed.rows.groupBy("hash").count().where("count > 1"), "shared-hashes")
+    shared = _shared_hashes(hashed.rows)
 
     # A shuffled join would move every text to save moving some, so only a broadcast filters here.
     suspects = texts.join(hinted(shared), "hash", "left_semi") if is_small(shared) else texts
-    variants = suspects.groupBy("hash", "content").agg(
+    variants = suspects.groupBy(_SAME_TEXT).agg(
         _WINNER[keep]("id").alias("keep_id"), F.count("*").alias("group_size")
     )
     variants = variants.where("group_size > 1")
@@ -75,7 +78,7 @@ def exact_duplicates(
     if counts["colliding"]:
         colliding = hinted(Counted(groups.where("collides").select("hash"), counts["colliding"]))
         by_content = texts.join(colliding, "hash", "left_semi").join(
-            variants.join(colliding, "hash", "left_semi"), ["hash", "content"], "left"
+            variants.join(colliding, "hash", "left_semi"), _SAME_TEXT, "left"
         )
         verdicts = verdicts.join(colliding, "hash", "left_anti")
         verdicts = verdicts.unionByName(by_content.select(verdict))
@@ -91,7 +94,38 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(
-    docs: DataFrame, *, keep: Keep = "smallest", id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    *,
+    keep: Keep = "smallest",
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    content_hash: Callable[[Column], Column] = md5_bytes,
 ) -> DataFrame:
-    """Exactly one row for each distinct text, with all its columns. A null id is the smallest."""
-    return keep_one_per_group(docs, partial(exact_duplicates, keep=keep), id_col, text_col)
+    """Exactly one row of each group of ``exact_duplicates``, with all its columns.
+
+    A row travels with its text to the comparison, so no second shuffle has to fetch those that
+    stay. A null id is the smallest, and between equal ids the other columns decide, as text.
+    """
+    content, row = _content(text_col), F.col("row")
+    texts = docs.select(
+        F.struct("*").withField(text_col, F.isnotnull(text_col)).alias("row"),
+        content_hash(content).alias("hash"),
+        content.alias("content"),
+    )
+    order = _BEST_FIRST[keep](row[id_col]), row.cast("string")
+    if is_small(shared := _shared_hashes(texts)):
+        suspects, lone = (texts.join(hinted(shared), "hash", how) for how in ("semi", "anti"))
+        winners = lone.unionByName(first_per_key(suspects, _SAME_TEXT, *order))
+    else:
+        winners = first_per_key(texts, _SAME_TEXT, *order)
+    text = F.when(row[text_col], F.col("content").cast(docs.schema[text_col].dataType))
+    return winners.select(row.withField(text_col, text).alias("row")).select("row.*")
+
+
+def _content(text_col: str) -> Column:
+    return F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
+
+
+def _shared_hashes(hashed: DataFrame) -> Counted:
+    """Each ``hash`` that several rows have, with their ``count``."""
+    return Counted.of(hashed.groupBy("hash").count().where("count > 1"), "shared-hashes")

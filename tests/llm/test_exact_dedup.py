@@ -41,3 +41,24 @@ def test_dropping_leaves_one_whole_row_for_each_text(frame, either_size):
 
 def test_an_empty_table(frame):
     assert rows(exact_duplicates(frame(DOCS, []))) == []
+
+
+@pytest.mark.parametrize("keep, best", [("smallest", min), ("largest", max)])
+def test_dropping_keeps_apart_texts_whose_hashes_collide(frame, chance, either_size, keep, best):
+    records = [(n, chance.choice(["ab", "ba", "Ab", "é", "abc", "x" * n])) for n in range(4, 60)]
+    left = drop_exact_duplicates(frame(DOCS, records), keep=keep, content_hash=F.length)
+    winners = {best(other for other in records if other[1] == text) for _, text in records}
+    assert rows(left) == sorted(winners)
+
+
+def test_the_row_that_stays_is_unchanged_and_independent_of_the_order(frame, either_size):
+    records = [(1, None, "b"), (1, None, "a"), (2, "", "c"), (3, "x", "e"), (3, "x", "d")]
+    for arrived in (records, records[::-1]):
+        left = drop_exact_duplicates(frame(f"{DOCS}, row string", arrived))
+        assert rows(left) == [(1, None, "a"), (3, "x", "d")]
+
+
+def test_dropping_shuffles_a_large_table_once(frame, as_if_large, capsys):
+    drop_exact_duplicates(frame(DOCS, [(n, str(n % 3)) for n in range(9)])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Partial" in plan.partition("Exchange")[2]
