@@ -10,12 +10,17 @@ _ANCHOR = 16
 
 def similar(first: str, second: str, min_similarity: float) -> bool:
     """Whether 1 - (Levenshtein distance / length of the longer) reaches ``min_similarity``."""
-    allowed = int(round((1 - min_similarity) * max(len(first), len(second)), 6))
+    allowed = allowed_edits(max(len(first), len(second)), min_similarity)
     if abs(len(first) - len(second)) > allowed:
         return False
     return _at_most(first, second) <= allowed or _distance(*_trimmed(first, second)) <= allowed
 
 
+def allowed_edits(length: int, min_similarity: float) -> int:
+    """The most edits between similar lines of which the longer has ``length`` characters."""
+    return int(round((1 - min_similarity) * length, 6))
+
+
 def _trimmed(first: str, second: str) -> list[str]:
     """Both without their common start and end, the shorter first."""
     for _ in ("start", "end"):

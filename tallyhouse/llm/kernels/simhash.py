@@ -39,6 +39,11 @@ def shingle_fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
 def gram_fingerprints(texts: pa.Array, gram_bytes: int) -> np.ndarray:
     """Fingerprints over the grams of up to eight bytes that start at each byte of a text."""
+    return majority_bits(*gram_hashes(texts, gram_bytes))
+
+
+def gram_hashes(texts: pa.Array, gram_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the gram that starts at each byte, and the offsets that part them by text."""
     data, offsets = utf8(texts)
     padded = np.append(data, np.zeros(8, np.uint8))
     overlapping = np.ndarray(len(data), "<u8", padded, strides=(1,))
@@ -49,7 +54,7 @@ def gram_fingerprints(texts: pa.Array, gram_bytes: int) -> np.ndarray:
     for _ in range(2):
         grams *= GOLDEN
         grams ^= grams >> np.uint64(32)
-    return majority_bits(grams, offsets)
+    return grams, offsets
 
 
 def majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -3,13 +3,17 @@
 Lines are normalised and fingerprinted with SimHash. Cut into max_distance + k blocks, two near
 fingerprints agree on k whole blocks, so there is one join table for each choice of k blocks (Manku
 et al., "Detecting Near-Duplicates for Web Crawling", 2007). That join moves fingerprints alone.
-Only lines that have a near partner are read again, for their edit similarity to be verified.
+
+Most similar lines are further apart than such a join can reach. So lines also meet in buckets,
+whatever their fingerprints: by bands of MinHash values (Broder, 1997) and, if they are short, by
+subsequences. Only lines with a partner are read again, for their edit similarity to be verified.
 
 A line's ``place`` is its document and its number there. Its first place stands for a distinct line.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 from math import comb
@@ -27,8 +31,10 @@ from tallyhouse.llm.columns import identity, map_texts, text_of
 from tallyhouse.llm.joins import hinted, look_up
 from tallyhouse.llm.kernels.arrays import Forest, list_array, ranks_within, struct_array
 from tallyhouse.llm.kernels.edits import similar
+from tallyhouse.llm.kernels.line_keys import band_keys, subsequence_keys
 from tallyhouse.llm.kernels.simhash import gram_fingerprints, near_pairs
-from tallyhouse.llm.kernels.text import byte_lengths, words
+from tallyhouse.llm.kernels.text import byte_lengths, chunks, words
+from tallyhouse.llm.line_buckets import connect_buckets, shared_buckets
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.skew import Counted
 from tallyhouse.storage.scratch import materialize, materialize_measured
@@ -44,6 +50,8 @@ def dedup_lines(
     *,
     max_distance: int = 3,
     min_similarity: float = 0.8,
+    bands: int = 32,
+    band_grams: int = 7,
     id_col: str = "doc_id",
     text_col: str = "text",
     key_blocks: int | None = None,
@@ -52,10 +60,15 @@ def dedup_lines(
     """For every row its id, the text that is left, ``n_lines`` and the ``removed_lines``' numbers.
 
     Lines end at line feeds, count from zero, and are compared as their lower-cased words. Two lines
-    are linked if their fingerprints differ in at most ``max_distance`` bits and their edit
-    similarity is at least ``min_similarity``. Of each connected group only the occurrence with the
-    smallest id and line number stays. ``key_blocks``, by default the cheapest for the number of
-    distinct lines, and ``tile_rows`` change the cost but never the result.
+    are linked if they are candidates and their edit similarity is at least ``min_similarity``. Of
+    each connected group only the occurrence with the smallest id and line number stays.
+
+    Candidates are lines whose fingerprints differ in at most ``max_distance`` bits, all similar
+    short lines (up to 14 characters at 0.8), and lines that agree on one of ``bands`` bands of
+    ``band_grams`` sampled grams. The bands find 99% of the pairs that share three quarters of their
+    grams and 22% of those that share half, so edits strewn all over a line can hide a pair. More or
+    narrower bands find more. ``key_blocks``, by default the cheapest for the number of distinct
+    lines, and ``tile_rows`` change the cost but never the result.
 
     Lines without words always stay. A null text stays null and has no lines; an empty one has one.
     Texts and lines of any length are compared whole. A null id is the smallest. Rows that repeat
@@ -76,10 +89,18 @@ def dedup_lines(
     )
     masks = block_masks(max_distance, key_blocks or _cheapest_key(max_distance, distinct.count))
     join = _BlockJoin(masks, max_distance, min_similarity, tile_rows)
-    suspects = look_up(distinct, Counted.of(_suspects(join, distinct.rows), "near"), "fingerprint")
-    links = _verified_links(join, materialize(_with_lines(suspects, texts), "suspect-lines"))
+    near = Counted.of(_suspects(join, distinct.rows), "near")
+    shared = shared_buckets(_bucket_entries(texts, min_similarity, bands, band_grams))
+    tags = shared.select(F.explode(F.array("tag", "leader")).alias("sharer")).distinct()
+    suspects = (
+        look_up(distinct, near, "fingerprint", "left")
+        .withColumn("tag", F.xxhash64("key"))
+        .join(hinted(Counted.of(tags, "sharers")), F.col("tag") == F.col("sharer"), "left")
+        .where("tables IS NOT NULL OR sharer IS NOT NULL")
+    )
+    lines = materialize(_with_lines(suspects, texts), "suspect-lines")
 
-    roots = connected_components(links).select(F.col("node").alias("place"), "root")
+    roots = connect_buckets(shared, lines, _verified_links(join, lines.drop("tag")), min_similarity)
     winners = (
         distinct.rows.join(hinted(Counted.of(roots, "roots")), "place", "left")
         .where("copies > 1 OR root IS NOT NULL")
@@ -131,7 +152,7 @@ class _BlockJoin:
         return tiles.select(["fingerprint", "table"]).filter(flagged)
 
     def verify(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
-        lines = normalised(tiles["line"]).cast(pa.string()).to_pylist()
+        lines = tiles["line"].to_pylist()
         forest = Forest(len(tiles))
         for left, right in near_pairs(tiles, self.max_distance):
             apart = forest.roots[left] != forest.roots[right]
@@ -203,23 +224,57 @@ def _hash_lines(texts: pa.Array) -> pa.Array:
     lines = lines.take(filled)
     hashed = struct_array(
         number=ranks_within(np.diff(offsets))[filled].astype(np.int32),
-        key=pa.array(map(xxhash.xxh3_128_digest, lines.to_numpy(False)), pa.binary()),
+        key=_keys(lines),
         fingerprint=gram_fingerprints(lines, GRAM_BYTES),
     )
     return list_array(hashed, np.searchsorted(filled, offsets))
 
 
+def _keys(lines: pa.Array) -> pa.Array:
+    return pa.array(map(xxhash.xxh3_128_digest, lines.to_numpy(False)), pa.binary())
+
+
+def _bucket_entries(
+    texts: DataFrame, min_similarity: float, bands: int, band_grams: int
+) -> DataFrame:
+    """Each line's ``tag`` in each of its buckets. A common line comes once for a chunk of texts."""
+
+    def listed(lines: pa.Array) -> pa.RecordBatch:
+        numbers, buckets = subsequence_keys(lines, min_similarity)
+        numbers = np.append(numbers, np.repeat(np.arange(len(lines)), bands))
+        buckets = np.append(buckets, band_keys(lines, GRAM_BYTES, bands, band_grams).T)
+        order = np.argsort(numbers, kind="stable")
+        offsets = np.searchsorted(numbers[order], np.arange(len(lines) + 1))
+        return pa.record_batch({"key": _keys(lines), "listed": list_array(buckets[order], offsets)})
+
+    def list_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in chunks(byte_lengths(batch["text"]), 1 << 21):
+                lines = normalised(pc.split_pattern(batch["text"][run], "\n").flatten()).unique()
+                lines = lines.filter(byte_lengths(lines) > 0)
+                yield from (listed(lines[part]) for part in chunks(byte_lengths(lines), 1 << 17))
+
+    valid = texts.select(text_of("text").alias("text"))
+    return (
+        valid.mapInArrow(list_all, "key binary, listed array<long>")
+        .select(F.xxhash64("key").alias("tag"), "listed")
+        .select("tag", F.explode("listed").alias("bucket"))
+    )
+
+
 def _with_lines(suspects: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the ``line`` at each suspect's place."""
-    wanted = _by_document(suspects, F.struct("place", "fingerprint", "tables"))
+    """Fetch the normalised ``line`` at each suspect's place."""
+    wanted = _by_document(suspects, F.struct("place", "tag", "fingerprint", "tables"))
     wanted, sizes = materialize_measured(wanted, "wanted-lines", lines=F.sum(F.size("listed")))
     filled = F.transform(
         "listed", lambda one: one.withField("line", F.col("lines")[one["place"]["number"]])
     )
+    line = map_texts(lambda lines: normalised(lines).cast(pa.string()), F.col("line"), "string")
     return (
         texts.join(hinted(Counted(wanted, sizes["lines"] or 0)), "doc")
         .select("listed", _split_once(text_of("text")).alias("lines"))
         .select(F.inline(filled))
+        .withColumn("line", line)
     )
 
 

@@ -9,7 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm.kernels.edits import similar
+from tallyhouse.llm.kernels.line_keys import subsequence_keys
 from tallyhouse.llm.kernels.simhash import gram_fingerprints
+from tallyhouse.llm.line_buckets import connect_buckets, shared_buckets
 from tallyhouse.llm.line_dedup import GRAM_BYTES, block_masks, dedup_lines, normalised
 from tests.llm.corpus import DOCS, edit_distance, prose, smallest_reachable
 from tests.results import rows
@@ -61,11 +63,12 @@ def test_against_brute_force(frame, chance, request, layout):
 
     words = {n: " ".join(re.findall(r"\w+", line.lower())) for n, line in enumerate(lines)}
     prints = [int(gram_fingerprints(pa.array([one]), GRAM_BYTES)[0]) for one in words.values()]
-    pairs = combinations([n for n in words if words[n]], 2)
+    pairs = list(combinations([n for n in words if words[n]], 2))
     near = [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= 3]
     links = [(a, b) for a, b in near if similar(words[a], words[b], 0.8)]
     assert len(links) < len(near) and sum(words[a] != words[b] for a, b in links) > 50
-    roots = smallest_reachable(words, links)
+    alike = [(a, b) for a, b in pairs if similar(words[a], words[b], 0.8)]
+    roots = smallest_reachable(words, alike)
 
     def expected(doc_id: int) -> tuple:
         own = range(6 * doc_id, 6 * doc_id + 6)
@@ -76,6 +79,37 @@ def test_against_brute_force(frame, chance, request, layout):
     assert rows(dedup_lines(docs, **layout)) == [expected(n) for n in range(30)]
 
 
+def test_similar_lines_go_however_far_apart_their_fingerprints_are(frame, chance):
+    def with_a_near_copy(length: int) -> tuple[str, str]:
+        words = prose(chance, length, "bb").split()
+        changed = chance.sample(range(length), 1 + length // 25)
+        edited = [prose(chance, 1) if n in changed else word for n, word in enumerate(words)]
+        return " ".join(words), " ".join(edited)
+
+    pairs = [pair for pair in map(with_a_near_copy, range(10, 130)) if similar(*pair, 0.8)]
+    pairs += [("thing", "think"), ("жираф и слон", "жирак и стон")]
+    docs = frame(DOCS, list(enumerate(map("\n".join, pairs))))
+    removed = [lines for _, lines in rows(dedup_lines(docs), "doc_id", "removed_lines")]
+    assert set(removed) <= {(), (1,)} and removed[-2:] == [(1,), (1,)]
+    assert removed.count((1,)) >= 0.95 * len(pairs) > 100
+
+
+def test_all_similar_short_lines_share_a_key(chance):
+    lines = ["".join(chance.choices("aж", k=chance.randint(1, 14))) for _ in range(400)]
+    numbers, keys = subsequence_keys(pa.array(lines), 0.8)
+    own = {line: set(keys[numbers == number]) for number, line in enumerate(lines)}
+    alike = [pair for pair in combinations(own, 2) if similar(*pair, 0.8)]
+    assert len(alike) > 500 and all(own[first] & own[second] for first, second in alike)
+
+
+def test_lines_of_a_bucket_meet_even_if_they_are_unlike_its_leader(frame):
+    texts = ["unlike", "abcde", "abcdx", "abcyx", "zbcyx", "unlike!"]
+    lines = frame("tag long, place long, line string", [(n, n, one) for n, one in enumerate(texts)])
+    shared = shared_buckets(frame("tag long, bucket long", [(n, 0) for n in (0, 1, 2, 3, 5)]))
+    roots = connect_buckets(shared, lines, frame("node long, other long", [(4, 3)]), 0.8)
+    assert rows(roots) == [(0, 0), (1, 1), (2, 1), (3, 1), (4, 1), (5, 0)]
+
+
 def test_odd_rows(frame, chance):
     long_line, many_lines = prose(chance, 50_000), "\n".join(["again"] * 20_000)
     texts = [(None, "a\nb"), (1, "b\nc\nc\n"), (1, "b\nc\nc\n"), (2, None), (3, ""), (4, "A!")]
