@@ -12,28 +12,30 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 
 from tallyhouse.llm.kernels.text import words
 
+# The ids of the unknown token and of a text's start. Those of the vocabulary's words follow.
+UNKNOWN, START, FIRST_WORD = range(3)
+
+# A bigram is its context's id * ID_RANGE + its token's id.
+ID_RANGE = 1 << 32
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """After the known tokens' ids come those of the unknown token and of a text's start."""
 
-    known: pa.Array
+def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct tokens' hashes, each token's place among them, and the offsets of the texts."""
+    tokens, offsets = words(texts, symbols=True)
+    coded = tokens.dictionary_encode()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False)), np.uint64)
+    return hashes, coded.indices.to_numpy(), offsets
 
-    @property
-    def size(self) -> int:
-        return len(self.known) + 2
 
-    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token as previous id * size + own id, and the offsets that part them by text."""
-        tokens, offsets = words(texts, symbols=True)
-        ids = pc.index_in(tokens, self.known).fill_null(self.size - 2).to_numpy().astype(np.int64)
-        previous = np.append(0, ids)
-        previous[offsets] = self.size - 1
-        return previous[:-1] * self.size + ids, offsets
+def bigrams_of(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each token together with the one before it in its text."""
+    previous = np.append(0, ids).astype(np.int64, copy=False)
+    previous[offsets] = START
+    return previous[:-1] * ID_RANGE + ids
 
 
 @dataclass(frozen=True)
@@ -48,21 +50,29 @@ class Smoothing:
 
     @classmethod
     def of(
-        cls, discount: float, rate: float, seen: np.ndarray, led: np.ndarray, followers: np.ndarray
+        cls,
+        discount: float,
+        rate: float,
+        total: float,
+        seen: np.ndarray,
+        led: np.ndarray,
+        followers: np.ndarray,
     ) -> Smoothing:
-        """From each token's thinned counts: of itself, of bigrams it led, of distinct followers."""
-        unigrams = (seen + 1) / (seen.sum() + len(seen) - 1)
+        """From each token's thinned counts: of itself, of bigrams it led, of distinct followers.
+
+        They may be only some of the tokens, as ``total`` is the sum of seen + 1 over all.
+        """
+        unigrams = (seen + 1) / total
         contexts = np.where(led > 0, led, 1)
         shares = np.where(led > 0, discount * followers / contexts, 1)
         return cls(discount, rate, unigrams, contexts, shares)
 
-    def unseen_losses(self, bigrams: np.ndarray) -> np.ndarray:
+    def unseen_losses(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The bits that bigrams cost if the model has never seen them."""
-        return -np.log2(self._backoff(*np.divmod(bigrams, len(self.unigrams))))
+        return -np.log2(self._backoff(contexts, tokens))
 
-    def savings(self, bigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def savings(self, contexts: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The bits by which their counts lower those losses."""
-        contexts, tokens = np.divmod(bigrams, len(self.unigrams))
         counts = np.maximum(counts, 0)
         survives = 1 - (1 - self.rate) ** counts
         if_so = self.rate * counts / np.where(survives > 0, survives, 1)

@@ -3,26 +3,35 @@
 The method is from Moore and Lewis, "Intelligent Selection of Language Model Training Data" (2010).
 One bigram model learns the target documents and a matched one the whole corpus.
 
-Every bigram of every document is counted, and the counts stay in a table. Only the frequent bigrams
-are broadcast. They are most of the tokens and all of the hot keys; the rest are joined.
+Every bigram of every document is counted. The vocabulary, the counts and their sums by word stay in
+tables. Only the frequent words and bigrams are broadcast; the rest are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.columns import text_of
-from tallyhouse.llm.kernels.arrays import GOLDEN, SortedKeys, list_array, row_sums
-from tallyhouse.llm.kernels.bigrams import Smoothing, Vocabulary
-from tallyhouse.llm.kernels.text import byte_lengths, chunks, words
-from tallyhouse.session import together
+from tallyhouse.llm.joins import look_up
+from tallyhouse.llm.kernels.arrays import GOLDEN, SortedKeys, list_array, offsets_of, row_sums
+from tallyhouse.llm.kernels.bigrams import (
+    FIRST_WORD,
+    ID_RANGE,
+    UNKNOWN,
+    Smoothing,
+    bigrams_of,
+    token_hashes,
+)
+from tallyhouse.llm.kernels.text import byte_lengths, chunks
+from tallyhouse.operators.skew import Counted
 from tallyhouse.storage.scratch import materialize, materialize_measured
 
 MODELS = ("target", "background")
@@ -30,15 +39,20 @@ MODELS = ("target", "background")
 # What a bigram saves in the target model, outside and inside the target, and in the background.
 _SAVINGS = ("outside", "inside", "background")
 
+# The sums by word that ``Smoothing.of`` takes, for the target and then for the background.
+_SUMS = tuple(f"{model}_{name}" for model in MODELS for name in ("seen", "led", "followers"))
+
 _CHUNK_BYTES = 1 << 21
+_CHUNK_TOKENS = 1 << 19
 
 
 def cross_entropy_difference(
     docs: DataFrame,
     is_target: Column,
     *,
-    min_word_share: float = 1e-5,
+    min_word_count: int = 2,
     discount: float = 0.7,
+    broadcast_words: int = 1_000_000,
     broadcast_bigrams: int = 2_000_000,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -48,40 +62,48 @@ def cross_entropy_difference(
     Losses are bits per token, and the score is their difference. The lower it is, the more a
     document is like those for which ``is_target`` holds; to aim at outside texts, add them to
     ``docs``. Tokens are lower-cased words and runs of punctuation. The vocabulary is the tokens
-    that the target has twice or more and with at least ``min_word_share``, so there are at most
-    1 / min_word_share of them; all others count as one unknown token. At most ``broadcast_bigrams``
-    bigrams are broadcast, which changes the cost but not the result.
+    that the target has at least ``min_word_count`` times, however many those are; all others count
+    as one unknown token. At most ``broadcast_words`` words and ``broadcast_bigrams`` bigrams are
+    collected and broadcast, which changes the cost but not the result.
 
     Texts of any length are scored whole; a null, empty or blank one has no tokens and null losses.
     A null ``is_target`` is false, and with an empty target every score is zero. Rows with null or
     equal ids, repeated rows too, are each counted and each scored by their own text. Other columns
     are ignored, and an empty table gives an empty result.
     """
-    if not 0 < discount <= 1 or min_word_share <= 0:
-        raise ValueError("need 0 < discount <= 1 and min_word_share > 0")
+    if not 0 < discount <= 1 or min_word_count < 1:
+        raise ValueError("need 0 < discount <= 1 and min_word_count >= 1")
     corpus = docs.select(
         F.col(id_col).alias("id"),
         F.coalesce(is_target, F.lit(False)).alias("is_target"),
         text_of(text_col).alias("text"),
     )
-    vocabulary = _vocabulary(corpus.where("is_target").select("text"), min_word_share)
+    target = corpus.where("is_target").select("text")
+    vocabulary, rare_words = _vocabulary(target, min_word_count, broadcast_words)
+    if rare_words.count:
+        corpus = _encoded(corpus, vocabulary, rare_words)
     counts, sizes = materialize_measured(
         _bigram_counts(corpus, vocabulary),
         "bigrams",
         **{model: F.coalesce(F.sum(model), F.lit(0)) for model in MODELS},
     )
-    models = _models(counts, vocabulary, discount, sizes["target"] / max(sizes["background"], 1))
+    rate = sizes["target"] / max(sizes["background"], 1)
+    sums = materialize(_sums_by_word(counts, rate), "word-sums")
+    symbols = len(vocabulary.hashes) + rare_words.count + 1
+    models = _Models(discount, rate, sizes["target"] + symbols, _collected(sums, vocabulary))
+    rare_sums = sums.where(F.col("word") >= vocabulary.size) if rare_words.count else None
     is_frequent = F.col("background") > sizes["background"] / max(broadcast_bigrams, 1)
-    frequent = counts.where(is_frequent).toArrow()
+    frequent = _savings(counts.where(is_frequent), models, rare_sums).toArrow()
     # Ids may repeat, so rows are numbered. The numbers are stored, and no retry can change them.
-    partial = _first_losses(corpus, models, frequent)
+    partial = _first_losses(corpus, vocabulary, models, frequent)
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "losses")
 
-    # So far rare bigrams have been charged as unseen, which is right for those that occur once.
-    repeated = counts.where(~is_frequent & (F.col("background") > 1))
+    # So far rare bigrams have been charged as unseen and rare words as unknown, which is right
+    # for a bigram of frequent words that occurs once.
+    mischarged = counts.where(~is_frequent & ((F.col("background") > 1) | _has_rare_word(models)))
     refunds = (
         partial.select("row", "is_target", F.explode("rare").alias("bigram"))
-        .join(_savings(repeated, models), "bigram")
+        .join(_savings(mischarged, models, rare_sums), "bigram")
         .select(
             "row",
             F.expr("-if(is_target, inside, outside) AS target"),
@@ -100,45 +122,156 @@ def cross_entropy_difference(
     return scores.drop(losses["row"])
 
 
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The frequent words' hashes, in the order of their ids. Rare words' ids start at ``size``."""
+
+    hashes: np.ndarray
+
+    @property
+    def size(self) -> int:
+        return FIRST_WORD + len(self.hashes)
+
+
+class _Reader:
+    """Reads a task's rows, which have either a ``text`` or the ids of its ``words``."""
+
+    def __init__(self, vocabulary: _Vocabulary):
+        self._keys = SortedKeys(vocabulary.hashes)
+
+    def ids(self, hashes: np.ndarray) -> np.ndarray:
+        places = self._keys.find(hashes)
+        return np.where(places < 0, UNKNOWN, places + FIRST_WORD)
+
+    def bigrams(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        if "text" in rows.schema.names:
+            hashes, places, offsets = token_hashes(rows["text"])
+            return bigrams_of(self.ids(hashes)[places], offsets), offsets
+        offsets = offsets_of(rows["words"].value_lengths().to_numpy())
+        return bigrams_of(rows["words"].flatten().to_numpy(), offsets), offsets
+
+
 @dataclass(frozen=True)
 class _Models:
-    """The parts of the two models whose size follows the vocabulary's."""
+    """What the two models know of ``size`` words, each of which is a column of ``sums``."""
+
+    discount: float
+    rate: float
+    total: float
+    sums: np.ndarray
+
+    @property
+    def size(self) -> int:
+        return self.sums.shape[1]
+
+    @cached_property
+    def target(self) -> Smoothing:
+        return Smoothing.of(self.discount, 1.0, self.total, *self.sums[:3])
+
+    @cached_property
+    def background(self) -> Smoothing:
+        return Smoothing.of(self.discount, self.rate, self.total, *self.sums[3:])
+
+    def by_row(self, joined: pa.RecordBatch, contexts: np.ndarray, tokens: np.ndarray) -> _Models:
+        """Models with a column for each bigram, which has its rare words' sums ``joined`` to it."""
+        sums = [
+            joined[name].fill_null(pa.array(own[tokens if name.endswith("seen") else contexts]))
+            for name, own in zip(_SUMS, self.sums)
+        ]
+        table = np.array([one.to_numpy() for one in sums])
+        return _Models(self.discount, self.rate, self.total, table)
 
-    vocabulary: Vocabulary
-    target: Smoothing
-    background: Smoothing
+    def words(self, bigrams: np.ndarray) -> list[np.ndarray]:
+        """The contexts and the tokens, with the unknown token in place of each rare word."""
+        return [np.where(ids < self.size, ids, UNKNOWN) for ids in np.divmod(bigrams, ID_RANGE)]
 
-    def savings(self, counts: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
-        bigrams, in_target, in_all = (counts[name].to_numpy() for name in ("bigram", *MODELS))
+    def unseen_losses(self, *words: np.ndarray) -> np.ndarray:
+        return np.array([model.unseen_losses(*words) for model in (self.target, self.background)])
+
+    def savings(self, counts: pa.RecordBatch, *words: np.ndarray) -> list[np.ndarray]:
+        in_target, in_all = (counts[name].to_numpy() for name in MODELS)
         return [
-            self.target.savings(bigrams, in_target),
-            self.target.savings(bigrams, in_target - 1),
-            self.background.savings(bigrams, in_all - 1),
+            self.target.savings(*words, in_target),
+            self.target.savings(*words, in_target - 1),
+            self.background.savings(*words, in_all - 1),
         ]
 
 
-def _vocabulary(texts: DataFrame, min_share: float) -> Vocabulary:
+def _vocabulary(texts: DataFrame, min_count: int, broadcast: int) -> tuple[_Vocabulary, Counted]:
+    """At most ``broadcast`` frequent words, and the ``hash`` and id of every other ``word``."""
+
     def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = [words(chunk["text"], symbols=True)[0] for chunk in _chunks_of(batch)]
-            yield pa.RecordBatch.from_struct_array(pa.chunked_array(tokens).value_counts())
-
-    counts = texts.mapInArrow(count_tokens, "values binary, counts long")
-    counts, totals = materialize_measured(
-        counts.groupBy(F.col("values").alias("token")).agg(F.sum("counts").alias("count")),
-        "tokens",
-        tokens=F.coalesce(F.sum("count"), F.lit(0)),
+        for chunk in (chunk for batch in batches for chunk in _chunks_of(batch)):
+            hashes, places, _ = token_hashes(chunk["text"])
+            yield pa.record_batch({"hash": hashes.view(np.int64), "count": np.bincount(places)})
+
+    counts = texts.mapInArrow(count_tokens, "hash long, count long")
+    counts = counts.groupBy("hash").agg(F.sum("count").alias("count"))
+    known = materialize(counts.where(F.col("count") >= min_count), "tokens")
+    # Among n tokens there are fewer than sqrt(2n) different counts.
+    histogram = sorted(known.groupBy("count").agg(F.count("*")).collect())
+    cut, rare_words, all_words = 0, 0, sum(words for _, words in histogram)
+    for count, words in histogram:
+        if all_words - rare_words > broadcast:
+            cut, rare_words = count, rare_words + words
+    hashes = known.where(F.col("count") > cut).select("hash").toArrow()["hash"].to_numpy()
+    vocabulary = _Vocabulary(np.sort(hashes.view(np.uint64)))
+
+    # Rare words are numbered in cells, whose numbers interleave.
+    cells = rare_words // 10_000 + 1
+    cell = F.pmod("hash", F.lit(cells))
+    number = (F.row_number().over(Window.partitionBy(cell).orderBy("hash")) - 1) * cells + cell
+    word = (number + vocabulary.size).cast("int").alias("word")
+    rare = known.where(F.col("count") <= cut).select("hash", word)
+    return vocabulary, Counted(materialize(rare, "rare-words") if rare_words else rare, rare_words)
+
+
+def _encoded(corpus: DataFrame, vocabulary: _Vocabulary, rare_words: Counted) -> DataFrame:
+    """The corpus with the ids of its ``words`` in place of each text."""
+    kept = corpus.drop("text").schema
+    returns = StructType([*kept, *StructType.fromDDL("words array<int>")])
+    drafted = StructType([*returns, *StructType.fromDDL("others array<long>")])
+
+    def draft(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = _Reader(vocabulary)
+        for chunk in (chunk for batch in batches for chunk in _chunks_of(batch)):
+            hashes, places, offsets = token_hashes(chunk["text"])
+            ids = reader.ids(hashes)[places]
+            gaps = np.flatnonzero(ids == UNKNOWN)
+            others = list_array(hashes.view(np.int64)[places[gaps]], np.searchsorted(gaps, offsets))
+            columns = [chunk["id"], chunk["is_target"], list_array(ids, offsets), others]
+            yield pa.record_batch(columns, drafted.names)
+
+    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (chunk for batch in batches for chunk in _chunks_of(batch)):
+            ids = chunk["words"].flatten().to_numpy().copy()
+            offsets = offsets_of(chunk["words"].value_lengths().to_numpy())
+            gaps = np.flatnonzero(ids == UNKNOWN)
+            gap, word = (field.to_numpy() for field in chunk["found"].flatten().flatten())
+            found = chunk["found"].value_lengths().fill_null(0).to_numpy()
+            ids[gaps[np.repeat(np.searchsorted(gaps, offsets[:-1]), found) + gap]] = word
+            columns = [chunk["id"], chunk["is_target"], list_array(ids, offsets)]
+            yield pa.record_batch(columns, returns.names)
+
+    drafts, sizes = materialize_measured(
+        corpus.mapInArrow(draft, drafted).withColumn("row", F.monotonically_increasing_id()),
+        "drafts",
+        gaps=F.sum(F.size("others")),
     )
-    common = counts.where(F.col("count") >= max(2, min_share * totals["tokens"]))
-    return Vocabulary(common.select("token").toArrow()["token"].combine_chunks().sort())
+    gaps = Counted(drafts.select("row", F.posexplode("others").alias("gap", "hash")), sizes["gaps"])
+    found = look_up(gaps, rare_words, "hash").groupBy("row")
+    found = found.agg(F.collect_list(F.struct("gap", "word")).alias("found"))
+    filled = drafts.drop("others").join(found, "row", "left").mapInArrow(fill, returns)
+    return materialize(filled, "encoded")
 
 
-def _bigram_counts(corpus: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _bigram_counts(corpus: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
     """Counted by batch first, so that a frequent bigram is shuffled once for each batch."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = _Reader(vocabulary)
         for batch in batches:
-            found = [vocabulary.bigrams(chunk["text"]) for chunk in _chunks_of(batch)]
+            found = [reader.bigrams(chunk) for chunk in _chunks_of(batch)]
             inside = _of_target(batch, np.concatenate([np.diff(offsets) for _, offsets in found]))
             found = np.concatenate([bigrams for bigrams, _ in found])
             bigrams, in_all = np.unique_counts(found)
@@ -150,57 +283,90 @@ def _bigram_counts(corpus: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return counts.groupBy("bigram").agg(*(F.sum(model).alias(model) for model in MODELS))
 
 
-def _models(counts: DataFrame, vocabulary: Vocabulary, discount: float, rate: float) -> _Models:
-    """Sum the counts up by token. ``rate`` thins the background to the target's size."""
+def _context() -> Column:
+    return F.expr(f"bigram DIV {ID_RANGE}")
+
+
+def _token() -> Column:
+    return F.col("bigram") % ID_RANGE
+
+
+def _has_rare_word(models: _Models) -> Column:
+    return F.greatest(_context(), _token()) >= models.size
 
-    def by_token(token: str, *measures: Column) -> np.ndarray:
-        tokens, *sums = counts.groupBy(F.expr(token)).agg(*map(F.sum, measures)).toArrow().columns
-        table = np.zeros((len(sums), vocabulary.size))
-        table[:, tokens.to_numpy()] = [column.to_numpy() for column in sums]
-        return table
 
-    occurrences = F.col("target"), F.col("background") * rate
-    kinds = F.sign("target"), 1 - F.pow(1 - rate, "background")
-    seen, (*led, target_followers, background_followers) = together(
-        counts.sparkSession,
-        lambda: by_token(f"bigram % {vocabulary.size}", *occurrences),
-        lambda: by_token(f"bigram DIV {vocabulary.size}", *occurrences, *kinds),
+def _sums_by_word(counts: DataFrame, rate: float) -> DataFrame:
+    """Sum the counts up by ``word``. ``rate`` thins the background to the target's size."""
+    in_target, in_all = F.sum("target").cast("double"), F.sum("background") * rate
+    seen = counts.groupBy(_token().alias("word")).agg(
+        in_target.alias("target_seen"), in_all.alias("background_seen")
     )
-    return _Models(
-        vocabulary,
-        Smoothing.of(discount, 1.0, seen[0], led[0], target_followers),
-        Smoothing.of(discount, rate, seen[1], led[1], background_followers),
+    led = counts.groupBy(_context().alias("word")).agg(
+        in_target.alias("target_led"),
+        in_all.alias("background_led"),
+        F.sum(F.sign("target")).alias("target_followers"),
+        F.sum(1 - F.pow(1 - rate, "background")).alias("background_followers"),
     )
+    return seen.join(led, "word", "full").fillna(0)
 
 
-def _savings(counts: DataFrame, models: _Models) -> DataFrame:
-    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([batch["bigram"], *models.savings(batch)], ["bigram", *_SAVINGS])
+def _collected(sums: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
+    """The sums of the frequent words, with a column for each id."""
+    found = sums.where(F.col("word") < vocabulary.size).toArrow()
+    table = np.zeros((len(_SUMS), vocabulary.size))
+    table[:, found["word"].to_numpy()] = [found[name].to_numpy() for name in _SUMS]
+    return table
 
+
+def _savings(counts: DataFrame, models: _Models, rare_sums: DataFrame | None) -> DataFrame:
+    """The bits that each bigram saves against being unseen, with its rare words unknown."""
+    names = ["bigram", *_SAVINGS]
     returns = "bigram long, outside double, inside double, background double"
-    return counts.mapInArrow(convert, returns)
 
+    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = models.words(batch["bigram"].to_numpy())
+            yield pa.record_batch([batch["bigram"], *models.savings(batch, *words)], names)
 
-def _first_losses(corpus: DataFrame, models: _Models, frequent: pa.Table) -> DataFrame:
+    def convert_joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, rows = models.words(batch["bigram"].to_numpy()), np.arange(len(batch))
+            own = models.by_row(batch, *words)
+            excess = models.unseen_losses(*words) - own.unseen_losses(rows, rows)
+            savings = excess[[0, 0, 1]] + own.savings(batch, rows, rows)
+            yield pa.record_batch([batch["bigram"], *savings], names)
+
+    if rare_sums is None:
+        return counts.mapInArrow(convert, returns)
+    joined = counts.where(_has_rare_word(models))
+    for word, of_token in ((_token(), True), (_context(), False)):
+        sums = rare_sums.select("word", *(one for one in _SUMS if one.endswith("seen") == of_token))
+        # A frequent word would be a hot key, so it gets keys that are spread and match nothing.
+        key = F.when(word >= models.size, word).otherwise(-1 - F.col("bigram"))
+        joined = joined.withColumn("word", key).join(sums, "word", "left").drop("word")
+    plain = counts.where(~_has_rare_word(models)).mapInArrow(convert, returns)
+    return plain.union(joined.mapInArrow(convert_joined, returns))
+
+
+def _first_losses(
+    corpus: DataFrame, vocabulary: _Vocabulary, models: _Models, frequent: pa.Table
+) -> DataFrame:
     """Each row's summed losses as far as the frequent bigrams tell, and its ``rare`` bigrams."""
     hashes = frequent["bigram"].to_numpy().view(np.uint64) * GOLDEN
     # The zero at the end is the saving of the bigrams that are not among them.
-    outside, inside, in_background = (np.append(one, 0) for one in models.savings(frequent))
+    outside, inside, in_background = (np.append(frequent[one].to_numpy(), 0) for one in _SAVINGS)
     added = StructType.fromDDL("n_tokens long, target double, background double, rare array<long>")
-    returns = StructType([*corpus.drop("text").schema, *added])
+    returns = StructType([*corpus.select("id", "is_target").schema, *added])
     names = returns.names
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = SortedKeys(hashes)
+        keys, reader = SortedKeys(hashes), _Reader(vocabulary)
         for chunk in (chunk for batch in batches for chunk in _chunks_of(batch)):
-            bigrams, offsets = models.vocabulary.bigrams(chunk["text"])
+            bigrams, offsets = reader.bigrams(chunk)
             lengths, places = np.diff(offsets), keys.find(bigrams.view(np.uint64) * GOLDEN)
             in_target = np.where(_of_target(chunk, lengths), inside[places], outside[places])
-            losses = (
-                models.target.unseen_losses(bigrams) - in_target,
-                models.background.unseen_losses(bigrams) - in_background[places],
-            )
+            unseen = models.unseen_losses(*models.words(bigrams))
+            losses = unseen - [in_target, in_background[places]]
             sums = [row_sums(loss, offsets, np.float64) for loss in losses]
             rare = np.flatnonzero(places < 0)
             listed = list_array(bigrams[rare], np.searchsorted(rare, offsets))
@@ -215,4 +381,8 @@ def _of_target(rows: pa.RecordBatch, lengths: np.ndarray) -> np.ndarray:
 
 
 def _chunks_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    return (batch[run] for run in chunks(byte_lengths(batch["text"]), _CHUNK_BYTES))
+    if "text" in batch.schema.names:
+        runs = chunks(byte_lengths(batch["text"]), _CHUNK_BYTES)
+    else:
+        runs = chunks(batch["words"].value_lengths().to_numpy(), _CHUNK_TOKENS)
+    return (batch[run] for run in runs)

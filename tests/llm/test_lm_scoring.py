@@ -32,8 +32,18 @@ def plain_loss(counts: Counter, rate: float, symbols: int, bigram: tuple, own: i
     return -survives * math.log2(known + backoff) - (1 - survives) * math.log2(backoff)
 
 
-@pytest.mark.parametrize("broadcast_bigrams", [0, 100, 10**6])
-def test_against_brute_force(frame, chance, broadcast_bigrams):
+@pytest.mark.parametrize(
+    "broadcast",
+    [
+        *({"broadcast_bigrams": bigrams} for bigrams in (0, 100, 10**6)),
+        {"broadcast_words": 0, "broadcast_bigrams": 10**6},
+        {"broadcast_words": 8, "broadcast_bigrams": 100},
+    ],
+    ids=str,
+)
+def test_against_brute_force(frame, chance, request, broadcast):
+    if broadcast.get("broadcast_words"):
+        request.getfixturevalue("as_if_large")
     texts = [prose(chance, 30, "aa" if n < 8 else "bb").title() + ", so?!" for n in range(14)]
     tokens = [re.findall(r"\w+|[^\w\s]+", text.lower()) for text in texts]
     known = {token for token, n in Counter(sum(tokens[:6], [])).items() if n >= 2}
@@ -43,7 +53,7 @@ def test_against_brute_force(frame, chance, broadcast_bigrams):
     rate, symbols = target.total() / background.total(), len(known) + 1
 
     docs = frame(DOCS, list(enumerate(texts)))
-    found = cross_entropy_difference(docs, F.col("doc_id") < 6, broadcast_bigrams=broadcast_bigrams)
+    found = cross_entropy_difference(docs, F.col("doc_id") < 6, **broadcast)
     for (n, *result), own in zip(rows(found), bigrams, strict=True):
         first = mean(plain_loss(target, 1, symbols, bigram, n < 6) for bigram in own)
         second = mean(plain_loss(background, rate, symbols, bigram, 1) for bigram in own)
@@ -58,6 +68,15 @@ def test_texts_like_the_target_score_as_low_as_the_target_itself(frame, chance):
     assert abs(mean(inside) - mean(alike)) < 0.1 * (mean(unlike) - mean(alike))
 
 
+def test_a_word_seen_twice_is_known_however_large_the_target_is(frame):
+    records = [(0, "a b " * 200_000 + "seldom seldom", True), (1, "seldom", False), (2, "x", False)]
+    found = rows(cross_entropy_difference(frame(MARKED, records), F.col("target")))
+    tokens = records[0][1].split()
+    target = Counter(zip(["<s>", *tokens], tokens))
+    expected = [plain_loss(target, 1, 4, ("<s>", word), 0) for word in ("seldom", "<unk>")]
+    assert [row[2] for row in found[1:]] == pytest.approx(expected)
+
+
 def test_odd_rows(frame):
     records = [(1, None, True), (2, "", None), (3, " \n", False), (4, "a b " * 100_000, True)]
     records += [(5, "a b", None), (5, "a b", None), (None, "a b", False)]
