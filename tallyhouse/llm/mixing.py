@@ -5,17 +5,18 @@ released at slot floor(k / w) and due before slot ceil((k + 1) / w). Filling eac
 released block that is due first meets all deadlines, so after any number t of slots every source
 has had w * t of them, give or take less than one.
 
-With whole-number shares the schedule repeats. One period of it is a small table, from which every
-document gets its slot by arithmetic on its rank in its source.
+With whole-number shares the schedule repeats. A short period is a small table, from which every
+document gets its slot by arithmetic on its rank in its source. If the period is long, one task
+writes out the schedule of all blocks instead, holding only the next block of each source.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -30,9 +31,11 @@ from tallyhouse.storage.scratch import materialize_measured
 # The key None stands for the null source together with all that the weights don't name.
 Weights = Mapping[str | None, float]
 
-# The most slots in a period. It bounds the broadcast schedule and is the resolution of the shares.
+# The longest period that is broadcast. It changes the cost but never the mixture.
 MAX_PERIOD = 100_000
 
+_TIMES = ("release", "deadline", "slot")
+
 
 def mix_sources(
     docs: DataFrame,
@@ -50,13 +53,12 @@ def mix_sources(
     and ``selected``. The mixture ends where the first source runs out, since the shares can't be
     kept beyond that; later rows are not selected. A source's last block may be short.
 
-    Weights are relative, and those of sources without rows are ignored. Shares that need a period
-    over ``MAX_PERIOD`` are rounded down to that resolution. Rows of a source without a share have
-    null places and are not selected. Null sources come under the weight for None. Rows with equal
-    ids, repeated rows too, each get a place of their own, next to one another. A hash of the whole
-    row orders those, and stands in for a null id; beyond that, texts play no part. Ties between
-    deadlines go to the source that sorts first. Columns named like the added ones are replaced, and
-    an empty table gives an empty result.
+    Weights are relative and never rounded, and those of sources without rows are ignored. Rows of a
+    source without weight have null places and are not selected. Null sources come under the weight
+    for None. Rows with equal ids, repeated rows too, each get a place of their own, next to one
+    another. A hash of the whole row orders those, and stands in for a null id; beyond that, texts
+    play no part. Ties between deadlines go to the source that sorts first. Columns named like the
+    added ones are replaced, and an empty table gives an empty result.
     """
     if block_size < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("need block_size >= 1 and finite weights that are not negative")
@@ -81,42 +83,33 @@ def mix_sources(
         .join(hinted(Counted(queues, len(names))), "source", "left")
         .fillna({"queue": len(names) - 1})
     )
-    ranked, sizes = _rank_in_queues(queued, rows)
+    ranked, cells = _rank_in_queues(queued, rows)
+    sizes = dict(cells.groupBy("queue").sum("count").collect())
     shares = whole_shares(
         [weights.get(name, 0) if queue in sizes else 0 for queue, name in enumerate(names)]
     )
-    period, slots = sum(shares), earliest_deadline_first(shares)
-
-    def first_missing_slot(queue: int) -> int:
-        cycle, turn = divmod(math.ceil(sizes[queue] / block_size), shares[queue])
-        return cycle * period + slots[queue][turn]
-
-    end = min((first_missing_slot(queue) for queue in sizes if shares[queue]), default=0)
-    schedule = spark.createDataFrame(
-        pa.table({"queue": range(len(names)), "slots": pa.array(slots, pa.list_(pa.int64()))})
+    blocks = [-(-sizes.get(queue, 0) // block_size) for queue in range(len(names))]
+    period = sum(shares)
+    served = summary_frame(
+        spark,
+        ({"queue": n, "target_share": share / period} for n, share in enumerate(shares) if share),
+        StructType.fromDDL("queue long, target_share double"),
     )
-    turns = schedule.select("queue", F.posexplode("slots").alias("turn", "first_slot"))
-    served = schedule.select("queue", F.size("slots").alias("share")).where("share > 0")
-    block, share = F.col("block"), F.col("share")
-    slot = _quotient(block, share) * period + F.col("first_slot")
+    block = F.when(F.isnotnull("target_share"), _quotient(F.col("rank"), F.lit(block_size)))
+    ranked = ranked.join(F.broadcast(served), "queue", "left").withColumn("block", block)
+    if period <= MAX_PERIOD:
+        placed, end = _place_by_period(ranked, shares, blocks)
+    else:
+        placed, end = _place_by_block(ranked, cells, shares, blocks, block_size)
     added = {
-        "target_share": F.coalesce(share / max(period, 1), F.lit(0.0)),
-        "block": block,
-        "release": _quotient(block * period, share),
-        "deadline": _quotient((block + 1) * period + share - 1, share),
-        "slot": slot,
-        "position": slot * block_size + F.col("rank") % block_size,
-        "selected": F.coalesce(slot < end, F.lit(False)),
+        "target_share": F.coalesce("target_share", F.lit(0.0)),
+        **{name: F.col(name) for name in ("block", *_TIMES)},
+        "position": F.col("slot") * block_size + F.col("rank") % block_size,
+        "selected": F.coalesce(F.col("slot") < end, F.lit(False)),
     }
-    return (
-        ranked.join(F.broadcast(served), "queue", "left")
-        .withColumn("block", F.when(share > 0, _quotient(F.col("rank"), F.lit(block_size))))
-        .withColumn("turn", block % share)
-        .join(F.broadcast(turns), ["queue", "turn"], "left")
-        .select(
-            *(F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added),
-            *(value.alias(name) for name, value in added.items()),
-        )
+    return placed.select(
+        *(F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added),
+        *(value.alias(name) for name, value in added.items()),
     )
 
 
@@ -141,32 +134,108 @@ def tempered_weights(
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Each weight's slots in a period of at most ``MAX_PERIOD``."""
+    """Each weight's slots in the shortest period that keeps all proportions exactly."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact) or 1
     fractions = [weight / total for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in fractions)), MAX_PERIOD)
-    return [math.floor(share * period) for share in fractions]
+    period = math.lcm(*(share.denominator for share in fractions))
+    return [int(share * period) for share in fractions]
 
 
 def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
     """The slots that each queue gets in one period."""
-    period = sum(shares)
-    released = defaultdict(list)
-    for queue, share in enumerate(shares):
-        for block in range(share):
-            released[block * period // share].append((-(-(block + 1) * period // share), queue))
-    ready: list[tuple[int, int]] = []
     slots: list[list[int]] = [[] for _ in shares]
-    for slot in range(period):
-        for waiting in released[slot]:
-            heapq.heappush(ready, waiting)
-        slots[heapq.heappop(ready)[1]].append(slot)
+    for queue, *_, slot in _schedule(shares, shares):
+        slots[queue].append(slot)
     return slots
 
 
-def _rank_in_queues(queued: DataFrame, rows: int) -> tuple[DataFrame, dict[int, int]]:
-    """Add each row's ``rank`` in its queue, and count the queues.
+def _schedule(shares: Sequence[int], blocks: Sequence[int]) -> Iterator[tuple[int, ...]]:
+    """Queue, block, release, deadline and slot of so many ``blocks`` of each queue, by slot."""
+    period, slot = sum(shares), 0
+    waiting = [(0, queue, 0) for queue, share in enumerate(shares) if share and blocks[queue]]
+    ready: list[tuple[int, int, int, int]] = []
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            release, queue, block = heapq.heappop(waiting)
+            deadline = -(-(block + 1) * period // shares[queue])
+            heapq.heappush(ready, (deadline, queue, block, release))
+        deadline, queue, block, release = heapq.heappop(ready)
+        yield queue, block, release, deadline, slot
+        slot += 1
+        if block + 1 < blocks[queue]:
+            heapq.heappush(waiting, ((block + 1) * period // shares[queue], queue, block + 1))
+
+
+def _place_by_period(
+    ranked: DataFrame, shares: list[int], blocks: list[int]
+) -> tuple[DataFrame, int]:
+    """Add each row's times from one period, and find the slot at which the mixture ends."""
+    period, slots = sum(shares), earliest_deadline_first(shares)
+
+    def first_missing_slot(queue: int) -> int:
+        cycle, turn = divmod(blocks[queue], shares[queue])
+        return cycle * period + slots[queue][turn]
+
+    end = min((first_missing_slot(queue) for queue, share in enumerate(shares) if share), default=0)
+    schedule = ranked.sparkSession.createDataFrame(
+        pa.table({"queue": range(len(shares)), "slots": pa.array(slots, pa.list_(pa.int64()))})
+    )
+    turns = schedule.select("queue", F.posexplode("slots").alias("turn", "first_slot"))
+    served = schedule.select("queue", F.size("slots").alias("share")).where("share > 0")
+    block, share = F.col("block"), F.col("share")
+    times = {
+        "release": _quotient(block * period, share),
+        "deadline": _quotient((block + 1) * period + share - 1, share),
+        "slot": _quotient(block, share) * period + F.col("first_slot"),
+    }
+    placed = (
+        ranked.join(F.broadcast(served), "queue", "left")
+        .withColumn("turn", block % share)
+        .join(F.broadcast(turns), ["queue", "turn"], "left")
+    )
+    return placed.withColumns(times), end
+
+
+def _place_by_block(
+    ranked: DataFrame, cells: DataFrame, shares: list[int], blocks: list[int], block_size: int
+) -> tuple[DataFrame, int]:
+    """Like ``_place_by_period``, from a table of all blocks. The period may have any length."""
+    period, names = sum(shares), ["queue", "block", *_TIMES]
+    if any(0 < share << 63 <= (n + 2) * period * block_size for share, n in zip(shares, blocks)):
+        raise ValueError("a weight is so small that its positions don't fit 64 bits")
+
+    def write_out(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each queue gets one block more than it has. The first of those ends the mixture.
+        turns = _schedule(shares, [count + 1 for count in blocks])
+        while batch := list(islice(turns, 10_000)):
+            missing = pa.array([turn[1] == blocks[turn[0]] for turn in batch])
+            yield pa.record_batch([*map(pa.array, zip(*batch)), missing], [*names, "missing"])
+
+    returns = ", ".join(f"{name} long" for name in names) + ", missing boolean"
+    schedule, found = materialize_measured(
+        ranked.sparkSession.range(1, numPartitions=1).mapInArrow(write_out, returns),
+        "schedule",
+        end=F.min(F.when(F.col("missing"), F.col("slot"))),
+    )
+    # The times are brought to the cells, in which the rows lie already, so no row moves again.
+    first = _quotient(F.col("before"), F.lit(block_size))
+    last = _quotient(F.col("before") + F.col("count") - 1, F.lit(block_size))
+    by_cell = (
+        cells.select("queue", "cell", F.explode(F.sequence(first, last)).alias("block"))
+        .join(schedule.hint("merge"), ["queue", "block"])
+        .groupBy("queue", "cell")
+        .agg(F.sort_array(F.collect_list(F.struct("block", *_TIMES))).alias("times"))
+    )
+    times = F.get("times", (F.col("block") - first).cast("int"))
+    placed = ranked.join(by_cell.hint("merge"), ["queue", "cell"], "left")
+    return placed.withColumns({name: times[name] for name in _TIMES}), found["end"]
+
+
+def _rank_in_queues(queued: DataFrame, rows: int) -> tuple[DataFrame, DataFrame]:
+    """Add each row's ``rank`` in its queue, and count the rows in and ``before`` each cell.
 
     A queue is cut into about sqrt(rows) cells. Rows are numbered within their cell and cells within
     their queue, so no window sees much more than sqrt(rows) rows, however large a source is. The
@@ -181,7 +250,7 @@ def _rank_in_queues(queued: DataFrame, rows: int) -> tuple[DataFrame, dict[int,
     in_cell = F.row_number().over(Window.partitionBy("queue", "cell").orderBy("draw", "content"))
     ranked = celled.join(hinted(cells), ["queue", "cell"])
     ranked = ranked.withColumn("rank", F.col("before") + in_cell - 1)
-    return ranked, dict(cells.rows.groupBy("queue").sum("count").collect())
+    return ranked, cells.rows
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:

@@ -34,10 +34,10 @@ def test_no_queue_is_ever_a_block_ahead_or_behind(shares):
             assert abs(sum(slot < time for slot in own) - Fraction(share * time, period)) < 1
 
 
-def test_shares_are_exact_until_their_period_gets_too_long():
+def test_shares_are_exact_however_long_their_period_is():
     assert whole_shares([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
     assert whole_shares([1 / 3] * 3) == [1, 1, 1]
-    assert whole_shares([10**9, 10**9 + 1, 1]) == [MAX_PERIOD // 2 - 1, MAX_PERIOD // 2, 0]
+    assert whole_shares([10**9, 10**9 + 1, 1]) == [10**9, 10**9 + 1, 1]
 
 
 def test_the_mixture_keeps_its_shares_until_a_source_runs_out(sources, either_size):
@@ -56,6 +56,25 @@ def test_the_mixture_keeps_its_shares_until_a_source_runs_out(sources, either_si
     assert served["books"] == 21
 
 
+def test_tiny_and_null_sources_keep_their_weights_in_a_long_period(spark):
+    source = "CASE WHEN id > 3 THEN 'hot' WHEN id > 0 THEN 'tiny' END AS source"
+    docs = spark.range(2 * MAX_PERIOD + 4).selectExpr("id AS doc_id", source)
+    weights = {"hot": 2 * MAX_PERIOD - 9, "tiny": 3, None: 1}
+    mixed = mix_sources(docs, weights, block_size=1)
+    in_time = mixed.where("selected AND release <= slot AND slot < deadline")
+    assert dict(rows(in_time.groupBy("source").count())) == {**weights, "hot": 2 * MAX_PERIOD}
+
+
+def test_the_mixture_is_the_same_whether_or_not_its_period_is_broadcast(sources, monkeypatch):
+    docs = sources({"web": 900, "code": 90, None: 41, "off": 3})
+    weights = {"web": 0.53, "code": 0.3, None: 0.17, "off": 0}
+    expected = rows(mix_sources(docs, weights).where("selected"))
+    monkeypatch.setattr("tallyhouse.llm.mixing.MAX_PERIOD", 1)
+    mixed = mix_sources(docs, weights)
+    assert rows(mixed.where("selected")) == expected
+    assert len(set(rows(mixed.where("release <= slot AND slot < deadline"), "position"))) == 1031
+
+
 def test_the_order_follows_the_seed_and_not_the_partitioning(sources):
     docs, weights = sources({"a": 50, "b": 50}), {"a": 1, "b": 1}
     first = rows(mix_sources(docs, weights))
