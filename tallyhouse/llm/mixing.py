@@ -15,6 +15,7 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from enum import Enum
 from fractions import Fraction
 from itertools import islice
 
@@ -28,8 +29,18 @@ from tallyhouse.llm.joins import hinted
 from tallyhouse.operators.skew import Counted
 from tallyhouse.storage.scratch import materialize_measured
 
-# The key None stands for the null source together with all that the weights don't name.
-Weights = Mapping[str | None, float]
+
+class Source(Enum):
+    """A key of the weights that is not a name. ``NULL`` gives the null source its own queue."""
+
+    NULL = "null"
+
+
+# The key None stands for all sources that the weights don't name, the null source among them.
+Weights = Mapping[str | Source | None, float]
+
+# A source that is taken whole shares a queue if it has under one in so many of the rows.
+_POOLED_BELOW = 100_000
 
 # The longest period that is broadcast. It changes the cost but never the mixture.
 MAX_PERIOD = 100_000
@@ -55,18 +66,19 @@ def mix_sources(
 
     Weights are relative and never rounded, and those of sources without rows are ignored. Rows of a
     source without weight have null places and are not selected. Null sources come under the weight
-    for None. Rows with equal ids, repeated rows too, each get a place of their own, next to one
-    another. A hash of the whole row orders those, and stands in for a null id; beyond that, texts
-    play no part. Ties between deadlines go to the source that sorts first. Columns named like the
-    added ones are replaced, and an empty table gives an empty result.
+    for ``Source.NULL``, or else for None. Rows with equal ids, repeated rows too, each get a place
+    of their own, next to one another. A hash of the whole row orders those, and stands in for a
+    null id; beyond that, texts play no part. Ties between deadlines go to the source that sorts
+    first. Columns named like the added ones are replaced, and an empty table gives an empty result.
     """
     if block_size < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("need block_size >= 1 and finite weights that are not negative")
     spark = docs.sparkSession
-    names = [*sorted(name for name in weights if name is not None), None]
+    named = sorted(name for name in weights if name not in (Source.NULL, None))
+    names = [*named, Source.NULL, None] if Source.NULL in weights else [*named, None]
     queues = summary_frame(
         spark,
-        ({"source": name, "queue": queue} for queue, name in enumerate(names)),
+        ({"source": name, "queue": queue} for queue, name in enumerate(named)),
         StructType.fromDDL("source string, queue long"),
     )
     rows, unnamed = docs.agg(F.count("*"), F.count_if(F.isnull(id_col))).first()
@@ -81,6 +93,7 @@ def mix_sources(
             content.alias("content"),
         )
         .join(hinted(Counted(queues, len(names))), "source", "left")
+        .withColumn("queue", F.nvl2("source", "queue", F.lit(len(named))))
         .fillna({"queue": len(names) - 1})
     )
     ranked, cells = _rank_in_queues(queued, rows)
@@ -115,21 +128,28 @@ def mix_sources(
 
 def tempered_weights(
     docs: DataFrame, *, exponent: float = 0.5, block_size: int = 4, source_col: str = "source"
-) -> dict[str | None, int]:
+) -> dict[str | Source | None, int]:
     """Weights, in blocks, under which no source drowns out the others.
 
     A source up to the mean size is taken whole. One that is r times the mean is taken r**exponent
-    times the mean. Sources too small for a slot in every period are pooled under None, so there are
-    at most ``MAX_PERIOD`` + 1 weights.
+    times the mean. Very small sources that are taken whole share the key None, with the sum of
+    their own weights. A source that is cut never shares a key, so its cut falls on no other, and
+    there is one weight for each such source however many they are.
     """
+    source, size = F.col("source"), F.col("count")
     counts = docs.groupBy(F.col(source_col).cast("string").alias("source")).count()
-    counts, total = materialize_measured(counts, "sources", rows=F.sum("count"))
-    named = F.when(F.col("count") * MAX_PERIOD >= (total["rows"] or 0), F.col("source"))
-    sizes = dict(counts.groupBy(named).sum("count").collect())
-    mean = sum(sizes.values()) / max(len(sizes), 1)
+    counts, total = materialize_measured(counts, "sources", rows=F.sum(size), sources=F.count("*"))
+    if not total["sources"]:
+        return {}
+    mean = total["rows"] / total["sources"]
+    taken = F.ceil(F.least(size, mean * F.pow(size / mean, exponent)))
+    pooled = (taken == size) & (source.isNull() | (size * _POOLED_BELOW < total["rows"]))
+    queues = counts.select(pooled, F.when(~pooled, source), taken)
+    queues = queues.toDF("pooled", "source", "taken").groupBy("pooled", "source").sum().collect()
+    null_key = Source.NULL if any(queue.pooled for queue in queues) else None
     return {
-        name: math.ceil(min(size, mean * (size / mean) ** exponent) / block_size)
-        for name, size in sizes.items()
+        null_key if name is None and not is_pool else name: -(-rows // block_size)
+        for is_pool, name, rows in queues
     }
 
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 from collections import Counter
 from fractions import Fraction
 
@@ -105,6 +106,16 @@ def test_tempering_cuts_only_sources_above_the_mean(sources):
     assert [taken[name] for name in ("small", "tiny", None)] == [9, 1, 2]
 
 
+def test_a_long_tail_is_taken_whole_and_each_larger_source_is_cut_by_its_own_size(spark):
+    kind = "CASE WHEN id < 90000 THEN 'tail' WHEN id < 150000 THEN 'hot' END"
+    docs = spark.range(210_000).selectExpr("id AS doc_id", f"{kind} AS kind")
+    docs = docs.selectExpr("*", "if(kind = 'tail', string(doc_id), kind) AS source")
+    mixed = mix_sources(docs, tempered_weights(docs, block_size=1), block_size=1)
+    cut = math.ceil(math.sqrt(60_000 * 210_000 / 90_002))
+    taken = dict(rows(mixed.where("selected").groupBy("kind").count()))
+    assert taken == {"tail": 90_000, "hot": cut, None: cut}
+
+
 def test_odd_rows(frame):
     records = [(1, "a", "x"), (1, "a", "x"), (None, None, "y"), (4, "new", "z"), (5, "off", None)]
     docs = frame(f"{SOURCES}, row string, Slot string", [(*record, "old") for record in records])
