@@ -30,6 +30,7 @@ from tallyhouse.llm.joins import hinted, look_up
 from tallyhouse.llm.kernels.pieces import PieceCodec
 from tallyhouse.llm.kernels.text import chunks
 from tallyhouse.operators.skew import Counted
+from tallyhouse.storage.scratch import materialize
 
 _CHUNK_BYTES = 1 << 21
 _BYTES_PER_TOKEN = 4
@@ -57,10 +58,13 @@ def format_chats(
     - ``nodes``: for each turn its tokens from ``start`` to ``end``, its ``parent`` node, and the
       intervals of its ``ancestors``. A token attends to those and to its own turn up to itself.
     - ``conversations``: each one's ``key`` and its last node, the ``leaf``.
+    - ``previous``: the key of the part that the sequence continues, if any. Its tokens also attend
+      to that part's path and to all that comes before it.
 
     A tree that would outgrow ``max_tokens`` goes on in another sequence; a single conversation is
     never shortened to fit. One of over ``max_turns`` turns is not kept ``whole`` but formatted in
-    parts, which its key's ``section`` and ``part`` put in order.
+    parts, which its key's ``section`` and ``part`` put in order. Each part after the first is a
+    sequence of its own, whose positions go on from the end of the ``previous`` one.
 
     Turns are ordered by number, nulls last, and ties by role and text. Repeated rows are repeated
     turns. A null role or text is empty, and the rows with a null id are one conversation. Other
@@ -72,9 +76,17 @@ def format_chats(
         text_of(role_col).alias("role"),
         text_of(text_col).alias("text"),
     )
-    sectioned = _with_sections(rows, max_turns)
+    sizes = rows.groupBy(_conversation()).count()
+    long = Counted.of(sizes.where(F.col("count") > max_turns), "long")
+    sectioned = _with_sections(rows, long, max_turns)
     sharing = hinted(_sharing_an_opening(sectioned, _BYTES_PER_TOKEN * max_tokens))
-    paths = _paths(sectioned, max_turns).join(sharing, "section", "left")
+    paths = _paths(sectioned.where("section.whole") if long.count else sectioned, max_turns)
+    key = _type_of(paths, "key")
+    paths = paths.withColumns({"previous": F.lit(None).cast(key), "position": F.lit(0)})
+    if long.count:
+        parts = _paths(sectioned.where("NOT section.whole"), max_turns)
+        paths = paths.unionByName(_chained(parts, codec))
+    paths = paths.join(sharing, "section", "left")
     # Equal sort keys stay in one partition, so only the trees of common openings can be parted.
     opening, within = F.col("path")[0], F.when(F.col("common"), F.struct("path", "key"))
     ordered = (
@@ -87,7 +99,7 @@ def format_chats(
         "token_ids array<int>, position_ids array<int>, loss_weights array<int>, "
         "nodes array<struct<start: int, end: int, parent: int, "
         "ancestors: array<struct<start: int, end: int>>>>, "
-        f"conversations array<struct<key: {_type_of(ordered, 'key')}, leaf: int>>"
+        f"conversations array<struct<key: {key}, leaf: int>>, previous {key}"
     )
     schema = to_arrow_schema(returns)
 
@@ -95,7 +107,7 @@ def format_chats(
         trees = _trees(_tokenized(batches, codec, loss_role), max_tokens)
         return _in_batches(((tree.record(), tree.bytes) for tree in trees), schema)
 
-    return ordered.select("key", "turns", "bytes").mapInArrow(pack, returns)
+    return ordered.select("key", "previous", "position", "turns", "bytes").mapInArrow(pack, returns)
 
 
 def read_back(trees: DataFrame, codec: PieceCodec) -> DataFrame:
@@ -200,6 +212,7 @@ class _Tree:
     nodes: list[_Node] = field(default_factory=list)
     branch: list[_Node] = field(default_factory=list)
     conversations: list[Record] = field(default_factory=list)
+    previous: Record | None = None
 
     @property
     def tokens(self) -> int:
@@ -242,19 +255,22 @@ class _Tree:
             "loss_weights": weights,
             "nodes": [(node.start, node.end, node.parent, node.ancestors) for node in self.nodes],
             "conversations": self.conversations,
+            "previous": self.previous,
         }
 
 
-def _with_sections(rows: DataFrame, max_turns: int) -> DataFrame:
+def _conversation() -> Column:
+    return F.struct("conv_id").alias("conversation")
+
+
+def _with_sections(rows: DataFrame, long: Counted, max_turns: int) -> DataFrame:
     """Add each turn's ``section``: its conversation, or a range of turn numbers of a long one."""
-    conversation = F.struct("conv_id").alias("conversation")
-    long = Counted.of(rows.groupBy(conversation).count().where(F.col("count") > max_turns), "long")
     number = F.nvl2("count", F.floor(F.col("turn") / max_turns), F.lit(0))
     # Typed as it is read back from a file, since a cast in a later join would shuffle it again.
     stored = f"struct<conv_id: {_type_of(rows, 'conv_id')}, section: long, whole: boolean>"
     section = F.struct("conv_id", number, F.isnull("count")).cast(stored)
     return (
-        rows.select("*", conversation)
+        rows.select("*", _conversation())
         .join(hinted(long), "conversation", "left")
         .select(section.alias("section"), "turn", "role", "text")
     )
@@ -299,10 +315,28 @@ def _paths(rows: DataFrame, max_turns: int) -> DataFrame:
     )
 
 
+def _chained(parts: DataFrame, codec: PieceCodec) -> DataFrame:
+    """Add the ``previous`` part's key and the first token's ``position`` in the conversation."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = (path for _, path in _tokenized([batch], codec, None))
+            tokens = pa.array([sum(len(node.ids) for node in path) for path in paths], pa.int64())
+            yield pa.record_batch({"key": batch["key"], "tokens": tokens})
+
+    parts = materialize(parts, "parts")
+    returns = f"key {_type_of(parts, 'key')}, tokens long"
+    sizes = parts.select("key", "turns", "bytes").mapInArrow(count, returns)
+    order = Window.partitionBy("key.conv_id").orderBy(F.asc_nulls_last("key.section"), "key.part")
+    position = F.sum("tokens").over(order).cast("int") - F.col("tokens").cast("int")
+    chain = sizes.select("key", F.lag("key").over(order), position)
+    return parts.join(hinted(Counted.of(chain.toDF("key", "previous", "position"), "chain")), "key")
+
+
 def _tokenized(
-    batches: Iterable[pa.RecordBatch], codec: PieceCodec, loss_role: str
+    batches: Iterable[pa.RecordBatch], codec: PieceCodec, loss_role: str | None
 ) -> Iterator[tuple[Record, list[_Node]]]:
-    """Each conversation's key and turns. Segments are encoded apart, so the mask cuts no token."""
+    """Each row's other columns and turns. Segments are encoded apart, so the mask cuts no token."""
     for batch in batches:
         for run in chunks(batch["bytes"].to_numpy(), _CHUNK_BYTES):
             paths = [[Turn(**turn) for turn in path] for path in batch["turns"][run].to_pylist()]
@@ -315,17 +349,20 @@ def _tokenized(
                 start, text, closing, end = bounds[3 * index : 3 * index + 4]
                 loss = slice(text - start, closing - start) if turn.role == loss_role else slice(0)
                 tokens[turn] = ids[start:end], loss
-            for key, path in zip(batch["key"][run].to_pylist(), paths):
-                yield key, [_Node(turn, *tokens[turn]) for turn in path]
+            for row, path in zip(batch[run].drop_columns("turns").to_pylist(), paths):
+                yield row, [_Node(turn, *tokens[turn]) for turn in path]
 
 
 def _trees(paths: Iterable[tuple[Record, list[_Node]]], max_tokens: int) -> Iterator[_Tree]:
     tree = _Tree()
-    for key, path in paths:
-        if tree.nodes and not tree.has_room(path, max_tokens):
+    for row, path in paths:
+        # Equal turns with different pasts are not shared.
+        continues = row["previous"] or tree.previous
+        if tree.nodes and (continues or not tree.has_room(path, max_tokens)):
             yield tree
             tree = _Tree()
-        tree.add(key, path)
+        tree.previous, path[0].position = row["previous"], row["position"]
+        tree.add(row["key"], path)
     if tree.nodes:
         yield tree
 

@@ -116,6 +116,25 @@ def test_an_endless_conversation_is_formatted_in_parts(frame, codec, as_if_large
     assert rows(audit_chats(trees, codec)) == [digests(None, [row[2:] for row in records])]
 
 
+def test_later_parts_carry_on_the_positions_and_name_their_past(frame, codec, as_if_large):
+    turns = talk(None, *"QA" * 5)
+    sparse = [(1, 100 * n if n < 9 else None, *said) for _, n, *said in turns]
+    (whole,) = format_chats(frame(TURNS, turns), codec).collect()
+    trees = format_chats(frame(TURNS, turns + sparse + talk(2, "Q", "B")), codec, max_turns=4)
+    parts = {key: (tree, leaf) for tree in trees.collect() for key, leaf in tree.conversations}
+
+    def past(key: tuple | None) -> list[tuple[int, int]]:
+        if key is None:
+            return []
+        tree, leaf = parts[key]
+        node = tree.nodes[leaf]
+        seen = [place for span in [*node.ancestors, node] for place in range(span.start, span.end)]
+        return past(tree.previous) + [(tree.position_ids[n], tree.token_ids[n]) for n in seen]
+
+    for last in ((None, 2, 0, False), (1, None, 0, False)):
+        assert past(last) == list(enumerate(whole.token_ids))
+
+
 def test_odd_rows(frame, codec, chance):
     long = prose(chance, 30_000, "cc")
     records = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "assistant", "▁ </turn>\\")]
