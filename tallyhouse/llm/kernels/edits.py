@@ -2,18 +2,47 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
-from os.path import commonprefix
+from collections.abc import Sequence
+
+import numpy as np
 
 _ANCHOR = 16
 
+# After so many characters the exact count looks whether it has passed its limit.
+_STRETCH = 24
+
+# Counting side by side pays for so many pairs of about one length, of lines up to so long.
+_MIN_PAIRS, _MAX_PAIRS, _MAX_CHARACTERS = 40, 600, 2048
+
+# There, characters are told apart only by the remainder of their code.
+_LETTERS = 127
+
 
 def similar(first: str, second: str, min_similarity: float) -> bool:
     """Whether 1 - (Levenshtein distance / length of the longer) reaches ``min_similarity``."""
     allowed = allowed_edits(max(len(first), len(second)), min_similarity)
     if abs(len(first) - len(second)) > allowed:
         return False
-    return _at_most(first, second) <= allowed or _distance(*_trimmed(first, second)) <= allowed
+    return at_most(first, second, allowed) <= allowed or at_least(first, second, allowed) <= allowed
+
+
+def similar_pairs(pairs: Sequence[tuple[str, str]], min_similarity: float) -> np.ndarray:
+    """``similar`` for each of many pairs. Most unlike ones are first ruled out side by side."""
+    lengths = np.array([max(map(len, pair)) for pair in pairs])
+    cores = {n: _trimmed(*pairs[n]) for n in np.flatnonzero(lengths <= _MAX_CHARACTERS).tolist()}
+    by_size, bounds = defaultdict(list), np.zeros(len(pairs), np.int64)
+    for n in sorted(cores, key=lambda n: len(cores[n][1])):
+        by_size[(len(cores[n][1]) ** 2).bit_length()].append(n)
+    for alike in (alike for alike in by_size.values() if len(alike) >= _MIN_PAIRS):
+        for some in np.array_split(alike, len(alike) // _MAX_PAIRS + 1):
+            bounds[some] = _lower_bounds(*zip(*(cores[n] for n in some)))
+    passed = (
+        bound <= allowed_edits(length, min_similarity) and similar(*pair, min_similarity)
+        for pair, length, bound in zip(pairs, lengths.tolist(), bounds.tolist())
+    )
+    return np.fromiter(passed, bool, len(pairs))
 
 
 def allowed_edits(length: int, min_similarity: float) -> int:
@@ -21,37 +50,95 @@ def allowed_edits(length: int, min_similarity: float) -> int:
     return int(round((1 - min_similarity) * length, 6))
 
 
-def _trimmed(first: str, second: str) -> list[str]:
-    """Both without their common start and end, the shorter first."""
-    for _ in ("start", "end"):
-        shared = len(commonprefix((first, second)))
-        first, second = first[shared:][::-1], second[shared:][::-1]
-    return sorted((first, second), key=len)
-
+def at_most(first: str, second: str, limit: int) -> int:
+    """A quick upper bound on the distance, by cutting both where they share a stretch.
 
-def _at_most(first: str, second: str) -> int:
-    """A quick upper bound on the distance, by cutting both where they share a stretch."""
+    A bound that has passed ``limit`` is not refined.
+    """
     short, long = _trimmed(first, second)
-    if len(short) <= 2 * _ANCHOR:
-        return len(long)
     cut, slack = len(short) // 2, len(long) - len(short)
+    if len(short) <= 2 * _ANCHOR or slack > limit:
+        return len(long)
     anchor = short[cut : cut + _ANCHOR]
     found = long.find(anchor, cut - _ANCHOR, cut + slack + 2 * _ANCHOR)
     other_cut = found if found >= 0 else cut + slack // 2
-    return _at_most(short[:cut], long[:other_cut]) + _at_most(short[cut:], long[other_cut:])
+    head = at_most(short[:cut], long[:other_cut], limit)
+    return head + at_most(short[cut:], long[other_cut:], limit - head)
+
 
+def at_least(first: str, second: str, limit: int) -> int:
+    """The distance if it is within ``limit``, and otherwise a lower bound above ``limit``.
 
-def _distance(short: str, long: str) -> int:
-    """Myers' algorithm (1999): a column of the table is two integers, its rises and its falls."""
+    In Myers' algorithm (1999) a column of the table is two integers, its rises and its falls. The
+    diagonal that ends in the distance never falls, so each of its cells is a bound.
+    """
+    short, long = _trimmed(first, second)
     places: dict[str, int] = defaultdict(int)
     for place, character in enumerate(long):
         places[character] |= 1 << place
     column = (1 << len(long)) - 1
-    rises, falls = column, 0
-    for character in short:
-        matches = places[character] | falls
-        level = (((matches & rises) + rises) ^ rises) | matches
-        grew = (falls | ~(level | rises)) << 1 | 1
-        shrank = (rises & level) << 1
-        rises, falls = (shrank | ~(level | grew)) & column, grew & level & column
-    return len(short) + rises.bit_count() - falls.bit_count()
+    rises, falls, done, bound = column, 0, 0, len(long) - len(short)
+    while done < len(short) and bound <= limit:
+        for character in short[done : done + _STRETCH]:
+            matches = places[character] | falls
+            level = (((matches & rises) + rises) ^ rises) | matches
+            grew = (falls | ((level | rises) ^ column)) << 1 | 1
+            shrank = (rises & level) << 1
+            rises, falls = (shrank | ((level | grew) ^ column)) & column, grew & level & column
+        done = min(done + _STRETCH, len(short))
+        above = column >> (len(short) - done)
+        bound = done + (rises & above).bit_count() - (falls & above).bit_count()
+    return bound
+
+
+def _lower_bounds(shorts: Sequence[str], longs: Sequence[str]) -> np.ndarray:
+    """Myers' algorithm on many pairs at once. Confusing characters can only lower a distance.
+
+    A column is cut into blocks of 64 rows, each one step behind the block above it. Both lines of a
+    pair get the same filling, which changes no distance.
+    """
+    width = max(map(len, shorts))
+    heights = np.array([width + len(long) - len(short) for short, long in zip(shorts, longs)])
+    blocks = int(heights.max()) // 64 + 1
+    across, down = _letters(shorts, width), _letters(longs, 64 * blocks)
+    lanes = _LETTERS * np.arange(blocks * len(longs)).reshape(blocks, -1)
+    places = np.zeros(_LETTERS * lanes.size, np.uint64)
+    for row in range(64):
+        places[lanes + down[row::64]] |= np.uint64(1 << row)
+    rises, falls = ~np.zeros(lanes.shape, np.uint64), np.zeros(lanes.shape, np.uint64)
+    grew_above, shrank_above = np.zeros((2, blocks + 1, len(longs)), np.uint64)
+    grew_above[0] = 1
+    for step in range(1, width + blocks):
+        top, end = max(0, step - width), min(blocks, step)
+        own, below = slice(top, end), slice(top + 1, end + 1)
+        matches = places.take(lanes[own] + across[step - end : step - top][::-1])
+        matches |= falls[own] | shrank_above[own]
+        level = (((matches & rises[own]) + rises[own]) ^ rises[own]) | matches
+        grew, shrank = falls[own] | ~(level | rises[own]), rises[own] & level
+        carried = grew >> 63, shrank >> 63
+        grew, shrank = (grew + grew) | grew_above[own], (shrank + shrank) | shrank_above[own]
+        rises[own], falls[own] = shrank | ~(level | grew), grew & level
+        grew_above[below], shrank_above[below] = carried
+    spare = np.clip(64 * np.arange(1, blocks + 1)[:, None] - heights, 0, 64).astype(np.uint64)
+    up, fallen = (np.bitwise_count(bits << spare).sum(0, np.int64) for bits in (rises, falls))
+    return width + up - fallen
+
+
+def _letters(lines: Sequence[str], length: int) -> np.ndarray:
+    """A column for each line, filled up to ``length``."""
+    filled = "".join(line.ljust(length, "\0") for line in lines).encode("utf-32-le")
+    codes = np.frombuffer(filled, np.uint32) % _LETTERS
+    return codes.reshape(len(lines), length).T.astype(np.intp, order="C")
+
+
+def _trimmed(first: str, second: str) -> list[str]:
+    """Both without their common start and end, the shorter first."""
+    for _ in ("start", "end"):
+        shared = _common_start(first, second) if first[:1] == second[:1] else 0
+        first, second = first[shared:][::-1], second[shared:][::-1]
+    return sorted((first, second), key=len)
+
+
+def _common_start(first: str, second: str) -> int:
+    sizes = range(1, min(len(first), len(second)) + 1)
+    return bisect_left(sizes, True, key=lambda size: first[:size] != second[:size])

@@ -26,11 +26,13 @@ def band_keys(lines: pa.Array, gram_bytes: int, bands: int, band_grams: int) ->
     """
     hashes, offsets = gram_hashes(lines, gram_bytes)
     hashes = hashes.astype(np.uint32)
+    products, smallest = np.empty_like(hashes), np.empty((bands * band_grams, len(lines)), "u4")
+    for draw, row in enumerate(smallest):
+        np.multiply(hashes, xxhash.xxh32_intdigest(b"", draw) | 1, out=products)
+        np.minimum.reduceat(products, offsets[:-1], out=row)
     keys = np.zeros((bands, len(lines)), np.uint64)
-    for draw in range(bands * band_grams):
-        factor = np.uint32(xxhash.xxh32_intdigest(b"", draw) | 1)
-        smallest = np.minimum.reduceat(hashes * factor, offsets[:-1])
-        keys[draw % bands] = (keys[draw % bands] + smallest) * GOLDEN
+    for drawn in smallest.reshape(band_grams, bands, len(lines)):
+        keys = (keys + drawn) * GOLDEN
     return keys.view(np.int64)
 
 

@@ -2,21 +2,68 @@
 
 Every line is first compared with its buckets' leaders, which unites a crowd of near copies in about
 as many comparisons as it has lines. Then all pairs of a bucket that are still apart are compared.
-A line is named by its 64-bit ``tag``, and a pair that shares several buckets is listed once.
+A line is named by its 64-bit ``tag``. Lines travel to their buckets, and pairs exist only in tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import islice
+from math import ceil
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.kernels.edits import similar
+from tallyhouse.frames import union_all
+from tallyhouse.llm.buckets import compare_in_tiles
+from tallyhouse.llm.joins import look_up
+from tallyhouse.llm.kernels.arrays import Forest
+from tallyhouse.llm.kernels.edits import allowed_edits, similar_pairs
+from tallyhouse.llm.kernels.text import binary_array, utf8
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.skew import Counted, salted_join
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.operators.skew import Counted
+from tallyhouse.storage.scratch import materialize, materialize_measured
+
+PACKED = "cell int, entries binary"
+
+# A cell is meant to hold so many entries, of 16 bytes each.
+CELL_ENTRIES = 1_000_000
+
+# Edits are slow to count, so these tiles are smaller than those of fingerprints.
+LINE_TILE_ROWS = 512
+
+# A wave shuffles two copies of the average line, or so many rows if that is more.
+WAVE_ROWS = 1_000_000
+
+_PAIRS_AT_ONCE = 8192
+
+
+def packed(tags: np.ndarray, buckets: np.ndarray, cells: int) -> pa.RecordBatch:
+    """Entries as one row of bytes for each cell. A bucket always goes to the same cell."""
+    cell = ((buckets >> 32) % cells).astype(np.min_scalar_type(cells))
+    order = np.argsort(cell, kind="stable")
+    filled, starts = np.unique(cell[order], return_index=True)
+    entries = np.column_stack((tags[order], buckets[order])).view(np.uint8)
+    rows = binary_array(entries.ravel(), np.append(starts, len(order)) * entries.shape[1])
+    return pa.record_batch({"cell": filled.astype(np.int32), "entries": rows})
+
+
+def accompanied(entries: DataFrame, cells: int) -> DataFrame:
+    """The ``tag`` and ``bucket`` of those ``packed`` entries whose bucket has another tag too."""
+
+    def sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (parts := [utf8(batch["entries"])[0] for batch in batches]):
+            return
+        cell = np.concatenate(parts).view(np.int64).reshape(-1, 2)
+        tags, buckets = cell.take(np.argsort(cell[:, 1]), axis=0).T
+        before = np.flatnonzero((buckets[1:] == buckets[:-1]) & (tags[1:] != tags[:-1]))
+        kept = np.union1d(before, before + 1)
+        yield pa.record_batch({"tag": tags[kept], "bucket": buckets[kept]})
+
+    return entries.repartitionById(cells, "cell").mapInArrow(sift, "tag long, bucket long")
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
@@ -26,22 +73,27 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
 
 
 def connect_buckets(
-    shared: DataFrame, lines: DataFrame, links: DataFrame, min_similarity: float
+    shared: DataFrame,
+    lines: DataFrame,
+    links: DataFrame,
+    min_similarity: float,
+    tile_rows: int = LINE_TILE_ROWS,
 ) -> DataFrame:
     """Each connected ``place`` with its ``root``, the smallest place of its group.
 
     ``lines`` has the ``tag``, ``place`` and normalised ``line`` of all that share a bucket, and
     ``links`` are those between places that are known already.
     """
-    led = shared.select("tag", F.col("leader").alias("other_tag"))
-    links = links.union(_verified(led, lines, min_similarity))
+    verified = partial(_verified, min_similarity=min_similarity, tile_rows=tile_rows)
+    links = links.union(verified(_seats_at_leaders(shared), lines))
     roots = connected_components(links).select(F.col("node").alias("place"), "root")
     roots = materialize(roots, "first-roots")
 
     # From here on a line stands at its root, so only whole groups are left to be connected.
     rooted = lines.join(roots, "place", "left").withColumn("place", F.coalesce("root", "place"))
-    members = materialize(shared.join(rooted, "tag").select("bucket", "tag", "place"), "members")
-    merged = connected_components(_verified(_pairs_apart(members), rooted, min_similarity))
+    places = materialize(rooted.select("tag", "place"), "rooted-tags")
+    links = verified(_seats_apart(shared, places), lines.drop("place").join(places, "tag"))
+    merged = connected_components(links)
     merged = materialize(merged.select("node", "root").toDF("root", "merged"), "merged-roots")
     return (
         roots.join(merged, "root", "full")
@@ -50,32 +102,96 @@ def connect_buckets(
     )
 
 
-def _pairs_apart(members: DataFrame) -> DataFrame:
-    """The pairs of each bucket that stand at different places. No others are ever formed."""
-    others = members.toDF("bucket", "other_tag", "other_place")
-    return (
-        members.join(others.drop("other_tag").distinct(), "bucket")
-        .where("place < other_place")
-        .join(others, ["bucket", "other_place"])
-        .select("tag", "other_tag")
+def _seats_at_leaders(shared: DataFrame) -> DataFrame:
+    """A bucket for each leader, whose guests are the lines of all buckets that it leads."""
+    tag = F.explode(F.array("tag", "leader")).alias("tag")
+    seats = shared.select(tag, F.col("leader").alias("bucket"))
+    return seats.withColumn("guest", F.col("tag") != F.col("bucket"))
+
+
+def _seats_apart(shared: DataFrame, places: DataFrame) -> DataFrame:
+    """The buckets whose lines stand at several places. Those at the commonest place are guests."""
+    groups = places.select("tag", F.xxhash64("place").alias("group"))
+    members = Counted.of(shared.drop("leader").join(groups, "tag"), "members")
+    divided = (
+        members.rows.groupBy("bucket", "group")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
+        .where("groups > 1")
     )
+    seats = look_up(members, Counted.of(divided, "divided-buckets"), "bucket")
+    return seats.select("tag", "bucket", (F.col("group") == F.col("largest")).alias("guest"))
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
-    """The two places of each pair of tags whose lines are similar."""
-
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = zip(batch["line"].to_pylist(), batch["other_line"].to_pylist())
-            passed = pa.array([similar(*pair, min_similarity) for pair in both], pa.bool_())
-            yield batch.select(["place", "other_place"]).filter(passed)
-
-    listed = Counted.of(pairs.distinct(), "line-pairs")
-    # A pair is small but slow to verify, so even a short list is dealt to all cores.
-    cores = pairs.sparkSession.sparkContext.defaultParallelism
-    dealt = listed.rows.repartition(max(cores, listed.count // 50_000), "tag", "other_tag")
-    lines = lines.select("tag", "place", "line")
-    half = salted_join(Counted(dealt, listed.count), lines, "tag")
-    others = lines.toDF("other_tag", "other_place", "other_line")
-    both = salted_join(Counted(half, listed.count), others, "other_tag")
-    return both.mapInArrow(verify, both.select("place", "other_place").schema)
+def _verified(
+    seats: DataFrame, lines: DataFrame, min_similarity: float, tile_rows: int
+) -> DataFrame:
+    """Enough links between places to connect a bucket's similar lines, unless both are guests.
+
+    A line is copied for each of its buckets, so many buckets are taken in waves, one after another.
+    """
+    own = F.sort_array(F.collect_set(F.struct("guest", "bucket"))).alias("seats")
+    seated, sizes = materialize_measured(
+        lines.select("tag", "place", "line").join(seats.groupBy("tag").agg(own), "tag"),
+        "seated-lines",
+        lines=F.count("*"),
+        seats=F.sum(F.size("seats")),
+    )
+    # This list only saves comparing a pair again, so it is never longer than the line.
+    earlier = F.expr("slice(seats.bucket, 1, least(pos, int(length(line) / 8))) AS earlier")
+    entries = seated.select("*", F.posexplode("seats").alias("pos", "seat")).select(
+        "tag",
+        "place",
+        "line",
+        "seat.*",
+        earlier,
+        F.xxhash64("place").alias("group"),
+        F.col("seat.bucket").alias("home"),
+        (~F.col("seat.guest")).alias("resident"),
+    )
+    link = partial(_link_tiles, min_similarity=min_similarity)
+    returns = seated.select("place", "place").toDF("node", "other").schema
+    count = ceil((sizes["seats"] or 1) / max(2 * sizes["lines"], WAVE_ROWS))
+    waves = (entries.where(F.pmod(F.xxhash64("bucket"), count) == one) for one in range(count))
+    return union_all(
+        materialize(compare_in_tiles(wave, link, returns, tile_rows), "links") for wave in waves
+    )
+
+
+def _link_tiles(tiles: pa.RecordBatch, min_similarity: float) -> pa.RecordBatch:
+    """A pair is left to a bucket that is ``earlier`` for both. A leader's own is its first."""
+    lines, earlier = tiles["line"].to_pylist(), tiles["earlier"].to_numpy(zero_copy_only=False)
+    earlier = [set(buckets.tolist()) for buckets in earlier]
+    lengths = np.array([len(line) for line in lines])
+    allowed = np.array([allowed_edits(len(line), min_similarity) for line in lines])
+    _, firsts, groups = np.unique(tiles["group"], return_index=True, return_inverse=True)
+    forest = Forest(len(firsts))
+
+    def undecided() -> Iterator[tuple[int, int]]:
+        for left, right in _pairs(tiles):
+            due = abs(lengths[left] - lengths[right]) <= np.maximum(allowed[left], allowed[right])
+            due &= forest.roots[groups[left]] != forest.roots[groups[right]]
+            pairs = zip(left[due].tolist(), right[due].tolist())
+            yield from ((a, b) for a, b in pairs if earlier[a].isdisjoint(earlier[b]))
+
+    waiting = undecided()
+    while some := list(islice(waiting, _PAIRS_AT_ONCE)):
+        passed = similar_pairs([(lines[a], lines[b]) for a, b in some], min_similarity)
+        forest.unite(*groups[np.array(some)[passed]].T)
+    return forest.links(tiles["place"].take(firsts))
+
+
+def _pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of the pairs that these tiles answer for, no more at a time than there are rows.
+
+    In a grid, two residents visit each other's tiles, and the one with the smaller tag is the host.
+    """
+    names = "tile", "home", "tag", "resident", "guest"
+    tile, home, tag, resident, guest = (tiles[one].to_numpy(zero_copy_only=False) for one in names)
+    ends, ungridded = np.searchsorted(tile, tile, "right"), tile == home
+    left, step = np.flatnonzero(resident), 1
+    while len(left := left[left + step < ends[left]]):
+        right, step = left + step, step + 1
+        hosted = ungridded[left] | guest[right] | (~resident[right] & (tag[left] < tag[right]))
+        yield left[hosted], right[hosted]

@@ -34,12 +34,21 @@ from tallyhouse.llm.kernels.edits import similar
 from tallyhouse.llm.kernels.line_keys import band_keys, subsequence_keys
 from tallyhouse.llm.kernels.simhash import gram_fingerprints, near_pairs
 from tallyhouse.llm.kernels.text import byte_lengths, chunks, words
-from tallyhouse.llm.line_buckets import connect_buckets, shared_buckets
+from tallyhouse.llm.line_buckets import (
+    CELL_ENTRIES,
+    LINE_TILE_ROWS,
+    PACKED,
+    accompanied,
+    connect_buckets,
+    packed,
+    shared_buckets,
+)
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.skew import Counted
-from tallyhouse.storage.scratch import materialize, materialize_measured
+from tallyhouse.storage.scratch import materialize, materialize_measured, materialize_outcome
 
 GRAM_BYTES = 5
+_SPARK_HASH_SEED = 42
 
 # Shuffling and sorting one row costs about as much as so many comparisons of fingerprints.
 _COMPARISONS_PER_ROW = 400
@@ -78,41 +87,24 @@ def dedup_lines(
     texts = docs.select(
         identity(id_col, text_col).alias("doc"), F.col(text_col).cast("string").alias("text")
     )
-    occurrences = Counted.of(_occurrences(texts), "lines")
-    distinct = Counted.of(
-        occurrences.rows.groupBy("key").agg(
-            F.min("place").alias("place"),
-            F.min("fingerprint").alias("fingerprint"),
-            F.count("*").alias("copies"),
-        ),
-        "distinct-lines",
-    )
-    masks = block_masks(max_distance, key_blocks or _cheapest_key(max_distance, distinct.count))
-    join = _BlockJoin(masks, max_distance, min_similarity, tile_rows)
-    near = Counted.of(_suspects(join, distinct.rows), "near")
-    shared = shared_buckets(_bucket_entries(texts, min_similarity, bands, band_grams))
-    tags = shared.select(F.explode(F.array("tag", "leader")).alias("sharer")).distinct()
-    suspects = (
-        look_up(distinct, near, "fingerprint", "left")
-        .withColumn("tag", F.xxhash64("key"))
-        .join(hinted(Counted.of(tags, "sharers")), F.col("tag") == F.col("sharer"), "left")
-        .where("tables IS NOT NULL OR sharer IS NOT NULL")
-    )
-    lines = materialize(_with_lines(suspects, texts), "suspect-lines")
 
-    roots = connect_buckets(shared, lines, _verified_links(join, lines.drop("tag")), min_similarity)
-    winners = (
-        distinct.rows.join(hinted(Counted.of(roots, "roots")), "place", "left")
-        .where("copies > 1 OR root IS NOT NULL")
-        .select("key", F.coalesce("root", "place").alias("winner"))
-    )
-    losers = look_up(occurrences, Counted.of(winners, "winners"), "key").where("place != winner")
+    def find_repeats() -> DataFrame:
+        occurrences = Counted.of(_occurrences(texts), "lines")
+        # This is the largest shuffle, so it runs while little else is stored.
+        entries = _bucket_entries(texts, occurrences.count, min_similarity, bands, band_grams)
+        shared = shared_buckets(entries)
+        distinct = _distinct_lines(occurrences.rows)
+        masks = block_masks(max_distance, key_blocks or _cheapest_key(max_distance, distinct.count))
+        join = _BlockJoin(masks, max_distance, min_similarity, tile_rows)
+        return _repeats(occurrences, distinct.rows, _roots(join, shared, distinct, texts))
+
+    repeats = materialize_outcome(docs.sparkSession, find_repeats, "repeated-lines")
     removed = F.coalesce(F.array_sort("listed"), F.array())
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "listed")
     shortened = F.array_join(F.transform(left, lambda number: F.col("lines")[number]), "\n")
     # A large share of all documents loses some line, so these lists are never broadcast.
     return (
-        texts.join(_by_document(losers, F.col("place.number")), "doc", "left")
+        texts.join(repeats.hint("shuffle_hash"), "doc", "left")
         .withColumn("lines", _split_once(F.col("text")))
         .select(
             F.col("doc.id").alias(id_col),
@@ -171,6 +163,41 @@ class _BlockJoin:
         return agree.argmax(axis=1) == tiles["table"].to_numpy()[left]
 
 
+def _distinct_lines(occurrences: DataFrame) -> Counted:
+    distinct = occurrences.groupBy("key").agg(
+        F.min("place").alias("place"),
+        F.min("fingerprint").alias("fingerprint"),
+        F.count("*").alias("copies"),
+    )
+    return Counted.of(distinct, "distinct-lines")
+
+
+def _roots(join: _BlockJoin, shared: DataFrame, distinct: Counted, texts: DataFrame) -> DataFrame:
+    """The ``place`` of each distinct line that has a similar one, with its group's ``root``."""
+    near = Counted.of(_suspects(join, distinct.rows), "near")
+    tags = shared.select(F.explode(F.array("tag", "leader")).alias("sharer")).distinct()
+    suspects = (
+        look_up(distinct, near, "fingerprint", "left")
+        .withColumn("tag", F.xxhash64("key"))
+        .join(hinted(Counted.of(tags, "sharers")), F.col("tag") == F.col("sharer"), "left")
+        .where("tables IS NOT NULL OR sharer IS NOT NULL")
+    )
+    lines = materialize(_with_lines(suspects, texts), "suspect-lines")
+    links, tile_rows = _verified_links(join, lines.drop("tag")), min(join.tile_rows, LINE_TILE_ROWS)
+    return connect_buckets(shared, lines, links, join.min_similarity, tile_rows)
+
+
+def _repeats(occurrences: Counted, distinct: DataFrame, roots: DataFrame) -> DataFrame:
+    """For each ``doc`` the numbers of its lines that are not the first of their group."""
+    winners = (
+        distinct.join(hinted(Counted.of(roots, "roots")), "place", "left")
+        .where("copies > 1 OR root IS NOT NULL")
+        .select("key", F.coalesce("root", "place").alias("winner"))
+    )
+    losers = look_up(occurrences, Counted.of(winners, "winners"), "key").where("place != winner")
+    return _by_document(losers, F.col("place.number"))
+
+
 def _suspects(join: _BlockJoin, lines: DataFrame) -> DataFrame:
     """Each fingerprint that has a near partner, with the ``tables`` in which it has one."""
     every_table = F.lit(list(range(len(join.masks)))).alias("tables")
@@ -234,32 +261,35 @@ def _keys(lines: pa.Array) -> pa.Array:
     return pa.array(map(xxhash.xxh3_128_digest, lines.to_numpy(False)), pa.binary())
 
 
+def _tags(lines: pa.Array) -> np.ndarray:
+    """What Spark's ``xxhash64`` makes of the lines' keys."""
+    tags = [xxhash.xxh64_intdigest(key, _SPARK_HASH_SEED) for key in _keys(lines).to_numpy(False)]
+    return np.array(tags, np.uint64).view(np.int64)
+
+
 def _bucket_entries(
-    texts: DataFrame, min_similarity: float, bands: int, band_grams: int
+    texts: DataFrame, n_lines: int, min_similarity: float, bands: int, band_grams: int
 ) -> DataFrame:
-    """Each line's ``tag`` in each of its buckets. A common line comes once for a chunk of texts."""
+    """Each line's ``tag`` in each ``bucket`` that it shares, up to once for a chunk of texts."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    cells = max(cores, n_lines * bands // CELL_ENTRIES)
 
-    def listed(lines: pa.Array) -> pa.RecordBatch:
+    def listed(lines: pa.Array) -> np.ndarray:
         numbers, buckets = subsequence_keys(lines, min_similarity)
-        numbers = np.append(numbers, np.repeat(np.arange(len(lines)), bands))
-        buckets = np.append(buckets, band_keys(lines, GRAM_BYTES, bands, band_grams).T)
-        order = np.argsort(numbers, kind="stable")
-        offsets = np.searchsorted(numbers[order], np.arange(len(lines) + 1))
-        return pa.record_batch({"key": _keys(lines), "listed": list_array(buckets[order], offsets)})
+        numbers = np.append(numbers, np.tile(np.arange(len(lines)), bands))
+        buckets = np.append(buckets, band_keys(lines, GRAM_BYTES, bands, band_grams))
+        return np.array([_tags(lines)[numbers], buckets])
 
     def list_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in chunks(byte_lengths(batch["text"]), 1 << 21):
                 lines = normalised(pc.split_pattern(batch["text"][run], "\n").flatten()).unique()
                 lines = lines.filter(byte_lengths(lines) > 0)
-                yield from (listed(lines[part]) for part in chunks(byte_lengths(lines), 1 << 17))
+                if parts := [listed(lines[part]) for part in chunks(byte_lengths(lines), 1 << 16)]:
+                    yield packed(*np.hstack(parts), cells)
 
     valid = texts.select(text_of("text").alias("text"))
-    return (
-        valid.mapInArrow(list_all, "key binary, listed array<long>")
-        .select(F.xxhash64("key").alias("tag"), "listed")
-        .select("tag", F.explode("listed").alias("bucket"))
-    )
+    return accompanied(valid.mapInArrow(list_all, PACKED), cells)
 
 
 def _with_lines(suspects: DataFrame, texts: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from tallyhouse.llm.kernels.bigrams import (
 )
 from tallyhouse.llm.kernels.text import byte_lengths, chunks
 from tallyhouse.operators.skew import Counted
-from tallyhouse.storage.scratch import materialize, materialize_measured
+from tallyhouse.storage.scratch import materialize, materialize_measured, materialize_outcome
 
 MODELS = ("target", "background")
 
@@ -78,10 +78,22 @@ def cross_entropy_difference(
         F.coalesce(is_target, F.lit(False)).alias("is_target"),
         text_of(text_col).alias("text"),
     )
-    target = corpus.where("is_target").select("text")
-    vocabulary, rare_words = _vocabulary(target, min_word_count, broadcast_words)
+
+    def score() -> DataFrame:
+        return _scores(corpus, min_word_count, discount, broadcast_words, broadcast_bigrams)
+
+    return materialize_outcome(docs.sparkSession, score, "scores").withColumnRenamed("id", id_col)
+
+
+def _scores(
+    texts: DataFrame, min_count: int, discount: float, broadcast_words: int, broadcast_bigrams: int
+) -> DataFrame:
+    corpus, target = texts, texts.where("is_target").select("text")
+    vocabulary, rare_words = _vocabulary(target, min_count, broadcast_words)
     if rare_words.count:
-        corpus = _encoded(corpus, vocabulary, rare_words)
+        corpus = materialize_outcome(
+            texts.sparkSession, lambda: _encoded(texts, vocabulary, rare_words), "encoded"
+        )
     counts, sizes = materialize_measured(
         _bigram_counts(corpus, vocabulary),
         "bigrams",
@@ -113,7 +125,7 @@ def cross_entropy_difference(
     losses = partial.drop("is_target", "rare").unionByName(refunds, allowMissingColumns=True)
     target_loss, background_loss = (F.try_divide(F.sum(one), F.sum("n_tokens")) for one in MODELS)
     scores = losses.groupBy("row").agg(
-        F.max("id").alias(id_col),
+        F.max("id").alias("id"),
         F.sum("n_tokens").alias("n_tokens"),
         target_loss.alias("target_loss"),
         background_loss.alias("background_loss"),
@@ -261,8 +273,7 @@ def _encoded(corpus: DataFrame, vocabulary: _Vocabulary, rare_words: Counted) ->
     gaps = Counted(drafts.select("row", F.posexplode("others").alias("gap", "hash")), sizes["gaps"])
     found = look_up(gaps, rare_words, "hash").groupBy("row")
     found = found.agg(F.collect_list(F.struct("gap", "word")).alias("found"))
-    filled = drafts.drop("others").join(found, "row", "left").mapInArrow(fill, returns)
-    return materialize(filled, "encoded")
+    return drafts.drop("others").join(found, "row", "left").mapInArrow(fill, returns)
 
 
 def _bigram_counts(corpus: DataFrame, vocabulary: _Vocabulary) -> DataFrame:

@@ -8,11 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.kernels.edits import similar
+from tallyhouse.llm import line_buckets
+from tallyhouse.llm.kernels.edits import at_least, at_most, similar, similar_pairs
 from tallyhouse.llm.kernels.line_keys import subsequence_keys
 from tallyhouse.llm.kernels.simhash import gram_fingerprints
 from tallyhouse.llm.line_buckets import connect_buckets, shared_buckets
 from tallyhouse.llm.line_dedup import GRAM_BYTES, block_masks, dedup_lines, normalised
+from tests.disk import shuffle_files, stored_tables, wait_for
 from tests.llm.corpus import DOCS, edit_distance, prose, smallest_reachable
 from tests.results import rows
 
@@ -24,6 +26,28 @@ def test_similarity_against_the_whole_table_of_edits(first, second, tenths):
     assert similar(first, second, tenths / 10) == holds
 
 
+@settings(deadline=None, database=None, max_examples=400)
+@given(st.text("abж", max_size=80), st.text("abж", max_size=80), st.integers(0, 40))
+def test_bounds_on_the_edits_hold_whatever_the_limit(first, second, limit):
+    edits = edit_distance(first, second)
+    assert min(edits, limit + 1) <= at_least(first, second, limit) <= edits
+    assert edits <= at_most(first, second, limit)
+
+
+@pytest.mark.parametrize("min_similarity", [0.5, 0.8, 1])
+def test_pairs_fare_side_by_side_as_they_do_alone(chance, min_similarity):
+    def edited(line: str) -> str:
+        rate = chance.random()
+        return "".join(
+            chance.choice(["", "a", "жb"]) if chance.random() < rate else one for one in line
+        )
+
+    lines = ["".join(chance.choices("abàж\0", k=chance.randrange(300))) for _ in range(2_000)]
+    pairs = [(line, edited(line)) for line in lines] + [("a", "a"), ("", "ab")] * 50
+    expected = [similar(*pair, min_similarity) for pair in pairs]
+    assert similar_pairs(pairs, min_similarity).tolist() == expected
+
+
 def test_very_long_lines_with_scattered_edits_are_similar(chance):
     words = prose(chance, 100_000).split()
     edited = [word if chance.random() < 0.99 else "other" for word in words]
@@ -110,6 +134,43 @@ def test_lines_of_a_bucket_meet_even_if_they_are_unlike_its_leader(frame):
     assert rows(roots) == [(0, 0), (1, 1), (2, 1), (3, 1), (4, 1), (5, 0)]
 
 
+def test_the_pairs_of_a_bucket_of_unlike_lines_are_never_stored(spark, frame, chance):
+    texts = ["".join(chance.choices("abcdefgh", k=30)) for _ in range(200)]
+    texts.append(texts[-1] + "x")
+    lines = frame("tag long, place long, line string", [(n, n, one) for n, one in enumerate(texts)])
+    shared = shared_buckets(frame("tag long, bucket long", [(n, 0) for n in range(len(texts))]))
+    before = stored_tables(spark)
+    roots = connect_buckets(shared, lines, frame("node long, other long", []), 0.8)
+    assert rows(roots) == [(199, 199), (200, 199)]
+    sizes = [spark.read.parquet(str(table)).count() for table in stored_tables(spark) - before]
+    assert max(sizes) <= len(texts)
+
+
+@pytest.mark.parametrize("tile_rows", [512, 4], ids=["plain", "tiled"])
+def test_overlapping_buckets_in_waves_lose_no_link(frame, chance, monkeypatch, tile_rows):
+    monkeypatch.setattr(line_buckets, "WAVE_ROWS", 1)
+    texts = ["".join(chance.choices("abcdefgh", k=60)) for _ in range(60)]
+    texts += [text[:55] for text in texts] + [texts[0] + str(n) for n in range(20)]
+    chance.shuffle(texts)
+    own = [set(chance.sample(range(16), 4)) for _ in texts]
+    meeting = [(a, b) for a, b in combinations(range(len(texts)), 2) if own[a] & own[b]]
+    alike = [(a, b) for a, b in meeting if similar(texts[a], texts[b], 0.8)]
+
+    lines = frame("tag long, place long, line string", [(n, n, one) for n, one in enumerate(texts)])
+    entries = [(n, bucket) for n, buckets in enumerate(own) for bucket in buckets]
+    shared = shared_buckets(frame("tag long, bucket long", entries))
+    roots = connect_buckets(shared, lines, frame("node long, other long", []), 0.8, tile_rows)
+    assert dict(rows(roots)) == smallest_reachable({n for pair in alike for n in pair}, alike)
+
+
+def test_only_the_numbers_of_the_repeated_lines_stay_on_disk(spark, frame):
+    tables, shuffles = stored_tables(spark), shuffle_files(spark)
+    result = dedup_lines(frame(DOCS, [(1, "one thing\nmore"), (2, "one think\nless")]))
+    assert len(stored_tables(spark) - tables) == 1
+    assert wait_for(lambda: shuffle_files(spark) <= shuffles)
+    assert rows(result, "text") == [("less",), ("one thing\nmore",)]
+
+
 def test_odd_rows(frame, chance):
     long_line, many_lines = prose(chance, 50_000), "\n".join(["again"] * 20_000)
     texts = [(None, "a\nb"), (1, "b\nc\nc\n"), (1, "b\nc\nc\n"), (2, None), (3, ""), (4, "A!")]
