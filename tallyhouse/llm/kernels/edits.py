@@ -22,25 +22,27 @@ _LETTERS = 127
 
 def similar(first: str, second: str, min_similarity: float) -> bool:
     """Whether 1 - (Levenshtein distance / length of the longer) reaches ``min_similarity``."""
-    allowed = allowed_edits(max(len(first), len(second)), min_similarity)
-    if abs(len(first) - len(second)) > allowed:
-        return False
-    return at_most(first, second, allowed) <= allowed or at_least(first, second, allowed) <= allowed
+    return _within(first, second, allowed_edits(max(len(first), len(second)), min_similarity))
 
 
 def similar_pairs(pairs: Sequence[tuple[str, str]], min_similarity: float) -> np.ndarray:
-    """``similar`` for each of many pairs. Most unlike ones are first ruled out side by side."""
-    lengths = np.array([max(map(len, pair)) for pair in pairs])
-    cores = {n: _trimmed(*pairs[n]) for n in np.flatnonzero(lengths <= _MAX_CHARACTERS).tolist()}
-    by_size, bounds = defaultdict(list), np.zeros(len(pairs), np.int64)
-    for n in sorted(cores, key=lambda n: len(cores[n][1])):
-        by_size[(len(cores[n][1]) ** 2).bit_length()].append(n)
+    """``similar`` for each of many pairs. Most of them are decided side by side."""
+    allowed = [allowed_edits(max(map(len, pair)), min_similarity) for pair in pairs]
+    cores = [_trimmed(*pair) for pair in pairs]
+    by_size, decided = defaultdict(list), {}
+    for length, n in sorted((len(long), n) for n, (_, long) in enumerate(cores)):
+        if length <= allowed[n]:
+            decided[n] = True
+        elif length <= _MAX_CHARACTERS:
+            by_size[(length**2).bit_length()].append(n)
     for alike in (alike for alike in by_size.values() if len(alike) >= _MIN_PAIRS):
         for some in np.array_split(alike, len(alike) // _MAX_PAIRS + 1):
-            bounds[some] = _lower_bounds(*zip(*(cores[n] for n in some)))
+            bounds = _lower_bounds(*zip(*(cores[n] for n in some)))
+            for n, bound in zip(some.tolist(), bounds.tolist()):
+                if bound > allowed[n] or _told_apart("".join(cores[n])):
+                    decided[n] = bound <= allowed[n]
     passed = (
-        bound <= allowed_edits(length, min_similarity) and similar(*pair, min_similarity)
-        for pair, length, bound in zip(pairs, lengths.tolist(), bounds.tolist())
+        decided[n] if n in decided else _within(*core, allowed[n]) for n, core in enumerate(cores)
     )
     return np.fromiter(passed, bool, len(pairs))
 
@@ -91,6 +93,17 @@ def at_least(first: str, second: str, limit: int) -> int:
     return bound
 
 
+def _within(first: str, second: str, allowed: int) -> bool:
+    if abs(len(first) - len(second)) > allowed:
+        return False
+    return at_most(first, second, allowed) <= allowed or at_least(first, second, allowed) <= allowed
+
+
+def _told_apart(characters: str) -> bool:
+    """Whether all codes are their own remainders, which makes a lower bound the distance itself."""
+    return characters.isascii() and chr(_LETTERS) not in characters
+
+
 def _lower_bounds(shorts: Sequence[str], longs: Sequence[str]) -> np.ndarray:
     """Myers' algorithm on many pairs at once. Confusing characters can only lower a distance.
 

@@ -19,19 +19,22 @@ _SHORT_CHARACTERS = 32
 _SUBSEQUENCES = 100
 
 
-def band_keys(lines: pa.Array, gram_bytes: int, bands: int, band_grams: int) -> np.ndarray:
-    """A row of keys for each band, with a column for each line. No line may be empty.
+def band_keys(
+    lines: pa.Array, gram_bytes: int, bands: int, band_grams: int, wanted: slice = slice(None)
+) -> np.ndarray:
+    """A row of keys for each ``wanted`` band, with a column for each line. No line may be empty.
 
     Lines whose grams have the Jaccard similarity j agree on a band with the chance j**band_grams.
     """
     hashes, offsets = gram_hashes(lines, gram_bytes)
     hashes = hashes.astype(np.uint32)
-    products, smallest = np.empty_like(hashes), np.empty((bands * band_grams, len(lines)), "u4")
-    for draw, row in enumerate(smallest):
+    draws = np.arange(bands * band_grams).reshape(band_grams, bands)[:, wanted]
+    products, smallest = np.empty_like(hashes), np.empty((draws.size, len(lines)), "u4")
+    for draw, row in zip(draws.ravel().tolist(), smallest):
         np.multiply(hashes, xxhash.xxh32_intdigest(b"", draw) | 1, out=products)
         np.minimum.reduceat(products, offsets[:-1], out=row)
-    keys = np.zeros((bands, len(lines)), np.uint64)
-    for drawn in smallest.reshape(band_grams, bands, len(lines)):
+    keys = np.zeros((draws.shape[1], len(lines)), np.uint64)
+    for drawn in smallest.reshape(*draws.shape, len(lines)):
         keys = (keys + drawn) * GOLDEN
     return keys.view(np.int64)
 

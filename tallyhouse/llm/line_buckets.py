@@ -29,8 +29,9 @@ from tallyhouse.storage.scratch import materialize, materialize_measured
 
 PACKED = "cell int, entries binary"
 
-# A cell is meant to hold so many entries, of 16 bytes each.
+# A cell is meant to hold so many entries, each a tag and a bucket.
 CELL_ENTRIES = 1_000_000
+ENTRY_BYTES = 16
 
 # Edits are slow to count, so these tiles are smaller than those of fingerprints.
 LINE_TILE_ROWS = 512
@@ -87,19 +88,17 @@ def connect_buckets(
     verified = partial(_verified, min_similarity=min_similarity, tile_rows=tile_rows)
     links = links.union(verified(_seats_at_leaders(shared), lines))
     roots = connected_components(links).select(F.col("node").alias("place"), "root")
-    roots = materialize(roots, "first-roots")
+    roots = Counted.of(roots, "first-roots")
 
     # From here on a line stands at its root, so only whole groups are left to be connected.
-    rooted = lines.join(roots, "place", "left").withColumn("place", F.coalesce("root", "place"))
-    places = materialize(rooted.select("tag", "place"), "rooted-tags")
+    rooted = lines.join(roots.rows, "place", "left").select("tag", F.coalesce("root", "place"))
+    places = materialize(rooted.toDF("tag", "place"), "rooted-tags")
     links = verified(_seats_apart(shared, places), lines.drop("place").join(places, "tag"))
     merged = connected_components(links)
-    merged = materialize(merged.select("node", "root").toDF("root", "merged"), "merged-roots")
-    return (
-        roots.join(merged, "root", "full")
-        .select(F.coalesce("place", "root"), F.coalesce("merged", "root"))
-        .toDF("place", "root")
-    )
+    merged = Counted.of(merged.select("node", "root").toDF("root", "merged"), "merged-roots")
+    moved = look_up(roots, merged, "root", "left").select("place", F.coalesce("merged", "root"))
+    newly_linked = merged.rows.toDF("place", "root").join(roots.rows, "place", "left_anti")
+    return newly_linked.union(moved)
 
 
 def _seats_at_leaders(shared: DataFrame) -> DataFrame:

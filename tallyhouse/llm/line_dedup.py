@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
-from math import comb
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.frames import union_all
 from tallyhouse.llm.buckets import TILE_ROWS, compare_in_tiles
 from tallyhouse.llm.columns import identity, map_texts, text_of
 from tallyhouse.llm.joins import hinted, look_up
@@ -36,6 +37,7 @@ from tallyhouse.llm.kernels.simhash import gram_fingerprints, near_pairs
 from tallyhouse.llm.kernels.text import byte_lengths, chunks, words
 from tallyhouse.llm.line_buckets import (
     CELL_ENTRIES,
+    ENTRY_BYTES,
     LINE_TILE_ROWS,
     PACKED,
     accompanied,
@@ -43,7 +45,6 @@ from tallyhouse.llm.line_buckets import (
     packed,
     shared_buckets,
 )
-from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.skew import Counted
 from tallyhouse.storage.scratch import materialize, materialize_measured, materialize_outcome
 
@@ -53,6 +54,9 @@ _SPARK_HASH_SEED = 42
 # Shuffling and sorting one row costs about as much as so many comparisons of fingerprints.
 _COMPARISONS_PER_ROW = 400
 
+# A wave of bands shuffles about as many bytes as the lines have, or so many if that is more.
+WAVE_BYTES = 1 << 26
+
 
 def dedup_lines(
     docs: DataFrame,
@@ -89,9 +93,14 @@ def dedup_lines(
     )
 
     def find_repeats() -> DataFrame:
-        occurrences = Counted.of(_occurrences(texts), "lines")
-        # This is the largest shuffle, so it runs while little else is stored.
-        entries = _bucket_entries(texts, occurrences.count, min_similarity, bands, band_grams)
+        lines, sizes = materialize_measured(
+            _occurrences(texts), "lines", count=F.count("*"), bytes=F.sum("bytes")
+        )
+        occurrences = Counted(lines.drop("bytes"), sizes["count"])
+        entries = union_all(
+            _bucket_entries(texts, occurrences.count, min_similarity, bands, band_grams, wave)
+            for wave in _band_waves(bands, occurrences.count, sizes["bytes"] or 0)
+        )
         shared = shared_buckets(entries)
         distinct = _distinct_lines(occurrences.rows)
         masks = block_masks(max_distance, key_blocks or _cheapest_key(max_distance, distinct.count))
@@ -236,11 +245,11 @@ def _cheapest_key(max_distance: int, lines: int) -> int:
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:
-    """The ``place``, 128-bit ``key`` and ``fingerprint`` of every line that has words."""
-    returns = "array<struct<number: int, key: binary, fingerprint: long>>"
+    """The ``place``, 128-bit ``key``, ``fingerprint`` and ``bytes`` of every line with words."""
+    returns = "array<struct<number: int, key: binary, fingerprint: long, bytes: int>>"
     hashed = map_texts(_hash_lines, text_of("text"), returns, 1 << 17)
     lines = texts.select("doc", hashed.alias("lines")).select("doc", F.inline("lines"))
-    return lines.select(F.struct("doc", "number").alias("place"), "key", "fingerprint")
+    return lines.select(F.struct("doc", "number").alias("place"), "key", "fingerprint", "bytes")
 
 
 def _hash_lines(texts: pa.Array) -> pa.Array:
@@ -253,6 +262,7 @@ def _hash_lines(texts: pa.Array) -> pa.Array:
         number=ranks_within(np.diff(offsets))[filled].astype(np.int32),
         key=_keys(lines),
         fingerprint=gram_fingerprints(lines, GRAM_BYTES),
+        bytes=byte_lengths(lines).astype(np.int32),
     )
     return list_array(hashed, np.searchsorted(filled, offsets))
 
@@ -267,17 +277,29 @@ def _tags(lines: pa.Array) -> np.ndarray:
     return np.array(tags, np.uint64).view(np.int64)
 
 
+def _band_waves(bands: int, n_lines: int, n_bytes: int) -> list[slice]:
+    """The bands of each pass over the texts. The keys of all bands can far outweigh a line."""
+    count = ceil(n_lines * bands * ENTRY_BYTES / max(n_bytes, WAVE_BYTES))
+    count = max(1, min(count, bands))
+    return [slice(first, None, count) for first in range(count)]
+
+
 def _bucket_entries(
-    texts: DataFrame, n_lines: int, min_similarity: float, bands: int, band_grams: int
+    texts: DataFrame, n_lines: int, min_similarity: float, bands: int, band_grams: int, wave: slice
 ) -> DataFrame:
-    """Each line's ``tag`` in each ``bucket`` that it shares, up to once for a chunk of texts."""
+    """Each line's ``tag`` in each ``bucket`` that it shares, up to once for a chunk of texts.
+
+    These are the buckets of one ``wave`` of bands. Those of subsequences go with the first.
+    """
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    cells = max(cores, n_lines * bands // CELL_ENTRIES)
+    cells = max(cores, n_lines * len(range(bands)[wave]) // CELL_ENTRIES)
 
     def listed(lines: pa.Array) -> np.ndarray:
-        numbers, buckets = subsequence_keys(lines, min_similarity)
-        numbers = np.append(numbers, np.tile(np.arange(len(lines)), bands))
-        buckets = np.append(buckets, band_keys(lines, GRAM_BYTES, bands, band_grams))
+        keys = band_keys(lines, GRAM_BYTES, bands, band_grams, wave)
+        numbers, buckets = np.tile(np.arange(len(lines)), len(keys)), keys.ravel()
+        if not wave.start:
+            short, parts = subsequence_keys(lines, min_similarity)
+            numbers, buckets = np.append(numbers, short), np.append(buckets, parts)
         return np.array([_tags(lines)[numbers], buckets])
 
     def list_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,7 +311,7 @@ def _bucket_entries(
                     yield packed(*np.hstack(parts), cells)
 
     valid = texts.select(text_of("text").alias("text"))
-    return accompanied(valid.mapInArrow(list_all, PACKED), cells)
+    return materialize(accompanied(valid.mapInArrow(list_all, PACKED), cells), "bucket-entries")
 
 
 def _with_lines(suspects: DataFrame, texts: DataFrame) -> DataFrame:

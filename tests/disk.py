@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
+from unittest.mock import patch
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.storage.parquet import write_parquet
 from tallyhouse.storage.scratch import SHARED_FOLDER
 
 
@@ -20,6 +23,26 @@ def shuffle_files(spark: SparkSession) -> set[Path]:
     return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the session has written to shuffle files so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def largest_step(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[DataFrame, int]:
+    """A job's result, and the most bytes that it shuffled for any one table that it stored."""
+    marks = [shuffled_bytes(spark)]
+
+    def write(*arguments, **metrics):
+        measured = write_parquet(*arguments, **metrics)
+        marks.append(shuffled_bytes(spark))
+        return measured
+
+    with patch("tallyhouse.storage.scratch.write_parquet", write):
+        return job(), max(after - before for before, after in pairwise(marks))
+
+
 def wait_for(condition: Callable[[], bool], seconds: float = 10) -> bool:
     """Whether a condition comes true in time. Spark removes shuffle files in the background."""
     deadline = time.monotonic() + seconds

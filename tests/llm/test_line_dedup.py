@@ -8,13 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import line_buckets
+from tallyhouse.llm import line_buckets, line_dedup
 from tallyhouse.llm.kernels.edits import at_least, at_most, similar, similar_pairs
 from tallyhouse.llm.kernels.line_keys import subsequence_keys
 from tallyhouse.llm.kernels.simhash import gram_fingerprints
 from tallyhouse.llm.line_buckets import connect_buckets, shared_buckets
 from tallyhouse.llm.line_dedup import GRAM_BYTES, block_masks, dedup_lines, normalised
-from tests.disk import shuffle_files, stored_tables, wait_for
+from tests.disk import largest_step, shuffle_files, stored_tables, wait_for
 from tests.llm.corpus import DOCS, edit_distance, prose, smallest_reachable
 from tests.results import rows
 
@@ -48,6 +48,14 @@ def test_pairs_fare_side_by_side_as_they_do_alone(chance, min_similarity):
     assert similar_pairs(pairs, min_similarity).tolist() == expected
 
 
+@pytest.mark.parametrize("letters", ["ab c", "a\0\x7f"])
+def test_ascii_pairs_side_by_side_against_the_whole_table_of_edits(chance, letters):
+    lines = ["".join(chance.choices(letters, k=chance.randrange(50, 80))) for _ in range(600)]
+    pairs = list(zip(lines[::2], lines[1::2]))
+    alike = [20 * edit_distance(*pair) <= 11 * max(map(len, pair)) for pair in pairs]
+    assert similar_pairs(pairs, 0.45).tolist() == alike and len(set(alike)) == 2
+
+
 def test_very_long_lines_with_scattered_edits_are_similar(chance):
     words = prose(chance, 100_000).split()
     edited = [word if chance.random() < 0.99 else "other" for word in words]
@@ -163,6 +171,17 @@ def test_overlapping_buckets_in_waves_lose_no_link(frame, chance, monkeypatch, t
     assert dict(rows(roots)) == smallest_reachable({n for pair in alike for n in pair}, alike)
 
 
+def test_bands_in_waves_shuffle_less_at_a_time_and_lose_no_line(spark, frame, chance, monkeypatch):
+    lines = [chance.randbytes(70).hex() for _ in range(5_000)] + ["thing"]
+    lines += [f"{line[:60]} and {line[60:]}" for line in lines[:50]] + ["think"]
+    docs = frame(DOCS, list(enumerate(lines)))
+    at_once, all_bytes = largest_step(spark, lambda: dedup_lines(docs))
+    monkeypatch.setattr(line_dedup, "WAVE_BYTES", 1)
+    in_waves, most_bytes = largest_step(spark, lambda: dedup_lines(docs))
+    assert most_bytes < all_bytes / 2
+    assert rows(in_waves) == rows(at_once) and in_waves.where("text = ''").count() == 51
+
+
 def test_only_the_numbers_of_the_repeated_lines_stay_on_disk(spark, frame):
     tables, shuffles = stored_tables(spark), shuffle_files(spark)
     result = dedup_lines(frame(DOCS, [(1, "one thing\nmore"), (2, "one think\nless")]))
