@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.frames import union_all
 from tallyhouse.llm.columns import text_of
 from tallyhouse.llm.joins import look_up
 from tallyhouse.llm.kernels.arrays import GOLDEN, SortedKeys, list_array, offsets_of, row_sums
@@ -42,6 +44,10 @@ _SAVINGS = ("outside", "inside", "background")
 # The sums by word that ``Smoothing.of`` takes, for the target and then for the background.
 _SUMS = tuple(f"{model}_{name}" for model in MODELS for name in ("seen", "led", "followers"))
 
+# Rare bigrams are joined in waves of this share of all tokens, or of so many if that is more.
+_WAVE_SHARE = 1 / 8
+WAVE_BIGRAMS = 4_000_000
+
 _CHUNK_BYTES = 1 << 21
 _CHUNK_TOKENS = 1 << 19
 
@@ -108,19 +114,17 @@ def _scores(
     frequent = _savings(counts.where(is_frequent), models, rare_sums).toArrow()
     # Ids may repeat, so rows are numbered. The numbers are stored, and no retry can change them.
     partial = _first_losses(corpus, vocabulary, models, frequent)
-    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "losses")
+    partial = partial.withColumn("row", F.monotonically_increasing_id())
+    partial, listed = materialize_measured(partial, "losses", rare=F.sum(F.size("rare")))
 
     # So far rare bigrams have been charged as unseen and rare words as unknown, which is right
     # for a bigram of frequent words that occurs once.
     mischarged = counts.where(~is_frequent & ((F.col("background") > 1) | _has_rare_word(models)))
-    refunds = (
-        partial.select("row", "is_target", F.explode("rare").alias("bigram"))
-        .join(_savings(mischarged, models, rare_sums), "bigram")
-        .select(
-            "row",
-            F.expr("-if(is_target, inside, outside) AS target"),
-            F.expr("-background AS background"),
-        )
+    count = ceil((listed["rare"] or 1) / max(_WAVE_SHARE * sizes["background"], WAVE_BIGRAMS))
+    waves = (F.pmod(F.xxhash64("bigram"), count) == one for one in range(count))
+    refunds = union_all(
+        _refunds(partial, wave, _savings(mischarged.where(wave), models, rare_sums))
+        for wave in waves
     )
     losses = partial.drop("is_target", "rare").unionByName(refunds, allowMissingColumns=True)
     target_loss, background_loss = (F.try_divide(F.sum(one), F.sum("n_tokens")) for one in MODELS)
@@ -386,6 +390,17 @@ def _first_losses(
     return corpus.mapInArrow(score, returns)
 
 
+def _refunds(losses: DataFrame, wave: Column, savings: DataFrame) -> DataFrame:
+    """What the rare bigrams of one ``wave`` take off each row's losses.
+
+    The sums are stored, so that a wave's shuffles are gone before the next one needs the disk.
+    """
+    rare = losses.select("row", "is_target", F.explode("rare").alias("bigram")).where(wave)
+    sums = F.expr("-sum(if(is_target, inside, outside))"), -F.sum("background")
+    refunds = rare.join(savings, "bigram").groupBy("row").agg(*sums)
+    return materialize(refunds.toDF("row", *MODELS), "refunds")
+
+
 def _of_target(rows: pa.RecordBatch, lengths: np.ndarray) -> np.ndarray:
     """For each token, whether its document belongs to the target."""
     return np.repeat(rows["is_target"].to_numpy(zero_copy_only=False), lengths)

@@ -8,7 +8,9 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import lm_scoring
 from tallyhouse.llm.lm_scoring import cross_entropy_difference
+from tests.disk import largest_step
 from tests.llm.corpus import DOCS, prose
 from tests.results import rows
 
@@ -77,6 +79,23 @@ def test_a_word_seen_twice_is_known_however_large_the_target_is(frame):
     assert [row[2] for row in found[1:]] == pytest.approx(expected)
 
 
+def test_waves_shuffle_less_at_a_time_and_score_alike(spark, frame, chance, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    words = [f"w{n}" for n in range(60)]
+    records = [(n, " ".join(chance.choices(words, k=500)), n < 100) for n in range(300)]
+
+    def job():
+        docs = frame(MARKED, records)
+        return cross_entropy_difference(docs, F.col("target"), broadcast_bigrams=0)
+
+    at_once, all_bytes = largest_step(spark, job)
+    monkeypatch.setattr(lm_scoring, "WAVE_BIGRAMS", 1)
+    in_waves, most_bytes = largest_step(spark, job)
+    assert most_bytes < all_bytes / 3
+    for found, expected in zip(rows(in_waves), rows(at_once), strict=True):
+        assert found == pytest.approx(expected)
+
+
 def test_odd_rows(frame):
     records = [(1, None, True), (2, "", None), (3, " \n", False), (4, "a b " * 100_000, True)]
     records += [(5, "a b", None), (5, "a b", None), (None, "a b", False)]
