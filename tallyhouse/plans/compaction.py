@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import logging
 import math
 from collections import Counter, defaultdict
@@ -18,7 +19,7 @@ from tallyhouse.model import COLLECTIONS, Collection
 from tallyhouse.model.tables import BIGINT, TEXT, struct_of
 from tallyhouse.operators.merge import pair_by_key
 from tallyhouse.plans.loader import Loader
-from tallyhouse.session import for_each
+from tallyhouse.session import for_each, overriding
 from tallyhouse.settings import Settings
 from tallyhouse.sources.scans import ScanFolder
 from tallyhouse.storage.table import WHOLE, Table, Version
@@ -26,6 +27,9 @@ from tallyhouse.storage.warehouse import CORE_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
+# While this is on, Spark runs a union of one-task inputs as a single task.
+_ZIP_UNIONS = "spark.sql.unionOutputPartitioning"
+
 COMPACTION_REPORTS = struct_of(
     table_name=TEXT,
     month=TEXT,
@@ -53,16 +57,13 @@ def compact(table: Table, file_bytes: int) -> tuple[Version, Version]:
                 due[name] = min(needed, files)
         if not due:
             return base
-        partition, key = table.partition_column(base), table.spec.sort_key
-        files = F.create_map(*(F.lit(item) for pair in due.items() for item in pair))
-        file = F.pmod(F.xxhash64(*key), files[partition.cast(TEXT)])
-        rows = table.read(base, due, bookkeeping=True).withColumn(base.grain.value, partition)
-        if table.spec.time_column:
-            # With more tasks than files, few tasks get two files' worth of rows.
-            rows = rows.repartition(2 * sum(due.values()), base.grain.value, file)
-        else:
-            rows = rows.repartition(due[WHOLE], *key)
-        written, _ = table.write(base, rows.sortWithinPartitions(base.grain.value, *key))
+        overlaid, folded = sorted(due.keys() & base.deltas.keys()), {}
+        if overlaid:
+            # Folding deltas in is a join. It goes first, so that it is not left to a task per file.
+            folded, _ = table.write(base, table.read(base, overlaid, bookkeeping=True))
+        written = _merge(table, base.rewritten(overlaid, folded, base.rows), due, file_bytes)
+        for folder in {path.partition(f"/{base.grain.value}=")[0] for path in folded.values()}:
+            table.folder.discard(folder)
         return base.rewritten(due, written, base.rows)
 
     after = table.update(change)
@@ -113,6 +114,39 @@ def compact_warehouse(spark: SparkSession, source: str, target: str | None = Non
     return union_all(for_each(spark, tidy, tables))
 
 
+def _merge(table: Table, plain: Version, due: dict[str, int], file_bytes: int) -> dict[str, str]:
+    """Write partitions without deltas again, in at most their ``due`` number of sorted files."""
+    parts = [
+        part
+        for name in sorted(due.keys() & plain.partitions.keys())
+        for part in _by_file(table, plain.partitions[name], due[name], file_bytes)
+    ]
+    if not parts:
+        return {}
+    period = plain.grain.value
+    with overriding(table.spark, _ZIP_UNIONS, "false"):
+        rows = union_all(parts).withColumn(period, table.partition_column(plain))
+        return table.write(plain, rows.sortWithinPartitions(period, *table.spec.sort_key))[0]
+
+
+def _by_file(table: Table, folder: str, count: int, file_bytes: int) -> list[DataFrame]:
+    """A folder's rows, with one task for each of at most ``count`` new files.
+
+    A task reads its share of the old files itself, as rows are several times larger in a shuffle
+    than in Parquet. They are shuffled only if a file is so large that it must be split.
+    """
+    paths = (f"{folder}/{name}" for name in table.folder.list(folder))
+    files = sorted(((table.folder.size(path), path) for path in paths), reverse=True)
+    if any(size > 1.5 * file_bytes for size, _ in files):
+        return [table.read_folders([folder]).repartition(count, *table.spec.sort_key)]
+    shares = [(0, number, []) for number in range(min(count, len(files)))]
+    for size, path in files:
+        filled, number, own = shares[0]
+        own.append(path)
+        heapq.heapreplace(shares, (filled + size, number, own))
+    return [table.read_folders(own).coalesce(1) for *_, own in shares]
+
+
 def _compared(table: Table, before: Version, after: Version) -> DataFrame:
     """By month, computed at once: the earlier version's files are about to go."""
     spec, written = table.spec, after.changed_since(before)

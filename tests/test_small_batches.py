@@ -17,6 +17,7 @@ from tallyhouse.quality.integrity import table_faults
 from tallyhouse.sources.scans import ScanFolder
 from tallyhouse.streaming.events import COUNTED_KEYS, stream_event_counts_hourly
 from tallyhouse.streaming.tables import stream_user_activity_daily
+from tests.disk import shuffled_bytes
 from tests.results import ask, assert_as_in_sql, rows, stored_files
 from tests.shop import APRIL, MARCH, MAY, event, session, user
 
@@ -113,6 +114,30 @@ def test_files_get_the_size_that_is_asked_for(spark, shop, warehouse, configure)
     assert len(loader.table.read().inputFiles()) == 3
 
 
+def test_each_file_is_merged_by_its_own_task_without_a_shuffle(spark, shop, warehouse, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    loader = Loader(warehouse, SESSIONS)
+    shop.scan(MAY, user_sessions=[session(f"s{n}", f"2024-0{1 + n % 4}-15") for n in range(800)])
+    loader.load_scans(ScanFolder(spark, shop.path).documents(SESSIONS))
+    before, shuffled = rows(loader.table.read(bookkeeping=True)), shuffled_bytes(spark)
+    compact(loader.table, loader.table.folder.size("data") // 10)
+    assert shuffled_bytes(spark) == shuffled
+    tasks = [file.rpartition("/part-")[2][:5] for file in loader.table.read().inputFiles()]
+    assert len(tasks) == len(set(tasks)) == 4 * 3
+    assert rows(loader.table.read(bookkeeping=True)) == before
+
+
+def test_folding_deltas_leaves_no_copy_behind(spark, shop, filled):
+    shop.scan(MAY, user_sessions=[numbered(100, user_id="other")])
+    stream_user_activity_daily(spark, shop.path, filled.path)
+    table = Loader(filled, SESSIONS).table
+    stored, writes = rows(table.read(bookkeeping=True)), table.folder.list("data")
+    before, after = compact(table, 1_000)
+    assert before.deltas and not after.deltas
+    assert len(table.folder.list("data")) == len(writes) + 1
+    assert len(table.read().inputFiles()) > 1 and rows(table.read(bookkeeping=True)) == stored
+
+
 def test_a_run_removes_only_its_own_superseded_data_and_not_early(spark, shop, warehouse):
     earlier_run = shop.scan(MARCH, user_sessions=[session("s1"), session(None)]).path
     replicate_sessions(spark, earlier_run, warehouse.path)
