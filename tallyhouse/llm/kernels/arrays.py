@@ -12,6 +12,14 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def scramble(keys: np.ndarray) -> np.ndarray:
+    """Replace unsigned 64-bit keys, in place, by hashes in which every bit depends on all."""
+    for _ in range(2):
+        keys *= GOLDEN
+        keys ^= keys >> np.uint64(32)
+    return keys
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 

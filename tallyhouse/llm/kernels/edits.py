@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 
 _ANCHOR = 16
 
@@ -14,10 +15,13 @@ _ANCHOR = 16
 _STRETCH = 24
 
 # Counting side by side pays for so many pairs of about one length, of lines up to so long.
-_MIN_PAIRS, _MAX_PAIRS, _MAX_CHARACTERS = 40, 600, 2048
+_MIN_PAIRS, _MAX_PAIRS, _MAX_CHARACTERS = 40, 1000, 2048
 
-# There, characters are told apart only by the remainder of their code.
-_LETTERS = 127
+# There, pairs past their limit drop out after so many steps, and the last few go on one by one.
+_STEPS, _LAST_PAIRS = 48, 16
+
+_ASCII = 128
+_LAST_ROW = np.array(63, np.uint64)
 
 
 def similar(first: str, second: str, min_similarity: float) -> bool:
@@ -31,16 +35,15 @@ def similar_pairs(pairs: Sequence[tuple[str, str]], min_similarity: float) -> np
     cores = [_trimmed(*pair) for pair in pairs]
     by_size, decided = defaultdict(list), {}
     for length, n in sorted((len(long), n) for n, (_, long) in enumerate(cores)):
-        if length <= allowed[n]:
-            decided[n] = True
+        if length <= allowed[n] or length - len(cores[n][0]) > allowed[n]:
+            decided[n] = length <= allowed[n]
         elif length <= _MAX_CHARACTERS:
             by_size[(length**2).bit_length()].append(n)
     for alike in (alike for alike in by_size.values() if len(alike) >= _MIN_PAIRS):
         for some in np.array_split(alike, len(alike) // _MAX_PAIRS + 1):
-            bounds = _lower_bounds(*zip(*(cores[n] for n in some)))
-            for n, bound in zip(some.tolist(), bounds.tolist()):
-                if bound > allowed[n] or _told_apart("".join(cores[n])):
-                    decided[n] = bound <= allowed[n]
+            limits = np.array([allowed[n] for n in some])
+            for settled, within in _side_by_side(*zip(*(cores[n] for n in some)), limits):
+                decided.update(dict.fromkeys(some[settled].tolist(), within))
     passed = (
         decided[n] if n in decided else _within(*core, allowed[n]) for n, core in enumerate(cores)
     )
@@ -99,49 +102,90 @@ def _within(first: str, second: str, allowed: int) -> bool:
     return at_most(first, second, allowed) <= allowed or at_least(first, second, allowed) <= allowed
 
 
-def _told_apart(characters: str) -> bool:
-    """Whether all codes are their own remainders, which makes a lower bound the distance itself."""
-    return characters.isascii() and chr(_LETTERS) not in characters
-
-
-def _lower_bounds(shorts: Sequence[str], longs: Sequence[str]) -> np.ndarray:
-    """Myers' algorithm on many pairs at once. Confusing characters can only lower a distance.
+def _side_by_side(
+    shorts: Sequence[str], longs: Sequence[str], allowed: np.ndarray
+) -> Iterator[tuple[np.ndarray, bool]]:
+    """Myers' algorithm on many pairs: numbers of pairs, and whether they are within their limits.
 
-    A column is cut into blocks of 64 rows, each one step behind the block above it. Both lines of a
-    pair get the same filling, which changes no distance.
+    A column is cut into blocks of 64 rows, each one step behind the block above it. Outside the
+    band of diagonals that the allowed edits can reach (Ukkonen, 1985) every step counts as an edit,
+    which only raises distances that are too large anyway. Both lines of a pair get the same
+    filling, which changes no distance.
     """
     width = max(map(len, shorts))
-    heights = np.array([width + len(long) - len(short) for short, long in zip(shorts, longs)])
-    blocks = int(heights.max()) // 64 + 1
-    across, down = _letters(shorts, width), _letters(longs, 64 * blocks)
-    lanes = _LETTERS * np.arange(blocks * len(longs)).reshape(blocks, -1)
-    places = np.zeros(_LETTERS * lanes.size, np.uint64)
-    for row in range(64):
-        places[lanes + down[row::64]] |= np.uint64(1 << row)
-    rises, falls = ~np.zeros(lanes.shape, np.uint64), np.zeros(lanes.shape, np.uint64)
-    grew_above, shrank_above = np.zeros((2, blocks + 1, len(longs)), np.uint64)
-    grew_above[0] = 1
+    slack = np.array([len(long) - len(short) for short, long in zip(shorts, longs)])
+    over, under = int((allowed - slack).max()) // 2, int((allowed + slack).max()) // 2
+    blocks = (width + int(slack.max())) // 64 + 1
+    across, places = _places(shorts, longs, width, blocks)
+    block, shape = np.arange(blocks)[:, None], (blocks, len(longs))
+    rises, falls = ~np.zeros(shape, np.uint64), np.zeros(shape, np.uint64)
+    grew_above = np.ones((blocks + 1, len(longs)), np.uint64)
+    shrank_above = np.zeros_like(grew_above)
+    pairs = np.arange(len(longs))
+
+    def climb(rows: np.ndarray) -> np.ndarray:
+        spare = np.clip(64 * (block + 1) - rows, 0, 64).astype(np.uint64)
+        up, fallen = (np.bitwise_count(bits << spare).sum(0, np.int64) for bits in (rises, falls))
+        return up - fallen
+
     for step in range(1, width + blocks):
-        top, end = max(0, step - width), min(blocks, step)
+        top = max(0, step - width, (step - over) // 65)
+        end = min(blocks, step, (step + under) // 65 + 1)
         own, below = slice(top, end), slice(top + 1, end + 1)
-        matches = places.take(lanes[own] + across[step - end : step - top][::-1])
-        matches |= falls[own] | shrank_above[own]
-        level = (((matches & rises[own]) + rises[own]) ^ rises[own]) | matches
-        grew, shrank = falls[own] | ~(level | rises[own]), rises[own] & level
-        carried = grew >> 63, shrank >> 63
-        grew, shrank = (grew + grew) | grew_above[own], (shrank + shrank) | shrank_above[own]
-        rises[own], falls[own] = shrank | ~(level | grew), grew & level
-        grew_above[below], shrank_above[below] = carried
-    spare = np.clip(64 * np.arange(1, blocks + 1)[:, None] - heights, 0, 64).astype(np.uint64)
-    up, fallen = (np.bitwise_count(bits << spare).sum(0, np.int64) for bits in (rises, falls))
-    return width + up - fallen
-
-
-def _letters(lines: Sequence[str], length: int) -> np.ndarray:
-    """A column for each line, filled up to ``length``."""
-    filled = "".join(line.ljust(length, "\0") for line in lines).encode("utf-32-le")
-    codes = np.frombuffer(filled, np.uint32) % _LETTERS
-    return codes.reshape(len(lines), length).T.astype(np.intp, order="C")
+        rise, fall, grown, shrunk = rises[own], falls[own], grew_above[own], shrank_above[own]
+        matches = places.take(block[own] + across[step - end : step - top][::-1])
+        matches |= fall | shrunk
+        level = (((matches & rise) + rise) ^ rise) | matches
+        grew, shrank = fall | ~(level | rise), rise & level
+        moved = (grew + grew) | grown
+        np.bitwise_or((shrank + shrank) | shrunk, ~(level | moved), out=rise)
+        np.bitwise_and(moved, level, out=fall)
+        np.right_shift(grew, _LAST_ROW, out=grew_above[below])
+        np.right_shift(shrank, _LAST_ROW, out=shrank_above[below])
+        grown[:1], shrunk[:1] = 1, 0
+        if step % _STEPS or step >= width:
+            continue
+        # The bound of ``at_least``, less two for each step that the diagonal's block lags behind.
+        hopeful = step + climb(step + slack) - 2 * ((step + slack) // 64) <= allowed
+        if hopeful.mean() < 0.85:
+            yield pairs[~hopeful], False
+            if hopeful.sum() <= _LAST_PAIRS:
+                return
+            pairs, slack, allowed = pairs[hopeful], slack[hopeful], allowed[hopeful]
+            across, rises, falls, grew_above, shrank_above = (
+                one.compress(hopeful, 1) for one in (across, rises, falls, grew_above, shrank_above)
+            )
+    within = width + climb(width + slack) <= allowed
+    yield pairs[within], True
+    yield pairs[~within], False
+
+
+def _places(
+    shorts: Sequence[str], longs: Sequence[str], width: int, blocks: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A column of indexes for each short line, and the bit masks that they point to.
+
+    From a character's index on comes a mask for each block, of the long line's rows that have it.
+    """
+    filled = (a.ljust(width, "\0") + b.ljust(64 * blocks, "\0") for a, b in zip(shorts, longs))
+    codes = np.frombuffer(b"".join(pair.encode("utf-32-le") for pair in filled), np.int32)
+    letters = _letters(codes.reshape(len(longs), -1)).T.astype(np.intp, order="C")
+    letters *= blocks
+    places = np.zeros(letters.max() + blocks, np.uint64)
+    down = letters[width:].reshape(blocks, 64, -1)
+    down += np.arange(blocks)[:, None, None]
+    for row in range(64):
+        np.add.at(places, down[:, row].ravel(), np.uint64(1 << row))
+    return letters[:width], places
+
+
+def _letters(codes: np.ndarray) -> np.ndarray:
+    """Small numbers for character codes, equal only for the same character in the same row."""
+    letters = codes + _ASCII * np.arange(len(codes), dtype=np.int32)[:, None]
+    wide = np.flatnonzero(codes >= _ASCII)
+    numbered = pa.array((wide // codes.shape[1] << 32) + codes.take(wide)).dictionary_encode()
+    letters.put(wide, _ASCII * len(codes) + numbered.indices.to_numpy())
+    return letters
 
 
 def _trimmed(first: str, second: str) -> list[str]:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import combinations, takewhile
+from functools import cache
+from itertools import combinations, pairwise, takewhile
 from math import comb
 
 import numpy as np
@@ -13,11 +14,15 @@ import xxhash
 from tallyhouse.llm.kernels.arrays import GOLDEN
 from tallyhouse.llm.kernels.edits import allowed_edits
 from tallyhouse.llm.kernels.simhash import gram_hashes
+from tallyhouse.llm.kernels.text import byte_lengths, chunks
 
 # Subsequences are listed up to this length of line, while a line has at most so many of one size.
 _SHORT_CHARACTERS = 32
 _SUBSEQUENCES = 100
 
+# The hashes of so many grams stay in the processor's cache while all draws go over them.
+_CACHED_GRAMS = 200_000
+
 
 def band_keys(
     lines: pa.Array, gram_bytes: int, bands: int, band_grams: int, wanted: slice = slice(None)
@@ -26,19 +31,27 @@ def band_keys(
 
     Lines whose grams have the Jaccard similarity j agree on a band with the chance j**band_grams.
     """
-    hashes, offsets = gram_hashes(lines, gram_bytes)
-    hashes = hashes.astype(np.uint32)
     draws = np.arange(bands * band_grams).reshape(band_grams, bands)[:, wanted]
-    products, smallest = np.empty_like(hashes), np.empty((draws.size, len(lines)), "u4")
-    for draw, row in zip(draws.ravel().tolist(), smallest):
-        np.multiply(hashes, xxhash.xxh32_intdigest(b"", draw) | 1, out=products)
-        np.minimum.reduceat(products, offsets[:-1], out=row)
+    smallest = np.empty((draws.size, len(lines)), "u4")
+    for run in chunks(byte_lengths(lines), _CACHED_GRAMS):
+        hashes, offsets = gram_hashes(lines[run], gram_bytes)
+        products, starts = hashes.astype(np.uint32), offsets[:-1]
+        for step, row in zip(_steps(*draws.ravel().tolist()), smallest[:, run]):
+            products *= step
+            np.minimum.reduceat(products, starts, out=row)
     keys = np.zeros((draws.shape[1], len(lines)), np.uint64)
     for drawn in smallest.reshape(*draws.shape, len(lines)):
         keys = (keys + drawn) * GOLDEN
     return keys.view(np.int64)
 
 
+@cache
+def _steps(*draws: int) -> list[np.ndarray]:
+    """A draw multiplies the hashes by an odd number. These factors lead from each to the next."""
+    odd = [1, *(xxhash.xxh32_intdigest(b"", draw) | 1 for draw in draws)]
+    return [np.array(pow(last, -1, 2**32) * new % 2**32, np.uint32) for last, new in pairwise(odd)]
+
+
 def subsequence_keys(lines: pa.Array, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers and keys such that any two similar short lines share a key.
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tallyhouse.llm.kernels.arrays import GOLDEN, offsets_of, pieces_of, ranks_within, row_sums
+from tallyhouse.llm.kernels.arrays import offsets_of, pieces_of, ranks_within, row_sums, scramble
 from tallyhouse.llm.kernels.text import utf8
 
 SHINGLE_SEED = 42
@@ -51,10 +51,7 @@ def gram_hashes(texts: pa.Array, gram_bytes: int) -> tuple[np.ndarray, np.ndarra
     for left in range(1, gram_bytes):
         # The last grams of a text must not reach into the next one.
         grams[offsets[1:][np.diff(offsets) >= left] - left] &= np.uint64(256**left - 1)
-    for _ in range(2):
-        grams *= GOLDEN
-        grams ^= grams >> np.uint64(32)
-    return grams, offsets
+    return scramble(grams), offsets
 
 
 def majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:

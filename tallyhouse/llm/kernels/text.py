@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,9 @@ from tallyhouse.llm.kernels.arrays import offsets_of
 SPACE, SYMBOL, NUMBER, LETTER = range(4)
 _CLASS_OF_CATEGORY = {"L": LETTER, "N": NUMBER, "M": NUMBER, "P": SYMBOL, "S": SYMBOL}
 
+# Stands for a character whose lower case takes another number of bytes.
+_RESIZED = 0xFF
+
 
 def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Runs of rows whose sizes add up to ``limit`` at most. A larger row is a run by itself."""
@@ -72,5 +77,59 @@ def words(texts: pa.Array, symbols: bool = False) -> tuple[pa.Array, np.ndarray]
     return found, np.searchsorted(bounds[:-1][wanted], offsets)
 
 
+def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' lines with their line feeds, as bytes, and the offsets that part them by text."""
+    data, offsets = utf8(texts)
+    feeds = np.flatnonzero(data == ord("\n"))
+    lines = binary_array(data, np.sort(np.append(offsets, feeds + 1)))
+    return lines, np.searchsorted(feeds, offsets) + np.arange(len(offsets))
+
+
+def spaced_words(texts: pa.Array) -> pa.Array:
+    """Each text's ``words`` joined by single spaces, without taking the words apart."""
+    data, offsets = _folded(texts)
+    blank = np.append(data == ord(" "), False)
+    spare = blank.copy()
+    spare[1:] &= blank[:-1]
+    spare[offsets] = blank[offsets]
+    offsets = offsets - np.searchsorted(np.flatnonzero(spare), offsets)
+    spaced = binary_array(data[~spare[:-1]], offsets).view(pa.string())
+    return pc.ascii_rtrim(spaced, " ").view(pa.binary())
+
+
+def _folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``utf8``, in lower case and with a space for every byte that is not part of a word."""
+    data, offsets = utf8(texts)
+    table, wide = _known_folds(), np.flatnonzero(data > 127)
+    codes = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), np.uint32)
+    if len(unknown := np.unique(codes[table.take(codes) == 0])):
+        table[unknown] = _folds(unknown)
+    folds = table.take(codes).view(np.uint8)
+    if _RESIZED in folds:
+        return _folded(pc.utf8_lower(texts.cast(pa.string())))
+    narrow = table[:256].astype(np.uint8).tobytes()
+    folded = np.frombuffer(bytearray(data).translate(narrow), np.uint8)
+    folded[wide] = folds[folds > 0]
+    return folded, offsets
+
+
+@cache
+def _known_folds() -> np.ndarray:
+    """The ``_folds`` by character code. Beyond ASCII they are zero until a character turns up."""
+    table = np.zeros(sys.maxunicode + 1, np.uint32)
+    table[:128] = _folds(np.arange(128))
+    return table
+
+
+def _folds(codes: np.ndarray) -> np.ndarray:
+    """The up to four bytes that replace each character's own, as one number."""
+    characters, folds = list(map(chr, codes.tolist())), []
+    for character, lower in zip(characters, pc.utf8_lower(characters).to_pylist()):
+        width = len(character.encode())
+        fold = lower.encode() if _class_of(ord(lower)) >= NUMBER else b" " * width
+        folds.append(fold if len(fold) == width else bytes([_RESIZED]))
+    return np.array(folds, "S4").view(np.uint32)
+
+
 def _class_of(code: int) -> int:
     return _CLASS_OF_CATEGORY.get(unicodedata.category(chr(code))[0], SPACE)

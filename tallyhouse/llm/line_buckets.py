@@ -7,7 +7,7 @@ A line is named by its 64-bit ``tag``. Lines travel to their buckets, and pairs
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import islice
 from math import ceil
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import union_all
 from tallyhouse.llm.buckets import compare_in_tiles
-from tallyhouse.llm.joins import look_up
-from tallyhouse.llm.kernels.arrays import Forest
+from tallyhouse.llm.joins import hinted, look_up
+from tallyhouse.llm.kernels.arrays import Forest, offsets_of, scramble
 from tallyhouse.llm.kernels.edits import allowed_edits, similar_pairs
 from tallyhouse.llm.kernels.text import binary_array, utf8
 from tallyhouse.operators.components import connected_components
@@ -44,33 +44,66 @@ _PAIRS_AT_ONCE = 8192
 
 def packed(tags: np.ndarray, buckets: np.ndarray, cells: int) -> pa.RecordBatch:
     """Entries as one row of bytes for each cell. A bucket always goes to the same cell."""
-    cell = ((buckets >> 32) % cells).astype(np.min_scalar_type(cells))
-    order = np.argsort(cell, kind="stable")
-    filled, starts = np.unique(cell[order], return_index=True)
-    entries = np.column_stack((tags[order], buckets[order])).view(np.uint8)
-    rows = binary_array(entries.ravel(), np.append(starts, len(order)) * entries.shape[1])
+    cell = ((buckets >> 32).astype(np.uint32) % cells).astype(np.min_scalar_type(cells))
+    sizes = np.bincount(cell)
+    filled = np.flatnonzero(sizes)
+    entries = np.column_stack((tags, buckets)).take(np.argsort(cell, kind="stable"), axis=0)
+    rows = binary_array(entries.view(np.uint8).ravel(), offsets_of(sizes[filled]) * ENTRY_BYTES)
     return pa.record_batch({"cell": filled.astype(np.int32), "entries": rows})
 
 
+def map_cells(
+    entries: DataFrame,
+    cells: int,
+    kernel: Callable[[np.ndarray, np.ndarray], pa.RecordBatch],
+    returns: str,
+) -> DataFrame:
+    """Apply a kernel to the tags and buckets of each cell's ``packed`` entries."""
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [utf8(batch["entries"])[0] for batch in batches]:
+            yield kernel(*np.concatenate(parts).view(np.int64).reshape(-1, 2).T)
+
+    return entries.repartitionById(cells, "cell").mapInArrow(unpack, returns)
+
+
 def accompanied(entries: DataFrame, cells: int) -> DataFrame:
-    """The ``tag`` and ``bucket`` of those ``packed`` entries whose bucket has another tag too."""
+    """The ``tag`` and ``bucket`` of those ``packed`` entries whose bucket has another tag too.
+
+    A bucket is named anew by its tags, so that the many bands of the same near copies become one.
+    """
+
+    def sift(tags: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+        rows = _perhaps_repeated(buckets)
+        rows = rows[np.lexsort((tags[rows], buckets[rows]))]
+        tags, buckets = tags[rows], buckets[rows]
+        once = np.ones(len(rows), bool)
+        once[1:] = (buckets[1:] != buckets[:-1]) | (tags[1:] != tags[:-1])
+        tags, sizes = tags[once], np.unique(buckets[once], return_counts=True)[1]
+        names = np.add.reduceat(scramble(tags.astype(np.uint64)), offsets_of(sizes)[:-1])
+        named = pa.record_batch({"tag": tags, "bucket": np.repeat(names.view(np.int64), sizes)})
+        return named.filter(np.repeat(sizes > 1, sizes))
+
+    return map_cells(entries, cells, sift, "tag long, bucket long")
 
-    def sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (parts := [utf8(batch["entries"])[0] for batch in batches]):
-            return
-        cell = np.concatenate(parts).view(np.int64).reshape(-1, 2)
-        tags, buckets = cell.take(np.argsort(cell[:, 1]), axis=0).T
-        before = np.flatnonzero((buckets[1:] == buckets[:-1]) & (tags[1:] != tags[:-1]))
-        kept = np.union1d(before, before + 1)
-        yield pa.record_batch({"tag": tags[kept], "bucket": buckets[kept]})
 
-    return entries.repartitionById(cells, "cell").mapInArrow(sift, "tag long, bucket long")
+def _perhaps_repeated(hashes: np.ndarray) -> np.ndarray:
+    """The rows whose hash has the upper bits of another.
+
+    Row numbers ride along in the lower bits, as a sort is several times faster than an argsort.
+    """
+    bits = len(hashes).bit_length()
+    numbered = np.sort(hashes & (-1 << bits) | np.arange(len(hashes)))
+    upper, repeats = numbered >> bits, np.zeros(len(hashes) + 1, bool)
+    repeats[1:-1] = upper[1:] == upper[:-1]
+    return numbered[repeats[1:] | repeats[:-1]] & ~(-1 << bits)
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
     """Each ``bucket``'s smallest tag, the ``leader``, beside every other ``tag`` in it."""
-    led = entries.withColumn("leader", F.min("tag").over(Window.partitionBy("bucket")))
-    return materialize(led.where("tag != leader").distinct(), "shared-buckets")
+    distinct = entries.repartition("bucket").distinct()
+    led = distinct.withColumn("leader", F.min("tag").over(Window.partitionBy("bucket")))
+    return materialize(led.where("tag != leader"), "shared-buckets")
 
 
 def connect_buckets(
@@ -91,8 +124,8 @@ def connect_buckets(
     roots = Counted.of(roots, "first-roots")
 
     # From here on a line stands at its root, so only whole groups are left to be connected.
-    rooted = lines.join(roots.rows, "place", "left").select("tag", F.coalesce("root", "place"))
-    places = materialize(rooted.toDF("tag", "place"), "rooted-tags")
+    rooted = lines.join(hinted(roots), "place", "left").select("tag", F.coalesce("root", "place"))
+    places = hinted(Counted.of(rooted.toDF("tag", "place"), "rooted-tags"))
     links = verified(_seats_apart(shared, places), lines.drop("place").join(places, "tag"))
     merged = connected_components(links)
     merged = Counted.of(merged.select("node", "root").toDF("root", "merged"), "merged-roots")
@@ -112,14 +145,12 @@ def _seats_apart(shared: DataFrame, places: DataFrame) -> DataFrame:
     """The buckets whose lines stand at several places. Those at the commonest place are guests."""
     groups = places.select("tag", F.xxhash64("place").alias("group"))
     members = Counted.of(shared.drop("leader").join(groups, "tag"), "members")
-    divided = (
-        members.rows.groupBy("bucket", "group")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
-        .where("groups > 1")
-    )
-    seats = look_up(members, Counted.of(divided, "divided-buckets"), "bucket")
+    uneven = members.rows.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("divided"))
+    divided = Counted.of(uneven.where("divided").select("bucket"), "divided-buckets")
+    members = Counted.of(look_up(members, divided, "bucket"), "divided-members")
+    sizes = members.rows.groupBy("bucket", "group").count()
+    largest = sizes.groupBy("bucket").agg(F.max_by("group", "count").alias("largest"))
+    seats = look_up(members, Counted(largest, divided.count), "bucket")
     return seats.select("tag", "bucket", (F.col("group") == F.col("largest")).alias("guest"))
 
 

@@ -20,21 +20,20 @@ from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.frames import union_all
 from tallyhouse.llm.buckets import TILE_ROWS, compare_in_tiles
-from tallyhouse.llm.columns import identity, map_texts, text_of
+from tallyhouse.llm.columns import identity, text_of
 from tallyhouse.llm.joins import hinted, look_up
-from tallyhouse.llm.kernels.arrays import Forest, list_array, ranks_within, struct_array
+from tallyhouse.llm.kernels.arrays import Forest, ranks_within, scramble, struct_array
 from tallyhouse.llm.kernels.edits import similar
 from tallyhouse.llm.kernels.line_keys import band_keys, subsequence_keys
 from tallyhouse.llm.kernels.simhash import gram_fingerprints, near_pairs
-from tallyhouse.llm.kernels.text import byte_lengths, chunks, words
+from tallyhouse.llm.kernels.text import byte_lengths, chunks, spaced_words, split_lines
 from tallyhouse.llm.line_buckets import (
     CELL_ENTRIES,
     ENTRY_BYTES,
@@ -42,10 +41,11 @@ from tallyhouse.llm.line_buckets import (
     PACKED,
     accompanied,
     connect_buckets,
+    map_cells,
     packed,
     shared_buckets,
 )
-from tallyhouse.operators.skew import Counted
+from tallyhouse.operators.skew import MAX_HOT_KEYS, Counted
 from tallyhouse.storage.scratch import materialize, materialize_measured, materialize_outcome
 
 GRAM_BYTES = 5
@@ -57,6 +57,13 @@ _COMPARISONS_PER_ROW = 400
 # A wave of bands shuffles about as many bytes as the lines have, or so many if that is more.
 WAVE_BYTES = 1 << 26
 
+# So many bytes of text are normalised at a time, and so many of lines fingerprinted.
+_TEXT_BYTES, _LINE_BYTES = 1 << 21, 1 << 17
+
+# Lines with about so many copies are frequent, which shows by so many in a sample. That only
+# decides which tasks their copies go to.
+_FREQUENT_COPIES, _SAMPLED_COPIES = 1000, 16
+
 
 def dedup_lines(
     docs: DataFrame,
@@ -102,10 +109,11 @@ def dedup_lines(
             for wave in _band_waves(bands, occurrences.count, sizes["bytes"] or 0)
         )
         shared = shared_buckets(entries)
-        distinct = _distinct_lines(occurrences.rows)
+        distinct, copies = _distinct_and_copies(occurrences)
         masks = block_masks(max_distance, key_blocks or _cheapest_key(max_distance, distinct.count))
         join = _BlockJoin(masks, max_distance, min_similarity, tile_rows)
-        return _repeats(occurrences, distinct.rows, _roots(join, shared, distinct, texts))
+        near_copies = _roots(join, shared, distinct, texts).where("place != root").select("place")
+        return _by_document(copies.union(near_copies), F.col("place.number"))
 
     repeats = materialize_outcome(docs.sparkSession, find_repeats, "repeated-lines")
     removed = F.coalesce(F.array_sort("listed"), F.array())
@@ -126,7 +134,7 @@ def dedup_lines(
 
 def normalised(lines: pa.Array) -> pa.Array:
     """Each line's words in lower case, joined by single spaces, as bytes."""
-    return pc.binary_join(list_array(*words(lines)), pa.scalar(b" "))
+    return spaced_words(lines)
 
 
 def block_masks(max_distance: int, key_blocks: int) -> np.ndarray:
@@ -145,6 +153,26 @@ class _BlockJoin:
     min_similarity: float
     tile_rows: int
 
+    def buckets(self, fingerprints: np.ndarray) -> np.ndarray:
+        """A row of buckets for each table. A bucket's remainder by the tables is its table."""
+        tables = len(self.masks)
+        hashes = scramble((self.masks[:, None] & fingerprints).view(np.uint64)).view(np.int64)
+        return hashes // (2 * tables) * tables + np.arange(tables)[:, None]
+
+    def sift(self, fingerprints: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+        """What ``flag`` finds in buckets that fit into a tile, and all of the ``crowded`` ones."""
+        order = np.argsort(buckets)
+        fingerprints, buckets = fingerprints[order], buckets[order]
+        sizes = np.unique(buckets, return_counts=True)[1]
+        crowded = np.repeat(sizes > self.tile_rows, sizes)
+        tables = (buckets % len(self.masks)).astype(np.int32)
+        tiles = pa.record_batch(
+            {"fingerprint": fingerprints, "table": tables, "tile": buckets, "resident": ~crowded}
+        )
+        found = self.flag(tiles)
+        kept = pa.concat_batches([found, tiles.select(found.column_names).filter(crowded)])
+        return kept.append_column("crowded", pa.array(np.arange(len(kept)) >= len(found)))
+
     def flag(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
         flagged = np.zeros(len(tiles), bool)
         for left, right in near_pairs(tiles, self.max_distance):
@@ -172,18 +200,40 @@ class _BlockJoin:
         return agree.argmax(axis=1) == tiles["table"].to_numpy()[left]
 
 
-def _distinct_lines(occurrences: DataFrame) -> Counted:
-    distinct = occurrences.groupBy("key").agg(
-        F.min("place").alias("place"),
-        F.min("fingerprint").alias("fingerprint"),
-        F.count("*").alias("copies"),
+def _distinct_and_copies(occurrences: Counted) -> tuple[Counted, DataFrame]:
+    """The first occurrence of each line, and the ``place`` of all later ones.
+
+    The copies of a frequent line do not meet in one task, as its first place is known beforehand.
+    """
+    spread = F.nvl2("first", F.xxhash64("key", "place"), F.xxhash64("key"))
+    in_order = Window.partitionBy("spread", "key").orderBy("place")
+    marked, sizes = materialize_measured(
+        occurrences.rows.join(F.broadcast(_frequent_lines(occurrences)), "key", "left")
+        .withColumn("spread", spread)
+        .withColumn("before", F.lag("place").over(in_order))
+        .where("before IS DISTINCT FROM place")
+        .withColumn("copy", F.coalesce("first", "before", "place") != F.col("place"))
+        .select("key", "place", "fingerprint", "copy"),
+        "marked-lines",
+        distinct=F.count_if(~F.col("copy")),
     )
-    return Counted.of(distinct, "distinct-lines")
+    distinct = Counted(marked.where("NOT copy").drop("copy"), sizes["distinct"])
+    return distinct, marked.where("copy").select("place")
+
+
+def _frequent_lines(occurrences: Counted) -> DataFrame:
+    """The ``key`` and ``first`` place of the lines with most copies, ``MAX_HOT_KEYS`` at most."""
+    rows = occurrences.rows
+    many = max(_FREQUENT_COPIES, occurrences.count // MAX_HOT_KEYS)
+    sample = rows.where(F.xxhash64("place") % (many // _SAMPLED_COPIES + 1) == 0)
+    keys = sample.groupBy("key").count().where(F.col("count") >= _SAMPLED_COPIES)
+    copies = rows.join(F.broadcast(keys), "key", "left_semi")
+    return materialize(copies.groupBy("key").agg(F.min("place").alias("first")), "frequent-lines")
 
 
 def _roots(join: _BlockJoin, shared: DataFrame, distinct: Counted, texts: DataFrame) -> DataFrame:
     """The ``place`` of each distinct line that has a similar one, with its group's ``root``."""
-    near = Counted.of(_suspects(join, distinct.rows), "near")
+    near = Counted.of(_suspects(join, distinct), "near")
     tags = shared.select(F.explode(F.array("tag", "leader")).alias("sharer")).distinct()
     suspects = (
         look_up(distinct, near, "fingerprint", "left")
@@ -196,26 +246,37 @@ def _roots(join: _BlockJoin, shared: DataFrame, distinct: Counted, texts: DataFr
     return connect_buckets(shared, lines, links, join.min_similarity, tile_rows)
 
 
-def _repeats(occurrences: Counted, distinct: DataFrame, roots: DataFrame) -> DataFrame:
-    """For each ``doc`` the numbers of its lines that are not the first of their group."""
-    winners = (
-        distinct.join(hinted(Counted.of(roots, "roots")), "place", "left")
-        .where("copies > 1 OR root IS NOT NULL")
-        .select("key", F.coalesce("root", "place").alias("winner"))
-    )
-    losers = look_up(occurrences, Counted.of(winners, "winners"), "key").where("place != winner")
-    return _by_document(losers, F.col("place.number"))
+def _suspects(join: _BlockJoin, lines: Counted) -> DataFrame:
+    """Each fingerprint that has a near partner, with the ``tables`` in which it has one.
 
+    Fingerprints travel ``packed``. Only those of crowded buckets become rows, to go into tiles.
+    """
+    cells = _cells(lines.rows, lines.count * len(join.masks))
+
+    def list_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch["fingerprint"].to_numpy()
+            yield packed(np.tile(own, len(join.masks)), join.buckets(own).ravel(), cells)
 
-def _suspects(join: _BlockJoin, lines: DataFrame) -> DataFrame:
-    """Each fingerprint that has a near partner, with the ``tables`` in which it has one."""
-    every_table = F.lit(list(range(len(join.masks)))).alias("tables")
-    entries = _entries(join, lines.select("fingerprint", every_table))
     returns = "fingerprint long, table int"
-    found = compare_in_tiles(entries, join.flag, returns, join.tile_rows)
+    entries = lines.rows.select("fingerprint").mapInArrow(list_all, PACKED)
+    sifted, sizes = materialize_measured(
+        map_cells(entries, cells, join.sift, f"{returns}, crowded boolean"),
+        "sifted-fingerprints",
+        crowded=F.count_if("crowded"),
+    )
+    found = sifted.where("NOT crowded").drop("crowded")
+    if sizes["crowded"]:
+        rest = sifted.where("crowded").select("fingerprint", F.array("table").alias("tables"))
+        tiled = compare_in_tiles(_entries(join, rest), join.flag, returns, join.tile_rows)
+        found = found.union(tiled)
     return found.groupBy("fingerprint").agg(F.collect_set("table").alias("tables"))
 
 
+def _cells(rows: DataFrame, entries: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, entries // CELL_ENTRIES)
+
+
 def _verified_links(join: _BlockJoin, suspects: DataFrame) -> DataFrame:
     """Enough links between the places of similar lines to connect all that are similar."""
     place = suspects.schema["place"].dataType
@@ -246,25 +307,39 @@ def _cheapest_key(max_distance: int, lines: int) -> int:
 
 def _occurrences(texts: DataFrame) -> DataFrame:
     """The ``place``, 128-bit ``key``, ``fingerprint`` and ``bytes`` of every line with words."""
-    returns = "array<struct<number: int, key: binary, fingerprint: long, bytes: int>>"
-    hashed = map_texts(_hash_lines, text_of("text"), returns, 1 << 17)
-    lines = texts.select("doc", hashed.alias("lines")).select("doc", F.inline("lines"))
-    return lines.select(F.struct("doc", "number").alias("place"), "key", "fingerprint", "bytes")
-
-
-def _hash_lines(texts: pa.Array) -> pa.Array:
-    split = pc.split_pattern(texts, "\n")
-    offsets = split.offsets.to_numpy()
-    lines = normalised(split.flatten())
-    filled = np.flatnonzero(byte_lengths(lines))
-    lines = lines.take(filled)
-    hashed = struct_array(
-        number=ranks_within(np.diff(offsets))[filled].astype(np.int32),
-        key=_keys(lines),
-        fingerprint=gram_fingerprints(lines, GRAM_BYTES),
-        bytes=byte_lengths(lines).astype(np.int32),
-    )
-    return list_array(hashed, np.searchsorted(filled, offsets))
+    returns = texts.select(
+        F.struct("doc", F.lit(0).alias("number")).alias("place"),
+        F.lit(b"").alias("key"),
+        F.lit(0).cast("long").alias("fingerprint"),
+        F.lit(0).alias("bytes"),
+    ).schema.toNullable()
+    return texts.withColumn("text", text_of("text")).mapInArrow(_hash_lines, returns)
+
+
+def _hash_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in _in_chunks(batches):
+        lines, offsets = split_lines(texts["text"])
+        lines, counts = normalised(lines), np.diff(offsets)
+        filled = np.flatnonzero(byte_lengths(lines))
+        if not len(filled):
+            continue
+        docs = texts["doc"].take(np.repeat(np.arange(len(texts)), counts)[filled])
+        lines = lines.take(filled)
+        sizes = byte_lengths(lines)
+        parts = [gram_fingerprints(lines[run], GRAM_BYTES) for run in chunks(sizes, _LINE_BYTES)]
+        yield pa.record_batch(
+            {
+                "place": struct_array(doc=docs, number=ranks_within(counts)[filled].astype("i4")),
+                "key": _keys(lines),
+                "fingerprint": np.concatenate(parts),
+                "bytes": sizes,
+            }
+        )
+
+
+def _in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch[run] for run in chunks(byte_lengths(batch["text"]), _TEXT_BYTES))
 
 
 def _keys(lines: pa.Array) -> pa.Array:
@@ -291,24 +366,21 @@ def _bucket_entries(
 
     These are the buckets of one ``wave`` of bands. Those of subsequences go with the first.
     """
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    cells = max(cores, n_lines * len(range(bands)[wave]) // CELL_ENTRIES)
+    cells = _cells(texts, n_lines * len(range(bands)[wave]))
 
-    def listed(lines: pa.Array) -> np.ndarray:
+    def listed(lines: pa.Array) -> pa.RecordBatch:
         keys = band_keys(lines, GRAM_BYTES, bands, band_grams, wave)
         numbers, buckets = np.tile(np.arange(len(lines)), len(keys)), keys.ravel()
         if not wave.start:
             short, parts = subsequence_keys(lines, min_similarity)
             numbers, buckets = np.append(numbers, short), np.append(buckets, parts)
-        return np.array([_tags(lines)[numbers], buckets])
+        return packed(_tags(lines)[numbers], buckets, cells)
 
     def list_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in chunks(byte_lengths(batch["text"]), 1 << 21):
-                lines = normalised(pc.split_pattern(batch["text"][run], "\n").flatten()).unique()
-                lines = lines.filter(byte_lengths(lines) > 0)
-                if parts := [listed(lines[part]) for part in chunks(byte_lengths(lines), 1 << 16)]:
-                    yield packed(*np.hstack(parts), cells)
+        for some in _in_chunks(batches):
+            lines = normalised(split_lines(some["text"])[0]).unique()
+            if len(lines := lines.filter(byte_lengths(lines) > 0)):
+                yield listed(lines)
 
     valid = texts.select(text_of("text").alias("text"))
     return materialize(accompanied(valid.mapInArrow(list_all, PACKED), cells), "bucket-entries")
@@ -318,16 +390,18 @@ def _with_lines(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the normalised ``line`` at each suspect's place."""
     wanted = _by_document(suspects, F.struct("place", "tag", "fingerprint", "tables"))
     wanted, sizes = materialize_measured(wanted, "wanted-lines", lines=F.sum(F.size("listed")))
-    filled = F.transform(
-        "listed", lambda one: one.withField("line", F.col("lines")[one["place"]["number"]])
-    )
-    line = map_texts(lambda lines: normalised(lines).cast(pa.string()), F.col("line"), "string")
-    return (
-        texts.join(hinted(Counted(wanted, sizes["lines"] or 0)), "doc")
-        .select("listed", _split_once(text_of("text")).alias("lines"))
-        .select(F.inline(filled))
-        .withColumn("line", line)
-    )
+    returns = wanted.select(F.inline("listed"), F.lit("").alias("line")).schema.toNullable()
+
+    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _in_chunks(batches):
+            lines, offsets = split_lines(some["text"])
+            listed = pa.RecordBatch.from_struct_array(some["listed"].flatten())
+            starts = np.repeat(offsets[:-1], some["listed"].value_lengths())
+            lines = lines.take(starts + listed["place"].field("number").to_numpy())
+            yield listed.append_column("line", normalised(lines).view(pa.string()))
+
+    sources = texts.join(hinted(Counted(wanted, sizes["lines"] or 0)), "doc")
+    return sources.select("listed", text_of("text").alias("text")).mapInArrow(fetch, returns)
 
 
 def _by_document(lines: DataFrame, value: Column) -> DataFrame:

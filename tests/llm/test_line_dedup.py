@@ -1,18 +1,26 @@
 from __future__ import annotations
 
 import re
+import sys
 from itertools import combinations
+from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import line_buckets, line_dedup
+from tallyhouse.llm.kernels.arrays import list_array
 from tallyhouse.llm.kernels.edits import at_least, at_most, similar, similar_pairs
-from tallyhouse.llm.kernels.line_keys import subsequence_keys
-from tallyhouse.llm.kernels.simhash import gram_fingerprints
-from tallyhouse.llm.line_buckets import connect_buckets, shared_buckets
+from tallyhouse.llm.kernels.line_keys import band_keys, subsequence_keys
+from tallyhouse.llm.kernels.simhash import gram_fingerprints, gram_hashes
+from tallyhouse.llm.kernels.text import split_lines
+from tallyhouse.llm.kernels.text import words as words_of
+from tallyhouse.llm.line_buckets import PACKED, accompanied, connect_buckets, packed, shared_buckets
 from tallyhouse.llm.line_dedup import GRAM_BYTES, block_masks, dedup_lines, normalised
 from tests.disk import largest_step, shuffle_files, stored_tables, wait_for
 from tests.llm.corpus import DOCS, edit_distance, prose, smallest_reachable
@@ -56,6 +64,35 @@ def test_ascii_pairs_side_by_side_against_the_whole_table_of_edits(chance, lette
     assert similar_pairs(pairs, 0.45).tolist() == alike and len(set(alike)) == 2
 
 
+def test_pairs_of_any_script_are_decided_side_by_side(chance):
+    lines = ["".join(chance.choices("жирафслон語😀", k=200)) for _ in range(100)]
+    pairs = [(line, f"я{line[1:-1]}я") for line in lines]
+    with patch("tallyhouse.llm.kernels.edits.at_most", wraps=at_most) as one_by_one:
+        assert similar_pairs(pairs, 0.8).all()
+    assert not one_by_one.called
+
+
+@pytest.mark.parametrize("length", [60, 130, 330, 700, 1500])
+def test_pairs_at_the_edge_of_the_band_and_of_the_limit(chance, length):
+    def noise(size: int) -> str:
+        return "".join(chance.choices("abcdefghijklmnopqrstuvwxyzжя語", k=size))
+
+    pairs = []
+    for _ in range(40):
+        line, edits = noise(length), length // 5 + chance.randint(-2, 3)
+        half = edits // 2
+        pairs += [
+            (line, "#" * half + line[:-half]),
+            (line, line[half:] + "#" * half),
+            (line, line[edits - 1 : -1] + "#"),
+            (line, "#" + line[1 : 1 - edits]),
+            (line, "#" * (edits - 1) + line[edits - 1 : -1] + "#"),
+            (line, noise(length)),
+        ]
+    expected = [similar(*pair, 0.8) for pair in pairs]
+    assert similar_pairs(pairs, 0.8).tolist() == expected and 50 < sum(expected) < 190
+
+
 def test_very_long_lines_with_scattered_edits_are_similar(chance):
     words = prose(chance, 100_000).split()
     edited = [word if chance.random() < 0.99 else "other" for word in words]
@@ -67,6 +104,29 @@ def test_lines_are_compared_as_their_words():
     assert normalised(lines).cast(pa.string()).to_pylist() == ["élan vital 42", "", ""]
 
 
+def test_every_character_is_normalised_as_in_its_words():
+    codes = [code for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    for some in np.split(codes, [0x100, 0x400, 0x500, 0x3000, 0x10000]):
+        lines = pa.array([None, *(f"{one}A {one} {one}" for one in map(chr, some)), ""])
+        assert normalised(lines) == pc.binary_join(list_array(*words_of(lines)), pa.scalar(b" "))
+
+
+def test_texts_split_at_every_line_feed():
+    lines, offsets = split_lines(pa.array(["x\ny", "ж\n\nb\n", "", "\n", "c"])[1:])
+    by_text = list_array(lines.cast(pa.string()), offsets).to_pylist()
+    assert by_text == [["ж\n", "\n", "b\n", ""], [""], ["\n", ""], ["c"]]
+
+
+def test_lines_share_a_band_if_they_share_its_smallest_grams(chance):
+    lines = pa.array(["".join(chance.choices("ab", k=300)) for _ in range(1_000)])
+    hashes, offsets = gram_hashes(lines, GRAM_BYTES)
+    factors = np.array([xxhash.xxh32_intdigest(b"", draw) | 1 for draw in range(12)], np.uint32)
+    smallest = np.minimum.reduceat(hashes.astype(np.uint32)[:, None] * factors, offsets[:-1])
+    for band, keys in enumerate(band_keys(lines, GRAM_BYTES, 4, 3)):
+        drawn = list(map(tuple, smallest[:, band::4]))
+        assert 1 < len(set(keys)) == len(set(drawn)) == len(set(zip(keys, drawn))) < len(lines)
+
+
 @pytest.mark.parametrize("key_blocks", [1, 2, 3])
 def test_no_three_bits_touch_every_mask(key_blocks):
     masks = block_masks(3, key_blocks).tolist()
@@ -134,6 +194,21 @@ def test_all_similar_short_lines_share_a_key(chance):
     assert len(alike) > 500 and all(own[first] & own[second] for first, second in alike)
 
 
+def test_buckets_of_the_same_lines_are_kept_once(frame):
+    members = [(1, 2)] * 30 + [(1, 2, 2, 3), (3, 4), (5, 5), (6,)]
+    entries = np.array([(tag, n << 32) for n, tags in enumerate(members) for tag in tags])
+    cells = frame(PACKED, [tuple(row.values()) for row in packed(*entries.T, 4).to_pylist()])
+    shared = shared_buckets(accompanied(cells, 4))
+    assert rows(shared, "leader", "tag") == [(1, 2), (1, 2), (1, 3), (3, 4)]
+    assert shared.select("bucket").distinct().count() == 3
+
+
+def test_a_frequent_line_stays_only_at_its_first_place(frame):
+    texts = [(n, "Read more\nREAD MORE!") for n in (*range(1_500, 0, -1), 1)]
+    removed = rows(dedup_lines(frame(DOCS, texts)), "doc_id", "removed_lines")
+    assert sorted(removed) == [(1, (1,))] * 2 + [(n, (0, 1)) for n in range(2, 1_501)]
+
+
 def test_lines_of_a_bucket_meet_even_if_they_are_unlike_its_leader(frame):
     texts = ["unlike", "abcde", "abcdx", "abcyx", "zbcyx", "unlike!"]
     lines = frame("tag long, place long, line string", [(n, n, one) for n, one in enumerate(texts)])
