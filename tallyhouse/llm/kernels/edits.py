@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+
+from tallyhouse.llm.kernels.text import chunks
 
 _ANCHOR = 16
 
@@ -20,6 +23,13 @@ _MIN_PAIRS, _MAX_PAIRS, _MAX_CHARACTERS = 40, 1000, 2048
 # There, pairs past their limit drop out after so many steps, and the last few go on one by one.
 _STEPS, _LAST_PAIRS = 48, 16
 
+# A walk compares so many characters in a step. At a difference it skips fewer than so many in
+# either line, to where so many agree again.
+_STRIDE, _REACH, _AGREEING = 96, 24, 4
+
+# So many characters of all pairs together are walked at a time.
+_WALKED_CHARACTERS = 1 << 22
+
 _ASCII = 128
 _LAST_ROW = np.array(63, np.uint64)
 
@@ -30,8 +40,56 @@ def similar(first: str, second: str, min_similarity: float) -> bool:
 
 
 def similar_pairs(pairs: Sequence[tuple[str, str]], min_similarity: float) -> np.ndarray:
-    """``similar`` for each of many pairs. Most of them are decided side by side."""
-    allowed = [allowed_edits(max(map(len, pair)), min_similarity) for pair in pairs]
+    """``similar`` for each of many pairs. Edits are counted only where a walk finds too many."""
+    lengths = np.array([max(map(len, pair)) for pair in pairs], int)
+    allowed = np.array([allowed_edits(length, min_similarity) for length in lengths.tolist()])
+    passed = np.zeros(len(pairs), bool)
+    for run in chunks(2 * lengths, _WALKED_CHARACTERS):
+        passed[run] = _walk_within(pairs[run], allowed[run])
+    rest = np.flatnonzero(~passed)
+    passed[rest] = _count_within([pairs[n] for n in rest], allowed[rest].tolist())
+    return passed
+
+
+def _walk_within(pairs: Sequence[tuple[str, str]], allowed: np.ndarray) -> np.ndarray:
+    """Which pairs stay within their limits on a walk along both lines, all pairs side by side.
+
+    Whatever a walk skips counts as replaced, so it never finds fewer edits than there are.
+    """
+    if len(pairs) <= _LAST_PAIRS:
+        return np.zeros(len(pairs), bool)
+    text = "".join(line for pair in pairs for line in pair) + "\0" * _STRIDE
+    ahead = sliding_window_view(np.frombuffer(text.encode("utf-32-le"), np.uint32), _STRIDE)
+    sizes = np.array([(len(first), len(second)) for first, second in pairs])
+    left, ends = sizes.T, sizes.cumsum().reshape(-1, 2).T
+    numbers, spare, passed = np.arange(len(pairs)), allowed.copy(), np.zeros(len(pairs), bool)
+    while len(numbers) > _LAST_PAIRS:
+        differing = np.not_equal(*ahead[ends - left])
+        stuck = differing.any(axis=1)
+        left = left - np.minimum(np.where(stuck, differing.argmax(axis=1), _STRIDE), left.min(0))
+        passed[numbers] = left.max(axis=0) <= spare
+        going = ~passed[numbers] & (abs(left[0] - left[1]) <= spare)
+        numbers, spare, stuck, left, ends = (
+            one.compress(going, -1) for one in (numbers, spare, stuck, left, ends)
+        )
+        skipped = _skips(ahead[(ends - left)[:, stuck], : _REACH + _AGREEING])
+        skipped = np.minimum(skipped, left[:, stuck])
+        left[:, stuck] -= skipped
+        spare[stuck] -= skipped.max(axis=0)
+    return passed
+
+
+def _skips(ahead: np.ndarray) -> np.ndarray:
+    """How far on, in the first lines and in the second, each pair seems to agree again."""
+    grams = sum(ahead[..., n : n + _REACH] * np.uint32(257**n) for n in range(_AGREEING))
+    agree = grams[0][:, :, None] == grams[1][:, None, :]
+    agree[:, 0, 0], agree[:, -1, -1] = False, True
+    nearness = _REACH - np.indices((_REACH, _REACH), np.uint8).max(axis=0)
+    return np.array(np.divmod((agree * nearness).reshape(-1, _REACH**2).argmax(axis=1), _REACH))
+
+
+def _count_within(pairs: Sequence[tuple[str, str]], allowed: Sequence[int]) -> np.ndarray:
+    """Whether each pair is within its limit. Most of them are decided side by side."""
     cores = [_trimmed(*pair) for pair in pairs]
     by_size, decided = defaultdict(list), {}
     for length, n in sorted((len(long), n) for n, (_, long) in enumerate(cores)):

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tallyhouse.llm.kernels.arrays import GOLDEN
+from tallyhouse.llm.kernels.arrays import GOLDEN, scramble
 from tallyhouse.llm.kernels.edits import allowed_edits
 from tallyhouse.llm.kernels.simhash import gram_hashes
 from tallyhouse.llm.kernels.text import byte_lengths, chunks
@@ -61,11 +61,28 @@ def subsequence_keys(lines: pa.Array, min_similarity: float) -> tuple[np.ndarray
     common = {n: n - allowed_edits(n, min_similarity) for n in range(1, _SHORT_CHARACTERS + 1)}
     lengths = list(takewhile(lambda n: comb(n, common[n]) <= _SUBSEQUENCES, common))
     lines = lines.cast(pa.string())
-    short = np.flatnonzero(pc.utf8_length(lines).to_numpy() <= len(lengths))
-    numbers, keys = [], []
-    for number, line in zip(short.tolist(), lines.take(short).to_pylist()):
-        sizes = {common[n] for n in lengths if n >= len(line)}
-        parts = {"".join(part) for size in sizes for part in combinations(line, size)}
-        numbers += [number] * len(parts)
-        keys += [xxhash.xxh3_64_intdigest(part.encode()) for part in parts]
-    return np.array(numbers, np.int64), np.array(keys, np.uint64).view(np.int64)
+    characters = pc.utf8_length(lines).to_numpy()
+    numbers, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for length in np.intersect1d(characters, [0, *lengths]).tolist():
+        own = np.flatnonzero(characters == length)
+        codes = np.frombuffer("".join(lines.take(own).to_pylist()).encode("utf-32-le"), np.uint32)
+        for size in {common[n] for n in lengths if n >= length >= common[n]}:
+            hashes = _subsequence_hashes(codes.reshape(len(own), length), size)
+            numbers.append(np.repeat(own, hashes.shape[1]))
+            keys.append(hashes.ravel())
+    return np.concatenate(numbers), np.concatenate(keys).view(np.int64)
+
+
+def _subsequence_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """For each row of character codes, a hash of every choice of ``size`` of them in order."""
+    return scramble(scramble(codes + GOLDEN) @ _weights(codes.shape[1], size))
+
+
+@cache
+def _weights(length: int, size: int) -> np.ndarray:
+    """A column for each choice of places, in which a chosen place has the factor of its rank."""
+    factors = np.array([xxhash.xxh64_intdigest(b"", rank) | 1 for rank in range(size)], np.uint64)
+    weights = np.zeros((comb(length, size), length), np.uint64)
+    for row, places in zip(weights, combinations(range(length), size)):
+        row[list(places)] = factors
+    return weights.T

@@ -29,7 +29,7 @@ from tallyhouse.frames import union_all
 from tallyhouse.llm.buckets import TILE_ROWS, compare_in_tiles
 from tallyhouse.llm.columns import identity, text_of
 from tallyhouse.llm.joins import hinted, look_up
-from tallyhouse.llm.kernels.arrays import Forest, ranks_within, scramble, struct_array
+from tallyhouse.llm.kernels.arrays import Forest, ranks_within, scramble
 from tallyhouse.llm.kernels.edits import similar
 from tallyhouse.llm.kernels.line_keys import band_keys, subsequence_keys
 from tallyhouse.llm.kernels.simhash import gram_fingerprints, near_pairs
@@ -46,10 +46,17 @@ from tallyhouse.llm.line_buckets import (
     shared_buckets,
 )
 from tallyhouse.operators.skew import MAX_HOT_KEYS, Counted
+from tallyhouse.session import overriding
 from tallyhouse.storage.scratch import materialize, materialize_measured, materialize_outcome
 
 GRAM_BYTES = 5
-_SPARK_HASH_SEED = 42
+
+# The tables of all lines hold a place and a line's 128-bit hash as plain columns, which are cheaper
+# to store, shuffle and sort than structs and bytes.
+_PLACE, _KEY = ["id", "version", "number"], ["tag", "check"]
+
+# Hashes hardly repeat, so Parquet would build a dictionary for each column only to give it up.
+_DICTIONARIES = "parquet.enable.dictionary"
 
 # Shuffling and sorting one row costs about as much as so many comparisons of fingerprints.
 _COMPARISONS_PER_ROW = 400
@@ -115,7 +122,8 @@ def dedup_lines(
         near_copies = _roots(join, shared, distinct, texts).where("place != root").select("place")
         return _by_document(copies.union(near_copies), F.col("place.number"))
 
-    repeats = materialize_outcome(docs.sparkSession, find_repeats, "repeated-lines")
+    with overriding(docs.sparkSession, _DICTIONARIES, "false"):
+        repeats = materialize_outcome(docs.sparkSession, find_repeats, "repeated-lines")
     removed = F.coalesce(F.array_sort("listed"), F.array())
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "listed")
     shortened = F.array_join(F.transform(left, lambda number: F.col("lines")[number]), "\n")
@@ -204,31 +212,36 @@ def _distinct_and_copies(occurrences: Counted) -> tuple[Counted, DataFrame]:
     """The first occurrence of each line, and the ``place`` of all later ones.
 
     The copies of a frequent line do not meet in one task, as its first place is known beforehand.
+    Repeated rows give a place several times, which counts once.
     """
-    spread = F.nvl2("first", F.xxhash64("key", "place"), F.xxhash64("key"))
-    in_order = Window.partitionBy("spread", "key").orderBy("place")
+    known_copy = F.coalesce(F.col("first") != _place(), F.lit(False))
+    spread = F.when(known_copy, F.xxhash64("tag", *_PLACE)).otherwise(F.col("tag"))
+    in_order = Window.partitionBy("spread", *_KEY).orderBy(*_PLACE)
     marked, sizes = materialize_measured(
-        occurrences.rows.join(F.broadcast(_frequent_lines(occurrences)), "key", "left")
-        .withColumn("spread", spread)
-        .withColumn("before", F.lag("place").over(in_order))
-        .where("before IS DISTINCT FROM place")
-        .withColumn("copy", F.coalesce("first", "before", "place") != F.col("place"))
-        .select("key", "place", "fingerprint", "copy"),
+        occurrences.rows.join(F.broadcast(_frequent_lines(occurrences)), _KEY, "left")
+        .withColumns({"spread": spread, "copy": known_copy})
+        .withColumns({"rank": F.rank().over(in_order), "row": F.row_number().over(in_order)})
+        .where("rank = row")
+        .select("tag", *_PLACE, "fingerprint", F.expr("copy OR rank > 1 AS copy")),
         "marked-lines",
         distinct=F.count_if(~F.col("copy")),
     )
-    distinct = Counted(marked.where("NOT copy").drop("copy"), sizes["distinct"])
-    return distinct, marked.where("copy").select("place")
+    firsts = marked.where("NOT copy").select("tag", _place(), "fingerprint")
+    return Counted(firsts, sizes["distinct"]), marked.where("copy").select(_place())
 
 
 def _frequent_lines(occurrences: Counted) -> DataFrame:
-    """The ``key`` and ``first`` place of the lines with most copies, ``MAX_HOT_KEYS`` at most."""
+    """The key and ``first`` place of the lines with most copies, ``MAX_HOT_KEYS`` at most."""
     rows = occurrences.rows
     many = max(_FREQUENT_COPIES, occurrences.count // MAX_HOT_KEYS)
-    sample = rows.where(F.xxhash64("place") % (many // _SAMPLED_COPIES + 1) == 0)
-    keys = sample.groupBy("key").count().where(F.col("count") >= _SAMPLED_COPIES)
-    copies = rows.join(F.broadcast(keys), "key", "left_semi")
-    return materialize(copies.groupBy("key").agg(F.min("place").alias("first")), "frequent-lines")
+    sample = rows.where(F.xxhash64(*_PLACE) % (many // _SAMPLED_COPIES + 1) == 0)
+    tags = sample.groupBy("tag").count().where(F.col("count") >= _SAMPLED_COPIES)
+    copies = rows.join(F.broadcast(tags), "tag", "left_semi")
+    return materialize(copies.groupBy(_KEY).agg(F.min(_place()).alias("first")), "frequent-lines")
+
+
+def _place() -> Column:
+    return F.struct(F.struct("id", "version").alias("doc"), "number").alias("place")
 
 
 def _roots(join: _BlockJoin, shared: DataFrame, distinct: Counted, texts: DataFrame) -> DataFrame:
@@ -237,7 +250,6 @@ def _roots(join: _BlockJoin, shared: DataFrame, distinct: Counted, texts: DataFr
     tags = shared.select(F.explode(F.array("tag", "leader")).alias("sharer")).distinct()
     suspects = (
         look_up(distinct, near, "fingerprint", "left")
-        .withColumn("tag", F.xxhash64("key"))
         .join(hinted(Counted.of(tags, "sharers")), F.col("tag") == F.col("sharer"), "left")
         .where("tables IS NOT NULL OR sharer IS NOT NULL")
     )
@@ -306,11 +318,11 @@ def _cheapest_key(max_distance: int, lines: int) -> int:
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:
-    """The ``place``, 128-bit ``key``, ``fingerprint`` and ``bytes`` of every line with words."""
+    """The place, key, ``fingerprint`` and ``bytes`` of every line with words."""
     returns = texts.select(
-        F.struct("doc", F.lit(0).alias("number")).alias("place"),
-        F.lit(b"").alias("key"),
-        F.lit(0).cast("long").alias("fingerprint"),
+        "doc.*",
+        F.lit(0).alias("number"),
+        *(F.lit(0).cast("long").alias(name) for name in (*_KEY, "fingerprint")),
         F.lit(0).alias("bytes"),
     ).schema.toNullable()
     return texts.withColumn("text", text_of("text")).mapInArrow(_hash_lines, returns)
@@ -329,8 +341,8 @@ def _hash_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [gram_fingerprints(lines[run], GRAM_BYTES) for run in chunks(sizes, _LINE_BYTES)]
         yield pa.record_batch(
             {
-                "place": struct_array(doc=docs, number=ranks_within(counts)[filled].astype("i4")),
-                "key": _keys(lines),
+                **dict(zip(_PLACE, [*docs.flatten(), ranks_within(counts)[filled].astype("i4")])),
+                **dict(zip(_KEY, _keys(lines))),
                 "fingerprint": np.concatenate(parts),
                 "bytes": sizes,
             }
@@ -342,14 +354,10 @@ def _in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[run] for run in chunks(byte_lengths(batch["text"]), _TEXT_BYTES))
 
 
-def _keys(lines: pa.Array) -> pa.Array:
-    return pa.array(map(xxhash.xxh3_128_digest, lines.to_numpy(False)), pa.binary())
-
-
-def _tags(lines: pa.Array) -> np.ndarray:
-    """What Spark's ``xxhash64`` makes of the lines' keys."""
-    tags = [xxhash.xxh64_intdigest(key, _SPARK_HASH_SEED) for key in _keys(lines).to_numpy(False)]
-    return np.array(tags, np.uint64).view(np.int64)
+def _keys(lines: pa.Array) -> np.ndarray:
+    """The halves of the lines' 128-bit hashes: a row of tags and a row of checks."""
+    digests = b"".join(map(xxhash.xxh3_128_digest, lines.to_numpy(False)))
+    return np.frombuffer(digests, np.int64).reshape(-1, 2).T
 
 
 def _band_waves(bands: int, n_lines: int, n_bytes: int) -> list[slice]:
@@ -374,7 +382,7 @@ def _bucket_entries(
         if not wave.start:
             short, parts = subsequence_keys(lines, min_similarity)
             numbers, buckets = np.append(numbers, short), np.append(buckets, parts)
-        return packed(_tags(lines)[numbers], buckets, cells)
+        return packed(_keys(lines)[0][numbers], buckets, cells)
 
     def list_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _in_chunks(batches):

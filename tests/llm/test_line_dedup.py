@@ -93,6 +93,29 @@ def test_pairs_at_the_edge_of_the_band_and_of_the_limit(chance, length):
     assert similar_pairs(pairs, 0.8).tolist() == expected and 50 < sum(expected) < 190
 
 
+def test_near_copies_pass_without_their_edits_being_counted(chance):
+    def with_a_near_copy(line: str) -> tuple[str, str]:
+        words = line.split()
+        for place in (0, *chance.sample(range(len(words)), 3), -1):
+            words[place] = chance.choice(["", "ж語", f"{words[place]} and"])
+        return line, " ".join(words)
+
+    pairs = [with_a_near_copy(prose(chance, 80)) for _ in range(500)]
+    with patch("tallyhouse.llm.kernels.edits._side_by_side", return_value=[]) as counted:
+        assert similar_pairs(pairs, 0.8).all()
+    assert not counted.called
+
+
+@pytest.mark.parametrize("letters", ["a\0", "ab ж😀"])
+def test_no_pair_passes_by_the_lines_beside_it(chance, monkeypatch, letters):
+    monkeypatch.setattr("tallyhouse.llm.kernels.edits._WALKED_CHARACTERS", 5_000)
+    text = "".join(chance.choices(letters, k=7)) * 9
+    lines = [text[chance.randrange(3) : chance.randrange(40)] for _ in range(2_000)]
+    pairs = list(zip(lines[::2], lines[1::2]))
+    alike = [5 * edit_distance(*pair) <= max(map(len, pair)) for pair in pairs]
+    assert similar_pairs(pairs, 0.8).tolist() == alike and len(set(alike)) == 2
+
+
 def test_very_long_lines_with_scattered_edits_are_similar(chance):
     words = prose(chance, 100_000).split()
     edited = [word if chance.random() < 0.99 else "other" for word in words]
@@ -194,6 +217,12 @@ def test_all_similar_short_lines_share_a_key(chance):
     assert len(alike) > 500 and all(own[first] & own[second] for first, second in alike)
 
 
+def test_short_lines_share_no_key_for_their_letters_in_another_order():
+    lines = ["abcde", "edcba", "badce", "abc", "bac", "ab", "ba", "a"]
+    numbers, keys = subsequence_keys(pa.array(lines), 0.8)
+    assert len(set(keys)) == len(set(zip(numbers, keys))) and len(set(numbers)) == len(lines)
+
+
 def test_buckets_of_the_same_lines_are_kept_once(frame):
     members = [(1, 2)] * 30 + [(1, 2, 2, 3), (3, 4), (5, 5), (6,)]
     entries = np.array([(tag, n << 32) for n, tags in enumerate(members) for tag in tags])
@@ -283,5 +312,10 @@ def test_odd_rows(frame, chance):
     ]
 
 
+def test_ids_may_be_texts_and_whole_documents_count_their_lines(frame):
+    docs = frame("doc_id string, text string", [("b", "one\ntwo"), ("a", "\nжираф\n\nTwo\n")])
+    assert rows(dedup_lines(docs)) == [("a", "\nжираф\n\nTwo\n", 5, ()), ("b", "one", 2, (1,))]
+
+
 def test_an_empty_table(frame):
     assert rows(dedup_lines(frame(DOCS, []))) == []
